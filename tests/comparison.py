@@ -21,7 +21,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+                scan = f"read_parquet('{source}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         return pa.table(connection.sql(statement))
 
 
@@ -51,6 +52,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     assert_same_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -27,6 +27,7 @@ class Config:
 
     ``train_test_split`` is the share of rows before the test period and ``validation_split`` the
     share of all rows, taken from the end of that stretch, that is held out for validation.
+    A topic that is not set becomes a folder inside the job's output.
     """
 
     window_size: int = 60
@@ -43,6 +44,9 @@ class Config:
     run_id: str | None = None
     model_type: str = "boosted"
     use_calibrated: bool = False
+    raw_topic: str | None = None
+    feature_topic: str | None = None
+    prediction_topic: str | None = None
 
     def __post_init__(self) -> None:
         choices = {

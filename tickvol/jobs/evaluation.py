@@ -34,30 +34,39 @@ def loadable_models(store: ModelStore, names: Sequence[str] = MODEL_NAMES) -> li
     return models
 
 
+def spike_thresholds(spark: SparkSession, store: ModelStore) -> DataFrame:
+    """Each loadable model's ``model_name`` with the ``tau`` that it was trained for."""
+    pairs = ((model.name, model.tau) for model in loadable_models(store))
+    return small_frame(spark, pairs, "model_name string, tau double")
+
+
+def score_with_all(rows: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
+    """Labelled rows in long form, with every model's ``score`` and ``prediction``."""
+    nothing = small_frame(
+        rows.sparkSession,
+        [],
+        "row_id bigint, model_name string, label int, score double, prediction int",
+    )
+    scored = (
+        model.score(rows).select("row_id", F.lit(model.name), "label", "probability", "prediction")
+        for model in models
+    )
+    return reduce(DataFrame.union, scored, nothing)
+
+
 def compare_stored_models(split: Split, models: Sequence[StoredModel], output: str) -> DataFrame:
     """Rate each model on the test rows at its own threshold, also as ``model_comparison.csv``."""
-    spark, test = split.source.sparkSession, split.part("test")
-    scores = [
-        model.score(test).select(
-            F.lit(model.name).alias("model_name"),
-            *("label", "prediction"),
-            F.col("probability").alias("score"),
-        )
-        for model in models
-    ]
-    comparison = small_frame(spark, [], f"model_name string, {METRIC_SCHEMA}")
-    if scores:
-        scored = materialize(reduce(DataFrame.unionByName, scores))
-        report = ranking.classification_report(scored, ["model_name"])
-        comparison = settled(report.select("model_name", *METRICS))
+    scored = materialize(score_with_all(split.part("test"), models).drop("row_id"))
+    report = ranking.classification_report(scored, ["model_name"])
+    comparison = settled(report.select("model_name", *METRICS))
     lines = [comparison.columns, *sorted(comparison.collect())]
     text = "".join(",".join("" if v is None else str(v) for v in line) + "\n" for line in lines)
-    files.write_text(spark, f"{output}/model_comparison.csv", text)
+    files.write_text(scored.sparkSession, f"{output}/model_comparison.csv", text)
     return comparison
 
 
 def diagnose(split: Split, model: StoredModel, output: str) -> DataFrame:
-    """A learned model's scores on train and test, and the F1 that a tuned threshold would gain."""
+    """A model's scores on train and test, and the F1 that a tuned threshold would gain."""
     importances = dict(ranked_features(model.detector.importances()))
     write_report(split.source.sparkSession, output, f"{model.name}_importance", importances)
 

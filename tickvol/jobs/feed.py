@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.errors import JobError
 from tickvol.jobs.reports import records, write_report
 from tickvol.operators.features import training_set
 from tickvol.operators.feed import classify_messages, faults_of, ticks_of
@@ -31,16 +32,26 @@ def sort_out_messages(feed: DataFrame, output: str) -> DataFrame:
 
 
 def replay_archive(
-    spark: SparkSession, patterns: Sequence[str], output: str, config: Config = DEFAULTS
+    spark: SparkSession,
+    patterns: Sequence[str],
+    output: str,
+    config: Config = DEFAULTS,
+    allow_empty: bool = True,
 ) -> DataFrame:
-    """Rebuild the table ``features`` from raw NDJSON files and report what was read and written."""
+    """Rebuild the table ``features`` from raw NDJSON files and report what was read and written.
+
+    Unless ``allow_empty`` is set, files without any feature row fail the job and leave the table.
+    """
     scan = scan_archive(spark, patterns)
     lines = materialize(
         classify_messages(scan.feed).select(
             "message_id", "received_at", "tick", "reason", "file", "defect"
         )
     )
-    table = save_by_day(training_set(ticks_of(lines), config, "message_id"), output, "features")
+    features = training_set(ticks_of(lines), config, "message_id")
+    if not allow_empty and features.isEmpty():
+        raise JobError(f"the {ticks_of(lines).count()} ticks in the raw files yield no features")
+    table = save_by_day(features, output, "features")
     read = lines.selectExpr(
         "count(*) AS n_lines",
         "count_if(defect = 'blank') AS n_blank",

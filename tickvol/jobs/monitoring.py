@@ -10,7 +10,7 @@ from tickvol.jobs.reports import records, settled, write_json_table, write_repor
 from tickvol.jobs.training import train_model
 from tickvol.models.store import StoredModel
 from tickvol.operators import drift
-from tickvol.operators.profiles import column_profiles, extent
+from tickvol.operators.profiles import column_profiles, window_extents
 from tickvol.operators.ranking import ranking_metrics
 from tickvol.operators.splits import temporal_split
 from tickvol.session import materialize, small_frame
@@ -22,7 +22,7 @@ def drift_report(
     """Score every column's drift; writes that table and the extent of both windows as JSON."""
     windowed = drift.with_windows(rows, comparison, config)
     scores = settled(drift.drift_scores(windowed))
-    extents = windowed.dropna(subset="window_name").groupBy("window_name").agg(*extent())
+    extents = window_extents(windowed)
     write_report(rows.sparkSession, output, f"drift_{comparison}", records(scores))
     write_report(rows.sparkSession, output, f"windows_{comparison}", records(extents))
     return scores

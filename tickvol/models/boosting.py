@@ -27,6 +27,7 @@ from tickvol.models.detectors import BoostedTrees, Node, model_inputs
 from tickvol.schemas import FEATURES
 
 BINS = 128
+LAST_BIN = BINS - 1
 TREES_PER_WAVE = 4
 # Cached margins are brought up to date after this many passes; until then tasks add the new trees.
 PASSES_PER_REFRESH = 6
@@ -97,9 +98,17 @@ class _Tree:
         position, last_left_bin = np.divmod(gains.argmax(axis=1), BINS)
         feature, gain = self.features[position], gains.max(axis=1)
         splits = gain > settings.min_split_gain
-        self.levels.append((feature, np.where(splits, last_left_bin, BINS).astype(np.uint8)))
+        last_left_bin = np.where(splits, last_left_bin, LAST_BIN).astype(np.uint8)
+        self.levels.append((feature, last_left_bin))
+        chosen = (..., position, np.arange(len(gain)), last_left_bin)
+        self.set_leaves(np.stack([left[chosen], right[chosen]], axis=-1).reshape(2, -1), settings)
         return np.bincount(feature, gain * splits, len(FEATURES))
 
+    def set_leaves(self, sums: np.ndarray, settings: BoostingSettings) -> None:
+        """Give each node of the deepest level the damped Newton step of its derivative sums."""
+        gradient, curvature = sums
+        self.values = -settings.learning_rate * gradient / (curvature.clip(0) + settings.l2)
+
     def nodes(self, tree_no: int, cuts: Sequence[np.ndarray]) -> Iterator[Node]:
         """The finished tree with real cut values, without the nodes that only pass rows on."""
 
@@ -108,7 +117,7 @@ class _Tree:
                 yield Node(tree_no, number, leaf=float(self.values[node]))
                 return
             feature, last_left_bin = (int(array[node]) for array in self.levels[depth])
-            if last_left_bin == BINS:
+            if last_left_bin == LAST_BIN:
                 yield from visit(depth + 1, 2 * node, number)
                 return
             left, right = 2 * number + 1, 2 * number + 2
@@ -135,11 +144,11 @@ class _Request:
     def answer(self, block: _Block, cached: np.ndarray) -> Iterator[np.ndarray]:
         """A histogram per growing tree, then leaf sums and leaf overlaps per full-grown tree."""
         used = block.fold != self.held_out
-        bins, label, row_hash = block.bins.compress(used, 1), block.label[used], block.row_hash[used]
-        probability = 1 / (1 + np.exp(-self.margin(bins, cached[used])))
-        weight = np.where(label, self.positive_weight, 1.0)
-        derivatives = weight * [probability - label, probability * (1 - probability)]
+        bins = block.bins.compress(used, axis=1)
+        label, row_hash = block.label[used], block.row_hash[used]
+        margin = self.margin(bins, cached[used])
 
+        derivatives = self._derivatives(margin, label)[:2]
         for tree in self.growing:
             drawn, offset = derivatives * tree.draws(row_hash), tree.route(bins) * BINS
             cells, size = [offset + bins[f] for f in tree.features], BINS << len(tree.levels)
@@ -148,12 +157,20 @@ class _Request:
 
         earlier = []
         for tree in self.full_grown:
-            drawn, leaf = derivatives * tree.draws(row_hash), tree.route(bins)
-            size = 1 << len(tree.levels)
-            yield np.array([np.bincount(leaf, values, size) for values in drawn])
+            drawn, leaf = self._derivatives(margin, label) * tree.draws(row_hash), tree.route(bins)
+            size = len(tree.values)
+            yield np.array([np.bincount(leaf, values, size) for values in drawn[:2]])
             for other in earlier:
-                yield np.bincount(leaf * size + other, drawn[1], size**2).reshape(size, size)
+                shared = [np.bincount(leaf * size + other, values, size**2) for values in drawn[1:]]
+                yield np.reshape(shared, (2, size, size))
             earlier.append(leaf)
+            margin = margin + tree.values.take(leaf)
+
+    def _derivatives(self, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """The first three derivatives of each row's weighted log-loss."""
+        p = 1 / (1 + np.exp(-margin))
+        weight = np.where(label, self.positive_weight, 1.0)
+        return weight * [p - label, p * (1 - p), p * (1 - p) * (1 - 2 * p)]
 
 
 class _Ensemble:
@@ -186,13 +203,13 @@ class _Ensemble:
         settings, request = self._settings, self._request
         for tree in request.growing:
             self.gains += tree.split(next(answers), settings)
-        for position, tree in enumerate(request.full_grown):
-            gradient, curvature = next(answers)
-            # Earlier trees of the wave have shifted the gradient, by their values times the
-            # curvature of the rows that their leaves share with this tree's.
-            for other in request.full_grown[:position]:
-                gradient = gradient + next(answers) @ other.values
-            tree.values = -settings.learning_rate * gradient / (curvature + settings.l2)
+        # The tasks measured each tree after the provisional leaves of those before it in the wave.
+        # Settling these shifts its sums a little, through the rows that the leaves share.
+        revisions = []
+        for tree in request.full_grown:
+            provisional, sums = tree.values, next(answers)
+            tree.set_leaves(sums + sum([next(answers) @ shift for shift in revisions]), settings)
+            revisions.append(tree.values - provisional)
         self.finished += request.full_grown
         self._unfinished = list(request.growing)
 

@@ -17,6 +17,7 @@ from tickvol.schemas import FEATURES
 
 # The baseline flags volatility this many standard deviations above its training mean.
 THRESHOLD_STD = 2.0
+BASELINE_FEATURE = "rolling_std_returns"
 
 
 def model_inputs() -> list[Column]:
@@ -26,7 +27,7 @@ def model_inputs() -> list[Column]:
 
 def baseline_input() -> Column:
     """The one feature that the baseline looks at."""
-    return finite_or_zero("rolling_std_returns")
+    return finite_or_zero(BASELINE_FEATURE)
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,10 @@ class ZScoreRule:
         """The cautious score of batch inference: the z-score clipped to [0, 1], halved."""
         return F.least(F.greatest(self._z_score(), F.lit(0.0)), F.lit(1.0)) / 2
 
+    def importances(self) -> list[float]:
+        """1 for the only feature that it reads."""
+        return [float(name == BASELINE_FEATURE) for name in FEATURES]
+
     def _z_score(self) -> Column:
         return (baseline_input() - self.mean) / (self.std + 1e-8)
 

@@ -153,16 +153,19 @@ def decile_counts(
     )
 
 
-def model_output_drift(scored: DataFrame, preferred_reference: str = "logistic") -> DataFrame:
+def model_output_drift(
+    scored: DataFrame, preferred_reference: str = "logistic", flagged: Column | None = None
+) -> DataFrame:
     """Each model's scores, decisions and labels against those of a reference model.
 
     The reference is the preferred model if it has scores, else the first by name. Its score
-    counts enter each comparison once.
+    counts enter each comparison once. ``flagged`` is the decision, by default a score from 0.5 on.
     """
+    flagged = F.col("score") >= DEFAULT_THRESHOLD if flagged is None else flagged
     spark, scored, name = scored.sparkSession, usable_scores(scored), F.col("model_name")
     tallies = scored.groupBy(name).agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("score") >= DEFAULT_THRESHOLD).alias("flagged"),
+        F.count_if(flagged).alias("flagged"),
         F.count_if(F.col("label") == 1).alias("positive"),
     )
     models = sorted(tallies.collect(), key=lambda row: (row[0] != preferred_reference, row[0]))

@@ -37,6 +37,11 @@ def extent() -> list[Column]:
     ]
 
 
+def window_extents(windowed: DataFrame) -> DataFrame:
+    """The row count and time range of each ``window_name``."""
+    return windowed.dropna(subset="window_name").groupBy("window_name").agg(*extent())
+
+
 def target_summary(rows: DataFrame) -> DataFrame:
     """One row with the table's extent and the distribution of its target."""
     target = finite(TARGET)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.functions.numeric import double, finite, holds, sample_std
+from tickvol.functions.times import MINUTE, period_start
 from tickvol.operators.selection import percentiles, series_percentiles
 from tickvol.operators.splits import (
     COMPUTED_TARGET_TOLERANCE,
+    Split,
     period_name,
     spike_label,
     split_periods,
@@ -105,6 +107,18 @@ def split_analysis(rows: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     )
 
 
+def spike_timeline(split: Split) -> DataFrame:
+    """Volatility and spikes per minute and split, which shows when the spikes came."""
+    target = finite(TARGET)
+    return split.rows.groupBy(period_start("ts", MINUTE).alias("minute_start"), "split_name").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("n_spikes"),
+        F.avg(target).alias("mean_volatility"),
+        F.max(target).alias("max_volatility"),
+        double(split.tau).alias("tau"),
+    )
+
+
 def spike_rates(rows: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     """How often each product's computed target reaches the threshold of all products."""
     (tau,) = percentiles(rows, TARGET, [config.threshold_percentile])

@@ -6,3 +6,24 @@ the job behind it writes tables, models or reports, they go to a new folder unde
 
 ``sql/`` states the same results in plain DuckDB SQL, as an executable specification.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [import_module(entry.name) for entry in found if not entry.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvol.jobs import monitoring
 from tickvol.models.store import ModelStore
 from tickvol.operators import drift
+from tickvol.operators.profiles import window_extents
 from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 
@@ -26,6 +28,16 @@ def drift_early_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which rows and times each drift comparison sets against each other."""
+    rows = load(spark, data_dir, "feature_rows")
+    train_test, early_late = (
+        window_extents(drift.with_windows(rows, name)).select(F.lit(name).alias("comparison"), "*")
+        for name in drift.COMPARISONS
+    )
+    return train_test.unionByName(early_late)
+
+
 def drift_ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each column for a change from train to test by the Kolmogorov-Smirnov test."""
     return drift.ks_test(drift.with_windows(load(spark, data_dir, "feature_rows")))

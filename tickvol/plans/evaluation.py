@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvol.jobs import evaluation
 from tickvol.jobs.training import VARIANTS
 from tickvol.models.fitting import calibration_report
-from tickvol.models.store import ModelStore
+from tickvol.models.store import ModelStore, StoredModel
 from tickvol.operators import ranking, sketches
+from tickvol.operators.drift import model_output_drift
 from tickvol.operators.splits import temporal_split
-from tickvol.session import new_workspace
+from tickvol.session import materialize, new_workspace
 from tickvol.sources.tables import load
 
 MODEL_AND_SPLIT = ("model_name", "split_name")
@@ -50,14 +52,30 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every stored model on the test period, each at its own threshold."""
-    store = ModelStore.among_tables(spark, data_dir)
-    models = evaluation.loadable_models(store, ("baseline", *VARIANTS))
+    models = _stored_models(spark, data_dir)
     split = temporal_split(load(spark, data_dir, "feature_rows"))
     return evaluation.compare_stored_models(split, models, new_workspace(spark, "comparison"))
 
 
+def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every stored model's score and decision for each test row, to inspect their errors."""
+    test = temporal_split(load(spark, data_dir, "feature_rows")).part("test")
+    return evaluation.score_with_all(test, _stored_models(spark, data_dir))
+
+
+def stored_model_output_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how differently each stored model scores and decides the test period than the rule."""
+    scored = materialize(stored_model_scores(spark, data_dir).drop("row_id"))
+    return model_output_drift(scored, "baseline", flagged=F.col("prediction") == 1)
+
+
 def diagnose_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored logistic model's score distribution and what a better threshold gains."""
     model = ModelStore.among_tables(spark, data_dir).load("logistic")
     split = temporal_split(load(spark, data_dir, "feature_rows"))
     return evaluation.diagnose(split, model, new_workspace(spark, "diagnosis"))
+
+
+def _stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
+    store = ModelStore.among_tables(spark, data_dir)
+    return evaluation.loadable_models(store, ("baseline", *VARIANTS))

@@ -43,6 +43,11 @@ def split_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.split_analysis(load(spark, data_dir, "feature_rows"))
 
 
+def spike_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace volatility and spikes minute by minute, to see which split the bursts fell into."""
+    return thresholds.spike_timeline(splits.temporal_split(load(spark, data_dir, "feature_rows")))
+
+
 def target_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List eight candidate spike thresholds and how many rows reach each."""
     return thresholds.percentile_table(load(spark, data_dir, "feature_rows"))

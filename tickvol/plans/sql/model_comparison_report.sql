@@ -1,10 +1,5 @@
-WITH inputs AS (
-    SELECT *, row_id AS id FROM {labelled_rows} WHERE split_name = 'test'
-), scored AS (
-    SELECT model_name AS grp, label, probability AS score,
-        if(model_name = 'baseline', rule_fires, probability >= coalesce(optimal_threshold, 0.5))
-            AS flagged
-    FROM {stored_scores}
+WITH scored AS (
+    SELECT *, model_name AS grp, prediction = 1 AS flagged FROM {stored_model_scores}
 ), decided AS (FROM scored)
 SELECT grp AS model_name, * EXCLUDE (grp, n_rows, n_positive)
 FROM {confusion} JOIN {areas} USING (grp)

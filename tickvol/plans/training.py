@@ -51,6 +51,11 @@ def train_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_rows(spark, data_dir, "boosted_calibrated")
 
 
+def train_calibrated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the logistic detector with calibration, which undoes the bias of its class weights."""
+    return _scored_rows(spark, data_dir, "logistic_calibrated")
+
+
 def compare_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic, boosted and calibrated detectors and compare them on one test split."""
     split = configured_split(load(spark, data_dir, "feature_rows"))

@@ -18,8 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Iterative and streaming jobs run the same stages again and again.
+    # Iterative and streaming jobs repeat their stages; these two let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickvol.errors import JobError
 from tickvol.functions.times import utc_day
 from tickvol.schemas import TABLES
 from tickvol.session import small_frame
@@ -19,6 +20,21 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return _read(spark, path, TABLES[name])
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A growing folder of Parquet files as a stream with the schema of the table ``name``."""
+    return spark.readStream.schema(TABLES[name]).parquet(folder, recursiveFileLookup=True)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table from any job; the id of a row's tick or message serves as its ``row_id``."""
+    stored = spark.read.parquet(path).columns
+    id_column = next((name for name in ("row_id", "tick_id", "message_id") if name in stored), None)
+    if id_column is None:
+        raise JobError(f"{path} has no row id; convert it with import-features")
+    schema = TABLES["feature_rows"].replace("row_id", id_column)
+    return _read(spark, path, schema).withColumnRenamed(id_column, "row_id")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` from a folder that holds each table as ``<name>.parquet``."""
     return read_table(spark, table_path(data_dir, name), name)

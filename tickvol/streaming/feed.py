@@ -16,7 +16,7 @@ from tickvol.operators.feed import (
     stamped_message,
     ticks_of,
 )
-from tickvol.session import spread
+from tickvol.session import materialize, spread
 from tickvol.sources import archive
 from tickvol.sources.tables import MergeTable
 from tickvol.sources.topics import FolderTopic, Topic, feature_records
@@ -145,8 +145,7 @@ class FeedHealth(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as changed:
-            self._table.upsert(changed, ["minute_start"])
+        self._table.upsert(materialize(rows), ["minute_start"])
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -14,6 +14,7 @@ from tickvol.functions.times import HOUR, instant, period_start, seconds_between
 from tickvol.operators import drift, slo
 from tickvol.operators.requests import LATENCY_BOUNDS, is_success
 from tickvol.schemas import FEATURES
+from tickvol.session import materialize
 from tickvol.sources import files
 from tickvol.sources.tables import MergeTable, hash_bucket, partition_writer, read_or_empty, save
 from tickvol.streaming.job import Counts, StreamJob, cached
@@ -187,8 +188,7 @@ class InstanceStatus(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as changed:
-            self._table.upsert(changed, ["instance_name"])
+        self._table.upsert(materialize(rows), ["instance_name"])
 
     def result(self) -> DataFrame:
         """The instances, with the age of their last success at the time of the newest request."""
