@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from itertools import groupby
 
 from tests.builders import Tick
+from tickvol.models.trees import Node
 
 
 def is_number(value: float | None) -> bool:
@@ -50,6 +51,13 @@ def roc_area(pairs: Sequence[tuple[int, float]]) -> float:
     return statistics.fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
 
 
+def leaf_of(tree: Mapping[int, Node], inputs: Sequence[float]) -> Node:
+    node = tree[0]
+    while node.leaf is None:
+        node = tree[node.left_no if inputs[node.feature_no] < node.cut else node.right_no]
+    return node
+
+
 def _feature_rows(series: list[Tick], window: int) -> list[tuple]:
     quotes, rows, previous = [], [], None
     for row in series:

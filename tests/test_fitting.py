@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_tables import awkward_tables
+from tests.brute_force import leaf_of
 from tests.builders import random_feature_rows, table
 from tickvol.models import fitting
 from tickvol.models.boosting import BoostingSettings
@@ -28,13 +29,10 @@ def sigmoid(margin):
     return 1 / (1 + np.exp(-margin))
 
 
-def leaf_of(tree, x, depth=0, number=0):
+def depth_of(tree, number=0):
     node = tree[number]
-    if node.leaf is not None:
-        return node
-    assert depth < BoostingSettings.max_depth
-    child = node.left_no if x[node.feature_no] < node.cut else node.right_no
-    return leaf_of(tree, x, depth + 1, child)
+    children = () if node.leaf is not None else (node.left_no, node.right_no)
+    return max((1 + depth_of(tree, child) for child in children), default=0)
 
 
 @pytest.mark.parametrize("scale", [1, 1e7], ids=["penalty dominates", "nearly separable"])
@@ -90,6 +88,7 @@ def test_boosted_leaves_are_newton_steps_after_all_earlier_trees(spark):
     x, y = as_arrays(train)
     weight, margin = np.where(y, (len(y) - y.sum()) / y.sum(), 1), np.zeros(len(y))
     assert len(trees) == settings.n_estimators
+    assert max(map(depth_of, trees)) <= settings.max_depth
     for tree in trees:
         p, leaves = sigmoid(margin), [leaf_of(tree, row) for row in x]
         for leaf in set(leaves):

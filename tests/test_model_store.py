@@ -1,10 +1,13 @@
+import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.awkward_tables import MODELS, TREES, write_tables
 from tests.builders import random_feature_rows, table
 from tickvol.errors import ModelError
 from tickvol.jobs.evaluation import loadable_models
 from tickvol.models.store import ModelStore
+from tickvol.models.trees import LeafLookup, Node
 
 
 def store_of(spark, folder, rows):
@@ -51,3 +54,17 @@ def test_missing_models_are_refused_or_skipped_with_a_warning(spark, tmp_path, o
     ModelStore(spark, output).save(store_of(spark, tmp_path, MODELS).load("logistic"))
     assert [model.name for model in loadable_models(ModelStore(spark, output))] == ["logistic"]
     assert "there is no model 'baseline'" in caplog.text
+
+
+def test_trees_of_any_size_and_with_unreachable_leaves_are_summed():
+    rng = np.random.default_rng(0)
+
+    def full_tree(depth: int) -> dict[int, Node]:
+        inner = range(2**depth - 1)
+        tests = [Node(0, n, rng.integers(3), rng.integers(9), 2 * n + 1, 2 * n + 2) for n in inner]
+        leaves = [Node(0, len(inner) + n, leaf=rng.normal()) for n in range(2**depth)]
+        return {node.node_no: node for node in tests + leaves}
+
+    trees, rows = [full_tree(depth) for depth in (0, 1, 6, 9)], rng.integers(-1, 10, (700, 3))
+    expected = [sum(brute_force.leaf_of(tree, row).leaf for tree in trees) for row in rows]
+    assert LeafLookup(trees, 3).total(rows.T) == pytest.approx(expected)

@@ -14,7 +14,7 @@ from tickvol.operators.timeline import MIN_CHUNK
 from tickvol.schemas import QUANTITIES, QUOTES, feature_schema
 from tickvol.session import materialize
 from tickvol.sources import files
-from tickvol.sources.tables import MergeTable, partition_writer, read_or_empty
+from tickvol.sources.tables import MergeTable, by_day, partition_writer, read_or_empty
 
 # A cell is one product's quarter of an hour. It divides a day, so no cell spans two partitions.
 CELL_LENGTH = MIN_CHUNK
@@ -42,7 +42,7 @@ class IncrementalTrainingSet:
         self._tick_columns = [id_column, "ts", "product_id", "sequence_num", *QUOTES, *QUANTITIES]
         self._tick_schema = feature_schema(id_column, (*QUOTES, *QUANTITIES))
         schema = f"{feature_schema(id_column)}, first_load string"
-        self.table = MergeTable(spark, f"{folder}/features", schema, "day", utc_day("ts"))
+        self.table = MergeTable(spark, f"{folder}/features", schema, by_day("ts"))
 
     def read(self) -> DataFrame:
         """The current training set."""

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.functions.times import utc_day
 from tickvol.operators.cleaning import current_feature_rows, with_target_origin
 from tickvol.operators.runs import latest_entries, nan_as_null
 from tickvol.schemas import FEATURE_ROW_NUMBERS, TABLES, typed
-from tickvol.sources.tables import MergeTable, hash_bucket
+from tickvol.sources.tables import MergeTable, by_day, by_hash
 
 
 class FeatureStore:
@@ -19,7 +18,7 @@ class FeatureStore:
             f"product_id string, ts timestamp, row_id bigint, {typed(FEATURE_ROW_NUMBERS)}, "
             "target_row_id bigint"
         )
-        self._table = MergeTable(spark, f"{folder}/features", schema, "day", utc_day("ts"))
+        self._table = MergeTable(spark, f"{folder}/features", schema, by_day("ts"))
 
     def merge(self, rows: DataFrame) -> None:
         """Merge a load; merging it again changes nothing."""
@@ -36,7 +35,7 @@ class LatestMetrics:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         path, schema = f"{folder}/latest_metrics", TABLES["run_metrics"]
-        self._table = MergeTable(spark, path, schema, "bucket", hash_bucket("run_id"))
+        self._table = MergeTable(spark, path, schema, by_hash("run_id"))
 
     def merge(self, entries: DataFrame) -> None:
         """Merge a load of history entries; merging it again changes nothing."""

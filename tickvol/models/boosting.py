@@ -23,7 +23,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.models.detectors import BoostedTrees, Node, model_inputs
+from tickvol.models.detectors import BoostedTrees, model_inputs
+from tickvol.models.trees import Node
 from tickvol.schemas import FEATURES
 
 BINS = 128

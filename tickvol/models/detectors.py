@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import finite_or_zero, sigmoid
+from tickvol.models.trees import LeafLookup, Node
 from tickvol.schemas import FEATURES
 
 # The baseline flags volatility this many standard deviations above its training mean.
@@ -73,18 +73,6 @@ class Logistic:
         return [abs(weight) for weight in self.coefficients]
 
 
-class Node(NamedTuple):
-    """A tree node: either a ``leaf`` value, or a test that sends inputs below ``cut`` left."""
-
-    tree_no: int
-    node_no: int
-    feature_no: int | None = None
-    cut: float | None = None
-    left_no: int | None = None
-    right_no: int | None = None
-    leaf: float | None = None
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """Trees whose leaves add up to the log-odds. ``gains`` sums the split gains per feature."""
@@ -101,16 +89,12 @@ class BoostedTrees:
         return [trees[number] for number in sorted(trees)]
 
     def probability(self) -> Column:
-        """Thousands of branches are too many for generated code, so NumPy walks Arrow batches."""
-        trees = [_compile(tree) for tree in self.trees()]
+        """Thousands of branches are too many for generated code, so NumPy scores Arrow batches."""
+        lookup = LeafLookup(self.trees(), len(FEATURES))
 
         @F.arrow_udf("double")
         def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            inputs = [column.to_numpy() for column in columns]
-            total = np.zeros(len(inputs[0]))
-            for root, leaves in trees:
-                total += leaves.take(_reached_leaf(root, inputs))
-            return pa.array(total)
+            return pa.array(lookup.total([column.to_numpy() for column in columns]))
 
         return sigmoid(self.intercept + sum_of_leaves(*model_inputs()))
 
@@ -148,26 +132,3 @@ Detector = ZScoreRule | Logistic | BoostedTrees | Calibrated
 def platt(score: Column, a: Column | float, b: Column | float) -> Column:
     """A score mapped through Platt's sigmoid, ``1 / (1 + exp(a * score + b))``."""
     return sigmoid(-(a * score + b))
-
-
-def _compile(tree: Mapping[int, Node]) -> tuple[tuple | np.integer, np.ndarray]:
-    """A tree as nested ``(feature, cut, left, right)`` tests that end in numbered leaves."""
-    leaves = []
-    leaf_number = np.min_scalar_type(len(tree)).type
-
-    def visit(node: Node) -> tuple | np.integer:
-        if node.leaf is None:
-            return node.feature_no, node.cut, visit(tree[node.left_no]), visit(tree[node.right_no])
-        leaves.append(node.leaf)
-        return leaf_number(len(leaves) - 1)
-
-    return visit(tree[0]), np.array(leaves)
-
-
-def _reached_leaf(node: tuple | np.integer, inputs: Sequence[np.ndarray]) -> np.ndarray:
-    """Each row's leaf number. Arithmetic on narrow integers beats branching on every row."""
-    if not isinstance(node, tuple):
-        return node
-    feature_no, cut, left, right = node
-    left, right = _reached_leaf(left, inputs), _reached_leaf(right, inputs)
-    return left + (inputs[feature_no] >= cut) * (right - left)

@@ -23,7 +23,7 @@ from tickvol.models.detectors import (
 from tickvol.models.newton import ClassTerms, Fit, fit_log_odds
 from tickvol.operators.ranking import usable_scores
 from tickvol.operators.splits import class_folds
-from tickvol.session import materialize, small_frame
+from tickvol.session import broadcast_if_small, materialize, small_frame
 
 CALIBRATION_FOLDS = 3
 
@@ -123,7 +123,7 @@ def calibration_report(scored: DataFrame) -> DataFrame:
 
     return (
         scored.where(is_val | is_test)
-        .join(sigmoids, "model_name")
+        .join(broadcast_if_small(sigmoids), "model_name")
         .groupBy(*sigmoids.columns)
         .agg(
             F.count_if(is_val).alias("n_val"),

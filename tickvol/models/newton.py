@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.session import small_frame
+from tickvol.session import BROADCAST_ROWS, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +112,8 @@ def _loss_sums(design: DataFrame, terms: Sequence[str], fits: dict[Hashable, Fit
         f"model {dict(design.dtypes)['model']}, label int, weight double, target double, "
         "point array<double>",
     )
+    if len(fits) <= BROADCAST_ROWS:
+        trials = F.broadcast(trials)
     margin = " + ".join(f"point[{position}] * {term}" for position, term in enumerate(terms))
     products = [f"{a} * {b}" for position, a in enumerate(terms) for b in terms[position:]]
     return (

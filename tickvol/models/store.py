@@ -21,9 +21,9 @@ from tickvol.models.detectors import (
     CalibratedMember,
     Detector,
     Logistic,
-    Node,
     ZScoreRule,
 )
+from tickvol.models.trees import Node
 from tickvol.operators.ranking import DEFAULT_THRESHOLD
 from tickvol.schemas import FEATURES, TABLES
 from tickvol.sources import files

@@ -35,7 +35,7 @@ from tickvol.operators.running import (
 from tickvol.operators.selection import order_statistics
 from tickvol.operators.splits import period_name, periods, split_periods
 from tickvol.schemas import FEATURES_AND_TARGET
-from tickvol.session import small_frame
+from tickvol.session import broadcast_if_small, materialize, small_frame
 
 COMPARISONS = ("train_test", "early_late")
 # A column has drifted from this score on; above the second, retraining is advised.
@@ -162,18 +162,18 @@ def model_output_drift(
     counts enter each comparison once. ``flagged`` is the decision, by default a score from 0.5 on.
     """
     flagged = F.col("score") >= DEFAULT_THRESHOLD if flagged is None else flagged
-    spark, scored, name = scored.sparkSession, usable_scores(scored), F.col("model_name")
+    scored, name = usable_scores(scored), F.col("model_name")
     tallies = scored.groupBy(name).agg(
         F.count("*").alias("n"),
         F.count_if(flagged).alias("flagged"),
         F.count_if(F.col("label") == 1).alias("positive"),
     )
-    models = sorted(tallies.collect(), key=lambda row: (row[0] != preferred_reference, row[0]))
-    tally = tallies.schema.simpleString()
-    pairs = small_frame(
-        spark,
-        ((model.model_name, models[0], model) for model in models[1:]),
-        f"compared string, reference {tally}, current {tally}",
+    tallies = materialize(tallies)
+    reference = tallies.orderBy(name != preferred_reference, name).first() or ("", 0, 0, 0)
+    pairs = tallies.where(name != reference[0]).select(
+        name.alias("compared"),
+        F.struct(*map(F.lit, reference)).cast(tallies.schema.simpleString()).alias("reference"),
+        F.struct(*tallies.columns).alias("current"),
     )
     sides = pairs.select(
         "compared", F.explode(F.array("reference.model_name", "compared")).alias("model_name")
@@ -183,7 +183,7 @@ def model_output_drift(
     counts = (
         values.groupBy(name, "value")
         .agg(F.count("*").alias("n"))
-        .join(sides, "model_name")
+        .join(broadcast_if_small(sides), "model_name")
         .groupBy("compared", "value")
         .agg(
             F.sum(F.when(is_current, 0).otherwise(n)).alias("in_reference"),

@@ -17,7 +17,7 @@ from tickvol.operators.ranking import AREAS, CONFUSION, RATES, classification_re
 from tickvol.operators.running import Last
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURES, TARGET
-from tickvol.session import materialize
+from tickvol.session import broadcast_if_small, materialize
 
 # Seconds from tick to prediction: the target, and the age at which a prediction is of no use.
 SLOW_DELAY = 2
@@ -89,6 +89,7 @@ def with_outcomes(
     """
     timed = predictions.dropna(subset="feature_ts").withColumn("ts", F.col("feature_ts"))
     untimed = predictions.where("feature_ts IS NULL").withColumn("n_returns", F.lit(0))
+    thresholds = models.selectExpr("model_name AS model_type", "tau")
     label, flagged = F.col("label"), F.col("prediction") == 1
     outcome = (
         F.when(label == 1, F.when(flagged, "tp").otherwise("fn"))
@@ -98,7 +99,7 @@ def with_outcomes(
     return (
         volatility_after(timed, ticks, config)
         .unionByName(untimed, allowMissingColumns=True)
-        .join(models.selectExpr("model_name AS model_type", "tau"), "model_type", "left")
+        .join(broadcast_if_small(thresholds), "model_type", "left")
         .withColumn("label", (F.col(TARGET) >= finite("tau")).cast("int"))
         .withColumn("outcome", outcome)
         .withColumnRenamed(TARGET, "realised_volatility")

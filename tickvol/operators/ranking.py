@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import finite, share
 from tickvol.operators.running import Count, GroupTotal, Sum, balanced_slices, running
+from tickvol.session import broadcast_if_small
 
 DEFAULT_THRESHOLD = 0.5
 OBJECTIVES = ("f1", "f1_precision", "f1_recall", "middle")
@@ -210,7 +211,7 @@ def evaluate_thresholds(scored: DataFrame, tuned: DataFrame, keys: Sequence[str]
     )
     counted = (
         usable_scores(scored)
-        .join(tuned, list(keys))
+        .join(broadcast_if_small(tuned), list(keys))
         .groupBy(*keys, "split_name", "tuned_on", "threshold")
         .agg(both.alias("decisions"))
     )

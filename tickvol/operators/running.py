@@ -209,7 +209,7 @@ def running(
     }
     return (
         running(sliced, cell, order, aggregates, frame)
-        .join(summaries, cell, "left")
+        .join(summaries, cell)
         .withColumns(merged)
         .drop(*stretch, *carried)
     )
@@ -259,7 +259,8 @@ def _cuts_reached(value: Column, cuts: Sequence[float]) -> Column:
         further = reached + stride
         return F.when(F.get(table, further - 1) <= value, further).otherwise(reached)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # Declared non-null, or a join on it would repeat the search in a filter at the scan.
+    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
 
 
 def _framed(window: WindowSpec, order: Sequence[str], frame: Frame) -> WindowSpec:

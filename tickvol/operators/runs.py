@@ -204,6 +204,9 @@ def _newest(runs: DataFrame, count: int) -> DataFrame:
 
 def _ranked(runs: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number each experiment's runs by numeric columns, then by id, in balanced slices."""
+    # The id's leading bytes as a number sort like the id, and let ties be cut into slices too.
+    leading_bytes = F.conv(F.rpad(F.hex("run_id"), 12, "0"), 16, 10).cast("bigint")
+    runs, order = runs.withColumn("id_number", leading_bytes), [*order, "id_number"]
     slices = balanced_slices(runs, order)
     return running(
         runs, ["experiment_id"], [*order, "run_id"], {name: Count("run_id")}, slices=slices

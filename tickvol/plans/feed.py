@@ -12,7 +12,7 @@ from tickvol.sources.tables import load
 
 def check_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five messages with their fields, and whether the feed has at least ten."""
-    return feed.sample_topic(load(spark, data_dir, "feed_messages"))
+    return feed.sample_topic(_messages(spark, data_dir))
 
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvol.jobs.scoring import load_serving_model
 from tickvol.models.store import ModelStore
 from tickvol.operators.splits import split_periods
-from tickvol.session import new_workspace
+from tickvol.session import new_workspace, spread
 from tickvol.sources.tables import load
 from tickvol.sources.topics import feature_records
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
@@ -21,13 +21,13 @@ from tickvol.streaming.ticks import RollingFeatureStream, TickDeduplication
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the feed's control frames; key, stamp, publish and archive the other messages."""
     job = Ingestion(spark, new_workspace(spark, "ingestion"))
-    return replay(job, load(spark, data_dir, "feed_messages"), "received_at")
+    return replay(job, _feed(spark, data_dir), "received_at")
 
 
 def featurize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into a stored and published training set that even late messages reach."""
     job = Featurization(spark, new_workspace(spark, "featurization"))
-    return replay(job, load(spark, data_dir, "feed_messages"), "received_at")
+    return replay(job, _feed(spark, data_dir), "received_at")
 
 
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def feed_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live path: raw messages in, spike predictions out."""
     model = load_serving_model(spark, ModelStore.among_tables(spark, data_dir))
     job = LivePath(spark, new_workspace(spark, "live"), model)
-    return replay(job, load(spark, data_dir, "feed_messages"), "received_at").selectExpr(
+    return replay(job, _feed(spark, data_dir), "received_at").selectExpr(
         "row_id AS message_id",
         *("product_id", "feature_ts", "features.rolling_std_returns", "score", "prediction"),
     )
@@ -63,7 +63,7 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages, ticks, faults and late ticks per minute as the feed arrives."""
     job = FeedHealth(spark, new_workspace(spark, "feed-health"))
-    return replay(job, load(spark, data_dir, "feed_messages"), "received_at")
+    return replay(job, _feed(spark, data_dir), "received_at")
 
 
 def stream_slo_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +95,8 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(split_periods(rows)["train"])
     job = FeatureDrift(spark, new_workspace(spark, "feature-drift"), train)
     return replay(job, load(spark, data_dir, "prediction_log"), "prediction_id")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed in enough files for all cores to parse a share of every batch."""
+    return spread(load(spark, data_dir, "feed_messages"))

@@ -9,11 +9,13 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickvol.errors import JobError
 
+BROADCAST_ROWS = 100_000
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
@@ -79,6 +81,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A narrow lookup table, marked for broadcast if it proves small and else left to a shuffle."""
+    head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

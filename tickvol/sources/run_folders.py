@@ -80,6 +80,7 @@ def write_files(planned: DataFrame, store: str) -> DataFrame:
 
     A file's content depends on the tables alone, so a repeated task or export does no harm.
     """
+    files.make_folder(planned.sparkSession, store)
     root = files.qualified(planned.sparkSession, store)
     return planned.repartition(shuffle_partitions(planned.sparkSession), "path").mapInArrow(
         partial(_write_batches, root),

@@ -3,18 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickvol.errors import JobError
-from tickvol.functions.times import utc_day
+from tickvol.functions.times import MINUTE, period_start, utc_day
 from tickvol.schemas import TABLES
 from tickvol.session import small_frame
 from tickvol.sources import files
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Rows lie in the folder ``<name>=<value>``, and those of equal ``cluster`` share files."""
+
+    name: str
+    value: Column
+    cluster: Column
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows for writing. Spark joins small clusters and splits large ones."""
+        clustered = rows.withColumn("_cluster", self.cluster).hint("rebalance", "_cluster")
+        return clustered.drop("_cluster").withColumn(self.name, self.value)
+
+
+def by_day(ts: str) -> Layout:
+    """A folder per UTC day, written in stretches of ten minutes so that many tasks share a day."""
+    return Layout("day", utc_day(ts), period_start(ts, 10 * MINUTE))
+
+
+def by_hash(key: str, buckets: int = 8) -> Layout:
+    """Folders for a table whose key has no time in it."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    return Layout("bucket", bucket.cast("string"), bucket)
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path`` with the declared schema of the table ``name``."""
     return _read(spark, path, TABLES[name])
@@ -60,11 +86,9 @@ def save(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def save_by_day(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Like :func:`save`, with one folder per UTC day of ``ts``. Busy days get several files."""
-    path = f"{output}/{name}"
-    dated = rows.withColumn("day", utc_day("ts")).hint("rebalance", "day")
-    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("day").parquet(path)
+    """Like :func:`save`, with one folder per UTC day of ``ts``."""
+    path, dated = f"{output}/{name}", by_day("ts").arrange(rows)
+    _table_writer(dated, "day").parquet(path)
     return rows.sparkSession.read.schema(dated.schema).parquet(path).drop("day")
 
 
@@ -74,11 +98,6 @@ def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return writer.partitionBy(*partitions)
 
 
-def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """A partition value for tables whose key has no time in it."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-
-
 class BatchLog:
     """An append-only Parquet table with a folder per batch, so that no batch is added twice."""
 
@@ -107,16 +126,12 @@ class MergeTable:
     interrupted replacement from there. A table has one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, value: Column
-    ) -> None:
-        """Rows of ``schema`` go to the folder ``<partition>=<value>``, where the value is text."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
         self._columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, {partition} string"
-        self._partition = partition
-        self._value = value.alias(partition)
+        self._schema = f"{schema}, {layout.name} string"
+        self._layout = layout
         self._staged = f"{self._path}.merge/rows"
         self._pending = f"{self._path}.merge/pending.json"
 
@@ -125,8 +140,8 @@ class MergeTable:
         self._finish_replacement()
         rows = read_or_empty(self._spark, self._path, self._schema)
         if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(list(partitions)))
-        return rows.drop(self._partition)
+            rows = rows.where(F.col(self._layout.name).isin(list(partitions)))
+        return rows.drop(self._layout.name)
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, in ascending order."""
@@ -135,8 +150,8 @@ class MergeTable:
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``load`` falls in by ``combine(stored rows, load)``."""
-        partitions = [value for (value,) in load.select(self._value).distinct().collect()]
-        if partitions:
+        touched = load.select(self._layout.value).distinct()
+        if partitions := [value for (value,) in touched.collect()]:
             self.replace(combine(self.read(partitions), load), partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -146,13 +161,12 @@ class MergeTable:
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows``, which may be derived from the table, the content of ``partitions``."""
         self._finish_replacement()
-        rows = rows.select(*self._columns, self._value).hint("rebalance", self._partition)
+        rows = self._layout.arrange(rows.select(*self._columns))
         stored = [value for value in partitions if self._holds(self._path, value)]
         if not stored:
-            partition_writer(rows, self._partition).parquet(self._path)
+            partition_writer(rows, self._layout.name).parquet(self._path)
             return
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._partition).parquet(self._staged)
+        _table_writer(rows, self._layout.name).parquet(self._staged)
         files.write_json(self._spark, self._pending, stored)
         self._finish_replacement()
 
@@ -161,10 +175,10 @@ class MergeTable:
         if not pending:
             return
         staged = _read(self._spark, self._staged, self._schema)
-        partition_writer(staged, self._partition).parquet(self._path)
+        partition_writer(staged, self._layout.name).parquet(self._path)
         for value in pending:
             if not self._holds(self._staged, value):
-                save(staged.drop(self._partition).limit(0), self._path, self._folder(value))
+                save(staged.drop(self._layout.name).limit(0), self._path, self._folder(value))
         files.write_json(self._spark, self._pending, [])
 
     def _holds(self, table: str, value: str) -> bool:
@@ -174,6 +188,12 @@ class MergeTable:
         return f"{self._partition}={value}"
 
 
+def _table_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+    """A writer that replaces all partitions, whatever the session's default."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
     return spark.read.schema(struct).parquet(path).select(*struct.names)

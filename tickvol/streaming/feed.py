@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.functions.times import SECOND, iso_from_micros, utc_day
+from tickvol.functions.times import SECOND, iso_from_micros
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.operators.feed import (
     classify_messages,
@@ -18,7 +18,7 @@ from tickvol.operators.feed import (
 )
 from tickvol.session import materialize, spread
 from tickvol.sources import archive
-from tickvol.sources.tables import MergeTable
+from tickvol.sources.tables import MergeTable, by_day
 from tickvol.sources.topics import FolderTopic, Topic, feature_records
 from tickvol.streaming.job import (
     DAWN,
@@ -124,7 +124,7 @@ class FeedHealth(StreamJob):
             "minute_start timestamp, n_messages bigint, messages_per_s double, n_ticks bigint, "
             "n_faulty bigint, n_other bigint, n_late bigint"
         )
-        self._table = MergeTable(spark, f"{output}/minutes", schema, "day", utc_day("minute_start"))
+        self._table = MergeTable(spark, f"{output}/minutes", schema, by_day("minute_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         n_messages, n_ticks, n_faulty = F.count("*"), F.count("tick"), F.count("reason")

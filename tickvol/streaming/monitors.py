@@ -16,7 +16,14 @@ from tickvol.operators.requests import LATENCY_BOUNDS, is_success
 from tickvol.schemas import FEATURES
 from tickvol.session import materialize
 from tickvol.sources import files
-from tickvol.sources.tables import MergeTable, hash_bucket, partition_writer, read_or_empty, save
+from tickvol.sources.tables import (
+    MergeTable,
+    by_day,
+    by_hash,
+    partition_writer,
+    read_or_empty,
+    save,
+)
 from tickvol.streaming.job import Counts, StreamJob, cached
 
 # An instance is green, then yellow, until this many seconds have passed since its last success.
@@ -89,7 +96,7 @@ class SloWindows(CountingJob):
             f"{slo.WINDOW_COUNTS}, error_ratio double, error_slo_met boolean, p95_s double, "
             "latency_slo_met boolean, last_batch bigint"
         )
-        self.table = MergeTable(spark, f"{output}/windows", schema, "day", utc_day("window_start"))
+        self.table = MergeTable(spark, f"{output}/windows", schema, by_day("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "ts", "status_code", "latency_s")
@@ -130,7 +137,7 @@ class FeatureDrift(CountingJob):
             "hour_start timestamp, feature_name string, n_values bigint, psi double, "
             "column_no int, counts array<bigint>, last_batch bigint"
         )
-        self.table = MergeTable(spark, f"{output}/hours", schema, "day", utc_day("hour_start"))
+        self.table = MergeTable(spark, f"{output}/hours", schema, by_day("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("prediction_id", "ts", *(f"features.{name}" for name in FEATURES))
@@ -171,8 +178,7 @@ class InstanceStatus(StreamJob):
             "instance_name string, model_var string, model_version string, loaded_from string, "
             "last_success_ts timestamp, last_request_ts timestamp"
         )
-        bucket = hash_bucket("instance_name")
-        self._table = MergeTable(spark, f"{output}/instances", schema, "bucket", bucket)
+        self._table = MergeTable(spark, f"{output}/instances", schema, by_hash("instance_name"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         model = F.struct("model_var", "model_version", "loaded_from")
