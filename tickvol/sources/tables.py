@@ -185,7 +185,7 @@ class MergeTable:
         return files.exists(self._spark, f"{table}/{self._folder(value)}")
 
     def _folder(self, value: str) -> str:
-        return f"{self._partition}={value}"
+        return f"{self._layout.name}={value}"
 
 
 def _table_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
