@@ -53,6 +53,19 @@ def test_a_burst_that_is_shared_between_tasks_gives_the_same_rows(spark, monkeyp
     assert_same_rows(result, brute_force.training_rows(ticks))
 
 
+def test_the_chunks_that_get_copies_of_a_burst_are_shared_too(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "BURST_ROWS", 100)
+    ticks = table(spark, "ticks", [tick(number, -1, 100.0) for number in range(400)])
+    rows_per_path = {}
+
+    def count(rows, path):
+        rows_per_path[path.in_burst] = rows.count()
+        return rows
+
+    timeline.along_timeline(ticks, ["tick_id"], count, back=60_000_000)
+    assert rows_per_path == {False: 0, True: 800}
+
+
 def test_ticks_are_shuffled_once(spark):
     plan = physical_plan(features.training_set(table(spark, "ticks", random_ticks(seed=1))))
     shuffles = [line for line in plan.splitlines() if "Exchange" in line]

@@ -80,9 +80,8 @@ def test_all_tickers_keep_their_positions(spark):
     events = [None, {"tickers": [3, ticker(price="x"), ticker(product_id=None)]}, {}]
     events.append({"tickers": [ticker(), ticker()]})
     entries = feed.parse_all_tickers(messages(spark, [payload(events=events)]))
-    assert_same_rows(
-        entries.select("event_no", "ticker_no", "product_id"), [(1, 2, ""), (3, 0, "A"), (3, 1, "A")]
-    )
+    positions = entries.select("event_no", "ticker_no", "product_id")
+    assert_same_rows(positions, [(1, 2, ""), (3, 0, "A"), (3, 1, "A")])
 
 
 def test_kept_messages_are_keyed_and_stamped_and_lose_no_field(spark):
@@ -95,8 +94,8 @@ def test_kept_messages_are_keyed_and_stamped_and_lose_no_field(spark):
         "{\n}": "unknown",
     }
     dropped = [None, "[]", payload(channel="heartbeats"), payload(type="subscriptions")]
-    decoded = feed.decode_messages(messages(spark, [*keys, *dropped]))
-    kept = feed.kept_messages(decoded.select(feed.stamped_message())).sort("message_id").collect()
+    stamped = feed.stamp_messages(messages(spark, [*keys, *dropped]))
+    kept = feed.kept_messages(stamped).sort("message_id").collect()
     assert [row.message_key for row in kept] == list(keys.values())
     for row, text in zip(kept, keys):
         stamp = {"ingestion_timestamp": "2026-03-08T00:01:40.000000+00:00"}
@@ -108,5 +107,5 @@ def test_kept_messages_are_keyed_and_stamped_and_lose_no_field(spark):
 @pytest.mark.parametrize("parse", [feed.parse_ticks, feed.parse_all_tickers])
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, sample_dir, parse):
     plan = physical_plan(parse(spark.read.parquet(f"{sample_dir}/feed_messages.parquet")))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == 1
     assert "Exchange" not in plan

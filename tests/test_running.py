@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tickvol.functions.aggregates import Aggregate, Frame
 from tickvol.operators import running
 from tickvol.session import small_frame
 
@@ -21,11 +22,11 @@ def rows(spark):
     return small_frame(spark, built, "key string, position bigint, id bigint, value double")
 
 
-@pytest.mark.parametrize("frame", running.Frame)
+@pytest.mark.parametrize("frame", Frame)
 def test_slices_do_not_change_running_aggregates(rows, frame):
-    kinds = running.Aggregate.__subclasses__()
+    kinds = Aggregate.__subclasses__()
     aggregates = {kind.__name__: kind("value") for kind in kinds}
-    if frame is running.Frame.BEFORE_TIES:
+    if frame is Frame.BEFORE_TIES:
         del aggregates["Last"]
 
     def compute(slices):

@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import NOT_NUMBERS, at
 from tests.comparison import assert_same_rows

@@ -14,7 +14,7 @@ SMALLEST_SHARE = 1e-4
 SMALLEST_P_VALUE = 1e-12
 
 
-def population_stability(reference: Column | str, current: Column | str) -> Column:
+def population_stability(reference: str, current: str) -> Column:
     """The population stability index of two cumulative histograms; null if either is missing."""
 
     def term(p: Column, q: Column) -> Column:
@@ -24,7 +24,7 @@ def population_stability(reference: Column | str, current: Column | str) -> Colu
     return _sum_over_bins(reference, current, term)
 
 
-def jensen_shannon(reference: Column | str, current: Column | str) -> Column:
+def jensen_shannon(reference: str, current: str) -> Column:
     """The Jensen-Shannon divergence of two cumulative histograms, in nats."""
 
     def term(p: Column, q: Column) -> Column:
@@ -62,9 +62,9 @@ def chi_squared(hits_a: Column, size_a: Column, hits_b: Column, size_b: Column)
 
 
 def _sum_over_bins(
-    reference: Column | str, current: Column | str, term: Callable[[Column, Column], Column]
+    reference: str, current: str, term: Callable[[Column, Column], Column]
 ) -> Column:
-    def shares(counts: Column | str) -> Column:
+    def shares(counts: str) -> Column:
         return F.transform(bucket_counts(counts), lambda n: F.try_divide(n, total_count(counts)))
 
     terms = F.zip_with(shares(reference), shares(current), term)

@@ -1,4 +1,7 @@
-"""Cumulative histograms held as arrays: element i counts the values at or below bound i."""
+"""Cumulative histograms held as arrays: element i counts the values at or below bound i.
+
+Columns are given by name or as SQL text.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +10,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickvol.functions.numeric import as_column
-
 
-def cumulative_counts(value: Column, bounds: Sequence[Column | float]) -> Column:
+def cumulative_counts(value: str, bounds: Sequence[str | float]) -> Column:
     """Aggregate: one count per bound, then the count of all values."""
-    return F.array(*(F.count_if(value <= bound) for bound in bounds), F.count(value))
+    counts = ", ".join(f"count_if({value} <= double({bound}))" for bound in bounds)
+    return F.expr(f"array({counts}, count({value}))")
 
 
-def summed_counts(counts: Column | str, size: int) -> Column:
+def summed_counts(counts: str, size: int) -> Column:
     """Aggregate: the element-wise sum of arrays of ``size`` counts."""
-    return F.array(*(F.sum(F.get(counts, position)) for position in range(size)))
+    sums = ", ".join(f"sum(get({counts}, {position}))" for position in range(size))
+    return F.expr(f"array({sums})")
 
 
-def total_count(counts: Column | str) -> Column:
+def total_count(counts: str) -> Column:
     """The number of values in a cumulative histogram."""
     return F.element_at(counts, -1)
 
 
-def bucket_counts(counts: Column | str) -> Column:
+def bucket_counts(counts: str) -> Column:
     """The counts of the single buckets of a cumulative histogram."""
-    return F.transform(counts, lambda count, i: count - F.coalesce(F.get(counts, i - 1), F.lit(0)))
+    return F.expr(f"transform({counts}, (n, i) -> n - coalesce(get({counts}, i - 1), 0))")
 
 
-def bucket_quantile(counts: Column | str, bounds: Sequence[float], quantile: float) -> Column:
+def bucket_quantile(counts: str, bounds: Sequence[float], quantile: float) -> Column:
     """A quantile of non-negative values, assuming that they are spread evenly in each bucket.
 
     Nothing is known above the last bound, so a quantile that falls there is that bound. The
     result is null for an empty histogram.
     """
-    counts = as_column(counts)
-    total = total_count(counts)
-    rank = quantile * total
-    result = F.when(total <= 0, None)
-    lower, below = 0.0, F.lit(0)
+    total = f"element_at({counts}, -1)"
+    rank = f"{quantile}D * {total}"
+    cases, lower, below = [], 0.0, "0"
     for position, upper in enumerate(bounds):
-        reached = F.get(counts, position)
-        inside = F.try_divide((upper - lower) * (rank - below), reached - below)
-        result = result.when(reached >= rank, lower + inside)
+        reached = f"get({counts}, {position})"
+        inside = f"try_divide({upper - lower}D * ({rank} - {below}), {reached} - {below})"
+        cases.append(f"WHEN {reached} >= {rank} THEN {lower}D + {inside}")
         lower, below = upper, reached
-    return result.when(total > 0, lower)
+    return F.expr(f"if({total} > 0, CASE {' '.join(cases)} ELSE {lower}D END, NULL)")

@@ -53,7 +53,9 @@ def sigmoid(margin: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a finite double; null for anything else, such as ``1d`` or ``NaN``."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    number = F.regexp_extract(text, DECIMAL_TEXT, 0).try_cast("double")
+    # The remainder is NaN only for an overflow, and unlike a comparison reads the text just once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def varies(value: Column | str) -> Column:
@@ -82,5 +84,9 @@ def correlation(a: Column | str, b: Column | str) -> Column:
     It is null if either is constant, where Spark's ``corr`` raises or returns noise.
     """
     coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
-    return F.when(varies(a) & varies(b) & coefficient.isNotNull(), bounded)
+    return F.when(varies(a) & varies(b), within_one(coefficient))
+
+
+def within_one(coefficient: Column) -> Column:
+    """A coefficient that rounding may have pushed beyond 1 or -1, brought back."""
+    return F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)

@@ -19,11 +19,17 @@ ISO_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSS
 
 # The usual spelling of an instant, which Spark's cast reads as it stands.
 _FULL_ISO = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-# Any ISO-8601 calendar date or time. Groups: year, month, day, hour, minute, second, fraction, zone.
+# Any ISO-8601 date or time. Groups: year, month, day, hour, minute, second, fraction, zone.
 _ANY_ISO = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# Rewrites into the usual spelling: all separators, 00 for an absent part, Z for an absent zone.
+_COMPLETIONS = (
+    (_ANY_ISO, r"$1-$2-$3T$4:$5:$6.$7\0$8"),
+    (r"(?<=[T:])(?=[:.])", "00"),
+    (r"(\.\d+)\z", "$1Z"),
+)
 
 
 def floor_to(micros: Column | str, width: int) -> Column:
@@ -51,6 +57,12 @@ def utc_day(ts: Column | str) -> Column:
     return utc_date(ts).cast("string")
 
 
+def utc_hour(ts: str) -> Column:
+    """The UTC hour of the named column as ``yyyy-MM-ddTHH`` text, for tables kept by hour."""
+    hour = F.expr(f"lpad(pmod(unix_micros({ts}), {DAY}) DIV {HOUR}, 2, '0')")
+    return F.concat(utc_day(ts), F.lit("T"), hour)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -61,9 +73,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / SECOND
 
 
-def iso_text(ts: Column | str) -> Column:
-    """A timestamp as ISO-8601 text in UTC."""
-    return F.when(F.isnotnull(ts), F.to_csv(F.struct(ts), ISO_OPTIONS))
+def iso_text(ts: str) -> Column:
+    """The timestamp column of that name as ISO-8601 text in UTC, with six decimals."""
+    fraction = f"pmod(unix_micros({ts}), {SECOND})"
+    seconds = f"(unix_micros({ts}) - {fraction}) DIV {SECOND}"
+    clock = f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({seconds}) * INTERVAL 1 SECOND)"
+    return F.expr(f"concat(replace({clock}, ' ', 'T'), '.', lpad({fraction}, 6, '0'), '+00:00')")
 
 
 def iso_from_micros(micros: int | None) -> str | None:
@@ -75,10 +90,7 @@ def iso_from_micros(micros: int | None) -> str | None:
 
 def parse_iso(text: Column) -> Column:
     """ISO-8601 text as a timestamp cut to microseconds: UTC unless it has an offset, else null."""
-    defaults = ("", "", "", "00", "00", "00", "0", "Z")
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(text, _ANY_ISO, group), F.lit("")), F.lit(default))
-        for group, default in enumerate(defaults, start=1)
-    ]
-    completed = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+    completed = F.regexp_extract(text, _ANY_ISO, 0)
+    for pattern, replacement in _COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
     return F.when(text.rlike(_FULL_ISO), text).otherwise(completed).try_cast("timestamp_ltz")

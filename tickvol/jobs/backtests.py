@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.functions.numeric import double, flag
-from tickvol.jobs.reports import records, settled, write_report
-from tickvol.models.detectors import baseline_input
-from tickvol.models.fitting import as_logistic, balanced_logistic_fits, baseline_parameters
+from tickvol.functions.numeric import flag
+from tickvol.jobs.reports import records, write_report
+from tickvol.models.detectors import baseline_input, logistic_probability
+from tickvol.models.fitting import balanced_logistic_fits, baseline_parameters
 from tickvol.operators.folds import rolling_origin
 from tickvol.operators.ranking import AREAS, DEFAULT_THRESHOLD, RATES, classification_report
+from tickvol.schemas import FEATURES
+from tickvol.session import settled
 from tickvol.sources.tables import save
 
 
@@ -33,9 +35,8 @@ def backtest_baseline(rows: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     return (
         classification_report(scored, ["fold"])
         .join(F.broadcast(rules), "fold")
-        .selectExpr(
-            "fold", "n_train", "n_rows AS n_test", "tau", "n_positive", "z_threshold", *RATES, *AREAS
-        )
+        .withColumnRenamed("n_rows", "n_test")
+        .select("fold", "n_train", "n_test", "tau", "n_positive", "z_threshold", *RATES, *AREAS)
     )
 
 
@@ -44,10 +45,10 @@ def backtest_logistic(rows: DataFrame, output: str, config: Config = DEFAULTS) -
     folds = rolling_origin(rows, config)
     fold = F.col("fold")
     fits = balanced_logistic_fits(folds.train, fold)
-    probability = F.coalesce(
-        *(F.when(fold == number, as_logistic(fit).probability()) for number, fit in fits.items()),
-        double(None),
-    )
+    unfitted = [0.0] * (1 + len(FEATURES))
+    points = [fits[no].point.tolist() if no in fits else unfitted for no in folds.numbers]
+    intercept, *weights = (F.element_at(F.lit(list(term)), fold) for term in zip(*points))
+    probability = logistic_probability(intercept, weights)
     scored = (
         folds.test.where(fold.isin(list(fits)))
         .select("row_id", "fold", "tau", "label", probability.alias("probability"))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tickvol.errors import ModelError
 from tickvol.functions.numeric import double, population_std, share
-from tickvol.jobs.reports import settled, write_json_table, write_report
-from tickvol.jobs.training import METRIC_SCHEMA, METRICS, ranked_features
+from tickvol.jobs.reports import write_json_table, write_report
+from tickvol.jobs.training import METRICS, ranked_features
 from tickvol.models.store import MODEL_NAMES, ModelStore, StoredModel
 from tickvol.operators import ranking
 from tickvol.operators.selection import series_percentiles
 from tickvol.operators.splits import Split
-from tickvol.session import materialize, small_frame
+from tickvol.session import materialize, settled, small_frame
 from tickvol.sources import files
 
 log = logging.getLogger(__name__)
@@ -92,13 +92,12 @@ def diagnose(split: Split, model: StoredModel, output: str) -> DataFrame:
     def f1(point: Column) -> Column:
         return share(2 * point["tp"], point["tp"] + point["fp"] + F.sum("positives"))
 
-    best = ranking.best_point()
     decisions = (
         ranking.score_curve(scored, ["split_name"])
         .groupBy("split_name")
         .agg(
-            best["threshold"].alias("best_threshold"),
-            f1(best).alias("f1_best"),
+            ranking.best_threshold(),
+            f1(ranking.best_point()).alias("f1_best"),
             f1(ranking.point_at(ranking.DEFAULT_THRESHOLD)).alias("f1_half"),
         )
     )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
@@ -14,18 +14,21 @@ from tickvol.operators.timeline import MIN_CHUNK
 from tickvol.schemas import QUANTITIES, QUOTES, feature_schema
 from tickvol.session import materialize
 from tickvol.sources import files
-from tickvol.sources.tables import MergeTable, by_day, partition_writer, read_or_empty
+from tickvol.sources.tables import Layout, MergeTable, by_day, partition_writer, read_or_empty
 
-# A cell is one product's quarter of an hour. It divides a day, so no cell spans two partitions.
+# A cell is one product's quarter of an hour. So no cell spans two partitions of the table.
 CELL_LENGTH = MIN_CHUNK
 CELL = ["product_id", "cell"]
+_FORWARDS = "OVER (PARTITION BY product_id ORDER BY cell)"
+_BACKWARDS = "OVER (PARTITION BY product_id ORDER BY cell DESC)"
 
 
 class IncrementalTrainingSet:
     """The table ``features`` in a folder, with the ticks behind it and a record of the loads.
 
     A small index holds the first time and the last tick of every cell. It tells which cells a
-    load can change and which tick precedes them, so a load reads and rewrites only those days.
+    load can change and which tick precedes them, so a load reads and rewrites only the partitions
+    that hold them. These are days, unless another ``layout`` by time is given.
     """
 
     def __init__(
@@ -34,6 +37,7 @@ class IncrementalTrainingSet:
         folder: str,
         config: Config = DEFAULTS,
         id_column: str = "tick_id",
+        layout: Callable[[str], Layout] = by_day,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -41,8 +45,9 @@ class IncrementalTrainingSet:
         self._id = id_column
         self._tick_columns = [id_column, "ts", "product_id", "sequence_num", *QUOTES, *QUANTITIES]
         self._tick_schema = feature_schema(id_column, (*QUOTES, *QUANTITIES))
+        self._layout = layout("ts")
         schema = f"{feature_schema(id_column)}, first_load string"
-        self.table = MergeTable(spark, f"{folder}/features", schema, by_day("ts"))
+        self.table = MergeTable(spark, f"{folder}/features", schema, self._layout)
 
     def read(self) -> DataFrame:
         """The current training set."""
@@ -56,24 +61,24 @@ class IncrementalTrainingSet:
             self.merge(ticks.where(received.between(instant(start), instant(start + DAY - 1))), day)
 
     def merge(self, ticks: DataFrame, load: str) -> list[str]:
-        """Merge the ticks as the load named ``load`` and return the days that it rewrote.
+        """Merge the ticks as the load named ``load`` and return the partitions that it rewrote.
 
         A finished load is not applied again, and an interrupted one can simply be repeated. Each
         stored row names in ``first_load`` the load that brought it into the table.
         """
         receipt = f"{self._folder}/loads/{load}.json"
-        days = files.read_json(self._spark, receipt)
-        if days is None:
+        rewritten = files.read_json(self._spark, receipt)
+        if rewritten is None:
             self._store_ticks(ticks, load)
-            days = self._recompute(materialize(self._affected_cells(load)), load)
-            files.write_json(self._spark, receipt, days)
-        return days
+            rewritten = self._recompute(materialize(self._affected_cells(load)), load)
+            files.write_json(self._spark, receipt, rewritten)
+        return rewritten
 
     def _store_ticks(self, ticks: DataFrame, load: str) -> None:
         located = ticks.select(
-            *self._tick_columns, utc_day("ts").alias("day"), F.lit(load).alias("load")
+            *self._tick_columns, self._layout.value.alias("period"), F.lit(load).alias("load")
         )
-        partition_writer(located, "day", "load").parquet(f"{self._folder}/ticks")
+        partition_writer(located, "period", "load").parquet(f"{self._folder}/ticks")
         index = located.groupBy("load", "product_id", _cell()).agg(
             F.min(F.unix_micros("ts")).alias("first_micros"),
             F.max_by(F.struct(*self._tick_columns), self._order()).alias("last_tick"),
@@ -90,64 +95,60 @@ class IncrementalTrainingSet:
             "product_id string, cell bigint, first_micros bigint, "
             f"last_tick struct<{self._tick_schema}>, load string",
         )
-        is_new, last = F.col("load") == load, F.unix_micros("last_tick.ts")
-        cells = index.groupBy(*CELL).agg(
-            F.min("first_micros").alias("first"),
-            F.max(last).alias("last"),
-            F.min(F.when(is_new, F.col("first_micros"))).alias("first_new"),
-            F.max_by(is_new, self._order("last_tick.")).alias("ends_new"),
-            F.max_by("last_tick", self._order("last_tick.")).alias("last_tick"),
-        )
-        # One row per cell: the size of this window depends on the calendar, not the tick rate.
-        in_order = Window.partitionBy("product_id").orderBy("cell")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        from_here = Window.partitionBy("product_id").orderBy(F.desc("cell"))
-        first, last = F.col("first"), F.col("last")
-
-        def near(start: Column, end: Column, before: int, after: int) -> Column:
-            """Whether a cell comes that close to one of its product's ranges [start, end]."""
-            follows = first <= F.max(end).over(so_far) + after
-            return follows | (last >= F.min(start).over(from_here) - before)
-
-        # Returns change from a cell's first new tick on, and at the tick that follows a new one.
-        follows_new = F.lag("ends_new").over(in_order)
-        changed_from = F.when(follows_new, first).otherwise(F.col("first_new"))
-        changed_to = F.when(F.isnotnull("first_new"), last).when(follows_new, first)
-        is_changed, is_needed = F.col("is_changed"), F.col("is_needed")
-        needed = near(F.when(is_changed, first), F.when(is_changed, last), window, horizon)
-        predecessor = F.lag(F.when(is_needed, None).otherwise(F.col("last_tick"))).over(in_order)
-        return (
-            cells.withColumn("is_changed", near(changed_from, changed_to, horizon, window))
-            .withColumn("is_needed", needed)
-            .withColumn("predecessor", predecessor)
-            .where(is_needed)
-            .select(*CELL, is_changed, "predecessor", utc_day("last_tick.ts").alias("day"))
+        is_new, last_order = F.col("load") == load, self._order("last_tick.")
+        # The windows below see one row per cell: a size set by the calendar, not the tick rate.
+        cells = (
+            index.repartition("product_id")
+            .groupBy(*CELL)
+            .agg(
+                F.min("first_micros").alias("first"),
+                F.max(F.unix_micros("last_tick.ts")).alias("last"),
+                F.min(F.when(is_new, F.col("first_micros"))).alias("first_new"),
+                F.max_by(is_new, last_order).alias("ends_new"),
+                F.max_by("last_tick", last_order).alias("last_tick"),
+            )
         )
+        steps = {
+            "follows_new": f"lag(ends_new) {_FORWARDS}",
+            # Returns change from a cell's first new tick on, and at the tick after a new one.
+            "changed_from": "if(follows_new, first, first_new)",
+            "changed_to": "if(first_new IS NOT NULL, last, if(follows_new, first, NULL))",
+            "is_changed": _is_near("changed_from", "changed_to", horizon, window),
+            "is_needed": _is_near(
+                "if(is_changed, first, NULL)", "if(is_changed, last, NULL)", window, horizon
+            ),
+            "predecessor": f"lag(if(is_needed, NULL, last_tick)) {_FORWARDS}",
+            "ts": "last_tick.ts",
+        }
+        for name, expression in steps.items():
+            cells = cells.withColumn(name, F.expr(expression))
+        period = self._layout.value.alias("period")
+        return cells.where("is_needed").select(*CELL, "is_changed", "predecessor", period)
 
     def _recompute(self, cells: DataFrame, load: str) -> list[str]:
-        read_days = dict(cells.groupBy("day").agg(F.bool_or("is_changed")).collect())
-        days = sorted(day for day, is_changed in read_days.items() if is_changed)
-        if not days:
-            return days
+        periods = dict(cells.groupBy("period").agg(F.bool_or("is_changed")).collect())
+        rewritten = sorted(period for period, is_changed in periods.items() if is_changed)
+        if not rewritten:
+            return rewritten
         changed = cells.where("is_changed").select(*CELL)
-        stored = self.table.read(days).select("*", _cell())
+        stored = self.table.read(rewritten).select("*", _cell())
         known = stored.join(changed, CELL, "semi").select(self._id, "first_load")
         fresh = (
-            training_set(self._context(cells, list(read_days)), self._config, self._id)
+            training_set(self._context(cells, list(periods)), self._config, self._id)
             .select("*", _cell())
             .join(changed, CELL, "semi")
             .join(known, self._id, "left")
             .fillna({"first_load": load})
         )
-        self.table.replace(stored.join(changed, CELL, "anti").unionByName(fresh), days)
-        return days
+        self.table.replace(stored.join(changed, CELL, "anti").unionByName(fresh), rewritten)
+        return rewritten
 
-    def _context(self, cells: DataFrame, days: Sequence[str]) -> DataFrame:
+    def _context(self, cells: DataFrame, periods: Sequence[str]) -> DataFrame:
         """All ticks that the rows of the changed cells depend on."""
-        schema = f"{self._tick_schema}, day string"
+        schema = f"{self._tick_schema}, period string"
         return (
             read_or_empty(self._spark, f"{self._folder}/ticks", schema)
-            .where(F.col("day").isin(*days))
+            .where(F.col("period").isin(*periods))
             .select("*", _cell())
             .join(cells, CELL, "semi")
             .select(*self._tick_columns)
@@ -158,5 +159,11 @@ class IncrementalTrainingSet:
         return F.struct(*(prefix + name for name in ("ts", "sequence_num", self._id)))
 
 
+def _is_near(start: str, end: str, before: int, after: int) -> str:
+    """Whether a cell comes that close to one of its product's ranges [start, end]."""
+    follows = f"first <= max({end}) {_FORWARDS} + {after}"
+    return f"{follows} OR last >= min({start}) {_BACKWARDS} - {before}"
+
+
 def _cell() -> Column:
     return floor_to(F.unix_micros("ts"), CELL_LENGTH).alias("cell")

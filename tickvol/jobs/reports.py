@@ -26,11 +26,6 @@ def records(summary: DataFrame) -> list[dict]:
     return [json.loads(line) for (line,) in lines.collect()]
 
 
-def settled(summary: DataFrame) -> DataFrame:
-    """Evaluate a summary of fixed size once, so that further uses cost nothing."""
-    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
-
-
 def write_json_table(rows: DataFrame, output: str, name: str) -> None:
     """Replace the folder ``name`` by the rows as JSON lines."""
     writer = rows.write.mode("overwrite").options(**ISO_OPTIONS, ignoreNullFields=False)

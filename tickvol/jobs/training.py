@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.jobs.reports import records, settled, write_report
+from tickvol.jobs.reports import records, write_report
 from tickvol.models import fitting
 from tickvol.models.boosting import BoostingSettings
 from tickvol.models.detectors import THRESHOLD_STD, Detector, ZScoreRule
@@ -23,7 +22,7 @@ from tickvol.operators import ranking
 from tickvol.operators.features import training_set
 from tickvol.operators.splits import COMPUTED_TARGET_TOLERANCE, Split, configured_split
 from tickvol.schemas import FEATURES, typed
-from tickvol.session import materialize, small_frame, spread
+from tickvol.session import materialize, settled, small_frame, spread
 from tickvol.sources.run_log import Run, artifact_folder
 from tickvol.sources.tables import save_by_day
 
@@ -70,23 +69,20 @@ def train_model(
     fit_on: Sequence[str] = ("train",),
 ) -> TrainedModel | None:
     """Run one training; None if the splits in ``fit_on`` do not suffice for the model."""
-    run = Run(config.experiment_name, "baseline_zscore" if name == "baseline" else f"ml_model_{name}")
+    run_name = "baseline_zscore" if name == "baseline" else f"ml_model_{name}"
+    run, spark = Run(config.experiment_name, run_name), split.source.sparkSession
     detector = fit_detector(name, split.part(*fit_on), config, split.id_column)
     if detector is None:
         log.warning("Too few training rows or spikes to fit the model %r", name)
         return None
 
-    model, scored = _score_and_tune(StoredModel(name, detector, split.tau), split)
-    by_score = scored.withColumnRenamed("probability", "score")
-    trained = TrainedModel(
-        model, scored, settled(ranking.classification_report(by_score, ["split_name"]))
-    )
+    trained = _tune_and_rate(StoredModel(name, detector, split.tau), split)
     for split_name in ("val", "test"):
         if not trained.metrics(split_name).n_positive:
             log.warning("The %s split has no spikes, so its metrics say little", split_name)
 
-    ModelStore(scored.sparkSession, f"{output}/models").save(model)
-    write_report(scored.sparkSession, output, f"{name}_evaluation", _evaluation(trained))
+    ModelStore(spark, f"{output}/models").save(trained.model)
+    write_report(spark, output, f"{name}_evaluation", _evaluation(trained))
     try:
         _record(run, trained, f"{output}/registry")
     except Exception:
@@ -145,14 +141,19 @@ def feature_ranks(importances: Sequence[float]) -> dict[str, int]:
     return {name: rank for rank, (name, _) in enumerate(ranked_features(importances), start=1)}
 
 
-def _score_and_tune(model: StoredModel, split: Split) -> tuple[StoredModel, DataFrame]:
-    kept = (split.id_column, "split_name", "label", "probability")
-    if isinstance(model.detector, ZScoreRule):
-        return model, model.score(split.rows).select(*kept, "prediction")
+def _tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
+    """Score all rows once; one ranking of them gives both the threshold and the areas."""
+    kept = (split.id_column, "split_name", "label", "probability", "prediction")
     scored = materialize(model.score(spread(split.rows)).select(*kept))
-    tuned = ranking.tuned_thresholds(scored.withColumnRenamed("probability", "score"), []).first()
-    model = replace(model, optimal_threshold=tuned.threshold)
-    return model, model.decide(scored)
+    by_score = scored.withColumnRenamed("probability", "score")
+    ranked = settled(ranking.ranking_metrics(by_score, ["split_name"], ranking.best_threshold()))
+    if not isinstance(model.detector, ZScoreRule):
+        tuned = ranking.choose_thresholds(ranked, []).first()
+        model = replace(model, optimal_threshold=tuned.threshold)
+        scored = model.decide(scored)
+    decisions = scored.groupBy("split_name").agg(*ranking.confusion_counts("prediction = 1"))
+    report = ranking.with_rates(decisions).join(ranked, "split_name")
+    return TrainedModel(model, scored, settled(report))
 
 
 def _evaluation(trained: TrainedModel) -> dict:
@@ -163,10 +164,8 @@ def _evaluation(trained: TrainedModel) -> dict:
         "splits": records(trained.report),
     }
     if not isinstance(model.detector, ZScoreRule):
-        counts = ranking.confusion_counts(F.col("probability") >= ranking.DEFAULT_THRESHOLD)
-        untuned = trained.scored.where("split_name = 'test'").agg(
-            *(count.alias(name) for name, count in counts.items())
-        )
+        counts = ranking.confusion_counts(f"probability >= {ranking.DEFAULT_THRESHOLD}")
+        untuned = trained.scored.where("split_name = 'test'").agg(*counts)
         evaluation["test_at_default_threshold"] = records(ranking.with_rates(untuned))[0]
         evaluation["feature_importance"] = dict(ranked_features(model.detector.importances()))
     return evaluation

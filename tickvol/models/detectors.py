@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,6 +31,12 @@ def baseline_input() -> Column:
     return finite_or_zero(BASELINE_FEATURE)
 
 
+def logistic_probability(intercept: Column | float, weights: Sequence[Column | float]) -> Column:
+    """The probability under a linear model of the log-odds, with one weight per feature."""
+    terms = (x * weight for x, weight in zip(model_inputs(), weights, strict=True))
+    return sigmoid(intercept + sum(terms))
+
+
 @dataclass(frozen=True)
 class ZScoreRule:
     """The baseline: a spike is expected when recent volatility is already unusually high."""
@@ -65,8 +72,7 @@ class Logistic:
     coefficients: tuple[float, ...]
 
     def probability(self) -> Column:
-        terms = (x * weight for x, weight in zip(model_inputs(), self.coefficients, strict=True))
-        return sigmoid(self.intercept + sum(terms))
+        return logistic_probability(self.intercept, self.coefficients)
 
     def importances(self) -> list[float]:
         """The size of each feature's coefficient."""

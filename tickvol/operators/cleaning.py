@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.functions.aggregates import Last
 from tickvol.functions.numeric import double, finite, flag
 from tickvol.functions.quotes import midprice
 from tickvol.functions.times import SECOND, floor_to
-from tickvol.operators.running import Last
 from tickvol.operators.selection import series_percentiles
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURE_ROW_NUMBERS, FEATURES, QUANTITIES, QUOTES, TARGET
@@ -39,7 +39,7 @@ def forward_fill_quotes(ticks: DataFrame, max_age_seconds: int = 60) -> DataFram
 
     def fill(rows: DataFrame, timeline: Timeline) -> DataFrame:
         sources = {
-            f"last_{name}": Last(F.struct("micros", name)).where(F.isnotnull(name))
+            f"last_{name}": Last(f"struct(micros, {name})").where(f"{name} IS NOT NULL")
             for name in usable
         }
         recent = {
@@ -75,7 +75,7 @@ def fill_tick_gaps(ticks: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     )
 
     def bridge(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        own = F.struct("micros", "tick_id", "midprice")
+        own = "struct(micros, tick_id, midprice)"
         now, then = F.col("micros"), F.col("previous.micros")
         first = floor_to(then, SECOND) + SECOND
         last = floor_to(F.least(now, then + max_gap) - 1, SECOND)
@@ -90,11 +90,11 @@ def fill_tick_gaps(ticks: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
         return (
             timeline.before(rows, {"previous": Last(own)})
             .withColumn("second", F.explode(seconds))
-            .withColumn("source", F.when(second == now, own).otherwise(F.col("previous")))
+            .withColumn("source", F.expr(f"if(second = micros, {own}, previous)"))
             .withColumn("interpolated_midprice", interpolated)
         )
 
-    return along_timeline(quotes, ["tick_id"], bridge, predecessor=F.lit(True)).select(
+    return along_timeline(quotes, ["tick_id"], bridge, predecessor="true").select(
         "product_id",
         F.timestamp_micros("second").alias("grid_ts"),
         F.col("source.tick_id").alias("source_tick_id"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.functions.aggregates import Frame, GroupTotal, Max, Sum
 from tickvol.functions.divergence import (
     chi_squared,
     jensen_shannon,
@@ -23,15 +24,7 @@ from tickvol.functions.divergence import (
 from tickvol.functions.histograms import cumulative_counts
 from tickvol.functions.numeric import finite, holds, mean, population_std
 from tickvol.operators.ranking import DEFAULT_THRESHOLD, usable_scores
-from tickvol.operators.running import (
-    Frame,
-    GroupTotal,
-    Max,
-    Sum,
-    across_rows,
-    balanced_slices,
-    running,
-)
+from tickvol.operators.running import across_rows, balanced_slices, running
 from tickvol.operators.selection import order_statistics
 from tickvol.operators.splits import period_name, periods, split_periods
 from tickvol.schemas import FEATURES_AND_TARGET
@@ -144,12 +137,12 @@ def decile_counts(
     rows: DataFrame, columns: Sequence[str], edges: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and ``column_no``, the cumulative histogram ``counts`` on the column's edges."""
-    bounds = [F.get("edges", position) for position in range(BINS - 1)]
+    bounds = [f"edges[{position}]" for position in range(BINS - 1)]
     return (
         _values(rows, columns, *keys)
         .join(F.broadcast(edges.select("column_no", "edges")), "column_no")
         .groupBy(*keys, "column_no")
-        .agg(cumulative_counts(F.col("value"), bounds).alias("counts"))
+        .agg(cumulative_counts("value", bounds).alias("counts"))
     )
 
 

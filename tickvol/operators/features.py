@@ -7,19 +7,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.functions.numeric import holds
+from tickvol.functions.aggregates import Count, Last, Max, Min, Moments, Sum
 from tickvol.functions.quotes import book_imbalance, log_return, midprice, relative_spread
 from tickvol.functions.times import SECOND
-from tickvol.operators.running import Aggregate, Count, Last, Max, Min, Moments, Sum
+from tickvol.operators.running import with_sql
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURE_ROW_NUMBERS, FEATURES, TARGET
 
 QUOTE_METRICS = ("midprice", "midprice_returns", "bid_ask_spread", "order_book_imbalance")
 
+_DISPERSION = {
+    "moments": Moments("midprice_returns"),
+    "lowest": Min("midprice_returns"),
+    "highest": Max("midprice_returns"),
+}
+# The sample standard deviation from these aggregates; exactly 0 for equal returns.
+_DEVIATION = """
+    CASE WHEN moments.n < 2 THEN NULL
+         WHEN lowest = highest THEN 0D
+         ELSE sqrt(moments.variance * moments.n / (moments.n - 1)) END
+"""
+
 
 def quote_metrics(ticks: DataFrame, id_column: str = "tick_id") -> DataFrame:
     """Midprice, log return, relative spread and book imbalance of every tick."""
@@ -78,7 +90,7 @@ def volatility_after(moments: DataFrame, ticks: DataFrame, config: Config = DEFA
     single ticks of its horizon.
     """
     window, horizon = config.window_size * SECOND, config.prediction_horizon * SECOND
-    is_tick = F.isnull("moment")
+    is_tick = "moment IS NULL"
     probes = moments.select(
         "product_id",
         "ts",
@@ -94,13 +106,13 @@ def volatility_after(moments: DataFrame, ticks: DataFrame, config: Config = DEFA
 
     def compute(rows: DataFrame, timeline: Timeline) -> DataFrame:
         marked = _mark_feature_rows(_with_returns(rows, timeline, is_tick), timeline, window)
-        relevant = marked.where(F.col("is_feature_row") | ~is_tick)
+        relevant = marked.where(f"is_feature_row OR NOT {is_tick}")
         return _with_target(relevant, timeline, horizon)
 
     measured = along_timeline(
         mixed, ["sequence_num", "tick_id"], compute, window, horizon, predecessor=is_tick
     )
-    return measured.where(~is_tick).select("moment.*", "n_returns", TARGET)
+    return measured.where(f"NOT {is_tick}").select("moment.*", "n_returns", TARGET)
 
 
 def _quotes(ticks: DataFrame, id_column: str) -> DataFrame:
@@ -126,15 +138,13 @@ def _per_product(
     ahead: int = 0,
 ) -> DataFrame:
     quotes = _quotes(ticks, id_column)
-    rows = along_timeline(quotes, ["sequence_num", id_column], compute, back, ahead, F.lit(True))
+    rows = along_timeline(quotes, ["sequence_num", id_column], compute, back, ahead, "true")
     return rows.select(id_column, "ts", "product_id", "sequence_num", *columns)
 
 
-def _with_returns(rows: DataFrame, timeline: Timeline, is_tick: Column | None = None) -> DataFrame:
+def _with_returns(rows: DataFrame, timeline: Timeline, is_tick: str = "true") -> DataFrame:
     # A tick without a midprice is not skipped: as a price of 0 it voids the next return.
-    previous = Last(F.coalesce("midprice", F.lit(0.0)))
-    if is_tick is not None:
-        previous = previous.where(is_tick)
+    previous = Last("coalesce(midprice, 0D)").where(is_tick)
     returns = log_return(F.col("midprice"), F.col("previous_midprice"))
     return (
         timeline.before(rows, {"previous_midprice": previous})
@@ -145,17 +155,18 @@ def _with_returns(rows: DataFrame, timeline: Timeline, is_tick: Column | None =
 
 def _mark_feature_rows(rows: DataFrame, timeline: Timeline, window: int) -> DataFrame:
     """Add ``is_feature_row``: the tick has a return, and so has an earlier one in its window."""
-    return_time = F.when(F.isnotnull("midprice_returns"), F.col("micros"))
+    has_return = "midprice_returns IS NOT NULL"
+    is_feature_row = F.expr(f"{has_return} AND micros - previous_return_time < {window}")
     return (
-        timeline.before(rows, {"previous_return_time": Max(return_time)})
-        .withColumn("is_feature_row", holds(return_time - F.col("previous_return_time") < window))
+        timeline.before(rows, {"previous_return_time": Max("micros").where(has_return)})
+        .withColumn("is_feature_row", is_feature_row)
         .drop("previous_return_time")
     )
 
 
 def _with_trailing_features(rows: DataFrame, timeline: Timeline, window: int) -> DataFrame:
     aggregates = {
-        **_dispersion(),
+        **_DISPERSION,
         "n_midprices": Count("midprice"),
         "n_spreads": Count("bid_ask_spread"),
         "spread_sum": Sum("bid_ask_spread"),
@@ -163,37 +174,16 @@ def _with_trailing_features(rows: DataFrame, timeline: Timeline, window: int) ->
         "imbalance_sum": Sum("order_book_imbalance"),
     }
     features = {
-        "trade_intensity": F.col("n_midprices") / (window / SECOND),
-        "rolling_std_returns": _deviation(),
-        "rolling_mean_spread": F.try_divide("spread_sum", "n_spreads"),
-        "rolling_mean_imbalance": F.try_divide("imbalance_sum", "n_ticks"),
+        "trade_intensity": f"n_midprices / {window / SECOND}D",
+        "rolling_std_returns": _DEVIATION,
+        "rolling_mean_spread": "try_divide(spread_sum, n_spreads)",
+        "rolling_mean_imbalance": "try_divide(imbalance_sum, n_ticks)",
     }
-    return (
-        timeline.trailing(rows, window, aggregates)
-        .where("midprice_returns IS NOT NULL AND moments.n >= 2")
-        .withColumns(features)
-        .drop(*aggregates)
-    )
+    measured = timeline.trailing(rows, window, aggregates)
+    usable = measured.where("midprice_returns IS NOT NULL AND moments.n >= 2")
+    return with_sql(usable, features).drop(*aggregates)
 
 
 def _with_target(rows: DataFrame, timeline: Timeline, horizon: int) -> DataFrame:
-    aggregates = _dispersion()
-    return (
-        timeline.leading(rows, horizon, aggregates)
-        .withColumns({"n_returns": F.col("moments.n"), TARGET: _deviation()})
-        .drop(*aggregates)
-    )
-
-
-def _dispersion() -> dict[str, Aggregate]:
-    returns = F.col("midprice_returns")
-    return {"moments": Moments(returns), "lowest": Min(returns), "highest": Max(returns)}
-
-
-def _deviation() -> Column:
-    """Sample standard deviation from :func:`_dispersion`; exactly 0 for equal returns."""
-    return F.expr(
-        """CASE WHEN moments.n < 2 THEN NULL
-                WHEN lowest = highest THEN 0D
-                ELSE sqrt(moments.m2 / (moments.n - 1)) END"""
-    )
+    measured = timeline.leading(rows, horizon, _DISPERSION)
+    return with_sql(measured, {"n_returns": "moments.n", TARGET: _DEVIATION}).drop(*_DISPERSION)

@@ -6,59 +6,52 @@ A feed has ``message_id``, ``received_at`` and the raw ``payload``. Except for
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.functions.numeric import holds, parse_number
+from tickvol.functions.numeric import parse_number
 from tickvol.functions.times import iso_text, parse_iso, utc_day
 from tickvol.operators.payloads import (
     computed_once,
-    decoded,
     json_integer,
     json_string,
+    repeated_fields_allowed,
     with_json_object,
 )
 from tickvol.operators.running import across_rows
-from tickvol.schemas import FEED_MESSAGE, TICK_NUMBERS
+from tickvol.schemas import ROUTED_MESSAGE, TICK_NUMBERS, TICKER_MESSAGE
 
 # Frames that only keep the connection going, by top-level channel and by top-level type.
-CONTROL_CHANNELS = ("heartbeats",)
-CONTROL_TYPES = ("heartbeat", "subscriptions", "error")
-
-
-def decode_messages(feed: DataFrame) -> DataFrame:
-    """Add ``document`` and ``message``, the payload as a variant and as the declared struct.
-
-    Both are null unless the payload is a JSON object.
-    """
-    parsed = with_json_object(feed, "payload", "document")
-    return computed_once(parsed, "message", decoded("document", FEED_MESSAGE))
+_IS_CONTROL = """(
+    message.channel = 'heartbeats' OR message.type IN ('heartbeat', 'subscriptions', 'error')
+) IS TRUE"""
 
 
 def classify_messages(feed: DataFrame) -> DataFrame:
-    """Decode the feed and add the ``tick`` of each usable message, the ``reason`` of each faulty.
+    """Add the ``tick`` of each usable message, the ``reason`` of each faulty, and ``is_control``.
 
     Only a message's first ticker entry counts. Other channels have neither tick nor reason.
     """
-    entries = F.flatten(F.array_compact(F.col("message.events.tickers")))
-    first_entry = F.get(F.filter(entries, lambda entry: entry["type"] == "ticker"), 0)
-    messages = decode_messages(feed).withColumn("entry", F.when(_on_ticker_channel(), first_entry))
-    has_entry = F.isnotnull("entry")
-    tick = F.struct(_message_time().alias("ts"), *_entry_fields(), _sequence_num())
-    reason = (
-        F.when(F.isnull("message"), F.when(_is_blank(), "blank").otherwise("bad_json"))
-        .when(~has_entry, F.when(_on_ticker_channel() & ~is_control(), "no_ticker"))
-        .when(F.isnull("tick.ts"), "bad_timestamp")
-        .when(~_has_all_numbers("tick"), "bad_number")
+    entries = "flatten(array_compact(message.events.tickers))"
+    first_entry = f"get(filter({entries}, entry -> entry['type'] = 'ticker'), 0)"
+    messages = _with_header(feed).selectExpr(
+        "*",
+        "message IS NOT NULL AS is_object",
+        "message.channel",
+        f"{_IS_CONTROL} AS is_control",
+        f"if(message.channel = 'ticker', {first_entry}, NULL) AS entry",
     )
+    reason = f"""
+        CASE WHEN NOT is_object THEN if(payload RLIKE r'\\S', 'bad_json', 'blank')
+             WHEN tick IS NULL THEN if(channel = 'ticker' AND NOT is_control, 'no_ticker', NULL)
+             WHEN tick.ts IS NULL THEN 'bad_timestamp'
+             WHEN NOT ({_has_all_numbers("tick")}) THEN 'bad_number' END
+    """
+    tick = F.when(F.isnotnull("entry"), F.struct("ts", *_entry_fields(), "sequence_num"))
     return (
-        computed_once(messages, "tick", F.when(has_entry, tick))
-        .withColumn("reason", reason)
-        .withColumn("tick", F.when(F.isnull("reason"), F.col("tick")))
-        .drop("entry")
+        computed_once(messages, "tick", tick)
+        .withColumn("reason", F.expr(reason))
+        .selectExpr(*feed.columns, "if(reason IS NULL, tick, NULL) AS tick", "reason", "is_control")
     )
 
 
@@ -80,18 +73,13 @@ def parse_ticks(feed: DataFrame) -> DataFrame:
 
 def parse_all_tickers(feed: DataFrame) -> DataFrame:
     """One tick per readable ticker entry, with its position in the message."""
-    messages = decode_messages(feed).where(_on_ticker_channel())
+    events = "if(message.channel = 'ticker' AND ts IS NOT NULL, message.events.tickers, NULL)"
+    header = ("message_id", "ts", "sequence_num")
     entries = (
-        computed_once(messages, "ts", _message_time())
-        .where("ts IS NOT NULL")
-        .select(
-            "message_id",
-            "ts",
-            _sequence_num(),
-            F.posexplode("message.events.tickers").alias("event_no", "entries"),
-        )
-        .select("*", F.posexplode("entries").alias("ticker_no", "entry"))
-        .where("entry.type = 'ticker'")
+        _with_header(feed)
+        .selectExpr(*header, f"posexplode({events}) AS (event_no, entries)")
+        .selectExpr(*header, "event_no", "posexplode(entries) AS (ticker_no, entry)")
+        .where("entry['type'] = 'ticker'")
     )
     return (
         computed_once(entries, "quote", F.struct(*_entry_fields()))
@@ -100,95 +88,99 @@ def parse_all_tickers(feed: DataFrame) -> DataFrame:
     )
 
 
-def is_control() -> Column:
-    """Whether a decoded message is a heartbeat, a subscription receipt or an error frame."""
-    channel, kind = F.col("message.channel"), F.col("message.type")
-    return holds(channel.isin(*CONTROL_CHANNELS) | kind.isin(*CONTROL_TYPES))
+def stamp_messages(feed: DataFrame) -> DataFrame:
+    """Give each message its ``message_key`` and write its arrival into the JSON ``message``.
 
-
-def stamped_message() -> Column:
-    """The struct ``stamped``: a decoded message with its key and arrival, if it is worth keeping."""
-    stamped = F.struct(
-        "message_id",
+    ``skipped_as`` is ``control`` or ``unreadable`` where a message is not worth keeping.
+    """
+    skipped_as = f"if(message IS NULL, 'unreadable', if({_IS_CONTROL}, 'control', NULL))"
+    routing = F.struct(
         _message_key().alias("message_key"),
         "message.channel",
         F.col("received_at").alias("ingestion_timestamp"),
-        F.translate(utc_day("received_at"), "-", "").alias("ingest_day"),
+        F.replace(utc_day("received_at"), F.lit("-")).alias("ingest_day"),
         _stamped_payload().alias("message"),
+        F.expr(skipped_as).alias("skipped_as"),
     )
-    return F.when(F.isnotnull("message") & ~is_control(), stamped).alias("stamped")
+    decoded = with_json_object(feed, "payload", "message", ROUTED_MESSAGE)
+    with repeated_fields_allowed(feed):
+        return computed_once(decoded, "routing", routing).select("message_id", "routing.*")
 
 
-def kept_messages(rows: DataFrame) -> DataFrame:
-    """The fields of :func:`stamped_message`, for the rows that have one."""
-    return rows.where("stamped IS NOT NULL").select("stamped.*")
+def kept_messages(stamped: DataFrame) -> DataFrame:
+    """The market messages among stamped messages."""
+    return stamped.where("skipped_as IS NULL").drop("skipped_as")
 
 
 def sample_topic(feed: DataFrame, minimum: int = 10, samples: int = 5) -> DataFrame:
     """The first messages with their field names, beside the counts of the whole topic."""
-    total, objects = (
-        with_json_object(feed, "payload", "document").agg(F.count("*"), F.count("document")).first()
-    )
-    first = with_json_object(feed.orderBy("message_id").limit(samples), "payload", "document")
-    return first.select(
+
+    def decode(messages: DataFrame) -> DataFrame:
+        return with_json_object(messages, "payload", "message", "timestamp variant")
+
+    total, objects = decode(feed).agg(F.count("*"), F.count("message")).first()
+    names = F.array_sort(F.array_distinct(F.json_object_keys("payload")))
+    return decode(feed.orderBy("message_id").limit(samples)).select(
         F.row_number().over(across_rows("message_id").orderBy("message_id")).alias("sample_no"),
         "message_id",
         "received_at",
-        F.array_join(F.array_sort(F.map_keys(_fields())), ",").alias("field_names"),
-        json_string(F.try_element_at(_fields(), F.lit("timestamp"))).alias("message_timestamp"),
+        F.when(F.isnotnull("message"), F.array_join(names, ",")).alias("field_names"),
+        json_string("message.timestamp").alias("message_timestamp"),
         F.lit(total).cast("bigint").alias("total_messages"),
         F.lit(objects).cast("bigint").alias("object_messages"),
         F.lit(total >= minimum).alias("ok"),
     )
 
 
-def _is_blank() -> Column:
-    return F.isnull("payload") | F.col("payload").rlike(r"^\s*\z")
+def _with_header(feed: DataFrame) -> DataFrame:
+    """Decode the ``message`` and add its ``sequence_num`` and ``ts``.
 
-
-def _on_ticker_channel() -> Column:
-    return F.col("message.channel") == "ticker"
-
-
-def _message_time() -> Column:
-    """The message's own time, its arrival if it states none, or null if that is unreadable."""
-    stated = F.col("message.timestamp")
-    is_stated = decoded(stated, "string") != ""
-    return F.when(is_stated, parse_iso(json_string(stated))).otherwise(F.col("received_at"))
-
-
-def _sequence_num() -> Column:
-    return F.coalesce(json_integer(F.col("message.sequence_num")), F.lit(0)).alias("sequence_num")
+    The time is the message's own, its arrival if it states none, or null if that is unreadable.
+    """
+    stated = F.expr("string(message.timestamp)")
+    ts = F.when(stated != "", parse_iso(F.col("stated_time"))).otherwise(F.col("received_at"))
+    return (
+        with_json_object(feed, "payload", "message", TICKER_MESSAGE)
+        .withColumn("stated_time", json_string("message.timestamp"))
+        .withColumn("ts", ts)
+        .withColumn("sequence_num", F.coalesce(json_integer("message.sequence_num"), F.lit(0)))
+    )
 
 
 def _entry_fields() -> list[Column]:
     """Product and numbers of ``entry``. An absent number is 0, an unreadable one null."""
 
     def number(name: str) -> Column:
-        value = F.col(f"entry.{name}")
-        parsed = parse_number(decoded(value, "string"))
-        return F.when(value.isNull(), 0.0).otherwise(parsed).alias(name)
+        text = f"coalesce(entry['{name}'], if(map_contains_key(entry, '{name}'), NULL, '0'))"
+        return parse_number(F.expr(text)).alias(name)
 
-    product = F.coalesce("entry.product_id", F.lit("")).alias("product_id")
-    return [product, *map(number, TICK_NUMBERS)]
+    return [F.expr("coalesce(entry['product_id'], '') AS product_id"), *map(number, TICK_NUMBERS)]
 
 
-def _has_all_numbers(struct: str) -> Column:
-    return reduce(and_, (F.isnotnull(f"{struct}.{name}") for name in TICK_NUMBERS))
+def _has_all_numbers(struct: str) -> str:
+    return " AND ".join(f"{struct}.{name} IS NOT NULL" for name in TICK_NUMBERS)
 
 
 def _message_key() -> Column:
-    paths = ("$.product_id", "$.product_ids[0]", "$.events[0].tickers[0].product_id")
-    texts = (json_string(F.try_variant_get("document", path, "variant")) for path in paths)
-    return F.coalesce(*(F.nullif(text, F.lit("")) for text in texts), F.lit("unknown"))
-
-
-def _fields() -> Column:
-    return decoded("document", "map<string, variant>")
+    candidates = (
+        "message.product_id",
+        "get(message.product_ids, 0)",
+        "get(get(message.events, 0).tickers, 0).product_id",
+    )
+    texts = (F.nullif(json_string(candidate), F.lit("")) for candidate in candidates)
+    return F.coalesce(*texts, F.lit("unknown"))
 
 
 def _stamped_payload() -> Column:
-    name = F.lit("ingestion_timestamp")
-    others = F.map_filter(_fields(), lambda key, _: key != name)
-    stamp = F.create_map(name, iso_text("received_at").cast("variant"))
-    return F.to_json(F.map_concat(others, stamp))
+    """The payload on one line with the stamp added at its end, so its values keep their spelling.
+
+    Only a payload that already has a stamp is taken apart, to remove the old one.
+    """
+    fields = "try_variant_get(try_parse_json(payload), '$', 'map<string, variant>')"
+    others = f"to_json(map_filter({fields}, (name, _) -> name != 'ingestion_timestamp'))"
+    unstamped = f"if(message.ingestion_timestamp IS NULL, payload, {others})"
+    line = F.replace(F.replace(F.expr(unstamped), F.lit("\n")), F.lit("\r"))
+    unclosed = F.regexp_extract(line, r"(?s)\{.*(?=\})", 0)
+    comma = F.when(line.rlike(r"^\s*\{\s*\}"), "").otherwise(",")
+    stamp = (F.lit('"ingestion_timestamp":"'), iso_text("received_at"), F.lit('"}'))
+    return F.concat(unclosed, comma, *stamp)

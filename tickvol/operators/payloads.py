@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.session import session_setting
 
+# Without these options Spark's reader accepts more than standard JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the parsed ``text`` if it is exactly one JSON object, else null.
+def with_json_object(rows: DataFrame, text: str, name: str, fields: str) -> DataFrame:
+    """Add the struct ``name`` of the declared ``fields``; null unless ``text`` is one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of an array that ends with its own hash, which is only reached if
-    nothing trails the object. Of repeated field names the last one counts.
+    Parts of another type than declared are null, and of repeated fields the last one counts.
+
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore
+    read as the first item of a list that ends with its own hash, which is only reached if nothing
+    trails the object. ``from_json`` gives up a whole array for one stray element, so the rare
+    texts that do not fit are read again by the slower but more tolerant variant parser.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    with session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        parsed = computed_once(rows, name, F.try_parse_json(sealed))
-    is_object = (F.try_variant_get(name, "$[1]", "bigint") == seal) & F.col(text).rlike(r"^\s*\{")
-    return parsed.withColumn(name, F.when(is_object, F.try_variant_get(name, "$[0]", "variant")))
+    items, seal = f"array<struct<{fields}, _seal bigint>>", f"xxhash64({text})"
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":', {seal}, '}}]}}')"""
+    options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
+    quick = F.from_json(F.expr(sealed), f"items {items}, misfit string", options)
+    tolerant = f"try_variant_get(try_parse_json(_read.misfit), '$.items', '{items}')"
+    with repeated_fields_allowed(rows):
+        parsed = rows.withColumn("_read", quick).withColumn(
+            "_items", F.expr(f"if(_read.misfit IS NULL, _read.items, {tolerant})")
+        )
+    whole = F.expr(f"if(get(_items, 1)._seal = {seal}, get(_items, 0), NULL)")
+    return parsed.withColumn(name, whole).drop("_read", "_items")
+
+
+def repeated_fields_allowed(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, new columns parse an object with repeated names into a variant."""
+    return session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,16 +46,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def decoded(document: Column | str, schema: str) -> Column:
-    """A variant as the declared type; only the parts that do not fit become null."""
-    return F.try_variant_get(document, "$", schema)
-
-
-def json_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", decoded(value, "string"))
+def json_string(variant: str) -> Column:
+    """The text of a variant, given as SQL, if it is a JSON string; else null."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")
 
 
-def json_integer(value: Column) -> Column:
-    """The variant's number if it is a JSON integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", decoded(value, "bigint"))
+def json_integer(variant: str) -> Column:
+    """The number of a variant, given as SQL, if it is a JSON integer; else null."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'BIGINT', bigint({variant}), NULL)")

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.functions.aggregates import Last
 from tickvol.functions.numeric import finite, population_std
 from tickvol.functions.times import HOUR, period_start, seconds_between
 from tickvol.operators.features import volatility_after
 from tickvol.operators.quantiles import linear_percentile, ranked_values
 from tickvol.operators.ranking import AREAS, CONFUSION, RATES, classification_report
-from tickvol.operators.running import Last
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURES, TARGET
 from tickvol.session import broadcast_if_small, materialize
@@ -53,12 +53,10 @@ def summarize(predictions: DataFrame) -> DataFrame:
 def delays(predictions: DataFrame) -> DataFrame:
     """Per model and hour, the time from a tick to its published prediction."""
     keys = ["model_type", "hour_start"]
-    timed = _distinct(
-        predictions,
-        "model_type",
-        period_start("ts", HOUR).alias("hour_start"),
-        seconds_between("feature_ts", "ts").alias("delay"),
+    logged = predictions.withColumns(
+        {"hour_start": period_start("ts", HOUR), "delay": seconds_between("feature_ts", "ts")}
     )
+    timed = _distinct(logged, *keys, "delay")
     delay = F.col("delay")
     totals = timed.groupBy(*keys).agg(
         F.count("*").alias("n_predictions"),
@@ -69,7 +67,7 @@ def delays(predictions: DataFrame) -> DataFrame:
         F.count_if(delay >= STALE_DELAY).alias("n_stale"),
     )
     tails = (
-        ranked_values(timed, keys, "delay")
+        ranked_values(timed, keys, "delay", like=logged)
         .groupBy(*keys)
         .agg(linear_percentile(95).alias("p95_delay_s"))
     )
@@ -148,7 +146,7 @@ def latest_per_tick(ticks: DataFrame, predictions: DataFrame) -> DataFrame:
         return timeline.before(rows, {"latest": Last("published")}).where("side = 1")
 
     mixed = published.unionByName(asked, allowMissingColumns=True)
-    return along_timeline(mixed, ["side", "id"], attach, predecessor=F.col("side") == 0).select(
+    return along_timeline(mixed, ["side", "id"], attach, predecessor="side = 0").select(
         F.col("id").alias("tick_id"),
         "latest.prediction_id",
         "latest.prediction",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.functions.aggregates import Count
 from tickvol.functions.numeric import (
     correlation,
     double,
@@ -16,13 +17,14 @@ from tickvol.functions.numeric import (
     finite_or_zero,
     sample_std,
     varies,
+    within_one,
 )
 from tickvol.functions.times import seconds_between
-from tickvol.operators.running import Count, across_rows, balanced_slices, running
+from tickvol.operators.running import across_rows, balanced_slices, running
 from tickvol.operators.selection import percentiles, series_percentiles
 from tickvol.operators.splits import Split, spike_label, with_split_name
 from tickvol.schemas import FEATURES, FEATURES_AND_TARGET, TARGET
-from tickvol.session import small_frame
+from tickvol.session import settled, small_frame
 
 SUMMARY_PERCENTILES = (25, 50, 75, 95, 99)
 QUARTILES = (25, 50, 75)
@@ -149,13 +151,7 @@ def correlations(rows: DataFrame, config: Config = DEFAULTS) -> DataFrame:
         spike_label(tau).cast("double").alias("volatility_spike"),
     )
     pairs = list(combinations_with_replacement(variables.columns, 2))
-    stacked = ", ".join(f"{no}, {a}, {b}" for no, (a, b) in enumerate(pairs))
-    measured = (
-        variables.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)")
-        .dropna()
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("n_pairs"), correlation("a", "b").alias("correlation"))
-    )
+    measured = _pairwise_correlations(variables, pairs)
     matrix = small_frame(
         rows.sparkSession,
         sorted({(no, *names) for no, pair in enumerate(pairs) for names in (pair, pair[::-1])}),
@@ -193,3 +189,41 @@ def feature_diagnostics(split: Split) -> DataFrame:
         .withColumn("correlation_rank", F.row_number().over(ranking))
         .drop("feature_no")
     )
+
+
+def _pairwise_correlations(variables: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``n_pairs`` and ``correlation`` by ``pair_no``, without a copy of each row for each pair.
+
+    Rows that lack the same variables form a pattern. Products of deviations are summed per
+    pattern, around its own means, and a pair pools the patterns that have both its variables.
+    """
+    names = variables.columns
+    pattern = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names))
+    rows = variables.withColumn("pattern", F.expr(pattern))
+    statistics = [f"{f}({name}) AS {f}_{name}" for name in names for f in ("avg", "min", "max")]
+    # At most one row per subset of the variables.
+    centres = settled(rows.groupBy("pattern").agg(*map(F.expr, ["count(*) AS n", *statistics])))
+    products = (f"sum(({a} - avg_{a}) * ({b} - avg_{b})) AS {a}_by_{b}" for a, b in pairs)
+    sums = rows.join(F.broadcast(centres), "pattern").groupBy("pattern").agg(*map(F.expr, products))
+
+    def side(x: str) -> str:
+        return f"struct(avg_{x} AS mean, min_{x} AS low, max_{x} AS high, {x}_by_{x} AS squares)"
+
+    def offset(x: str) -> str:
+        of_pair = "OVER (PARTITION BY pair_no)"
+        return f"{x}.mean - sum(n * {x}.mean) {of_pair} / sum(n) {of_pair} AS {x}_offset"
+
+    def spread(x: str) -> str:
+        pooled = f"sqrt(sum({x}.squares + n * {x}_offset * {x}_offset))"
+        return f"if(min({x}.low) < max({x}.high), {pooled}, NULL)"
+
+    entries = (f"{no}, {side(a)}, {side(b)}, {a}_by_{b}" for no, (a, b) in enumerate(pairs))
+    coefficient = f"try_divide(sum(mixed + n * a_offset * b_offset), {spread('a')} * {spread('b')})"
+    return (
+        sums.join(F.broadcast(centres), "pattern")
+        .selectExpr("n", f"stack({len(pairs)}, {', '.join(entries)}) AS (pair_no, a, b, mixed)")
+        .where("mixed IS NOT NULL")
+        .selectExpr("*", offset("a"), offset("b"))
+        .groupBy("pair_no")
+        .agg(F.sum("n").alias("n_pairs"), within_one(F.expr(coefficient)).alias("correlation"))
+    )

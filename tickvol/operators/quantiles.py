@@ -11,20 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.functions.aggregates import GroupTotal, Sum
 from tickvol.functions.times import floor_to
-from tickvol.operators.running import GroupTotal, Sum, balanced_slices, running
-
-
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, ready for the aggregates of this module."""
-    values = rows.select(*keys, F.col(value).alias("value")).dropna(subset="value")
-    return running(
-        values.groupBy(*keys, "value").agg(F.count("*").alias("ties")),
-        keys,
-        ["value"],
-        {"reached": Sum("ties"), "size": GroupTotal("ties")},
-        slices=balanced_slices(values, ["value"]),
-    )
+from tickvol.operators.running import balanced_slices, running
+
+
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, like: DataFrame | None = None
+) -> DataFrame:
+    """One row per group and distinct value, ready for the aggregates of this module.
+
+    Null is not counted. If ``rows`` are costly to compute, the slices can be cut by a cheaper
+    table in which the values are distributed ``like`` theirs.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count(value).alias("ties"))
+    totals = {"reached": Sum("ties"), "size": GroupTotal("ties")}
+    slices = balanced_slices(rows if like is None else like, [value])
+    return running(counts, keys, [value], totals, slices=slices).withColumnRenamed(value, "value")
 
 
 def linear_percentile(percent: int) -> Column:

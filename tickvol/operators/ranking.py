@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.functions.numeric import finite, share
-from tickvol.operators.running import Count, GroupTotal, Sum, balanced_slices, running
+from tickvol.functions.aggregates import Count, GroupTotal, Sum
+from tickvol.functions.numeric import finite
+from tickvol.operators.running import balanced_slices, running, with_sql
 from tickvol.session import broadcast_if_small
 
 DEFAULT_THRESHOLD = 0.5
@@ -28,6 +29,11 @@ RECORDED_NAMES = {
     "fn": "false_negatives",
 }
 
+# Of a point on the curve, and of a group of points.
+_PRECISION = "coalesce(try_divide(tp, tp + fp), 0D)"
+_RECALL = "coalesce(try_divide(tp, n_positive), 0D)"
+_HAS_BOTH_CLASSES = "sum(positives) > 0 AND sum(negatives) > 0"
+
 
 def usable_scores(scored: DataFrame) -> DataFrame:
     """The rows whose ``score`` is a finite number."""
@@ -41,10 +47,9 @@ def score_curve(scored: DataFrame, keys: Sequence[str], extra: Sequence[Column]
     above it, ``n_positive`` and ``n_negative`` those of the group. ``place`` numbers the group's
     ``n_scores`` scores from the top. ``extra`` are further aggregates per score.
     """
-    is_positive = F.when(F.isnotnull("score"), F.col("label") == 1)
     counts = scored.groupBy(*keys, "score").agg(
-        F.count_if(is_positive).alias("positives"),
-        F.count_if(~is_positive).alias("negatives"),
+        F.expr("count(score) FILTER (WHERE label = 1) AS positives"),
+        F.expr("count(score) FILTER (WHERE label != 1) AS negatives"),
         *extra,
     )
     descent = -F.col("score")
@@ -54,15 +59,18 @@ def score_curve(scored: DataFrame, keys: Sequence[str], extra: Sequence[Column]
         "place": Count("score"),
         "n_positive": GroupTotal("positives"),
         "n_negative": GroupTotal("negatives"),
-        "n_scores": GroupTotal(F.lit(1)),
+        "n_scores": GroupTotal("1"),
     }
     slices = balanced_slices(scored.select(descent.alias("descent")), ["descent"])
     curve = running(counts.withColumn("descent", descent), keys, ["descent"], totals, slices=slices)
     return curve.drop("descent")
 
 
-def ranking_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Step-wise average precision and tie-averaged ROC area of each group's finite scores."""
+def ranking_metrics(scored: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Step-wise average precision and tie-averaged ROC area of each group's finite scores.
+
+    ``extra`` are further aggregates of the same :func:`score_curve`.
+    """
     return (
         score_curve(usable_scores(scored), keys)
         .groupBy(*keys)
@@ -70,19 +78,20 @@ def ranking_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(positives + negatives) AS n_rows"),
             F.sum("positives").alias("n_positive"),
             *_areas(),
+            *extra,
         )
     )
 
 
 def precision_recall_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole precision-recall curve of each group."""
-    return score_curve(usable_scores(scored), keys).select(
+    return score_curve(usable_scores(scored), keys).selectExpr(
         *keys,
-        F.col("score").alias("threshold"),
+        "score AS threshold",
         "tp",
         "fp",
-        _precision().alias("precision"),
-        _recall().alias("recall"),
+        f"{_PRECISION} AS precision",
+        f"{_RECALL} AS recall",
     )
 
 
@@ -91,8 +100,8 @@ def classification_report(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows with a null label count only in ``n_rows``; rows without a finite score are not ranked.
     """
-    counts = confusion_counts(F.col("prediction") == 1)
-    per_score = [count.alias(f"{name}_here") for name, count in counts.items()]
+    counts = confusion_counts("prediction = 1")
+    per_score = [count.alias(f"{name}_here") for name, count in zip(CONFUSION, counts)]
     curve = score_curve(
         scored.withColumn("score", finite("score")), keys, [F.count("*").alias("ties"), *per_score]
     )
@@ -106,18 +115,20 @@ def classification_report(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def confusion_counts(flagged: Column) -> dict[str, Column]:
-    """Aggregates that count the decisions ``flagged`` against ``label``."""
-    positive = F.col("label") == 1
-    cases = (flagged & positive, flagged & ~positive, ~flagged & ~positive, ~flagged & positive)
-    return dict(zip(CONFUSION, map(F.count_if, cases)))
+def confusion_counts(flagged: str) -> list[Column]:
+    """Aggregates named ``CONFUSION`` that count the SQL condition ``flagged`` against ``label``."""
+    cases = ((True, "="), (True, "!="), (False, "!="), (False, "="))
+    return [
+        F.expr(f"count_if(({flagged}) = {is_flagged} AND label {comparison} 1) AS {name}")
+        for name, (is_flagged, comparison) in zip(CONFUSION, cases)
+    ]
 
 
 def with_rates(confusion: DataFrame) -> DataFrame:
     """Add precision, recall and F1 to confusion counts; each is 0 where it is undefined."""
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    rates = (share(tp, tp + fp), share(tp, tp + fn), share(2 * tp, 2 * tp + fp + fn))
-    return confusion.withColumns(dict(zip(RATES, rates)))
+    ratios = ("tp, tp + fp", "tp, tp + fn", "2 * tp, 2 * tp + fp + fn")
+    rates = (f"coalesce(try_divide({ratio}), 0D)" for ratio in ratios)
+    return with_sql(confusion, dict(zip(RATES, rates)))
 
 
 def best_point(objective: str = "f1") -> Column:
@@ -125,27 +136,26 @@ def best_point(objective: str = "f1") -> Column:
 
     Of equally good thresholds the lowest wins. A group with one class keeps the default.
     """
-    precision, recall = _precision(), _recall()
-    f1 = 2 * (precision * recall) / (precision + recall + 1e-8)
+    f1 = f"2 * ({_PRECISION} * {_RECALL}) / ({_PRECISION} + {_RECALL} + 1e-8)"
     merit = {
         "f1": f1,
-        "f1_precision": f1 * (1 + precision),
-        "f1_recall": f1 * (1 + recall),
-        "middle": F.expr("n_scores - place = n_scores DIV 2"),
+        "f1_precision": f"{f1} * (1 + {_PRECISION})",
+        "f1_recall": f"{f1} * (1 + {_RECALL})",
+        "middle": "n_scores - place = n_scores DIV 2",
     }[objective]
-    point = F.struct(F.col("score").alias("threshold"), "tp", "fp")
-    best = F.max_by(point, F.struct(merit, "place"))
-    return F.when(_has_both_classes(), best).otherwise(point_at(DEFAULT_THRESHOLD))
+    best = F.expr(f"max_by(struct(score AS threshold, tp, fp), struct({merit}, place))")
+    return F.when(F.expr(_HAS_BOTH_CLASSES), best).otherwise(point_at(DEFAULT_THRESHOLD))
+
+
+def best_threshold() -> Column:
+    """Aggregate of :func:`score_curve`: the ``best_threshold`` by F1."""
+    return best_point()["threshold"].alias("best_threshold")
 
 
 def point_at(threshold: float) -> Column:
     """Aggregate of :func:`score_curve`: ``threshold``, ``tp`` and ``fp`` of a fixed threshold."""
-    flagged = F.col("score") >= threshold
-    return F.struct(
-        F.lit(threshold).alias("threshold"),
-        F.sum(F.when(flagged, F.col("positives")).otherwise(0)).alias("tp"),
-        F.sum(F.when(flagged, F.col("negatives")).otherwise(0)).alias("fp"),
-    )
+    tp, fp = (f"sum(if(score >= {threshold}D, {name}, 0))" for name in ("positives", "negatives"))
+    return F.expr(f"struct({threshold}D AS threshold, {tp} AS tp, {fp} AS fp)")
 
 
 def optimal_thresholds(
@@ -159,56 +169,49 @@ def optimal_thresholds(
         .agg(F.sum("positives").alias("n_positive"), chosen.alias("chosen"))
         .select(*keys, "n_positive", F.explode("chosen").alias("objective", "point"))
         .select("*", "point.*")
-        .select(
-            *keys,
-            "objective",
-            "threshold",
-            _precision().alias("precision"),
-            _recall().alias("recall"),
+        .selectExpr(
+            *keys, "objective", "threshold", f"{_PRECISION} AS precision", f"{_RECALL} AS recall"
         )
     )
 
 
 def tuned_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per model, the best F1 ``threshold`` of validation, or of train if only that has a spike.
+    """The result of :func:`choose_thresholds` for the models that ``keys`` identify."""
+    # Other splits only tell that a model exists. As one score each, they vanish before the shuffle.
+    score = F.expr("if(split_name IN ('train', 'val'), score, 0D)")
+    tunable = usable_scores(scored).withColumn("score", score)
+    per_split = ranking_metrics(tunable, [*keys, "split_name"], best_threshold())
+    return choose_thresholds(per_split, keys)
+
 
-    ``keys`` identify a model. ``tuned_on`` names the split, or is ``default`` if neither has a
-    spike. Test rows never count.
+def choose_thresholds(per_split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per model, the ``threshold`` that is best on validation, or on train if only that has spikes.
+
+    ``per_split`` has ``n_positive`` and ``best_threshold``. ``tuned_on`` names the chosen split, or
+    is ``default`` if neither has a spike. Test rows never count.
     """
-    scored = usable_scores(scored)
-    per_split = (
-        score_curve(scored.where("split_name IN ('train', 'val')"), [*keys, "split_name"])
-        .where("n_positive > 0")
-        .groupBy(*keys, "split_name")
-        .agg(best_point()["threshold"].alias("threshold"))
-        .withColumnRenamed("split_name", "tuned_on")
-    )
-    fallback = scored.select(
-        *keys, F.lit("default").alias("tuned_on"), F.lit(DEFAULT_THRESHOLD).alias("threshold")
-    )
-    preference = F.array_position(F.lit(["val", "train", "default"]), F.col("tuned_on"))
-    return (
-        per_split.unionByName(fallback.distinct())
-        .groupBy(*keys)
-        .agg(*(F.min_by(name, preference).alias(name) for name in ("tuned_on", "threshold")))
+    offers = (
+        f"max(struct(split_name AS tuned_on, best_threshold AS threshold)) "
+        f"FILTER (WHERE split_name = '{name}' AND n_positive > 0)"
+        for name in ("val", "train")
     )
+    default = f"struct('default' AS tuned_on, {DEFAULT_THRESHOLD}D AS threshold)"
+    chosen = F.expr(f"coalesce({', '.join(offers)}, {default}) AS chosen")
+    return per_split.groupBy(*keys).agg(chosen).select(*keys, "chosen.*")
 
 
 def evaluate_thresholds(scored: DataFrame, tuned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every split's confusion counts and rates at its model's tuned threshold and at the default."""
+    """Each split's confusion counts and rates at its model's tuned threshold and at the default."""
 
-    def decision(kind: str, threshold: Column) -> Column:
-        counts = confusion_counts(F.col("score") >= threshold)
+    def decision(kind: str, threshold: str) -> Column:
         return F.struct(
             F.lit(kind).alias("threshold_kind"),
             "tuned_on",
-            threshold.alias("threshold"),
-            *(count.alias(name) for name, count in counts.items()),
+            F.expr(threshold).alias("threshold"),
+            *confusion_counts(f"score >= {threshold}"),
         )
 
-    both = F.array(
-        decision("tuned", F.col("threshold")), decision("half", F.lit(DEFAULT_THRESHOLD))
-    )
+    both = F.array(decision("tuned", "threshold"), decision("half", f"{DEFAULT_THRESHOLD}D"))
     counted = (
         usable_scores(scored)
         .join(broadcast_if_small(tuned), list(keys))
@@ -221,7 +224,7 @@ def evaluate_thresholds(scored: DataFrame, tuned: DataFrame, keys: Sequence[str]
 def metric_records(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A report per split as long records named ``<split>_<metric>``, the form that runs keep."""
     metrics = [
-        F.col(name).cast("double").alias(RECORDED_NAMES.get(name, name))
+        F.expr(f"double({name}) AS {RECORDED_NAMES.get(name, name)}")
         for name in (*AREAS, *RATES, *CONFUSION)
         if name in report.columns
     ]
@@ -230,24 +233,11 @@ def metric_records(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _precision() -> Column:
-    return share("tp", F.col("tp") + F.col("fp"))
-
-
-def _recall() -> Column:
-    return share("tp", "n_positive")
-
-
-def _has_both_classes() -> Column:
-    return F.expr("sum(positives) > 0 AND sum(negatives) > 0")
-
-
 def _areas() -> list[Column]:
     """Aggregates of the curve. Pairs are counted in doubles, as they can outgrow a bigint."""
-    average_precision = F.try_divide(F.sum(F.col("positives") * _precision()), F.sum("positives"))
-    ordered_pairs = F.expr("sum(negatives * (tp - positives / 2))")
-    all_pairs = F.expr("double(sum(positives)) * sum(negatives)")
+    average_precision = f"try_divide(sum(positives * {_PRECISION}), sum(positives))"
+    ordered_pairs = "sum(negatives * (tp - positives / 2))"
     return [
-        F.when(_has_both_classes(), average_precision).otherwise(0.0).alias("pr_auc"),
-        F.try_divide(ordered_pairs, all_pairs).alias("roc_auc"),
+        F.expr(f"if({_HAS_BOTH_CLASSES}, {average_precision}, 0D) AS pr_auc"),
+        F.expr(f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS roc_auc"),
     ]

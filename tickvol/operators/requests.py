@@ -8,20 +8,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvol.functions.aggregates import Sum
 from tickvol.functions.histograms import bucket_counts, cumulative_counts
 from tickvol.functions.numeric import finite, holds, population_std
 from tickvol.functions.times import DAY, MINUTE, period_start, seconds_between
 from tickvol.operators.quantiles import indexed_percentile, linear_percentile, ranked_values
-from tickvol.operators.running import Sum, running
+from tickvol.operators.running import running
 
 # Inclusive upper bounds, in seconds, of the service's latency buckets; the last bucket is open.
 LATENCY_BOUNDS = (0.001, 0.005, 0.01, 0.05, 0.1, 0.5, 1.0, 2.0)
+LATENCY_BUCKETS = len(LATENCY_BOUNDS) + 1
 PERCENTILES = (50, 95, 99)
 
 
 def valid_latency() -> Column:
     """``latency_s`` where it is a finite, non-negative number, else null."""
-    return F.when(finite("latency_s") >= 0, F.col("latency_s"))
+    return F.when(finite("latency_s") >= 0, F.col("latency_s")).alias("latency_s")
 
 
 def is_error() -> Column:
@@ -79,7 +81,7 @@ def status_breakdown(requests: DataFrame) -> DataFrame:
 
 def latency_histogram(requests: DataFrame) -> DataFrame:
     """Each instance's latencies counted in the service's buckets, cumulatively and singly."""
-    counts = cumulative_counts(F.col("latency_s"), LATENCY_BOUNDS)
+    counts = cumulative_counts("latency_s", LATENCY_BOUNDS)
     names = F.lit([*map(str, LATENCY_BOUNDS), "+Inf"])
     buckets = F.inline(F.arrays_zip(names, "counts", bucket_counts("counts")))
     return (
@@ -109,7 +111,7 @@ def load_report(requests: DataFrame) -> DataFrame:
         population_std("latency_s").alias("std_s"),
     )
     percentiles = (
-        ranked_values(served, ["model_var"], "latency_s")
+        ranked_values(served, ["model_var"], "latency_s", like=requests.select(valid_latency()))
         .groupBy("model_var")
         .agg(
             linear_percentile(50).alias("median_s"),

@@ -8,168 +8,19 @@ one-row summary per stretch, so a group with most of the table's rows is shared
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from enum import Enum, auto
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickvol.functions.numeric import as_column
+from tickvol.functions.aggregates import Aggregate, Frame, Over
 from tickvol.session import shuffle_partitions
 
-SLICES_PER_TASK = 4
-MAX_SLICES = 8192
-
-
-class Frame(Enum):
-    """Where a running aggregate stops."""
-
-    THROUGH_ROW = auto()
-    BEFORE_ROW = auto()
-    # Before all rows that tie with this one in the first order column, an integer.
-    BEFORE_TIES = auto()
-
-
-class Aggregate(ABC):
-    """An aggregate that skips nulls and can be put together from consecutive stretches."""
-
-    def __init__(self, value: Column | str) -> None:
-        self.value = as_column(value)
-
-    def where(self, condition: Column) -> Self:
-        """The same aggregate over only the rows that meet the condition."""
-        return type(self)(F.when(condition, self.value))
-
-    @abstractmethod
-    def summary(self, order: Sequence[str]) -> Column:
-        """The aggregate of a whole stretch, for use in ``groupBy``."""
-
-    def over(self, window: WindowSpec) -> Column:
-        """The aggregate of the rows in a window."""
-        return self.summary(()).over(window)
-
-    def carry(self, summary: Column, window: WindowSpec) -> Column:
-        """The aggregate of the stretches in a window, from their summaries."""
-        return type(self)(summary).over(window)
-
-    @abstractmethod
-    def merge(self, earlier: Column, later: Column) -> Column:
-        """The aggregate of two consecutive stretches."""
-
-
-class Sum(Aggregate):
-    """The sum, which is 0 without values."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.sum(self.value)
-
-    def over(self, window: WindowSpec) -> Column:
-        return F.coalesce(super().over(window), F.lit(0))
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return earlier + later
-
-
-class GroupTotal(Aggregate):
-    """The sum over the whole group, whatever the frame."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.sum(self.value)
-
-    def over(self, window: WindowSpec) -> Column:
-        return super().over(_unbounded(window))
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return earlier
-
-
-class Count(Aggregate):
-    """The number of values."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.count(self.value)
-
-    def carry(self, summary: Column, window: WindowSpec) -> Column:
-        return Sum(summary).over(window)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return earlier + later
-
-
-class Min(Aggregate):
-    """The smallest value."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.min(self.value)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return F.least(earlier, later)
-
-
-class Max(Aggregate):
-    """The largest value."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.max(self.value)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return F.greatest(earlier, later)
-
-
-class Last(Aggregate):
-    """The most recent value."""
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
-
-    def over(self, window: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(window)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        return F.coalesce(later, earlier)
-
-
-class Moments(Aggregate):
-    """A struct of count ``n``, ``mean`` and summed squared deviations ``m2``.
-
-    Stretches are merged by the pairwise update of Chan, Golub and LeVeque. Differences of sums
-    of squares would lose all digits on the tiny, nearly equal returns of a calm market.
-    """
-
-    def summary(self, order: Sequence[str]) -> Column:
-        n = F.count(self.value)
-        return self._pack(n, F.avg(self.value), F.var_pop(self.value) * n)
-
-    def over(self, window: WindowSpec) -> Column:
-        n, mean, variance = (f(self.value).over(window) for f in (F.count, F.avg, F.var_pop))
-        return self._pack(n, mean, variance * n)
-
-    def carry(self, summary: Column, window: WindowSpec) -> Column:
-        size = summary["n"]
-        first_mean = F.first(F.when(size > 0, summary["mean"]), ignorenulls=True)
-        origin = first_mean.over(_unbounded(window))
-        offset = summary["mean"] - origin
-        n = Sum(size).over(window)
-        shift = F.try_divide(F.sum(size * offset).over(window), n)
-        about_origin = F.sum(summary["m2"] + size * offset * offset).over(window)
-        return self._pack(n, origin + shift, about_origin - n * shift * shift)
-
-    def merge(self, earlier: Column, later: Column) -> Column:
-        n_earlier, n_later, mean = earlier["n"], later["n"], earlier["mean"]
-        n = n_earlier + n_later
-        gap = later["mean"] - mean
-        pull = gap * F.try_divide(n_later, n)
-        return self._pack(n, mean + pull, earlier["m2"] + later["m2"] + gap * pull * n_earlier)
-
-    @staticmethod
-    def _pack(n: Column, mean: Column, m2: Column) -> Column:
-        zero = F.lit(0.0)
-        return F.struct(
-            n.alias("n"), F.coalesce(mean, zero).alias("mean"), F.greatest(m2, zero).alias("m2")
-        )
+SLICES_PER_TASK = 8
+MAX_SLICES = 16_384
+# How many rows are looked at to place each cut between two slices.
+PROBES_PER_SLICE = 100
 
 
 def running(
@@ -187,88 +38,79 @@ def running(
     of :func:`balanced_slices` both qualify. Without slices the groups must be known to be small.
     """
     if not slices:
-        window = _framed(Window.partitionBy(*keys), order, frame)
-        return rows.withColumns({name: agg.over(window) for name, agg in aggregates.items()})
+        window = Over(keys, order, frame)
+        return with_sql(rows, {name: agg.over(window) for name, agg in aggregates.items()})
 
     stretch = [f"_slice_{level}" for level in range(len(slices))]
     cell = [*keys, *stretch]
     sliced = rows.withColumns(dict(zip(stretch, slices)))
-    before = _framed(
-        Window.partitionBy(*keys) if keys else across_rows(stretch[0]),
+    earlier_stretches = Over(
+        keys or [_same_for_all(stretch[0])],
         stretch,
         Frame.BEFORE_TIES if frame is Frame.BEFORE_TIES else Frame.BEFORE_ROW,
     )
     carried = {f"_carried_{name}": agg for name, agg in aggregates.items()}
-    summaries = (
-        sliced.groupBy(*cell)
-        .agg(*(agg.summary(order).alias(name) for name, agg in carried.items()))
-        .withColumns({name: agg.carry(F.col(name), before) for name, agg in carried.items()})
+    summaries = sliced.groupBy(*cell).agg(
+        *(F.expr(f"{agg.summary(order)} AS {name}") for name, agg in carried.items())
     )
-    merged = {
-        name: agg.merge(F.col(f"_carried_{name}"), F.col(name)) for name, agg in aggregates.items()
-    }
-    return (
-        running(sliced, cell, order, aggregates, frame)
-        .join(summaries, cell)
-        .withColumns(merged)
-        .drop(*stretch, *carried)
+    before = with_sql(
+        summaries, {name: agg.carry(name, earlier_stretches) for name, agg in carried.items()}
     )
+    both = running(sliced, cell, order, aggregates, frame).join(before, cell)
+    merged = {name: agg.merge(f"_carried_{name}", name) for name, agg in aggregates.items()}
+    return with_sql(both, merged).drop(*stretch, *carried)
 
 
-def across_rows(column: str) -> WindowSpec:
-    """A window over all rows of a summary table of bounded size, given a non-null column.
+def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns that are given as SQL text."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
-    Naming a key that is equal on all rows spares the logs Spark's warning about unpartitioned
-    windows, which is meant for tables that grow with the data.
-    """
-    return Window.partitionBy(F.xxhash64(column) * 0)
+
+def across_rows(column: str) -> WindowSpec:
+    """A window over all rows of a summary table of bounded size, given a non-null column."""
+    return Window.partitionBy(F.expr(_same_for_all(column)))
 
 
 def balanced_slices(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """Slice numbers for :func:`running` that spread the rows evenly, whatever their distribution.
 
-    The cuts are approximate quantiles of the first numeric order column; they decide only where
-    work is done, never a result. A value that fills more than a slice gets one to itself, which
-    is cut again along the next order column.
+    As in Spark's range partitioning, the cuts are estimated quantiles of the first order column,
+    which must be numeric; they decide only where work is done, never a result. A value that fills
+    more than a slice gets one to itself, which is cut again along the next order column.
     """
     name, *tie_breakers = order
     count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    cuts = rows.approxQuantile(name, [step / count for step in range(1, count)], 0.25 / count)
-    value = F.col(name).cast("double")
+    n_probes = count * PROBES_PER_SLICE
+    probes = rows.select(name).sample(n_probes / max(rows.count(), n_probes), seed=0)
+    cuts = probes.approxQuantile(name, [step / count for step in range(1, count)], 0.25 / count)
     frequent = [cut for cut, times in Counter(cuts).items() if times > 1]
-    if dict(rows.dtypes)[name] != "double":
+    if dict(probes.dtypes)[name] != "double":
         # Beyond this size different integers share one double, so they are not true ties.
         frequent = [cut for cut in frequent if abs(cut) < 2**53]
     if not (frequent and tie_breakers):
-        return [_cuts_reached(value, cuts)]
-    is_frequent = value.isin(frequent)
+        return [_cuts_reached(name, cuts)]
+    is_frequent = F.col(name).cast("double").isin(frequent)
     finer = balanced_slices(rows.where(is_frequent), tie_breakers)
     return [
-        _cuts_reached(value, cuts + [math.nextafter(cut, math.inf) for cut in frequent]),
+        _cuts_reached(name, cuts + [math.nextafter(cut, math.inf) for cut in frequent]),
         *(F.when(is_frequent, part).otherwise(0) for part in finer),
     ]
 
 
-def _cuts_reached(value: Column, cuts: Sequence[float]) -> Column:
-    """The number of distinct cuts at or below the value, by binary search; 0 for null."""
+def _cuts_reached(name: str, cuts: Sequence[float]) -> Column:
+    """The number of distinct cuts at or below a column's value, by binary search; 0 for null."""
     cuts = sorted(set(cuts)) or [0.0]
-    table = F.split(F.lit(",".join(map(repr, cuts))), ",").cast("array<double>")
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(reached: Column, stride: Column) -> Column:
-        further = reached + stride
-        return F.when(F.get(table, further - 1) <= value, further).otherwise(reached)
-
+    table = f"cast(split('{','.join(map(repr, cuts))}', ',') AS array<double>)"
+    strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
+    advance = f"reached + if(get({table}, reached + stride - 1) <= double({name}), stride, 0)"
     # Declared non-null, or a join on it would repeat the search in a filter at the scan.
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
-
+    return F.expr(f"coalesce(aggregate(array({strides}), 0, (reached, stride) -> {advance}), 0)")
 
-def _framed(window: WindowSpec, order: Sequence[str], frame: Frame) -> WindowSpec:
-    if frame is Frame.BEFORE_TIES:
-        return window.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, -1)
-    end = Window.currentRow if frame is Frame.THROUGH_ROW else -1
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
+def _same_for_all(column: str) -> str:
+    """A window key that is equal on all rows.
 
-def _unbounded(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    It spares the logs Spark's warning about unpartitioned windows, which is meant for tables that
+    grow with the data.
+    """
+    return f"xxhash64({column}) * 0"

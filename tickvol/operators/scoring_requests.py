@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.numeric import holds, parse_number
-from tickvol.operators.payloads import computed_once, decoded, with_json_object
+from tickvol.operators.payloads import computed_once, with_json_object
 from tickvol.schemas import SCORING_REQUEST
 
 # Callers send no order book. The spread is guessed as this share of the mean return, with a floor.
@@ -27,10 +27,9 @@ def with_request_rows(requests: DataFrame) -> DataFrame:
     def is_valid(row: Column) -> Column:
         return row["ret_mean"].isNotNull() & row["ret_std"].isNotNull() & holds(row["n"] % 1 == 0)
 
-    parsed = with_json_object(requests, "request_body", "body")
-    rows = F.transform(decoded("body", SCORING_REQUEST)["rows"], typed)
+    parsed = with_json_object(requests, "request_body", "body", SCORING_REQUEST)
     return (
-        computed_once(parsed, "rows", rows)
+        computed_once(parsed, "rows", F.transform("body.rows", typed))
         .withColumn("rows", F.when(F.forall("rows", is_valid), F.col("rows")))
         .drop("body")
     )

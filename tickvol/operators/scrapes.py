@@ -5,14 +5,14 @@ A reading may be delivered more than once. Every function counts each reading on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.functions.aggregates import Frame, GroupTotal, Last, Sum
 from tickvol.functions.histograms import summed_counts
-from tickvol.functions.numeric import flag
 from tickvol.functions.times import HOUR, MINUTE, period_start, utc_date
-from tickvol.operators.requests import LATENCY_BOUNDS
-from tickvol.operators.running import Frame, GroupTotal, Last, Sum, running
+from tickvol.operators.requests import LATENCY_BUCKETS
+from tickvol.operators.running import running
 from tickvol.operators.slo import latency_percentile
 
 AVAILABILITY_PER_MILLE = 999
@@ -20,19 +20,15 @@ MAX_CONSUMER_LAG = 1000
 
 
 def availability(scrapes: DataFrame) -> DataFrame:
-    """Each instance's daily uptime, with the number of outages and the length of the longest.
-
-    One task sees one instance's day, whose size is set by the scrape interval.
-    """
+    """Each instance's daily uptime, with the number of outages and the length of the longest."""
     day = ("instance_name", "scrape_day")
-    is_up = F.col("up") == 1
+    checks = scrapes.select("instance_name", utc_date("ts").alias("scrape_day"), "ts", "up")
     # Down scrapes with the same number of up scrapes before them form one outage.
+    ups_so_far = {"stretch": Sum("int(up = 1)")}
     stretches = (
-        scrapes.select("instance_name", utc_date("ts").alias("scrape_day"), "ts", "up")
-        .distinct()
-        .withColumn("stretch", F.count_if(is_up).over(Window.partitionBy(*day).orderBy("ts")))
+        running(checks.distinct(), day, ["ts"], ups_so_far, slices=[period_start("ts", HOUR)])
         .groupBy(*day, "stretch")
-        .agg(F.count_if(is_up).alias("ups"), F.count_if(~is_up).alias("downs"))
+        .agg(F.expr("count_if(up = 1) AS ups"), F.expr("count_if(up != 1) AS downs"))
     )
     n_up, n_scrapes = F.sum("ups"), F.expr("sum(ups + downs)")
     return stretches.groupBy(*day).agg(
@@ -47,11 +43,10 @@ def availability(scrapes: DataFrame) -> DataFrame:
 
 def counter_rates(scrapes: DataFrame) -> DataFrame:
     """Fleet-wide request rate, error ratio and P95 per minute, from counters that reset."""
-    n_buckets = len(LATENCY_BOUNDS) + 1
     is_complete = (
         (F.col("up") == 1)
         & F.isnotnull("requests_total")
-        & (F.array_size("latency_buckets") == n_buckets)
+        & (F.array_size("latency_buckets") == LATENCY_BUCKETS)
         & F.forall("latency_buckets", F.isnotnull)
     )
     totals = F.array("requests_total", F.coalesce("errors_total", F.lit(0)))
@@ -71,12 +66,12 @@ def counter_rates(scrapes: DataFrame) -> DataFrame:
     minutes = (
         pairs.withColumn("increases", F.zip_with("counters", "previous", _increase))
         .groupBy(period_start("ts", MINUTE).alias("minute_start"))
-        .agg(summed_counts("increases", 2 + n_buckets).alias("increases"))
+        .agg(summed_counts("increases", 2 + LATENCY_BUCKETS).alias("increases"))
         .select(
             "minute_start",
             F.get("increases", 0).alias("n_requests"),
             F.get("increases", 1).alias("n_errors"),
-            F.slice("increases", 3, n_buckets).alias("latency_counts"),
+            F.slice("increases", 3, LATENCY_BUCKETS).alias("latency_counts"),
         )
     )
     return minutes.withColumns(
@@ -99,12 +94,12 @@ def lag_alerts(offsets: DataFrame, max_lag: int = MAX_CONSUMER_LAG) -> DataFrame
         .groupBy(*consumer, "ts")
         .agg(F.sum("lag").alias("lag"))
     )
-    is_behind = F.col("lag") > max_lag
+    is_calm = f"lag <= {max_lag}"
     # Readings with the same number of calm readings before them form one period.
-    calm = {"calm_before": Sum(flag(~is_behind)), "calm_in_all": GroupTotal(flag(~is_behind))}
+    calm = {"calm_before": Sum(f"int({is_calm})"), "calm_in_all": GroupTotal(f"int({is_calm})")}
     return (
         running(totals, consumer, ["ts"], calm, slices=[period_start("ts", HOUR)])
-        .where(is_behind)
+        .where(f"NOT {is_calm}")
         .groupBy(*consumer, "calm_before")
         .agg(
             F.min("ts").alias("first_ts"),

@@ -13,12 +13,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickvol.config import exact
 from tickvol.functions.numeric import finite
-from tickvol.functions.times import HOUR, floor_to, instant
+from tickvol.functions.times import HOUR, instant
 from tickvol.session import small_frame
 
 SORTABLE_ROWS = 250_000
@@ -119,11 +119,11 @@ def _cells_holding(
         first_rank += entry.size
 
 
-def _magnitude_bin(value: Column) -> Column:
+def _magnitude_bin(value: str) -> str:
     """A bin on a logarithmic scale that never falls as the value rises."""
     smallest_exponent = -1075
-    octaves = F.coalesce(F.log2(F.abs(value.cast("double"))) - smallest_exponent, F.lit(0.0))
-    return (F.signum(value) * F.ceil(octaves * BINS_PER_OCTAVE)).cast("bigint")
+    octaves = f"coalesce(log2(abs(double({value}))) - {smallest_exponent}, 0D)"
+    return f"bigint(signum({value})) * ceil({octaves} * {BINS_PER_OCTAVE})"
 
 
 class _Search:
@@ -136,15 +136,19 @@ class _Search:
         types = ["double" if declared[key] == "double" else "bigint" for key in keys]
         self._key_type = f"struct<{', '.join(map(' '.join, zip(self._names, types)))}>"
         numbers = [
-            F.unix_micros(key) if declared[key] == "timestamp" else F.col(key).cast(data_type)
+            f"{'unix_micros' if declared[key] == 'timestamp' else data_type}({key})"
             for key, data_type in zip(keys, types)
         ]
-        coarse_bin = floor_to(numbers[0], HOUR) if self._by_time else _magnitude_bin(numbers[0])
-        self._rows = rows.where(F.isnotnull(keys[0]) & series.isNotNull()).select(
-            F.col(keys[0]).alias("leading"),
-            series.alias("series"),
-            coarse_bin.alias("coarse_bin"),
-            *(number.alias(name) for number, name in zip(numbers, self._names)),
+        coarse_bin = f"{numbers[0]} DIV {HOUR}" if self._by_time else _magnitude_bin(numbers[0])
+        self._rows = (
+            rows.withColumn("series", series)
+            .where(f"{keys[0]} IS NOT NULL AND series IS NOT NULL")
+            .selectExpr(
+                f"{keys[0]} AS first_key",
+                "series",
+                f"{coarse_bin} AS coarse_bin",
+                *(f"{number} AS {name}" for number, name in zip(numbers, self._names)),
+            )
         )
 
     def coarse_histograms(self) -> dict[int, list[Row]]:
@@ -168,10 +172,10 @@ class _Search:
         ]
 
     def sort_and_pick(self, cells: list[_Cell]) -> list[Row]:
-        position = F.row_number().over(Window.partitionBy("cell").orderBy(*self._names))
+        position = f"row_number() OVER (PARTITION BY cell ORDER BY {', '.join(self._names)})"
         return (
             self._inside(cells)
-            .withColumn("rank", F.col("first_rank") + position - 1)
+            .withColumn("rank", F.expr(f"first_rank + {position} - 1"))
             .where("array_contains(ranks, rank)")
             .select("series", "rank", F.struct(*self._names))
             .collect()
@@ -203,7 +207,7 @@ class _Search:
         lowest, highest = min(cell.low[0] for cell in cells), max(cell.high[0] for cell in cells)
         within = (f"{name} BETWEEN cell_low.{name} AND cell_high.{name}" for name in self._names)
         return (
-            self._rows.where(F.col("leading").between(literal(lowest), literal(highest)))
+            self._rows.where(F.col("first_key").between(literal(lowest), literal(highest)))
             .join(F.broadcast(bounds), ["series", "coarse_bin"])
             .where(" AND ".join(within))
         )

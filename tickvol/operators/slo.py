@@ -8,22 +8,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.functions.aggregates import Count, Max
 from tickvol.functions.histograms import (
     bucket_quantile,
     cumulative_counts,
     summed_counts,
     total_count,
 )
-from tickvol.functions.numeric import holds
 from tickvol.functions.times import DAY, MINUTE, period_start
 from tickvol.operators.requests import (
     LATENCY_BOUNDS,
+    LATENCY_BUCKETS,
     PERCENTILES,
     distinct_requests,
     is_error,
     request_minute,
+    valid_latency,
 )
-from tickvol.operators.running import Count, Max, running
+from tickvol.operators.running import running
 
 WINDOW_MINUTES = 5
 # Objectives: P95 latency in seconds, its warning level, and the share of failed requests.
@@ -43,36 +45,27 @@ WINDOW_COUNTS = (
 
 
 def window_counts(requests: DataFrame, lead_in: bool = False) -> DataFrame:
-    """Additive counts of every window that has requests, with the schema ``WINDOW_COUNTS``.
+    """Additive counts of distinct requests per window, with the schema ``WINDOW_COUNTS``.
 
     With ``lead_in``, the empty window just before each unbroken series is listed too, with null
     counts.
     """
-    latency = F.col("latency_s")
-    minutes = (
-        distinct_requests(requests, request_minute(), is_error(), "latency_s")
-        .groupBy("minute_start")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if("is_error").alias("n_errors"),
-            F.count_if(latency > LATENCY_OBJECTIVE).alias("n_slow"),
-            cumulative_counts(latency, LATENCY_BOUNDS).alias("latency_counts"),
-        )
+    timed = requests.withColumn("latency_s", valid_latency())
+    minutes = timed.groupBy(request_minute()).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(is_error()).alias("n_errors"),
+        F.expr(f"count_if(latency_s > {LATENCY_OBJECTIVE}D) AS n_slow"),
+        cumulative_counts("latency_s", LATENCY_BOUNDS).alias("latency_counts"),
     )
 
-    def inside(name: str) -> Column:
-        return F.when(F.col("age") < WINDOW_MINUTES, F.col(name))
-
-    start = F.timestamp_micros(F.unix_micros("minute_start") - F.col("age") * MINUTE)
+    inside = f"FILTER (WHERE age < {WINDOW_MINUTES})"
+    sums = (f"sum({name}) {inside} AS {name}" for name in ("n_requests", "n_errors", "n_slow"))
+    histogram = summed_counts(f"if(age < {WINDOW_MINUTES}, latency_counts, NULL)", LATENCY_BUCKETS)
     return (
         minutes.withColumn("age", F.explode(F.lit(list(range(WINDOW_MINUTES + lead_in)))))
-        .groupBy(start.alias("window_start"))
-        .agg(
-            *(F.sum(inside(name)).alias(name) for name in ("n_requests", "n_errors", "n_slow")),
-            summed_counts(inside("latency_counts"), len(LATENCY_BOUNDS) + 1).alias(
-                "latency_counts"
-            ),
-        )
+        .withColumn("start", F.expr(f"unix_micros(minute_start) - age * {MINUTE}L"))
+        .groupBy(F.timestamp_micros("start").alias("window_start"))
+        .agg(*map(F.expr, sums), histogram.alias("latency_counts"))
     )
 
 
@@ -99,7 +92,7 @@ def with_objectives(windows: DataFrame) -> DataFrame:
 def latency_quantiles(requests: DataFrame) -> DataFrame:
     """P50, P95 and P99 of every window that has latencies."""
     return (
-        window_counts(requests)
+        _logged_windows(requests)
         .select(
             "window_start",
             total_count("latency_counts").alias("n_timed"),
@@ -126,7 +119,7 @@ def alerts(requests: DataFrame) -> DataFrame:
         for name, breached in breaches.items()
     ]
     breaching = (
-        with_objectives(window_counts(requests))
+        with_objectives(_logged_windows(requests))
         .select("window_start", F.inline(F.array(*rules)))
         .where("breached")
     )
@@ -154,12 +147,11 @@ def alerts(requests: DataFrame) -> DataFrame:
 def incident_severity(requests: DataFrame) -> DataFrame:
     """Every window graded from ``P0`` (total outage) to ``P3`` (isolated faults), or ``ok``."""
     start = F.unix_micros("window_start")
-    is_slow = holds(~F.col("latency_slo_met"))
     tracked = running(
-        with_objectives(window_counts(requests, lead_in=True)),
+        with_objectives(_logged_windows(requests, lead_in=True)),
         [],
         ["window_start"],
-        {"last_calm": Max(start).where(~is_slow)},
+        {"last_calm": Max("unix_micros(window_start)").where("latency_slo_met IS NOT FALSE")},
         slices=[period_start("window_start", DAY)],
     )
     ratio, minutes = F.col("error_ratio"), F.col("breach_minutes")
@@ -175,3 +167,7 @@ def incident_severity(requests: DataFrame) -> DataFrame:
         .withColumn("breach_minutes", ((start - F.col("last_calm")) / MINUTE).cast("bigint"))
         .select("window_start", "n_requests", ratio, minutes, severity.alias("severity"))
     )
+
+
+def _logged_windows(requests: DataFrame, lead_in: bool = False) -> DataFrame:
+    return window_counts(distinct_requests(requests, "ts", "status_code", "latency_s"), lead_in)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.functions.times import MINUTE, floor_to
-from tickvol.operators.running import Aggregate, Frame, balanced_slices, running
+from tickvol.functions.aggregates import Aggregate, Frame, Last
+from tickvol.functions.times import MINUTE
+from tickvol.operators.running import balanced_slices, running, with_sql
 from tickvol.session import materialize, shuffle_partitions, small_frame
 
 MIN_CHUNK = 15 * MINUTE
@@ -50,38 +51,32 @@ class Timeline:
         self, rows: DataFrame, width: int, aggregates: Mapping[str, Aggregate]
     ) -> DataFrame:
         """Add aggregates of each row and the earlier ones that are less than ``width`` older."""
-        blocks = rows.withColumn("_block", floor_to("micros", width))
+        blocks = with_sql(rows, {"_block": _floor("micros", width)})
         own = self._running(blocks, ["_block"], self.order, aggregates, Frame.THROUGH_ROW)
-        return self._add_neighbour(own, width, -F.pmod("micros", F.lit(width)), aggregates)
+        return self._add_neighbour(own, width, f"-pmod(micros, {width})", aggregates)
 
     def leading(
         self, rows: DataFrame, width: int, aggregates: Mapping[str, Aggregate]
     ) -> DataFrame:
         """Add aggregates of the strictly later rows that are at most ``width`` younger."""
-        offset = F.pmod("micros", F.lit(width))
-        blocks = rows.withColumns({"_block": floor_to("micros", width), "_turn": -offset})
+        offset = f"pmod(micros, {width})"
+        blocks = with_sql(rows, {"_block": _floor("micros", width), "_turn": f"-{offset}"})
         own = self._in_turn(blocks, aggregates)
-        return self._add_neighbour(own, -width, offset - F.col("_lent").cast("int"), aggregates)
+        return self._add_neighbour(own, -width, f"{offset} - int(_lent)", aggregates)
 
     def _add_neighbour(
-        self, rows: DataFrame, shift: int, turn: Column, aggregates: Mapping[str, Aggregate]
+        self, rows: DataFrame, shift: int, turn: str, aggregates: Mapping[str, Aggregate]
     ) -> DataFrame:
         """Lend each row to the block ``shift`` away, where it counts for rows of a later turn."""
-        lent = F.col("_lent")
-        paired = rows.withColumn("_lent", F.explode(F.lit([False, True]))).withColumns(
-            {"_block": F.col("_block") + F.when(lent, shift).otherwise(0), "_turn": turn}
-        )
-        borrowed = {f"_borrowed_{name}": agg.where(lent) for name, agg in aggregates.items()}
-        merged = {}
-        for name, agg in aggregates.items():
-            own, other = F.col(name), F.col(f"_borrowed_{name}")
-            merged[name] = agg.merge(other, own) if shift > 0 else agg.merge(own, other)
-        return (
-            self._in_turn(paired, borrowed)
-            .where(~lent)
-            .withColumns(merged)
-            .drop("_block", "_turn", "_lent", *borrowed)
-        )
+        twice = with_sql(rows, {"_lent": "explode(array(false, true))"})
+        paired = with_sql(twice, {"_block": f"_block + if(_lent, {shift}, 0)", "_turn": turn})
+        borrowed = {f"_borrowed_{name}": agg.where("_lent") for name, agg in aggregates.items()}
+        merged = {
+            own: agg.merge(other, own) if shift > 0 else agg.merge(own, other)
+            for (own, agg), other in zip(aggregates.items(), borrowed)
+        }
+        both = self._in_turn(paired, borrowed).where("NOT _lent")
+        return with_sql(both, merged).drop("_block", "_turn", "_lent", *borrowed)
 
     def _in_turn(self, rows: DataFrame, aggregates: Mapping[str, Aggregate]) -> DataFrame:
         order = ("_turn", self.order[-1])
@@ -108,25 +103,23 @@ def along_timeline(
     compute: Callable[[DataFrame, Timeline], DataFrame],
     back: int = 0,
     ahead: int = 0,
-    predecessor: Column | None = None,
+    predecessor: str | None = None,
 ) -> DataFrame:
     """Apply ``compute`` as if each product's rows lay in one sequence ordered by time.
 
     ``rows`` have ``product_id``, ``ts`` and the integer ``tie_breakers``. ``compute`` sees them
-    with ``ts`` also as ``micros`` and may look ``back`` and ``ahead`` that many microseconds. It
-    also sees the last earlier row that meets ``predecessor``, if that is given.
+    with ``ts`` as ``micros`` and may look ``back`` and ``ahead`` that many microseconds. It also
+    sees the last earlier row that meets the SQL condition ``predecessor``, if that is given.
     """
     length = chunk_length(back + ahead)
     order = ("micros", *tie_breakers)
-    micros = F.col("micros")
-    timed = rows.withColumn("micros", F.unix_micros("ts"))
-    chunked = _into_chunks(
-        timed, floor_to(micros - ahead, length), floor_to(micros + back, length), length
-    )
-    if predecessor is not None:
+    timed = rows.selectExpr("* EXCEPT (ts)", "unix_micros(ts) AS micros")
+    first, last = _floor(f"micros - {ahead}", length), _floor(f"micros + {back}", length)
+    chunked = _into_chunks(timed, first, last, length)
+    bursts = _bursts(chunked)
+    if predecessor:
         chunked = chunked.unionByName(_predecessors(timed, predecessor, order, length, back))
 
-    bursts = _bursts(timed, length)
     if bursts is None:
         result = compute(chunked.repartition(*CHUNK_KEY), Timeline(order))
     else:
@@ -135,15 +128,20 @@ def along_timeline(
         result = compute(calm, Timeline(order)).unionByName(
             compute(crowded, Timeline(order, in_burst=True))
         )
-    return result.where(floor_to(micros, length) == F.col("chunk")).drop("chunk", "micros")
+    originals = result.where(f"{_floor('micros', length)} = chunk")
+    return originals.selectExpr("* EXCEPT (chunk, micros)", "timestamp_micros(micros) AS ts")
+
+
+def _floor(micros: str, width: int) -> str:
+    return f"({micros} - pmod({micros}, {width}))"
 
 
-def _into_chunks(rows: DataFrame, first: Column, last: Column, length: int) -> DataFrame:
-    return rows.withColumn("chunk", F.explode(F.sequence(first, last, F.lit(length))))
+def _into_chunks(rows: DataFrame, first: str, last: str, length: int) -> DataFrame:
+    return with_sql(rows, {"chunk": f"explode(sequence({first}, {last}, {length}L))"})
 
 
 def _predecessors(
-    rows: DataFrame, qualifies: Column, order: Sequence[str], length: int, back: int
+    rows: DataFrame, qualifies: str, order: Sequence[str], length: int, back: int
 ) -> DataFrame:
     """For each chunk, the product's last qualifying row before anything that the chunk holds.
 
@@ -151,34 +149,34 @@ def _predecessors(
     row by its end goes to the chunks that may begin with a row of the product's next segment. The
     window sees one row per segment, so its size depends on the calendar and not on the tick rate.
     """
-    segment = F.col("segment")
-    in_order = Window.partitionBy("product_id").orderBy(segment)
+    last_row = Last(f"struct({', '.join(rows.columns)})").where(qualifies)
+    in_order = "OVER (PARTITION BY product_id ORDER BY segment)"
     last_rows = (
-        rows.groupBy("product_id", floor_to(F.col("micros") + back, length).alias("segment"))
-        .agg(F.max_by(F.struct(*rows.columns), F.when(qualifies, F.struct(*order))).alias("row"))
-        .select(
-            segment,
-            F.last("row", ignorenulls=True).over(in_order).alias("row"),
-            F.lead(segment).over(in_order).alias("following"),
+        with_sql(rows, {"segment": _floor(f"micros + {back}", length)})
+        .groupBy("product_id", "segment")
+        .agg(F.expr(f"{last_row.summary(order)} AS row"))
+        .selectExpr(
+            "segment",
+            f"last(row) IGNORE NULLS {in_order} AS row",
+            f"lead(segment) {in_order} AS following",
         )
         .where("row IS NOT NULL")
     )
-    first_chunk = F.greatest(segment + length, F.col("following") - length)
-    return _into_chunks(last_rows, first_chunk, F.col("following"), length).select("row.*", "chunk")
-
-
-def _bursts(rows: DataFrame, length: int) -> DataFrame | None:
-    """The chunks with over twice a task's share of the rows: fewer than there are tasks."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    largest = (
-        rows.groupBy("product_id", floor_to("micros", length).alias("chunk"))
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") > BURST_ROWS)
-        .orderBy(F.desc("size"))
-        .take(tasks)
-    )
-    fair_share = rows.count() / tasks if largest else 0
+    first_chunk = f"greatest(segment + {length}, following - {length})"
+    return _into_chunks(last_rows, first_chunk, "following", length).select("row.*", "chunk")
+
+
+def _bursts(chunked: DataFrame) -> DataFrame | None:
+    """The chunks with over twice a task's share of the rows, copies included.
+
+    There are fewer of them than there are tasks.
+    """
+    spark = chunked.sparkSession
+    tasks = shuffle_partitions(spark)
+    sizes = chunked.groupBy(*CHUNK_KEY).agg(F.expr("count(*) AS size"))
+    largest = sizes.where(f"size > {BURST_ROWS}").orderBy("size", ascending=False).take(tasks)
+    fair_share = chunked.count() / tasks if largest else 0
     bursts = [(row.product_id, row.chunk) for row in largest if row.size > 2 * fair_share]
     if not bursts:
         return None
-    return F.broadcast(small_frame(rows.sparkSession, bursts, "product_id string, chunk bigint"))
+    return F.broadcast(small_frame(spark, bursts, "product_id string, chunk bigint"))

@@ -11,6 +11,7 @@ from tickvol.session import new_workspace, spread
 from tickvol.sources.tables import load
 from tickvol.sources.topics import feature_records
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
+from tickvol.streaming.job import StreamJob
 from tickvol.streaming.monitors import FeatureDrift, InstanceStatus, SloWindows
 from tickvol.streaming.outcomes import OutcomeStream, side_by_side
 from tickvol.streaming.replay import as_stream, drain, in_loads, replay
@@ -21,20 +22,20 @@ from tickvol.streaming.ticks import RollingFeatureStream, TickDeduplication
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the feed's control frames; key, stamp, publish and archive the other messages."""
     job = Ingestion(spark, new_workspace(spark, "ingestion"))
-    return replay(job, _feed(spark, data_dir), "received_at")
+    return _replay_feed(job, data_dir)
 
 
 def featurize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into a stored and published training set that even late messages reach."""
     job = Featurization(spark, new_workspace(spark, "featurization"))
-    return replay(job, _feed(spark, data_dir), "received_at")
+    return _replay_feed(job, data_dir)
 
 
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream of feature messages with the stored boosted model and publish the results."""
     model = load_serving_model(spark, ModelStore.among_tables(spark, data_dir))
     job = Prediction(spark, new_workspace(spark, "prediction"), model)
-    rows = load(spark, data_dir, "feature_rows")
+    rows = spread(load(spark, data_dir, "feature_rows"))
     return replay(job, rows, "row_id", feature_records).drop("features")
 
 
@@ -42,7 +43,7 @@ def feed_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live path: raw messages in, spike predictions out."""
     model = load_serving_model(spark, ModelStore.among_tables(spark, data_dir))
     job = LivePath(spark, new_workspace(spark, "live"), model)
-    return replay(job, _feed(spark, data_dir), "received_at").selectExpr(
+    return _replay_feed(job, data_dir).selectExpr(
         "row_id AS message_id",
         *("product_id", "feature_ts", "features.rolling_std_returns", "score", "prediction"),
     )
@@ -63,7 +64,7 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages, ticks, faults and late ticks per minute as the feed arrives."""
     job = FeedHealth(spark, new_workspace(spark, "feed-health"))
-    return replay(job, _feed(spark, data_dir), "received_at")
+    return _replay_feed(job, data_dir)
 
 
 def stream_slo_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +98,6 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, load(spark, data_dir, "prediction_log"), "prediction_id")
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed in enough files for all cores to parse a share of every batch."""
-    return spread(load(spark, data_dir, "feed_messages"))
+def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
+    """Deliver the feed in enough files for all cores to parse a share of every batch."""
+    return replay(job, load(job.spark, data_dir, "feed_messages"), "received_at", spread)

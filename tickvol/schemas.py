@@ -82,11 +82,15 @@ TABLES = {
     ),
 }
 
-# A field is a variant where its JSON type matters, or the difference between null and absent.
-TICKER_ENTRY = f"struct<type string, product_id string, {typed(TICK_NUMBERS, 'variant')}>"
-FEED_MESSAGE = (
-    "struct<channel string, type string, timestamp variant, sequence_num variant, "
-    f"events array<struct<tickers array<{TICKER_ENTRY}>>>>"
+# The fields of a feed message that give its ticks, and those that ingestion needs. A field is a
+# variant where its JSON type matters. A ticker entry is a map, which tells null from absent.
+TICKER_MESSAGE = (
+    "channel string, type string, timestamp variant, sequence_num variant, "
+    "events array<struct<tickers array<map<string, string>>>>"
+)
+ROUTED_MESSAGE = (
+    "channel string, type string, product_id variant, product_ids array<variant>, "
+    "ingestion_timestamp variant, events array<struct<tickers array<struct<product_id variant>>>>"
 )
 FEATURE_MESSAGE = (
     f"row_id bigint, timestamp string, product_id string, {typed(FEATURE_ROW_NUMBERS)}"
@@ -95,4 +99,4 @@ PREDICTION_MESSAGE = (
     "timestamp string, feature_timestamp string, product_id string, prediction int, "
     f"score double, probability double, model_type string, features struct<{FEATURE_MESSAGE}>"
 )
-SCORING_REQUEST = "struct<rows array<struct<ret_mean string, ret_std string, n string>>>"
+SCORING_REQUEST = "rows array<struct<ret_mean string, ret_std string, n string>>"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickvol.errors import JobError
-from tickvol.functions.times import MINUTE, period_start, utc_day
+from tickvol.functions.times import MINUTE, period_start, utc_day, utc_hour
 from tickvol.schemas import TABLES
 from tickvol.session import small_frame
 from tickvol.sources import files
@@ -35,6 +35,11 @@ def by_day(ts: str) -> Layout:
     return Layout("day", utc_day(ts), period_start(ts, 10 * MINUTE))
 
 
+def by_hour(ts: str) -> Layout:
+    """A folder per UTC hour, for tables whose newest folder is rewritten by every micro-batch."""
+    return Layout("hour", utc_hour(ts), period_start(ts, 10 * MINUTE))
+
+
 def by_hash(key: str, buckets: int = 8) -> Layout:
     """Folders for a table whose key has no time in it."""
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
@@ -196,4 +201,4 @@ def _table_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
-    return spark.read.schema(struct).parquet(path).select(*struct.names)
+    return spark.read.schema(struct).parquet(path).selectExpr(*struct.names)

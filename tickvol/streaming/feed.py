@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from tickvol.config import DEFAULTS, Config
 from tickvol.functions.times import SECOND, iso_from_micros
 from tickvol.jobs.incremental import IncrementalTrainingSet
-from tickvol.operators.feed import (
-    classify_messages,
-    decode_messages,
-    is_control,
-    kept_messages,
-    stamped_message,
-    ticks_of,
-)
+from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
 from tickvol.session import materialize, spread
 from tickvol.sources import archive
-from tickvol.sources.tables import MergeTable, by_day
+from tickvol.sources.tables import MergeTable, by_day, by_hour
 from tickvol.sources.topics import FolderTopic, Topic, feature_records
 from tickvol.streaming.job import (
     DAWN,
@@ -41,18 +34,14 @@ class Ingestion(StreamJob):
         self.raw_topic = raw_topic or FolderTopic(spark, f"{output}/raw")
 
     def process(self, rows: DataFrame, batch: int) -> Counts:
-        messages = decode_messages(spread(rows))
-        sorted_out = messages.select(
-            stamped_message(), is_control().alias("is_control"), F.isnull("message").alias("is_bad")
-        )
-        with cached(sorted_out) as sorted_out:
-            kept = kept_messages(sorted_out)
+        with cached(stamp_messages(spread(rows))) as stamped:
+            kept = kept_messages(stamped)
             self.raw_topic.publish(kept.withColumnsRenamed(archive.AS_FEED), batch)
             archive.mirror(kept, f"{self.output}/archive", batch)
-            counts = sorted_out.agg(
-                F.count("*").alias("n_messages"),
-                F.count_if("is_control").alias("n_control"),
-                F.count_if("is_bad").alias("n_unreadable"),
+            counts = stamped.selectExpr(
+                "count(*) AS n_messages",
+                "count_if(skipped_as = 'control') AS n_control",
+                "count_if(skipped_as = 'unreadable') AS n_unreadable",
             )
             return counts.first().asDict()
 
@@ -77,12 +66,11 @@ class Featurization(CarryOverJob):
     ) -> None:
         super().__init__(spark, output)
         self._wait = (config.prediction_horizon + config.allowed_lateness) * SECOND
-        self._store = IncrementalTrainingSet(spark, output, config, "message_id")
+        self._store = IncrementalTrainingSet(spark, output, config, "message_id", by_hour)
         self.feature_topic = feature_topic or FolderTopic(spark, f"{output}/feature_messages")
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
-        parsed = classify_messages(spread(rows)).select("message_id", "received_at", "tick", "reason")
-        with cached(parsed) as parsed:
+        with cached(classify_messages(spread(rows)).drop("payload")) as parsed:
             tally = parsed.agg(
                 F.count("*").alias("n_messages"),
                 F.count("tick").alias("n_ticks"),
@@ -90,10 +78,10 @@ class Featurization(CarryOverJob):
                 F.coalesce(F.max(F.unix_micros("received_at")), F.lit(DAWN)).alias("clock"),
             )
             counts = tally.first().asDict()
-            changed_days = self._store.merge(ticks_of(parsed), str(batch))
+            changed_hours = self._store.merge(ticks_of(parsed), str(batch))
         published = state.mark("published")
         due = max(published, counts.pop("clock") - self._wait)
-        self._publish(published, due, changed_days, batch)
+        self._publish(published, due, changed_hours, batch)
         return State({"published": due}), counts
 
     def flush(self, state: State) -> None:
@@ -102,13 +90,13 @@ class Featurization(CarryOverJob):
     def result(self) -> DataFrame:
         return self._store.read()
 
-    def _publish(self, start: int, end: int, changed_days: list[str], batch: int | str) -> None:
+    def _publish(self, start: int, end: int, changed_hours: list[str], batch: int | str) -> None:
         """Publish the rows that fell due between two times, and older ones that are new."""
-        first_day = "" if start == DAWN else iso_from_micros(start).partition("T")[0]
+        first = "" if start <= DAWN else iso_from_micros(start).partition(":")[0]
         table, time = self._store.table, F.unix_micros("ts")
-        days = [day for day in table.partitions() if day >= first_day or day in changed_days]
+        hours = [hour for hour in table.partitions() if hour >= first or hour in changed_hours]
         is_unpublished = (time >= start) | (F.col("first_load") == str(batch))
-        due = table.read(days).where((time < end) & is_unpublished)
+        due = table.read(hours).where((time < end) & is_unpublished)
         self.feature_topic.publish(feature_records(due, "message_id"), batch)
 
 

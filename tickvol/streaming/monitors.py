@@ -12,7 +12,7 @@ from tickvol.functions.divergence import population_stability
 from tickvol.functions.histograms import summed_counts, total_count
 from tickvol.functions.times import HOUR, instant, period_start, seconds_between, utc_day
 from tickvol.operators import drift, slo
-from tickvol.operators.requests import LATENCY_BOUNDS, is_success
+from tickvol.operators.requests import LATENCY_BUCKETS, is_success
 from tickvol.schemas import FEATURES
 from tickvol.session import materialize
 from tickvol.sources import files
@@ -65,12 +65,13 @@ class CountingJob(StreamJob):
             & F.col("ts").between(start, end)
             & (F.col("batch") < batch)
         )
-        unseen = rows.distinct().join(seen, self.id_column, "left_anti")
-        with cached(self.count(unseen).withColumn("last_batch", F.lit(batch))) as increments:
-            self.table.merge(increments, self._add)
-        ids = rows.select(self.id_column, "ts").distinct()
-        located = ids.withColumns({"day": utc_day("ts"), "batch": F.lit(batch)})
-        partition_writer(located, "day", "batch").parquet(path)
+        with cached(rows.distinct().join(seen, self.id_column, "left_anti")) as unseen:
+            increments = self.count(unseen).withColumn("last_batch", F.lit(batch))
+            self.table.merge(materialize(increments), self._add)
+            located = unseen.select(
+                self.id_column, "ts", utc_day("ts").alias("day"), F.lit(batch).alias("batch")
+            )
+            partition_writer(located, "day", "batch").parquet(path)
         return {"n_rows": n_rows}
 
     def _add(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class SloWindows(CountingJob):
     def sums(self) -> list[Column]:
         return [
             *(F.sum(name).alias(name) for name in ("n_requests", "n_errors", "n_slow")),
-            summed_counts("latency_counts", len(LATENCY_BOUNDS) + 1).alias("latency_counts"),
+            summed_counts("latency_counts", LATENCY_BUCKETS).alias("latency_counts"),
         ]
 
     def derive(self, totals: DataFrame) -> DataFrame:

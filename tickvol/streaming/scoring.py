@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from tickvol.config import DEFAULTS, Config
 from tickvol.functions.numeric import finite, holds
 from tickvol.models.store import StoredModel
-from tickvol.operators.feed import (
-    classify_messages,
-    is_control,
-    kept_messages,
-    stamped_message,
-    ticks_of,
-)
+from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
 from tickvol.operators.ranking import DEFAULT_THRESHOLD
 from tickvol.schemas import FEATURES, tick_schema
 from tickvol.session import materialize, spread
@@ -100,14 +94,9 @@ class LivePath(CarryOverJob):
         self.prediction_topic = prediction_topic or FolderTopic(spark, f"{output}/predictions")
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
-        messages = materialize(
-            classify_messages(spread(rows)).select(
-                *("message_id", "received_at", "tick", "reason"),
-                is_control().alias("is_control"),
-                stamped_message(),
-            )
-        )
-        archive.mirror(kept_messages(messages), f"{self.output}/archive", batch)
+        feed = spread(rows)
+        archive.mirror(kept_messages(stamp_messages(feed)), f"{self.output}/archive", batch)
+        messages = materialize(classify_messages(feed).drop("payload"))
         frontier = state.mark("frontier")
         admitted = admit(ticks_of(messages.where("NOT is_control")), frontier, self._config)
         ticks = state.tables["ticks"].unionByName(admitted.ticks)
