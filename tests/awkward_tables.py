@@ -80,7 +80,9 @@ def _predictions(rng: random.Random, ticks: list[builders.Tick]) -> Iterator[tup
     for number, scored in enumerate(rng.choices(ticks, k=150)):
         feature_ts = scored.ts - timedelta(seconds=rng.choice([0, 0, 0, 60, 0.25, 5000]))
         ts = feature_ts + timedelta(seconds=rng.choice([0, 0.5, 0.5, 2, 30, 60, 61, -1]))
-        inputs = [rng.choice([rng.uniform(0, 2e-4), rng.random()] * 20 + [*NOT_NUMBERS]) for _ in "1234567"]
+        inputs = [
+            rng.choice([rng.uniform(0, 2e-4), rng.random()] * 20 + [*NOT_NUMBERS]) for _ in range(7)
+        ]
         score = rng.choice([0.0, 0.5, 1.0, rng.random(), rng.random(), math.nan])
         yield (
             *(number, ts, rng.choice([feature_ts] * 15 + [None])),
@@ -122,7 +124,8 @@ def _requests(rng: random.Random) -> Iterator[tuple]:
             *(number, at(60 * minute + rng.choice([0, 30, 59.999999])), rng.choice("xyz")),
             *(latency, status, rng.choice([None, None, "Timeout", "none"])),
             rng.choice([None] * 9 + ["", ":", "Slow: a: b", "slow ", "Slow", "é: ß"]),
-            *(rng.choice(["boosted", "logistic", "Logistic", None]), rng.choice(["v1", "v2", None])),
+            rng.choice(["boosted", "logistic", "Logistic", None]),
+            rng.choice(["v1", "v2", None]),
             *(rng.choice(["local", None]), rng.choice([body] * 9 + [None, body[:-1], "[]"])),
         )
     yield 500, at(0), "mute", None, None, None, None, "idle", None, None, None
@@ -158,7 +161,8 @@ def _runs(rng: random.Random, run_ids: list[str]) -> Iterator[tuple]:
         stage = "deleted" if number % 7 == 0 else "active"
         status = rng.choice(["FINISHED", "FINISHED", "RUNNING"])
         times = (rng.randrange(6), None)
-        yield run_id, experiment, f"study {experiment}", rng.choice(names), None, status, *times, stage
+        name = rng.choice(names)
+        yield run_id, experiment, f"study {experiment}", name, None, status, *times, stage
 
 
 def _attributes(rng: random.Random, run_ids: list[str]) -> Iterator[tuple]:

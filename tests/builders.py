@@ -11,8 +11,8 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import small_frame
 from tickvol.schemas import FEATURE_ROW_NUMBERS, TABLES, TICK_NUMBERS
-from tickvol.session import small_frame
 
 MIDNIGHT = datetime(2026, 3, 8, tzinfo=UTC)
 NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
@@ -36,7 +36,8 @@ def tick(
     tick_id: int, seconds: float, mid: float | None, product: str = "A", delay: float = 0.1
 ) -> Tick:
     bid, ask = (None, None) if mid is None else (mid - 0.5, mid + 0.5)
-    return Tick(tick_id, at(seconds), product, mid, bid, ask, 3.0, 1.0, tick_id, at(seconds + delay))
+    ts, received_at = at(seconds), at(seconds + delay)
+    return Tick(tick_id, ts, product, mid, bid, ask, 3.0, 1.0, tick_id, received_at)
 
 
 def random_ticks(seed: int, count: int = 400) -> list[Tick]:

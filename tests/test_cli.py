@@ -7,6 +7,7 @@ import pytest
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.builders import table
 from tickvol import cli, commands
+from tickvol.sources.topics import decode_predictions, feature_records, open_topic
 
 TABLES = awkward_tables(seed=3)
 
@@ -58,9 +59,24 @@ def test_each_job_reads_what_the_one_before_it_wrote(spark, tickvol, tmp_path):
     assert advice.baseline_run_id != advice.ml_run_id
 
 
+def test_a_rollback_scores_the_configured_topic_with_the_logistic_model(
+    spark, tickvol, data, tmp_path
+):
+    topics = {role: f"{tmp_path}/{role}" for role in ("features", "predictions")}
+    (tmp_path / "job.json").write_text(json.dumps({"topics": topics}))
+    messages = feature_records(table(spark, "feature_rows", TABLES["feature_rows"]))
+    open_topic(spark, topics["features"]).publish(messages, 0)
+
+    job = f"--output {tmp_path}/job --config {tmp_path}/job.json"
+    assert tickvol(f"predict --models {data}/model_artifacts.parquet --variant baseline {job}") == 0
+    published = decode_predictions(open_topic(spark, topics["predictions"]).read())
+    assert {row.model_type for row in published.collect()} == {"logistic"}
+
+
 def test_a_named_query_can_be_stored(spark, tickvol, data, output):
     assert tickvol(f"query --name request_rates --data {data} --output {output}") == 0
-    assert spark.read.parquet(f"{output}/request_rates").groupBy().sum("n_requests").first()[0] == 501
+    stored = spark.read.parquet(f"{output}/request_rates")
+    assert stored.groupBy().sum("n_requests").first()[0] == 501
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,8 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
 
 
 def sorted_values(statement: str, data_dir: str) -> dict[tuple, list[float]]:
-    return {(*key,): sorted(values) for *key, values in rows_of(run_sql(sql.expand(statement), data_dir))}
+    groups = rows_of(run_sql(sql.expand(statement), data_dir))
+    return {tuple(key): sorted(values) for *key, values in groups}
 
 
 def assert_close_rankings(estimates, exact):

@@ -4,8 +4,8 @@ from tests import brute_force
 from tests.builders import at, random_ticks, table, tick
 from tests.comparison import assert_same_rows, physical_plan
 from tickvol.config import Config
+from tickvol.frames import small_frame
 from tickvol.operators import cleaning, features, timeline
-from tickvol.session import small_frame
 
 
 def test_windows_exclude_their_old_end_and_later_ticks_of_the_same_instant(spark):
@@ -43,6 +43,15 @@ def test_nearly_equal_returns_after_a_shock_keep_their_deviation(spark):
     assert [row.rolling_std_returns for row in result] == pytest.approx(expected, rel=1e-8, abs=0)
 
 
+@pytest.mark.parametrize("burst_rows", [50, 10**6], ids=["shared", "in one task"])
+def test_equal_returns_deviate_by_exactly_zero(spark, monkeypatch, burst_rows):
+    monkeypatch.setattr(timeline, "BURST_ROWS", burst_rows)
+    ticks = [tick(number, 100 + number / 3, [3.0, 7.0, None][number % 3]) for number in range(900)]
+    rows = features.training_set(table(spark, "ticks", ticks)).collect()
+    assert {row.rolling_std_returns for row in rows} == {0.0}
+    assert {row.future_volatility for row in rows} == {0.0, None}
+
+
 def test_a_burst_that_is_shared_between_tasks_gives_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(timeline, "BURST_ROWS", 100)
     instants = [10.0, 10.0, 10.0, 9.5, 55.0, 69.9, 70.0, 71.0]

@@ -28,6 +28,7 @@ def test_reasons(spark):
         "bad_json": [
             *("\u00a0", "17", "null", "[{}]", '"{}"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}'),
             *(payload()[:-1], payload() + "x", payload() + "]", payload() + ",1", payload() * 2),
+            *("{}, {}", '{}, {"_seal": 0}]}', '{"skipped": [1, }', '{"skipped": "\\x"}'),
         ],
         "no_ticker": [
             *(payload(events=events) for events in (..., None, {}, [], [1, None, {"tickers": 2}])),
@@ -73,7 +74,9 @@ def test_only_json_integers_are_sequence_numbers(spark):
 
 
 def test_the_last_of_repeated_fields_counts(spark):
-    assert_parsed(spark, "tick.sequence_num", [(payload()[:-1] + ', "sequence_num": 8}', 8)])
+    plain, with_a_stray_entry = payload(), payload(5, ticker())
+    cases = [(text[:-1] + ', "sequence_num": 8}', 8) for text in (plain, with_a_stray_entry)]
+    assert_parsed(spark, "tick.sequence_num", cases)
 
 
 def test_all_tickers_keep_their_positions(spark):

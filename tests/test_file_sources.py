@@ -12,8 +12,8 @@ from tests import brute_force
 from tests.builders import as_messages, at, random_ticks, tick
 from tests.comparison import assert_same_rows
 from tickvol.errors import JobError
+from tickvol.frames import small_frame
 from tickvol.jobs.feed import replay_archive
-from tickvol.session import small_frame
 from tickvol.sources.feature_files import import_feature_files
 from tickvol.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 
@@ -86,6 +86,8 @@ def test_absent_input_is_reported(spark, tmp_path, output):
 
 def test_topic_addresses(spark):
     assert open_topic(spark, "kafka://a:1,b:2/raw") == KafkaTopic(spark, "a:1,b:2", "raw")
+    from_now = open_topic(spark, "kafka://a:1/raw?startingOffsets=latest")
+    assert from_now == KafkaTopic(spark, "a:1", "raw", {"startingOffsets": "latest"})
     assert open_topic(spark, "topics/raw") == FolderTopic(spark, "topics/raw")
 
 

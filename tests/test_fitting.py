@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -77,7 +78,8 @@ def test_sigmoids_minimise_cross_entropy_on_validation(spark):
         assert slopes == pytest.approx([0, 0], abs=1e-8)
         briers = [None, None]
         if len(test_y):
-            briers = [np.mean((p - test_y) ** 2) for p in (test_score, sigmoid(-a * test_score - b))]
+            calibrated = sigmoid(-a * test_score - b)
+            briers = [np.mean((p - test_y) ** 2) for p in (test_score, calibrated)]
         assert [before, after] == pytest.approx(briers)
 
 
@@ -98,6 +100,13 @@ def test_boosted_leaves_are_newton_steps_after_all_earlier_trees(spark):
         margin += [leaf.leaf for leaf in leaves]
 
 
+def test_boosting_gives_the_same_trees_when_its_cache_is_lost(spark, monkeypatch):
+    train, settings = labelled(spark, 5, 500), BoostingSettings(n_estimators=30, max_depth=2)
+    undisturbed = fitting.fit_boosted(train, settings)
+    monkeypatch.setattr(RDD, "persist", lambda blocks, _: blocks)
+    assert fitting.fit_boosted(train, settings) == undisturbed
+
+
 def test_boosted_trees_learn_what_one_feature_cannot_tell(spark):
     model = fitting.fit_boosted(labelled(spark, 3, 3000), BoostingSettings(n_estimators=60))
     held_out = labelled(spark, 4, 1500)

@@ -34,7 +34,9 @@ def rewritten_days(output: str, before: dict[str, set[str]]) -> set[str]:
         (LatestMetrics, "run_metrics", "upsert_latest_metrics"),
     ],
 )
-def test_order_and_overlap_of_loads_do_not_matter(spark, tmp_path, output, store_type, name, statement):
+def test_order_and_overlap_of_loads_do_not_matter(
+    spark, tmp_path, output, store_type, name, statement
+):
     rows = awkward_tables()[name]
     for load in (rows[1::2], rows[::2], rows[:150]):
         store_type(spark, output).merge(table(spark, name, load))

@@ -28,7 +28,8 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path, output, name):
 def test_an_input_on_the_cut_goes_right(spark, tmp_path):
     (row,) = random_feature_rows(seed=1, count=1, faults=0)
     rows = [row._replace(rolling_std_returns=std, trade_intensity=0.5) for std in (5e-5, None)]
-    scored = store_of(spark, tmp_path, MODELS).load("boosted").score(table(spark, "feature_rows", rows))
+    model = store_of(spark, tmp_path, MODELS).load("boosted")
+    scored = model.score(table(spark, "feature_rows", rows))
     assert [row.probability for row in scored.collect()] == [0.5, pytest.approx(0.2227, abs=1e-4)]
 
 

@@ -21,7 +21,11 @@ def test_average_precision_is_stepwise_and_ties_count_half(spark):
     scored = scores(spark, mixed=pairs, negative=[(0, 0.2), (0, 0.6)], positive=[(1, 0.2)])
     assert_same_rows(
         ranking.ranking_metrics(scored, BY_MODEL),
-        [("mixed", 6, 3, 0.7, 11 / 18), ("negative", 2, 0, 0.0, None), ("positive", 1, 1, 0.0, None)],
+        [
+            ("mixed", 6, 3, 0.7, 11 / 18),
+            ("negative", 2, 0, 0.0, None),
+            ("positive", 1, 1, 0.0, None),
+        ],
     )
 
 

@@ -36,7 +36,8 @@ def test_any_key_and_text_survive_export_and_import(spark, tmp_path, output):
     attributes += [("r", "tag", "a", None), ("gone", "tag", "a", "x"), ("unknown", "tag", "a", "x")]
     metrics = [("r", "m", 0.1 + 0.2, 5, 1), ("r", "m", 9.0, 5, 0), ("r", "n", math.nan, 1, 0)]
     metrics.append(("r", "i", -math.inf, 1, 0))
-    source = registry(spark, [run("r"), run("bare"), run("gone", 1, "deleted")], attributes, metrics)
+    listed = [run("r"), run("bare"), run("gone", 1, "deleted")]
+    source = registry(spark, listed, attributes, metrics)
     store = tmp_path / "the store"
 
     assert_same_rows(
@@ -84,7 +85,10 @@ def test_an_experiment_must_exist_and_have_runs(spark):
     ],
 )
 def test_configuration_chooses_the_serving_source(spark, config, main, rollback):
-    types = [("old", "param", "model_type", "logistic"), ("newest-run", "param", "model_type", "boosted")]
+    types = [
+        ("old", "param", "model_type", "logistic"),
+        ("newest-run", "param", "model_type", "boosted"),
+    ]
     source = registry(spark, [run("old", 1), run("newest-run", 2)], types)
     served = serving_models(source, table(spark, "model_artifacts", MODELS[:2]), config)
     assert_same_rows(

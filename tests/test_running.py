@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tickvol.frames import small_frame
 from tickvol.functions.aggregates import Aggregate, Frame
 from tickvol.operators import running
-from tickvol.session import small_frame
 
 ORDER = ["position", "id"]
 
@@ -16,8 +16,8 @@ def rows(spark):
     """One key holds most rows, and one position holds half of them."""
     rng = random.Random(0)
     built = (
-        (rng.choice("hhhhhab"), rng.choice([7, rng.randrange(40)]), no, rng.choice([None, 1e6 + no]))
-        for no in range(2000)
+        (rng.choice("hhhhhab"), rng.choice([7, rng.randrange(40)]), n, rng.choice([None, 1e6 + n]))
+        for n in range(2000)
     )
     return small_frame(spark, built, "key string, position bigint, id bigint, value double")
 

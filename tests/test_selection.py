@@ -6,8 +6,8 @@ import pytest
 
 from tests.builders import NOT_NUMBERS, at
 from tests.comparison import assert_same_rows
+from tickvol.frames import small_frame
 from tickvol.operators import quantiles, selection
-from tickvol.session import small_frame
 
 PERCENTS = [0, 12.5, 50, 95, 99.9, 100]
 
@@ -48,8 +48,9 @@ def test_percentiles_of_many_groups(spark):
     groups = {size: [float(rng.randrange(40)) for _ in range(size)] for size in (1, 2, 20, 21, 700)}
     pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
     ranked = quantiles.ranked_values(small_frame(spark, pairs, "key int, v double"), ["key"], "v")
+    both = quantiles.linear_percentile(95), quantiles.indexed_percentile(95)
     assert_same_rows(
-        ranked.groupBy("key").agg(quantiles.linear_percentile(95), quantiles.indexed_percentile(95)),
+        ranked.groupBy("key").agg(*both),
         [
             (size, float(np.percentile(values, 95)), sorted(values)[math.floor(size * 95 / 100)])
             for size, values in groups.items()

@@ -1,3 +1,4 @@
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +24,16 @@ def test_settings_are_read_from_any_section(tmp_path, caplog, name, text):
     assert "colour" in caplog.text
 
 
+def test_topics_can_be_listed_by_role_beside_their_broker(tmp_path):
+    broker = {"bootstrap_servers": "a:1", "topics": {"raw": "in", "predictions": "out"}}
+    (tmp_path / "a.json").write_text(json.dumps({"kafka": broker, "model_type": "xgboost"}))
+    (tmp_path / "b.json").write_text(json.dumps({"topics": {"features": "some/folder"}}))
+    assert Config.load(str(tmp_path / "a.json")) == Config(
+        model_type="boosted", raw_topic="kafka://a:1/in", prediction_topic="kafka://a:1/out"
+    )
+    assert Config.load(str(tmp_path / "b.json")) == Config(feature_topic="some/folder")
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -87,6 +87,7 @@ def test_folds_take_consecutive_thirds_of_each_class(spark):
 
 
 def test_a_period_is_a_filter_on_the_scan(spark, sample_dir):
-    plan = physical_plan(splits.temporal_split(load(spark, sample_dir, "feature_rows")).part("test"))
+    split = splits.temporal_split(load(spark, sample_dir, "feature_rows"))
+    plan = physical_plan(split.part("test"))
     assert "GreaterThan(ts," in plan
     assert "Exchange" not in plan

@@ -74,7 +74,8 @@ def test_ingestion(spark, output, deliveries, run_with_stops):
 
 
 def test_featurization(spark, output, data_dir, deliveries, run_with_stops):
-    job = run_with_stops(lambda: Featurization(spark, output), deliveries("feed_messages", MESSAGES))
+    streams = deliveries("feed_messages", MESSAGES)
+    job = run_with_stops(lambda: Featurization(spark, output), streams)
     assert_matches_sql(job.result(), sql.statement("featurize_stream"), data_dir)
     published = job.feature_topic.read().collect()
     ids = [record.message_id for record in published]

@@ -16,8 +16,7 @@ from tickvol.models.fitting import fit_logistic
 from tickvol.models.store import ModelStore
 from tickvol.operators.runs import leaderboard
 from tickvol.operators.splits import spike_label, temporal_split
-from tickvol.plans import drift as drift_plans
-from tickvol.plans import training as training_plans
+from tickvol.plans import drift as drift_plans, training as training_plans
 from tickvol.schemas import FEATURES
 from tickvol.sources.run_log import Run, load_registry
 

@@ -12,11 +12,12 @@ from tickvol.config import DEFAULTS, MODEL_TYPES, Config
 from tickvol.errors import JobError
 from tickvol.models.store import MODEL_NAMES
 from tickvol.operators.drift import COMPARISONS
+from tickvol.operators.runs import SERVING_VARIANTS
 from tickvol.session import build_session
 
 log = logging.getLogger(__name__)
 
-_TOPIC = "a folder, or kafka://host:port/topic"
+_TOPIC = "a folder, or kafka://host:port/topic[?option=value]"
 OPTIONS = {
     "calibrate": {"action": "store_true", "help": "add three-fold sigmoid calibration"},
     "comparison": {"choices": COMPARISONS, "help": "which two windows to compare"},
@@ -46,6 +47,7 @@ OPTIONS = {
     "ticks": {"help": "Parquet ticks"},
     "train_test_split": {"type": float, "help": "overrides the share of rows before test"},
     "validation_split": {"type": float, "help": "overrides the share of validation rows"},
+    "variant": {"choices": SERVING_VARIANTS, "help": "'baseline' rolls back to the logistic model"},
 }
 
 

@@ -16,6 +16,7 @@ from tickvol.jobs.stores import FeatureStore, LatestMetrics
 from tickvol.models.store import ModelStore
 from tickvol.operators.feed import sample_topic
 from tickvol.operators.ranking import DEFAULT_THRESHOLD
+from tickvol.operators.runs import SERVING_VARIANTS
 from tickvol.operators.splits import configured_split, split_periods, temporal_split
 from tickvol.plans import named_queries
 from tickvol.sources import feature_files
@@ -236,41 +237,43 @@ def ingest(
 ) -> None:
     """Stream: key, stamp, publish and archive the feed's market messages."""
     job = Ingestion(spark, output, _topic(spark, raw_topic or config.raw_topic))
-    _run(job, open_topic(spark, source).stream(), interval)
+    _run(job, _stream(spark, source), interval)
 
 
 @command
 def featurize(
     spark: SparkSession,
-    source: str,
     output: str,
     config: Config,
+    source: str | None = None,
     feature_topic: str | None = None,
     interval: str | None = None,
     final: bool = False,
 ) -> None:
     """Stream: turn raw messages into stored and published feature rows with targets."""
     job = Featurization(spark, output, config, _topic(spark, feature_topic or config.feature_topic))
-    _run(job, open_topic(spark, source).stream(), interval, final)
+    _run(job, _stream(spark, source or config.raw_topic), interval, final)
 
 
 @command
 def predict(
     spark: SparkSession,
-    source: str,
     models: str,
     output: str,
     config: Config,
+    source: str | None = None,
     registry: str | None = None,
+    variant: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     prediction_topic: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Stream: score feature messages with the registered or local model."""
+    config = _overridden(config, model_type=SERVING_VARIANTS.get(variant))
     model = scoring.load_serving_model(spark, ModelStore(spark, models), registry, config)
     topic = _topic(spark, prediction_topic or config.prediction_topic)
     job = Prediction(spark, output, model, threshold, topic)
-    _run(job, open_topic(spark, source).stream(), interval)
+    _run(job, _stream(spark, source or config.feature_topic), interval)
 
 
 @command
@@ -281,15 +284,17 @@ def live(
     output: str,
     config: Config,
     registry: str | None = None,
+    variant: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
     final: bool = False,
 ) -> None:
     """Stream: go from the raw feed to published predictions in one job."""
+    config = _overridden(config, model_type=SERVING_VARIANTS.get(variant))
     model = scoring.load_serving_model(spark, ModelStore(spark, models), registry, config)
     topics = _topic(spark, config.feature_topic), _topic(spark, config.prediction_topic)
     job = LivePath(spark, output, model, config, threshold, *topics)
-    _run(job, open_topic(spark, source).stream(), interval, final)
+    _run(job, _stream(spark, source), interval, final)
 
 
 @command
@@ -338,7 +343,7 @@ def watch_feed(
     spark: SparkSession, source: str, output: str, config: Config, interval: str | None = None
 ) -> None:
     """Stream: count the feed's messages, ticks, faults and late ticks per minute."""
-    _run(FeedHealth(spark, output, config), open_topic(spark, source).stream(), interval)
+    _run(FeedHealth(spark, output, config), _stream(spark, source), interval)
 
 
 @command
@@ -378,6 +383,12 @@ def _run(job: StreamJob, stream: DataFrame, interval: str | None, final: bool =
         print(f"{name}: {total:.0f}")
 
 
+def _stream(spark: SparkSession, address: str | None) -> DataFrame:
+    if not address:
+        raise JobError("name the topic to read with --source or in the configuration")
+    return open_topic(spark, address).stream()
+
+
 def _topic(spark: SparkSession, address: str | None) -> Topic | None:
     return open_topic(spark, address) if address else None
 

@@ -14,6 +14,10 @@ log = logging.getLogger(__name__)
 SPLIT_STRATEGIES = ("temporal", "stratified_temporal")
 MODEL_SOURCES = ("local", "latest", "run_id")
 MODEL_TYPES = ("logistic", "boosted")
+MODEL_TYPE_ALIASES = {"xgboost": "boosted"}
+KAFKA_PREFIX = "kafka://"
+# The settings behind the entries of a ``topics`` section.
+TOPIC_ROLES = {"raw": "raw_topic", "features": "feature_topic", "predictions": "prediction_topic"}
 
 
 def exact(number: float) -> Fraction:
@@ -85,10 +89,21 @@ class Config:
 
     @classmethod
     def load(cls, path: str) -> Config:
-        """Read a TOML, JSON or YAML file. Settings may stand at the top or inside any section."""
+        """Read a TOML, JSON or YAML file. Settings may stand at the top or inside any section.
+
+        Topics can also be listed by role under ``topics``; they are on Kafka if the file names
+        ``bootstrap_servers``.
+        """
         settings = {}
         for name, value in _parse(Path(path)).items():
-            settings.update(value if isinstance(value, dict) else {name: value})
+            is_section = isinstance(value, dict) and name != "topics"
+            settings.update(value if is_section else {name: value})
+        servers = settings.pop("bootstrap_servers", None)
+        broker = f"{KAFKA_PREFIX}{servers}/" if servers else ""
+        for role, topic in settings.pop("topics", {}).items():
+            settings[TOPIC_ROLES.get(role, role)] = broker + topic
+        if settings.get("model_type") in MODEL_TYPE_ALIASES:
+            settings["model_type"] = MODEL_TYPE_ALIASES[settings["model_type"]]
         known = {field.name for field in fields(cls)}
         if unknown := sorted(settings.keys() - known):
             log.warning("Ignoring unknown settings in %s: %s", path, ", ".join(unknown))

@@ -105,16 +105,6 @@ class Count(Aggregate):
         return f"{earlier} + {later}"
 
 
-class Min(Aggregate):
-    """The smallest value."""
-
-    def summary(self, order: Sequence[str]) -> str:
-        return f"min({self.value})"
-
-    def merge(self, earlier: str, later: str) -> str:
-        return f"least({earlier}, {later})"
-
-
 class Max(Aggregate):
     """The largest value."""
 

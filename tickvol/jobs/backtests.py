@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import settled
 from tickvol.functions.numeric import flag
 from tickvol.jobs.reports import records, write_report
 from tickvol.models.detectors import baseline_input, logistic_probability
@@ -13,7 +14,6 @@ from tickvol.models.fitting import balanced_logistic_fits, baseline_parameters
 from tickvol.operators.folds import rolling_origin
 from tickvol.operators.ranking import AREAS, DEFAULT_THRESHOLD, RATES, classification_report
 from tickvol.schemas import FEATURES
-from tickvol.session import settled
 from tickvol.sources.tables import save
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.errors import ModelError
+from tickvol.frames import materialize, settled, small_frame
 from tickvol.functions.numeric import double, population_std, share
 from tickvol.jobs.reports import write_json_table, write_report
-from tickvol.jobs.training import METRICS, ranked_features
+from tickvol.jobs.training import METRICS, by_size
+from tickvol.models.detectors import Logistic
 from tickvol.models.store import MODEL_NAMES, ModelStore, StoredModel
 from tickvol.operators import ranking
 from tickvol.operators.selection import series_percentiles
 from tickvol.operators.splits import Split
-from tickvol.session import materialize, settled, small_frame
 from tickvol.sources import files
 
 log = logging.getLogger(__name__)
@@ -67,14 +68,12 @@ def compare_stored_models(split: Split, models: Sequence[StoredModel], output: s
 
 def diagnose(split: Split, model: StoredModel, output: str) -> DataFrame:
     """A model's scores on train and test, and the F1 that a tuned threshold would gain."""
-    importances = dict(ranked_features(model.detector.importances()))
-    write_report(split.source.sparkSession, output, f"{model.name}_importance", importances)
+    detector = model.detector
+    weights = detector.coefficients if isinstance(detector, Logistic) else detector.importances()
+    write_report(split.source.sparkSession, output, f"{model.name}_weights", by_size(weights))
 
-    scored = materialize(
-        split.part("train", "test").select(
-            "split_name", "label", model.detector.probability().alias("score")
-        )
-    )
+    score = detector.probability().alias("score")
+    scored = materialize(split.part("train", "test").select("split_name", "label", score))
     is_test = F.col("split_name") == "test"
     middle = series_percentiles(scored, "score", [50], is_test.cast("int"))
     train_median, test_median = (double(middle[series].percentile(50)) for series in (0, 1))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
+from tickvol.frames import materialize
 from tickvol.jobs.reports import records, write_report
 from tickvol.operators.features import training_set
 from tickvol.operators.feed import classify_messages, faults_of, ticks_of
 from tickvol.operators.profiles import target_summary
-from tickvol.session import materialize
 from tickvol.sources.archive import scan_archive
 from tickvol.sources.tables import save, save_by_day
 

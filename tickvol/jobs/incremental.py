@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import materialize
 from tickvol.functions.times import DAY, SECOND, floor_to, instant, utc_day
 from tickvol.operators.features import training_set
 from tickvol.operators.timeline import MIN_CHUNK
 from tickvol.schemas import QUANTITIES, QUOTES, feature_schema
-from tickvol.session import materialize
 from tickvol.sources import files
 from tickvol.sources.tables import Layout, MergeTable, by_day, partition_writer, read_or_empty
 

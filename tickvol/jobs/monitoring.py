@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import materialize, settled, small_frame
 from tickvol.jobs.reports import records, write_json_table, write_report
 from tickvol.jobs.training import train_model
 from tickvol.models.store import StoredModel
@@ -13,7 +14,6 @@ from tickvol.operators import drift
 from tickvol.operators.profiles import column_profiles, window_extents
 from tickvol.operators.ranking import ranking_metrics
 from tickvol.operators.splits import temporal_split
-from tickvol.session import materialize, settled, small_frame
 
 
 def drift_report(

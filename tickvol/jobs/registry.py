@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.frames import materialize
 from tickvol.jobs.reports import write_json_table, write_report
 from tickvol.operators.runs import Registry, evaluation_report
-from tickvol.session import materialize
 from tickvol.sources import run_folders
 from tickvol.sources.tables import save
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError, ModelError
+from tickvol.frames import materialize, spread
 from tickvol.functions.numeric import population_std, sample_std
 from tickvol.jobs.reports import write_json_table, write_report
 from tickvol.models.detectors import ZScoreRule
@@ -19,7 +20,6 @@ from tickvol.operators.ranking import DEFAULT_THRESHOLD
 from tickvol.operators.runs import SERVING_VARIANTS, serving_candidates
 from tickvol.operators.scoring_requests import with_model_inputs, with_request_rows
 from tickvol.operators.splits import newest_rows
-from tickvol.session import materialize, spread
 from tickvol.sources.run_log import artifact_folder, load_registry
 from tickvol.sources.tables import save
 

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import materialize, settled, small_frame, spread
 from tickvol.jobs.reports import records, write_report
 from tickvol.models import fitting
 from tickvol.models.boosting import BoostingSettings
@@ -22,7 +26,6 @@ from tickvol.operators import ranking
 from tickvol.operators.features import training_set
 from tickvol.operators.splits import COMPUTED_TARGET_TOLERANCE, Split, configured_split
 from tickvol.schemas import FEATURES, typed
-from tickvol.session import materialize, settled, small_frame, spread
 from tickvol.sources.run_log import Run, artifact_folder
 from tickvol.sources.tables import save_by_day
 
@@ -93,14 +96,22 @@ def train_model(
 def compare_variants(
     split: Split, output: str, config: Config = DEFAULTS, names: Sequence[str] = VARIANTS
 ) -> DataFrame:
-    """Train several models on one split and list their test metrics.
+    """Train several models side by side on one split and list their test metrics.
 
     A model that fails is logged and left out; the job itself fails only if all of them do.
     """
+    spark = split.source.sparkSession
+
+    def start(name: str) -> Future[TrainedModel | None]:
+        task = inheritable_thread_target(spark)(train_model)
+        return pool.submit(task, split, name, output, config)
+
+    with ThreadPoolExecutor(len(VARIANTS)) as pool:
+        outcomes = {name: start(name) for name in names}
     rows, failures = [], []
-    for name in names:
+    for name, outcome in outcomes.items():
         try:
-            trained = train_model(split, name, output, config)
+            trained = outcome.result()
         except Exception as error:
             log.exception("Training the model %r failed", name)
             failures.append(error)
@@ -112,7 +123,7 @@ def compare_variants(
     if failures and len(failures) == len(names):
         raise ExceptionGroup("no model could be trained", failures)
     return small_frame(
-        split.source.sparkSession,
+        spark,
         rows,
         "model_name string, tau double, n_train bigint, n_test bigint, n_positive bigint, "
         f"threshold double, {METRIC_SCHEMA}",
@@ -131,14 +142,36 @@ def train_from_ticks(ticks: DataFrame, output: str, config: Config = DEFAULTS) -
     return compare_variants(split, output, config, names)
 
 
-def ranked_features(importances: Sequence[float]) -> list[tuple[str, float]]:
-    """Feature names with their importances, the most important first and ties by name."""
-    return sorted(zip(FEATURES, importances), key=lambda pair: (-pair[1], pair[0]))
+def logistic_coefficients(train: DataFrame, output: str) -> DataFrame:
+    """The terms of a logistic fit, ranked by size; reports whether the fit converged."""
+    rows = []
+    for fit in fitting.balanced_logistic_fits(train, F.lit(0)).values():
+        detector, shared = fitting.as_logistic(fit), (fit.n_rows, float(fit.objective))
+        ranked = enumerate(by_size(detector.coefficients).items(), start=1)
+        rows = [(name, weight, rank, *shared) for rank, (name, weight) in ranked]
+        rows.append(("intercept", detector.intercept, None, *shared))
+        outcome = {"converged": fit.converged, "iterations": fit.iterations}
+        write_report(train.sparkSession, output, "logistic_fit", outcome)
+    return small_frame(
+        train.sparkSession,
+        rows,
+        "term string, coefficient double, importance_rank int, n_train bigint, objective double",
+    )
+
+
+def boosted_importances(train: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """The features, ranked by their share of the split gains of a boosted fit."""
+    rows = []
+    if detector := fit_detector("boosted", train, config):
+        ranked, n_train = enumerate(by_size(detector.importances()).items(), start=1), train.count()
+        rows = [(name, n_train, share, rank) for rank, (name, share) in ranked]
+    schema = "feature_name string, n_train bigint, importance double, importance_rank int"
+    return small_frame(train.sparkSession, rows, schema)
 
 
-def feature_ranks(importances: Sequence[float]) -> dict[str, int]:
-    """Each feature's place, from 1, in :func:`ranked_features`."""
-    return {name: rank for rank, (name, _) in enumerate(ranked_features(importances), start=1)}
+def by_size(weights: Sequence[float]) -> dict[str, float]:
+    """One weight per feature by name, the largest in absolute size first and ties by name."""
+    return dict(sorted(zip(FEATURES, weights), key=lambda pair: (-abs(pair[1]), pair[0])))
 
 
 def _tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
@@ -167,7 +200,7 @@ def _evaluation(trained: TrainedModel) -> dict:
         counts = ranking.confusion_counts(f"probability >= {ranking.DEFAULT_THRESHOLD}")
         untuned = trained.scored.where("split_name = 'test'").agg(*counts)
         evaluation["test_at_default_threshold"] = records(ranking.with_rates(untuned))[0]
-        evaluation["feature_importance"] = dict(ranked_features(model.detector.importances()))
+        evaluation["feature_importance"] = by_size(model.detector.importances())
     return evaluation
 
 

@@ -88,6 +88,18 @@ class _Tree:
             node += node + (tested > last_left_bin.take(node))
         return node
 
+    def histogram(self, bins: np.ndarray, drawn: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """Derivative sums per feature, node and bin, for the root or else for the left children.
+
+        A right child's sums are what its sibling leaves of their parent's.
+        """
+        node = self.route(bins)
+        rows = np.flatnonzero(drawn & (node & 1 == 0))
+        offset, size = node.take(rows) * (BINS // 2), BINS << max(len(self.levels) - 1, 0)
+        cells = [offset + bins[feature].take(rows) for feature in self.features]
+        sums = [[np.bincount(c, d, size) for c in cells] for d in derivatives.take(rows, axis=1)]
+        return np.float32(sums).reshape(2, len(cells), -1, BINS)
+
     def split(self, histogram: np.ndarray, settings: BoostingSettings) -> np.ndarray:
         """Add a level from gradient sums per feature, node and bin; return the gain per feature."""
         left = histogram.cumsum(axis=-1)
@@ -151,10 +163,7 @@ class _Request:
 
         derivatives = self._derivatives(margin, label)[:2]
         for tree in self.growing:
-            drawn, offset = derivatives * tree.draws(row_hash), tree.route(bins) * BINS
-            cells, size = [offset + bins[f] for f in tree.features], BINS << len(tree.levels)
-            sums = [[np.bincount(cell, values, size) for cell in cells] for values in drawn]
-            yield np.reshape(sums, (2, len(cells), -1, BINS))
+            yield tree.histogram(bins, tree.draws(row_hash), derivatives)
 
         earlier = []
         for tree in self.full_grown:
@@ -181,6 +190,7 @@ class _Ensemble:
         self._settings = settings
         self._request = _Request(held_out, positive_weight, (), (), ())
         self._unfinished: list[_Tree] = []
+        self._histograms: dict[_Tree, np.ndarray] = {}
         self.finished: list[_Tree] = []
         self.n_cached = 0
         self.gains = np.zeros(len(FEATURES))
@@ -202,8 +212,14 @@ class _Ensemble:
     def absorb(self, answers: Iterator[np.ndarray]) -> None:
         """Take this ensemble's part of the summed answers, in the order they were given."""
         settings, request = self._settings, self._request
+        parents, self._histograms = self._histograms, {}
         for tree in request.growing:
-            self.gains += tree.split(next(answers), settings)
+            histogram = next(answers).astype(float)
+            if tree in parents:
+                siblings = np.stack([histogram, parents[tree] - histogram], axis=-2)
+                histogram = siblings.reshape(*histogram.shape[:2], -1, BINS)
+            self._histograms[tree] = histogram
+            self.gains += tree.split(histogram, settings)
         # The tasks measured each tree after the provisional leaves of those before it in the wave.
         # Settling these shifts its sums a little, through the rows that the leaves share.
         revisions = []

@@ -7,6 +7,7 @@ from collections.abc import Hashable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.frames import broadcast_if_small, materialize, small_frame
 from tickvol.functions.numeric import flag, mean, sample_std, varies
 from tickvol.models.boosting import BoostingSettings, fit_boosted_trees
 from tickvol.models.detectors import (
@@ -23,7 +24,6 @@ from tickvol.models.detectors import (
 from tickvol.models.newton import ClassTerms, Fit, fit_log_odds
 from tickvol.operators.ranking import usable_scores
 from tickvol.operators.splits import class_folds
-from tickvol.session import broadcast_if_small, materialize, small_frame
 
 CALIBRATION_FOLDS = 3
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.session import BROADCAST_ROWS, small_frame
+from tickvol.frames import BROADCAST_ROWS, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ class Fit:
         self.terms = terms
         self.objective = np.inf
         self.converged = False
+        self.iterations = 0
         prior = np.average(terms.targets, weights=np.multiply(class_sizes, terms.weights))
         self.point = np.r_[np.log(prior / (1 - prior)), np.zeros(inputs)]
         self._step = np.zeros(inputs + 1)
@@ -52,6 +53,7 @@ class Fit:
 
     def advance(self, loss: float, gradient: Sequence[float], curvature: Sequence[float]) -> None:
         """Accept the trial point and plan the next step, or halve a step that overshot."""
+        self.iterations += 1
         trial = self.trial
         objective = loss + self._penalty @ trial**2 / 2
         if not objective <= self.objective * (1 + TOLERANCE):
@@ -84,7 +86,7 @@ def fit_log_odds(
     ``class_terms`` gets its numbers of negative and positive rows.
     """
     names = [f"x{position}" for position in range(1, len(inputs) + 1)]
-    design = rows.select(model.alias("model"), "label", *(x.alias(n) for x, n in zip(inputs, names)))
+    design = rows.select(model, "label", *inputs).toDF("model", "label", *names)
     tally = design.groupBy("model").agg(F.count("*") - F.sum("label"), F.sum("label")).collect()
     fits = {
         key: Fit(sizes, class_terms(*sizes), len(inputs), l2) for key, *sizes in tally if all(sizes)

@@ -104,8 +104,8 @@ class ModelStore:
             return None
         reader = self._spark.read.schema(TABLES["model_artifacts"])
         table = reader.parquet(self.location, pathGlobFilter="*.parquet")
-        renamed = table.withColumnsRenamed({f"z_{key}": key for key in ("mean", "std", "threshold")})
-        row = renamed.where(F.col("model_name") == name).first()
+        plain_names = {f"z_{key}": key for key in ("mean", "std", "threshold")}
+        row = table.withColumnsRenamed(plain_names).where(F.col("model_name") == name).first()
         return None if row is None else row.asDict(recursive=True)
 
 

@@ -40,7 +40,9 @@ class LeafLookup:
         words = [
             word for tree in trees for word in batched(_leaves(tree, 0, *everything), WORD_BITS)
         ]
-        leaves = ((no, bit, *leaf) for no, word in enumerate(words) for bit, leaf in enumerate(word))
+        leaves = (
+            (no, bit, *leaf) for no, word in enumerate(words) for bit, leaf in enumerate(word)
+        )
         self._word, bit, value, low, high = map(np.array, zip(*leaves))
         self._mask = np.uint64(1) << bit.astype(np.uint64)
         self._values = np.zeros((len(words), WORD_BITS + 1))
@@ -69,7 +71,7 @@ class LeafLookup:
 
     @cached_property
     def _admitted(self) -> list[np.ndarray]:
-        """Per input, the bit sets by stretch and word. Tasks build them, which keeps plans small."""
+        """Per input, the bit sets by stretch and word. Tasks build them, to keep plans small."""
         tables = []
         for cuts, span in zip(self._cuts, self._spans):
             toggles = np.zeros((len(cuts), len(self._values)), np.uint64)

@@ -138,3 +138,19 @@ def current_feature_rows(rows: DataFrame) -> DataFrame:
         F.max_by(TARGET, "target_row_id").alias(TARGET),
         F.max("target_row_id").alias("target_row_id"),
     )
+
+
+def silences(ticks: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
+    """The stretches between a product's ticks that are too long to be bridged."""
+
+    def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        paired = timeline.before(rows, {"previous": Last("micros")})
+        return paired.where(f"micros - previous > {max_gap_seconds * SECOND}")
+
+    instants = ticks.select("product_id", "ts", "tick_id")
+    return along_timeline(instants, ["tick_id"], look_back, predecessor="true").selectExpr(
+        "product_id",
+        "timestamp_micros(previous) AS last_ts",
+        "ts AS resumed_ts",
+        f"(unix_micros(ts) - previous) / {SECOND} AS duration_s",
+    )

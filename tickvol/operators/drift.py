@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import broadcast_if_small, materialize, small_frame
 from tickvol.functions.aggregates import Frame, GroupTotal, Max, Sum
 from tickvol.functions.divergence import (
     chi_squared,
@@ -28,7 +29,6 @@ from tickvol.operators.running import across_rows, balanced_slices, running
 from tickvol.operators.selection import order_statistics
 from tickvol.operators.splits import period_name, periods, split_periods
 from tickvol.schemas import FEATURES_AND_TARGET
-from tickvol.session import broadcast_if_small, materialize, small_frame
 
 COMPARISONS = ("train_test", "early_late")
 # A column has drifted from this score on; above the second, retraining is advised.

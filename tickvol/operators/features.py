@@ -11,24 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.functions.aggregates import Count, Last, Max, Min, Moments, Sum
+from tickvol.frames import with_sql
+from tickvol.functions.aggregates import Count, Last, Max, Moments, Sum
 from tickvol.functions.quotes import book_imbalance, log_return, midprice, relative_spread
 from tickvol.functions.times import SECOND
-from tickvol.operators.running import with_sql
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURE_ROW_NUMBERS, FEATURES, TARGET
 
 QUOTE_METRICS = ("midprice", "midprice_returns", "bid_ask_spread", "order_book_imbalance")
 
-_DISPERSION = {
-    "moments": Moments("midprice_returns"),
-    "lowest": Min("midprice_returns"),
-    "highest": Max("midprice_returns"),
-}
-# The sample standard deviation from these aggregates; exactly 0 for equal returns.
+_RETURN_MOMENTS = {"moments": Moments("midprice_returns")}
+# Their sample standard deviation. Equal returns leave no more than the rounding error of their
+# mean, which counts as exactly 0.
 _DEVIATION = """
     CASE WHEN moments.n < 2 THEN NULL
-         WHEN lowest = highest THEN 0D
+         WHEN sqrt(moments.variance) <= abs(moments.mean) * moments.n * pow(2, -52) THEN 0D
          ELSE sqrt(moments.variance * moments.n / (moments.n - 1)) END
 """
 
@@ -166,7 +163,7 @@ def _mark_feature_rows(rows: DataFrame, timeline: Timeline, window: int) -> Data
 
 def _with_trailing_features(rows: DataFrame, timeline: Timeline, window: int) -> DataFrame:
     aggregates = {
-        **_DISPERSION,
+        **_RETURN_MOMENTS,
         "n_midprices": Count("midprice"),
         "n_spreads": Count("bid_ask_spread"),
         "spread_sum": Sum("bid_ask_spread"),
@@ -185,5 +182,5 @@ def _with_trailing_features(rows: DataFrame, timeline: Timeline, window: int) ->
 
 
 def _with_target(rows: DataFrame, timeline: Timeline, horizon: int) -> DataFrame:
-    measured = timeline.leading(rows, horizon, _DISPERSION)
-    return with_sql(measured, {"n_returns": "moments.n", TARGET: _DEVIATION}).drop(*_DISPERSION)
+    measured = timeline.leading(rows, horizon, _RETURN_MOMENTS)
+    return with_sql(measured, {"n_returns": "moments.n", TARGET: _DEVIATION}).drop("moments")

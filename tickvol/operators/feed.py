@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.frames import computed_once
 from tickvol.functions.numeric import parse_number
 from tickvol.functions.times import iso_text, parse_iso, utc_day
 from tickvol.operators.payloads import (
-    computed_once,
     json_integer,
     json_string,
     repeated_fields_allowed,
@@ -178,7 +178,7 @@ def _stamped_payload() -> Column:
     """
     fields = "try_variant_get(try_parse_json(payload), '$', 'map<string, variant>')"
     others = f"to_json(map_filter({fields}, (name, _) -> name != 'ingestion_timestamp'))"
-    unstamped = f"if(message.ingestion_timestamp IS NULL, payload, {others})"
+    unstamped = f"if(message.ingestion_timestamp IS NULL, payload, coalesce({others}, payload))"
     line = F.replace(F.replace(F.expr(unstamped), F.lit("\n")), F.lit("\r"))
     unclosed = F.regexp_extract(line, r"(?s)\{.*(?=\})", 0)
     comma = F.when(line.rlike(r"^\s*\{\s*\}"), "").otherwise(",")

@@ -41,11 +41,6 @@ def repeated_fields_allowed(rows: DataFrame) -> AbstractContextManager[None]:
     return session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in a way that keeps the optimizer from copying it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def json_string(variant: str) -> Column:
     """The text of a variant, given as SQL, if it is a JSON string; else null."""
     return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import broadcast_if_small, materialize
 from tickvol.functions.aggregates import Last
 from tickvol.functions.numeric import finite, population_std
 from tickvol.functions.times import HOUR, period_start, seconds_between
@@ -17,7 +18,6 @@ from tickvol.operators.quantiles import linear_percentile, ranked_values
 from tickvol.operators.ranking import AREAS, CONFUSION, RATES, classification_report
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURES, TARGET
-from tickvol.session import broadcast_if_small, materialize
 
 # Seconds from tick to prediction: the target, and the age at which a prediction is of no use.
 SLOW_DELAY = 2

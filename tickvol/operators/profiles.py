@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import settled, small_frame
 from tickvol.functions.aggregates import Count
 from tickvol.functions.numeric import (
     correlation,
@@ -24,10 +25,11 @@ from tickvol.operators.running import across_rows, balanced_slices, running
 from tickvol.operators.selection import percentiles, series_percentiles
 from tickvol.operators.splits import Split, spike_label, with_split_name
 from tickvol.schemas import FEATURES, FEATURES_AND_TARGET, TARGET
-from tickvol.session import settled, small_frame
 
 SUMMARY_PERCENTILES = (25, 50, 75, 95, 99)
 QUARTILES = (25, 50, 75)
+# What is left of a mean that is 0 in theory.
+ROUNDING_NOISE = 1e-15
 
 
 def extent() -> list[Column]:
@@ -191,6 +193,32 @@ def feature_diagnostics(split: Split) -> DataFrame:
     )
 
 
+def feature_differences(
+    live: DataFrame, replayed: DataFrame, id_column: str = "tick_id", tolerance: float = 1e-9
+) -> DataFrame:
+    """Per product, how many rows only one of two feature tables has, and how many differ."""
+
+    def agree(a: str, b: str) -> str:
+        return f"({a} <=> {b} OR abs({a} - {b}) <= {tolerance} * abs({b}) + {ROUNDING_NOISE})"
+
+    agreements = (agree(f"a.{name}", f"b.{name}") for name in FEATURES)
+    in_live, in_replay = "a IS NOT NULL", "b IS NOT NULL"
+    counts = {
+        "n_live": in_live,
+        "n_replayed": in_replay,
+        "n_only_live": f"NOT {in_replay}",
+        "n_only_replayed": f"NOT {in_live}",
+        "n_different": f"{in_live} AND {in_replay} AND ({' AND '.join(agreements)}) IS NOT TRUE",
+    }
+    keys = ["product_id", id_column]
+    return (
+        live.select(*keys, F.struct(*FEATURES).alias("a"))
+        .join(replayed.select(*keys, F.struct(*FEATURES).alias("b")), keys, "full")
+        .groupBy("product_id")
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
+    )
+
+
 def _pairwise_correlations(variables: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n_pairs`` and ``correlation`` by ``pair_no``, without a copy of each row for each pair.
 

@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.frames import broadcast_if_small, materialize, with_sql
 from tickvol.functions.aggregates import Count, GroupTotal, Sum
-from tickvol.functions.numeric import finite
-from tickvol.operators.running import balanced_slices, running, with_sql
-from tickvol.session import broadcast_if_small
+from tickvol.functions.numeric import double, finite
+from tickvol.operators.running import balanced_slices, running
 
 DEFAULT_THRESHOLD = 0.5
+# A model is to exceed this average precision on test, and the baseline's by this share.
+TARGET_PR_AUC = 0.65
+REQUIRED_GAIN = 0.1
 OBJECTIVES = ("f1", "f1_precision", "f1_recall", "middle")
 CONFUSION = ("tp", "fp", "tn", "fn")
 RATES = ("precision", "recall", "f1")
@@ -221,6 +224,30 @@ def evaluate_thresholds(scored: DataFrame, tuned: DataFrame, keys: Sequence[str]
     return with_rates(counted.select(*keys, "split_name", F.inline("decisions")))
 
 
+def acceptance(scored: DataFrame, baseline: str = "baseline") -> DataFrame:
+    """Whether each model's test results are good enough to deploy it, alone and against a baseline.
+
+    F1 and the share of false alarms among the calm rows are those at the model's tuned threshold.
+    """
+    model = ["model_name"]
+    test = usable_scores(scored).where("split_name = 'test'")
+    decided = test.join(broadcast_if_small(tuned_thresholds(scored, model)), model).withColumn(
+        "prediction", F.expr("int(score >= threshold)")
+    )
+    report = materialize(classification_report(decided, model))
+    (mark,) = report.where(F.col("model_name") == baseline).agg(F.max("pr_auc")).first()
+    gain = F.try_divide("pr_auc", double(mark)) - 1
+    return report.select(
+        "model_name",
+        "f1",
+        F.expr("try_divide(fp, fp + tn) AS false_positive_rate"),
+        "pr_auc",
+        gain.alias("gain_over_baseline"),
+        (F.col("pr_auc") > TARGET_PR_AUC).alias("meets_target"),
+        (gain >= REQUIRED_GAIN).alias("beats_baseline"),
+    )
+
+
 def metric_records(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A report per split as long records named ``<split>_<metric>``, the form that runs keep."""
     metrics = [

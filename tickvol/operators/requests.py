@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvol.functions.aggregates import Sum
+from tickvol.frames import materialize
+from tickvol.functions.aggregates import Frame, Last, Sum
 from tickvol.functions.histograms import bucket_counts, cumulative_counts
 from tickvol.functions.numeric import finite, holds, population_std
-from tickvol.functions.times import DAY, MINUTE, period_start, seconds_between
+from tickvol.functions.times import DAY, HOUR, MINUTE, period_start, seconds_between
 from tickvol.operators.quantiles import indexed_percentile, linear_percentile, ranked_values
 from tickvol.operators.running import running
 
@@ -136,3 +137,29 @@ def error_causes(requests: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
+
+
+def serving_history(requests: DataFrame) -> DataFrame:
+    """The unbroken periods in which an instance served one model version, or had none loaded.
+
+    Only requests that name a version count. The periods of an instance are numbered from 1.
+    """
+    model = ("model_var", "model_version", "loaded_from")
+    state = f"struct({', '.join(model)})"
+    instance, order, hours = ["instance_name"], ["ts", "request_id"], [period_start("ts", HOUR)]
+    answered = distinct_requests(
+        requests.dropna(subset="model_version"), *instance, "ts", *model, is_error()
+    )
+    paired = running(answered, instance, order, {"previous": Last(state)}, Frame.BEFORE_ROW, hours)
+    changes = {"period_no": Sum(f"int(previous IS DISTINCT FROM {state})")}
+    return (
+        running(materialize(paired), instance, order, changes, slices=hours)
+        .groupBy(*instance, "period_no", *model)
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_requests"),
+            F.count_if("is_error").alias("n_errors"),
+        )
+        .withColumn("model_missing", holds(F.col("loaded_from") == "none"))
+    )

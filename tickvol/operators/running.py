@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickvol.frames import with_sql
 from tickvol.functions.aggregates import Aggregate, Frame, Over
 from tickvol.session import shuffle_partitions
 
@@ -30,12 +31,14 @@ def running(
     aggregates: Mapping[str, Aggregate],
     frame: Frame = Frame.THROUGH_ROW,
     slices: Sequence[Column] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per group of non-null ``keys``, in ascending ``order``.
 
     ``slices`` number the stretches: the first depends on the first order column alone, the others
     split its ties, and together they never fall along the order. Calendar periods and the result
     of :func:`balanced_slices` both qualify. Without slices the groups must be known to be small.
+    The stretches go to that many ``tasks``, or by default to as many as Spark sees fit.
     """
     if not slices:
         window = Over(keys, order, frame)
@@ -56,16 +59,12 @@ def running(
     before = with_sql(
         summaries, {name: agg.carry(name, earlier_stretches) for name, agg in carried.items()}
     )
-    both = running(sliced, cell, order, aggregates, frame).join(before, cell)
+    dealt = sliced.repartition(tasks, *cell) if tasks else sliced
+    both = running(dealt, cell, order, aggregates, frame).join(before, cell)
     merged = {name: agg.merge(f"_carried_{name}", name) for name, agg in aggregates.items()}
     return with_sql(both, merged).drop(*stretch, *carried)
 
 
-def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns that are given as SQL text."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-
-
 def across_rows(column: str) -> WindowSpec:
     """A window over all rows of a summary table of bounded size, given a non-null column."""
     return Window.partitionBy(F.expr(_same_for_all(column)))

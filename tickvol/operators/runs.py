@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
+from tickvol.frames import materialize
 from tickvol.functions.aggregates import Count
 from tickvol.functions.numeric import holds, parse_number
 from tickvol.operators.ranking import AREAS, RATES, RECORDED_NAMES
 from tickvol.operators.running import balanced_slices, running
-from tickvol.session import materialize
 
 # The model type behind each serving variant; "baseline" is the rollback.
 SERVING_VARIANTS = {"ml": "boosted", "baseline": "logistic"}

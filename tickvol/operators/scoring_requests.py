@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.frames import computed_once
 from tickvol.functions.numeric import holds, parse_number
-from tickvol.operators.payloads import computed_once, with_json_object
+from tickvol.operators.payloads import with_json_object
 from tickvol.schemas import SCORING_REQUEST
 
 # Callers send no order book. The spread is guessed as this share of the mean return, with a floor.

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickvol.config import exact
+from tickvol.frames import small_frame
 from tickvol.functions.numeric import finite
 from tickvol.functions.times import HOUR, instant
-from tickvol.session import small_frame
 
 SORTABLE_ROWS = 250_000
 SUBDIVISIONS = 2048

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvol.frames import materialize
 from tickvol.functions.numeric import share
 from tickvol.functions.times import DAY, HOUR, period_start
 from tickvol.operators.ranking import ranking_metrics, usable_scores
 from tickvol.operators.requests import PERCENTILES, distinct_requests
-from tickvol.session import materialize
 
 # Each latency bucket is this much wider than the one before, so its centre is within 0.5%.
 LATENCY_GROWTH = 1.01

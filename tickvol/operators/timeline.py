@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvol.frames import materialize, small_frame, with_sql
 from tickvol.functions.aggregates import Aggregate, Frame, Last
 from tickvol.functions.times import MINUTE
-from tickvol.operators.running import balanced_slices, running, with_sql
-from tickvol.session import materialize, shuffle_partitions, small_frame
+from tickvol.operators.running import balanced_slices, running
+from tickvol.session import shuffle_partitions
 
 MIN_CHUNK = 15 * MINUTE
 # A chunk is this many times longer than its windows reach, which limits the share of copies.
@@ -90,11 +91,13 @@ class Timeline:
         aggregates: Mapping[str, Aggregate],
         frame: Frame,
     ) -> DataFrame:
-        slices = []
-        if self.in_burst:
-            rows = materialize(rows)
-            slices = balanced_slices(rows, order)
-        return running(rows, [*within, *CHUNK_KEY], order, aggregates, frame, slices)
+        keys = [*within, *CHUNK_KEY]
+        if not self.in_burst:
+            return running(rows, keys, order, aggregates, frame)
+        rows = materialize(rows)
+        # A burst compresses so well that adaptive execution would give it too few tasks.
+        tasks = shuffle_partitions(rows.sparkSession)
+        return running(rows, keys, order, aggregates, frame, balanced_slices(rows, order), tasks)
 
 
 def along_timeline(
@@ -125,9 +128,8 @@ def along_timeline(
     else:
         calm = chunked.join(bursts, list(CHUNK_KEY), "left_anti").repartition(*CHUNK_KEY)
         crowded = chunked.join(bursts, list(CHUNK_KEY), "left_semi")
-        result = compute(calm, Timeline(order)).unionByName(
-            compute(crowded, Timeline(order, in_burst=True))
-        )
+        shared = compute(crowded, Timeline(order, in_burst=True))
+        result = compute(calm, Timeline(order)).unionByName(shared)
     originals = result.where(f"{_floor('micros', length)} = chunk")
     return originals.selectExpr("* EXCEPT (chunk, micros)", "timestamp_micros(micros) AS ts")
 

@@ -27,6 +27,11 @@ def fill_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_tick_gaps(load(spark, data_dir, "ticks"))
 
 
+def tick_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each product's silences of over a minute, which point to lost connections."""
+    return cleaning.silences(load(spark, data_dir, "ticks"))
+
+
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap each feature at its 99.9th percentile, so that glitches cannot dominate a fit."""
     capped = cleaning.cap_outliers(load(spark, data_dir, "feature_rows"))

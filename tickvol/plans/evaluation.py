@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.frames import materialize
 from tickvol.jobs import evaluation
 from tickvol.jobs.training import VARIANTS
 from tickvol.models.fitting import calibration_report
@@ -12,7 +13,7 @@ from tickvol.models.store import ModelStore, StoredModel
 from tickvol.operators import ranking, sketches
 from tickvol.operators.drift import model_output_drift
 from tickvol.operators.splits import temporal_split
-from tickvol.session import materialize, new_workspace
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 
 MODEL_AND_SPLIT = ("model_name", "split_name")
@@ -45,6 +46,11 @@ def tuned_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_tuned(scored, new_workspace(spark, "evaluation"))
 
 
+def model_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each model against the release criteria: PR-AUC over 0.65 and 10% above baseline."""
+    return ranking.acceptance(load(spark, data_dir, "holdout_scores"))
+
+
 def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate each model's scores on validation and measure the gain on test."""
     return calibration_report(load(spark, data_dir, "holdout_scores"))

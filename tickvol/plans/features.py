@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import materialize
 from tickvol.jobs.incremental import IncrementalTrainingSet
-from tickvol.operators import features, thresholds
+from tickvol.operators import features, profiles, thresholds
 from tickvol.schemas import TARGET
-from tickvol.session import materialize, new_workspace
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
+from tickvol.streaming.ticks import is_late
 
 
 def quote_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,13 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("sequence_num")
 
 
+def live_replay_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feature rows that live scoring, which drops late ticks, saw unlike training."""
+    ticks = load(spark, data_dir, "ticks")
+    live = features.rolling_features(ticks.where(~is_late()))
+    return profiles.feature_differences(live, features.rolling_features(ticks))
+
+
 def product_spike_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often each product's next minute is among the market's 5% most volatile."""
     targets = features.targets(load(spark, data_dir, "ticks")).select("product_id", TARGET)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import spread
 from tickvol.jobs.feed import sort_out_messages
 from tickvol.operators import feed
-from tickvol.session import new_workspace, spread
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 
 

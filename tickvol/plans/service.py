@@ -55,6 +55,11 @@ def error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.error_causes(load(spark, data_dir, "api_requests"))
 
 
+def serving_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each instance's releases and rollbacks, and the periods in which it had no model."""
+    return requests.serving_history(load(spark, data_dir, "api_requests"))
+
+
 def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each instance's daily uptime against the 99.9% objective."""
     return scrapes.availability(load(spark, data_dir, "metric_scrapes"))

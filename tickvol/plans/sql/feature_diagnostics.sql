@@ -1,7 +1,6 @@
 WITH inputs AS (
     SELECT *, coalesce(value, 0) AS x
     FROM {column_values} JOIN {time_split_labels} USING (row_id, split_name)
-    WHERE column_name != 'future_volatility'
 )
 SELECT column_name AS feature_name,
     count(*) FILTER (split_name = 'test' AND value IS NULL) AS test_missing,
@@ -12,5 +11,6 @@ SELECT column_name AS feature_name,
     nullif(corr(x, label) FILTER (split_name = 'test'), 'NaN'::DOUBLE) AS label_correlation,
     row_number() OVER (ORDER BY label_correlation DESC NULLS LAST, column_name)::INT
         AS correlation_rank
-FROM inputs
+FROM {column_names} LEFT JOIN inputs USING (column_name)
+WHERE column_name != 'future_volatility'
 GROUP BY column_name

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import spread
 from tickvol.jobs.scoring import load_serving_model
 from tickvol.models.store import ModelStore
 from tickvol.operators.splits import split_periods
-from tickvol.session import new_workspace, spread
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 from tickvol.sources.topics import feature_records
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import Config
+from tickvol.frames import small_frame
 from tickvol.jobs import backtests, training
-from tickvol.models.fitting import as_logistic, balanced_logistic_fits
 from tickvol.operators.ranking import CONFUSION
 from tickvol.operators.splits import configured_split, temporal_split
-from tickvol.schemas import FEATURES
-from tickvol.session import new_workspace, small_frame
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 
 # A lower threshold on a strictly temporal split, as an alternative to swapping rows.
@@ -71,27 +70,13 @@ def ticks_to_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model to convergence and rank the features by coefficient size."""
     train = temporal_split(load(spark, data_dir, "feature_rows")).part("train")
-    rows = []
-    for fit in balanced_logistic_fits(train, F.lit(0)).values():
-        ranks = training.feature_ranks(as_logistic(fit).importances())
-        rows = [
-            (term, value, ranks.get(term), fit.n_rows, float(fit.objective))
-            for term, value in zip(("intercept", *FEATURES), fit.point.tolist())
-        ]
-    schema = "term string, coefficient double, importance_rank int, n_train bigint, objective double"
-    return small_frame(spark, rows, schema)
+    return training.logistic_coefficients(train, new_workspace(spark, "coefficients"))
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted detector and rank the features by their share of its split gains."""
     train = configured_split(load(spark, data_dir, "feature_rows")).part("train")
-    rows = []
-    if detector := training.fit_detector("boosted", train):
-        shares, n_train = detector.importances(), train.count()
-        ranks = training.feature_ranks(shares)
-        rows = [(name, n_train, share, ranks[name]) for name, share in zip(FEATURES, shares)]
-    schema = "feature_name string, n_train bigint, importance double, importance_rank int"
-    return small_frame(spark, rows, schema)
+    return training.boosted_importances(train)
 
 
 def rolling_origin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

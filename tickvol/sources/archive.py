@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.errors import JobError
+from tickvol.frames import computed_once, small_frame, spread
 from tickvol.functions.times import ISO_OPTIONS, parse_iso
-from tickvol.operators.payloads import computed_once
-from tickvol.session import small_frame, spread
 from tickvol.sources import files
 from tickvol.sources.tables import partition_writer
 

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.errors import JobError
+from tickvol.frames import small_frame
 from tickvol.operators.runs import Registry, latest_entries
-from tickvol.session import shuffle_partitions, small_frame
+from tickvol.session import shuffle_partitions
 from tickvol.sources import files
 
 KINDS = ("param", "tag", "metric")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 import zlib
@@ -10,12 +11,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.frames import small_frame
 from tickvol.operators.runs import Registry
 from tickvol.schemas import TABLES
-from tickvol.session import small_frame
 from tickvol.sources import files
 from tickvol.sources.tables import load, table_path
 
+# Writers to one Parquet folder share a staging directory, so runs take turns.
+_APPENDING = threading.Lock()
+
 
 def load_registry(spark: SparkSession, folder: str) -> Registry:
     """The registry whose tables lie in ``folder``."""
@@ -60,8 +64,9 @@ class Run:
             "run_attributes": small_frame(spark, attributes, TABLES["run_attributes"]),
             "model_runs": small_frame(spark, [run], TABLES["model_runs"]),
         }
-        for name, rows in tables.items():
-            rows.coalesce(1).write.mode("append").parquet(table_path(folder, name))
+        with _APPENDING:
+            for name, rows in tables.items():
+                rows.coalesce(1).write.mode("append").parquet(table_path(folder, name))
 
     def _experiment_id(self, spark: SparkSession, folder: str) -> str:
         """The id that the experiment already has, or one derived from its name."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickvol.errors import JobError
+from tickvol.frames import small_frame
 from tickvol.functions.times import MINUTE, period_start, utc_day, utc_hour
 from tickvol.schemas import TABLES
-from tickvol.session import small_frame
 from tickvol.sources import files
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.config import KAFKA_PREFIX
+from tickvol.frames import computed_once
 from tickvol.functions.times import ISO_OPTIONS, parse_iso
-from tickvol.operators.payloads import computed_once
 from tickvol.schemas import FEATURE_MESSAGE, FEATURE_ROW_NUMBERS, PREDICTION_MESSAGE
 from tickvol.sources.tables import BatchLog
 
 # A record is a feed message with a key, so the feed operators read any topic.
 RECORD = "message_id bigint, received_at timestamp, message_key string, payload string"
-KAFKA_PREFIX = "kafka://"
 _JSON_OPTIONS = {**ISO_OPTIONS, "ignoreNullFields": "false"}
 
 
@@ -40,30 +42,36 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. A retried batch may be published twice."""
+    """A Kafka topic; needs Spark's Kafka connector. A retried batch may be published twice.
+
+    ``options`` go to the connector, such as ``startingOffsets`` or ``maxOffsetsPerTrigger``.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All records from the earliest position."""
-        return from_kafka(self.spark.read.load(format="kafka", **self._options()))
+        options = self._reader_options() | {"startingOffsets": "earliest"}
+        return from_kafka(self.spark.read.load(format="kafka", **options))
 
     def stream(self) -> DataFrame:
-        """The records as a stream, from the earliest position."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._options()))
+        """The records as a stream, by default from the earliest position."""
+        return from_kafka(self.spark.readStream.load(format="kafka", **self._reader_options()))
 
     def publish(self, records: DataFrame, batch: int | str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         pairs = records.selectExpr("message_key AS key", "payload AS value")
-        pairs.write.save(format="kafka", **options)
+        pairs.write.save(format="kafka", **{**options, **self.options})
 
-    def _options(self) -> dict[str, str]:
+    def _reader_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            **self.options,
         }
 
 
@@ -71,11 +79,11 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``address``."""
     if not address.startswith(KAFKA_PREFIX):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_PREFIX).partition("/")
-    return KafkaTopic(spark, servers, name)
+    parts = urlsplit(address)
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def feature_records(features: DataFrame, id_column: str = "row_id") -> DataFrame
 
 
 def decode_features(records: DataFrame) -> DataFrame:
-    """Feature messages as rows. ``is_readable`` is false where a payload does not fit the schema."""
+    """Feature messages as rows. ``is_readable`` is false where one does not fit the schema."""
     schema = f"{FEATURE_MESSAGE}, _corrupt_record string"
     return computed_once(records, "message", F.from_json("payload", schema)).select(
         F.coalesce("message.row_id", "message_id").alias("row_id"),

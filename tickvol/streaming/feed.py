@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import cached, materialize, spread
 from tickvol.functions.times import SECOND, iso_from_micros
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
-from tickvol.session import materialize, spread
 from tickvol.sources import archive
 from tickvol.sources.tables import MergeTable, by_day, by_hour
 from tickvol.sources.topics import FolderTopic, Topic, feature_records
@@ -21,7 +21,6 @@ from tickvol.streaming.job import (
     Counts,
     State,
     StreamJob,
-    cached,
 )
 from tickvol.streaming.ticks import is_late
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.errors import JobError
-from tickvol.session import small_frame
+from tickvol.frames import small_frame
 from tickvol.sources import files
 from tickvol.sources.tables import read_or_empty, save
 
@@ -157,12 +156,3 @@ class CarryOverJob(StreamJob):
     @property
     def _end_marker(self) -> str:
         return f"{self.output}/state/ended.json"
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch in the executors' cache while it feeds several outputs."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

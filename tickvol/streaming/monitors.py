@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.frames import cached, materialize
 from tickvol.functions.divergence import population_stability
 from tickvol.functions.histograms import summed_counts, total_count
 from tickvol.functions.times import HOUR, instant, period_start, seconds_between, utc_day
 from tickvol.operators import drift, slo
 from tickvol.operators.requests import LATENCY_BUCKETS, is_success
 from tickvol.schemas import FEATURES
-from tickvol.session import materialize
 from tickvol.sources import files
 from tickvol.sources.tables import (
     MergeTable,
@@ -24,7 +24,7 @@ from tickvol.sources.tables import (
     read_or_empty,
     save,
 )
-from tickvol.streaming.job import Counts, StreamJob, cached
+from tickvol.streaming.job import Counts, StreamJob
 
 # An instance is green, then yellow, until this many seconds have passed since its last success.
 GREEN_SECONDS = 60

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.frames import cached, materialize, spread
 from tickvol.functions.numeric import finite, holds
 from tickvol.models.store import StoredModel
 from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
 from tickvol.operators.ranking import DEFAULT_THRESHOLD
 from tickvol.schemas import FEATURES, tick_schema
-from tickvol.session import materialize, spread
 from tickvol.sources import archive
 from tickvol.sources.topics import (
     FolderTopic,
@@ -23,15 +23,7 @@ from tickvol.sources.topics import (
     feature_records,
     prediction_records,
 )
-from tickvol.streaming.job import (
-    END_OF_TIME,
-    FINAL_BATCH,
-    CarryOverJob,
-    Counts,
-    State,
-    StreamJob,
-    cached,
-)
+from tickvol.streaming.job import END_OF_TIME, FINAL_BATCH, CarryOverJob, Counts, State, StreamJob
 from tickvol.streaming.ticks import admit, history_for, settled_features
 
 

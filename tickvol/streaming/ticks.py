@@ -36,7 +36,7 @@ class Admission:
         return {"n_ticks": self.n_ticks, "n_late": self.n_late}
 
 
-def is_late(config: Config, ts: str = "ts") -> Column:
+def is_late(config: Config = DEFAULTS, ts: str = "ts") -> Column:
     """Whether a tick arrived more than the allowed lateness after its own time."""
     return micros_between(ts, "received_at") > config.allowed_lateness * SECOND
 
