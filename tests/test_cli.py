@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import table
+from tests.builders import table, tick
 from tickvol import cli, commands
 from tickvol.sources.topics import decode_predictions, feature_records, open_topic
 
@@ -23,6 +23,16 @@ def data(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("tables"), TABLES)
 
 
+@pytest.fixture(scope="module")
+def folders(spark, tmp_path_factory):
+    """Each table in a folder of its own, as streams need it; the ticks are those of one day."""
+    one_day = [tick(second, second, 100.0 + second % 7) for second in range(200)]
+    return {
+        name: write_tables(spark, tmp_path_factory.mktemp(name), {name: rows})
+        for name, rows in (TABLES | {"ticks": one_day}).items()
+    }
+
+
 @pytest.mark.parametrize("command", commands.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -73,6 +83,36 @@ def test_a_rollback_scores_the_configured_topic_with_the_logistic_model(
     assert {row.model_type for row in published.collect()} == {"logistic"}
 
 
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("quarantine --source {feed_messages}", "quarantine"),
+        ("import-features --paths {feature_rows}", "features"),
+        ("update-features --ticks {ticks}", "features"),
+        ("merge-features --features {feature_rows}", "features"),
+        ("merge-metrics --metrics {run_metrics}", "latest_metrics"),
+        ("score-requests --requests {api_requests} --models {model_artifacts}", "invalid_requests"),
+        ("featurize --source {feed_messages} --final", "feature_messages"),
+        ("live --source {feed_messages} --models {model_artifacts} --final", "predictions"),
+        ("roll-features --ticks {ticks} --final", "features"),
+        ("dedupe --ticks {ticks}", "ticks"),
+        ("watch-feed --source {feed_messages}", "minutes"),
+        ("watch-slo --requests {api_requests}", "windows"),
+        ("watch-instances --requests {api_requests}", "instances"),
+        ("watch-drift --predictions {prediction_log} --features {feature_rows}", "hours"),
+        (
+            "watch-outcomes --predictions {prediction_log} --ticks {ticks} "
+            "--models {model_artifacts} --final",
+            "outcomes",
+        ),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_a_command_writes_its_table(spark, tickvol, folders, output, line, written):
+    assert tickvol(f"{line.format(**folders)} --output {output}") == 0
+    assert not spark.read.parquet(f"{output}/{written}").isEmpty()
+
+
 def test_a_named_query_can_be_stored(spark, tickvol, data, output):
     assert tickvol(f"query --name request_rates --data {data} --output {output}") == 0
     stored = spark.read.parquet(f"{output}/request_rates")

@@ -16,7 +16,7 @@ from tickvol.schemas import QUANTITIES, QUOTES, feature_schema
 from tickvol.sources import files
 from tickvol.sources.tables import Layout, MergeTable, by_day, partition_writer, read_or_empty
 
-# A cell is one product's quarter of an hour. So no cell spans two partitions of the table.
+# A cell is one product's quarter of an hour. None spans two partitions of the table.
 CELL_LENGTH = MIN_CHUNK
 CELL = ["product_id", "cell"]
 _FORWARDS = "OVER (PARTITION BY product_id ORDER BY cell)"
@@ -46,12 +46,12 @@ class IncrementalTrainingSet:
         self._tick_columns = [id_column, "ts", "product_id", "sequence_num", *QUOTES, *QUANTITIES]
         self._tick_schema = feature_schema(id_column, (*QUOTES, *QUANTITIES))
         self._layout = layout("ts")
-        schema = f"{feature_schema(id_column)}, first_load string"
+        schema = feature_schema(id_column)
         self.table = MergeTable(spark, f"{folder}/features", schema, self._layout)
 
     def read(self) -> DataFrame:
         """The current training set."""
-        return self.table.read().drop("first_load")
+        return self.table.read()
 
     def merge_daily_loads(self, ticks: DataFrame) -> None:
         """Merge one load per UTC day of ``received_at``, in order, skipping the finished ones."""
@@ -63,8 +63,7 @@ class IncrementalTrainingSet:
     def merge(self, ticks: DataFrame, load: str) -> list[str]:
         """Merge the ticks as the load named ``load`` and return the partitions that it rewrote.
 
-        A finished load is not applied again, and an interrupted one can simply be repeated. Each
-        stored row names in ``first_load`` the load that brought it into the table.
+        A finished load is not applied again, and an interrupted one can simply be repeated.
         """
         receipt = f"{self._folder}/loads/{load}.json"
         rewritten = files.read_json(self._spark, receipt)
@@ -132,13 +131,10 @@ class IncrementalTrainingSet:
             return rewritten
         changed = cells.where("is_changed").select(*CELL)
         stored = self.table.read(rewritten).select("*", _cell())
-        known = stored.join(changed, CELL, "semi").select(self._id, "first_load")
         fresh = (
             training_set(self._context(cells, list(periods)), self._config, self._id)
             .select("*", _cell())
             .join(changed, CELL, "semi")
-            .join(known, self._id, "left")
-            .fillna({"first_load": load})
         )
         self.table.replace(stored.join(changed, CELL, "anti").unionByName(fresh), rewritten)
         return rewritten

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.functions.aggregates import Last
+from tickvol.frames import materialize, with_sql
+from tickvol.functions.aggregates import Last, Max
 from tickvol.functions.numeric import double, finite, flag
 from tickvol.functions.quotes import midprice
 from tickvol.functions.times import SECOND, floor_to
@@ -38,20 +39,12 @@ def forward_fill_quotes(ticks: DataFrame, max_age_seconds: int = 60) -> DataFram
     }
 
     def fill(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        sources = {
-            f"last_{name}": Last(f"struct(micros, {name})").where(f"{name} IS NOT NULL")
-            for name in usable
-        }
-        recent = {
-            name: F.when(
-                F.col("micros") - F.col(f"last_{name}.micros") <= max_age,
-                F.col(f"last_{name}.{name}"),
-            )
-            for name in usable
-        }
-        n_filled = sum(flag(F.isnull(name) & recent[name].isNotNull()) for name in usable)
-        filled = {name: F.coalesce(name, recent[name]) for name in usable}
-        return timeline.before(rows, sources).withColumns({**filled, "n_filled": n_filled})
+        values = {f"last_{name}": Last(name) for name in usable}
+        times = {f"{name}_time": Max("micros").where(f"{name} IS NOT NULL") for name in usable}
+        fills = {name: f"{name} IS NULL AND micros - {name}_time <= {max_age}" for name in usable}
+        filled = {name: f"if({applies}, last_{name}, {name})" for name, applies in fills.items()}
+        n_filled = " + ".join(f"if({applies}, 1, 0)" for applies in fills.values())
+        return with_sql(timeline.before(rows, values | times), {**filled, "n_filled": n_filled})
 
     checked = ticks.select("tick_id", *TICK_IDENTITY, *usable).withColumns(usable)
     rows = along_timeline(checked, ["sequence_num", "tick_id"], fill, back=max_age)
@@ -67,7 +60,7 @@ def fill_tick_gaps(ticks: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     max_gap = max_gap_seconds * SECOND
     bid, ask = finite("best_bid"), finite("best_ask")
     quote = F.struct("tick_id", midprice(bid, ask).alias("midprice"))
-    quotes = (
+    quotes = materialize(
         ticks.where((bid > 0) & (ask > 0))
         .groupBy("product_id", "ts")
         .agg(F.max_by(quote, F.struct("sequence_num", "tick_id")).alias("quote"))

@@ -60,7 +60,8 @@ def running(
         summaries, {name: agg.carry(name, earlier_stretches) for name, agg in carried.items()}
     )
     dealt = sliced.repartition(tasks, *cell) if tasks else sliced
-    both = running(dealt, cell, order, aggregates, frame).join(before, cell)
+    # The window leaves the rows partitioned by cell, so only the summaries move for the join.
+    both = running(dealt, cell, order, aggregates, frame).join(before.hint("shuffle_hash"), cell)
     merged = {name: agg.merge(f"_carried_{name}", name) for name, agg in aggregates.items()}
     return with_sql(both, merged).drop(*stretch, *carried)
 

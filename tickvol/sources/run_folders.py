@@ -83,7 +83,8 @@ def write_files(planned: DataFrame, store: str) -> DataFrame:
     """
     files.make_folder(planned.sparkSession, store)
     root = files.qualified(planned.sparkSession, store)
-    return planned.repartition(shuffle_partitions(planned.sparkSession), "path").mapInArrow(
+    # Ranges of paths keep a folder's files together and still split a very large run.
+    return planned.repartitionByRange(shuffle_partitions(planned.sparkSession), "path").mapInArrow(
         partial(_write_batches, root),
         "run_id string, experiment_id string, kind string, path string, error string",
     )

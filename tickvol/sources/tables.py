@@ -24,6 +24,10 @@ class Layout:
     value: Column
     cluster: Column
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the folders that the rows fall in."""
+        return [value for (value,) in rows.select(self.value).distinct().collect()]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows for writing. Spark joins small clusters and splits large ones."""
         clustered = rows.withColumn("_cluster", self.cluster).hint("rebalance", "_cluster")
@@ -123,6 +127,34 @@ class BatchLog:
         return _read(self._spark, folder, self._schema)
 
 
+class IdLog:
+    """The ids of the rows that a stream has dealt with, for streams that can set no watermark.
+
+    Spark's own deduplication would hold every id in executor state for ever. Here they lie in a
+    Parquet table with a ``layout`` by time, of which a batch reads only the partitions it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str, layout: Layout) -> None:
+        self._spark = spark
+        self._path = path
+        self._id = id_column
+        self._layout = layout
+
+    def unseen(self, rows: DataFrame, partitions: Sequence[str], batch: int | str) -> DataFrame:
+        """Those of ``rows``, which fall in ``partitions``, that no other batch has added."""
+        schema = f"{self._id} bigint, {self._layout.name} string, batch string"
+        seen = read_or_empty(self._spark, self._path, schema).where(
+            F.col(self._layout.name).isin(list(partitions)) & (F.col("batch") != str(batch))
+        )
+        return rows.join(seen, self._id, "left_anti")
+
+    def add(self, rows: DataFrame, batch: int | str) -> None:
+        """Log the rows' ids. A repeated batch replaces itself."""
+        folder = self._layout.name
+        ids = self._layout.arrange(rows).select(self._id, folder, F.lit(batch).alias("batch"))
+        partition_writer(ids, folder, "batch").parquet(self._path)
+
+
 class MergeTable:
     """A plain partitioned Parquet folder whose partitions can be rewritten safely.
 
@@ -155,8 +187,7 @@ class MergeTable:
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``load`` falls in by ``combine(stored rows, load)``."""
-        touched = load.select(self._layout.value).distinct()
-        if partitions := [value for (value,) in touched.collect()]:
+        if partitions := self._layout.partitions_of(load):
             self.replace(combine(self.read(partitions), load), partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

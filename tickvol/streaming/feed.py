@@ -11,7 +11,7 @@ from tickvol.functions.times import SECOND, iso_from_micros
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
 from tickvol.sources import archive
-from tickvol.sources.tables import MergeTable, by_day, by_hour
+from tickvol.sources.tables import IdLog, MergeTable, by_day, by_hour
 from tickvol.sources.topics import FolderTopic, Topic, feature_records
 from tickvol.streaming.job import (
     DAWN,
@@ -66,6 +66,7 @@ class Featurization(CarryOverJob):
         super().__init__(spark, output)
         self._wait = (config.prediction_horizon + config.allowed_lateness) * SECOND
         self._store = IncrementalTrainingSet(spark, output, config, "message_id", by_hour)
+        self._published = IdLog(spark, f"{output}/published", "message_id", by_hour("ts"))
         self.feature_topic = feature_topic or FolderTopic(spark, f"{output}/feature_messages")
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
@@ -92,11 +93,12 @@ class Featurization(CarryOverJob):
     def _publish(self, start: int, end: int, changed_hours: list[str], batch: int | str) -> None:
         """Publish the rows that fell due between two times, and older ones that are new."""
         first = "" if start <= DAWN else iso_from_micros(start).partition(":")[0]
-        table, time = self._store.table, F.unix_micros("ts")
+        table = self._store.table
         hours = [hour for hour in table.partitions() if hour >= first or hour in changed_hours]
-        is_unpublished = (time >= start) | (F.col("first_load") == str(batch))
-        due = table.read(hours).where((time < end) & is_unpublished)
-        self.feature_topic.publish(feature_records(due, "message_id"), batch)
+        due = table.read(hours).where(F.unix_micros("ts") < end)
+        with cached(self._published.unseen(due, hours, batch)) as unpublished:
+            self.feature_topic.publish(feature_records(unpublished, "message_id"), batch)
+            self._published.add(unpublished, batch)
 
 
 class FeedHealth(StreamJob):

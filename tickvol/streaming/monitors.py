@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 from tickvol.frames import cached, materialize
 from tickvol.functions.divergence import population_stability
 from tickvol.functions.histograms import summed_counts, total_count
-from tickvol.functions.times import HOUR, instant, period_start, seconds_between, utc_day
+from tickvol.functions.times import HOUR, instant, period_start, seconds_between
 from tickvol.operators import drift, slo
 from tickvol.operators.requests import LATENCY_BUCKETS, is_success
 from tickvol.schemas import FEATURES
 from tickvol.sources import files
-from tickvol.sources.tables import (
-    MergeTable,
-    by_day,
-    by_hash,
-    partition_writer,
-    read_or_empty,
-    save,
-)
+from tickvol.sources.tables import IdLog, MergeTable, by_day, by_hash, by_hour, read_or_empty, save
 from tickvol.streaming.job import Counts, StreamJob
 
 # An instance is green, then yellow, until this many seconds have passed since its last success.
@@ -34,9 +27,7 @@ YELLOW_SECONDS = 300
 class CountingJob(StreamJob):
     """Adds every logged row exactly once to a table of counts, however late or often it comes.
 
-    No watermark can be set, so Spark's own deduplication would hold every id in executor state
-    for ever. The ids go to a Parquet table by day instead. Copies share their ``ts``, so a batch
-    reads only the ids of its own time range.
+    Copies share their ``ts``, so a batch is checked only against the ids of its own hours.
     """
 
     id_column: str
@@ -56,23 +47,14 @@ class CountingJob(StreamJob):
         """Add the stored columns that follow from the counts."""
 
     def process(self, rows: DataFrame, batch: int) -> Counts:
-        time = F.unix_micros("ts")
-        n_rows, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
-        start, end, path = instant(first), instant(last), f"{self.output}/seen"
-        schema = f"{self.id_column} bigint, ts timestamp, day string, batch bigint"
-        seen = read_or_empty(self.spark, path, schema).where(
-            F.col("day").between(utc_day(start), utc_day(end))
-            & F.col("ts").between(start, end)
-            & (F.col("batch") < batch)
-        )
-        with cached(rows.distinct().join(seen, self.id_column, "left_anti")) as unseen:
+        hours = by_hour("ts")
+        counted = IdLog(self.spark, f"{self.output}/seen", self.id_column, hours)
+        with cached(counted.unseen(rows.distinct(), hours.partitions_of(rows), batch)) as unseen:
+            counts = {"n_counted": unseen.count()}
             increments = self.count(unseen).withColumn("last_batch", F.lit(batch))
             self.table.merge(materialize(increments), self._add)
-            located = unseen.select(
-                self.id_column, "ts", utc_day("ts").alias("day"), F.lit(batch).alias("batch")
-            )
-            partition_writer(located, "day", "batch").parquet(path)
-        return {"n_rows": n_rows}
+            counted.add(unseen, batch)
+        return counts
 
     def _add(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
         """Each stored row names the last batch that it includes, so none is added twice."""
