@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import leaf_of
 from tests.builders import random_feature_rows, table
-from tickvol.models import fitting
+from tickvol.models import fitting, newton
 from tickvol.models.boosting import BoostingSettings
 from tickvol.models.detectors import model_inputs
 from tickvol.operators.splits import spike_label
@@ -50,6 +50,16 @@ def test_the_logistic_fit_is_the_minimum_of_its_objective(spark, scale):
     assert [residual.sum(), *(residual @ x + coefficients)] == pytest.approx([0] * 8, abs=1e-6)
 
 
+def test_a_warm_start_reaches_the_same_minimum_in_fewer_passes(spark, monkeypatch):
+    train = labelled(spark, 1, 20_000)
+    (cold,) = fitting.balanced_logistic_fits(train, F.lit(0)).values()
+    monkeypatch.setattr(newton, "WARM_START_ROWS", 15_000)
+    monkeypatch.setattr(newton, "WARM_START_SHARE", 0.5)
+    (warm,) = fitting.balanced_logistic_fits(train, F.lit(0)).values()
+    assert warm.point == pytest.approx(cold.point, rel=1e-6)
+    assert warm.iterations < cold.iterations
+
+
 def test_nothing_is_fitted_without_both_classes(spark):
     calm = labelled(spark, 1, 50).withColumn("label", F.lit(0))
     two_spikes = calm.withColumn("label", (F.col("row_id") < -48).cast("int"))

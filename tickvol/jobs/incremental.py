@@ -14,7 +14,14 @@ from tickvol.operators.features import training_set
 from tickvol.operators.timeline import MIN_CHUNK
 from tickvol.schemas import QUANTITIES, QUOTES, feature_schema
 from tickvol.sources import files
-from tickvol.sources.tables import Layout, MergeTable, by_day, partition_writer, read_or_empty
+from tickvol.sources.tables import (
+    Layout,
+    MergeTable,
+    by_day,
+    partition_writer,
+    read_or_empty,
+    read_partitions,
+)
 
 # A cell is one product's quarter of an hour. None spans two partitions of the table.
 CELL_LENGTH = MIN_CHUNK
@@ -141,10 +148,9 @@ class IncrementalTrainingSet:
 
     def _context(self, cells: DataFrame, periods: Sequence[str]) -> DataFrame:
         """All ticks that the rows of the changed cells depend on."""
-        schema = f"{self._tick_schema}, period string"
+        path = f"{self._folder}/ticks"
         return (
-            read_or_empty(self._spark, f"{self._folder}/ticks", schema)
-            .where(F.col("period").isin(*periods))
+            read_partitions(self._spark, path, self._tick_schema, "period", periods)
             .select("*", _cell())
             .join(cells, CELL, "semi")
             .select(*self._tick_columns)

@@ -15,13 +15,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.frames import BROADCAST_ROWS, small_frame
+from tickvol.frames import BROADCAST_ROWS, materialize, small_frame
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 # The last step is taken once it promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
+# Above this many rows the first steps are taken on a share of them. All rows then lead from there
+# to the same minimum in two or three passes instead of about ten.
+WARM_START_ROWS = 20_000_000
+WARM_START_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,11 @@ def fit_log_odds(
     fits = {
         key: Fit(sizes, class_terms(*sizes), len(inputs), l2) for key, *sizes in tally if all(sizes)
     }
+    if sum(fit.n_rows for fit in fits.values()) > WARM_START_ROWS:
+        few = materialize(design.sample(WARM_START_SHARE, seed=0))
+        columns, weaker = list(map(F.col, names)), l2 * WARM_START_SHARE
+        for key, rough in fit_log_odds(few, columns, F.col("model"), class_terms, weaker).items():
+            fits[key].point = rough.point
     for iteration in range(MAX_ITERATIONS):
         unsettled = {key: fit for key, fit in fits.items() if not fit.converged}
         if not unsettled:

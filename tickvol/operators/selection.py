@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a coarse histogram tells
 which cell holds each wanted rank. Only those cells are subdivided, until they are small enough
-to sort or hold a single value. Every pass is a scan with a map-side aggregate, and what comes
-back from the cluster is bounded by the number of histogram bins, whatever the number of rows.
+to sort or hold a single value. Whatever its size, the table is scanned twice, and what comes
+back from the cluster is bounded by the number of histogram bins.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickvol.config import exact
-from tickvol.frames import small_frame
+from tickvol.frames import materialize, small_frame
 from tickvol.functions.numeric import finite
-from tickvol.functions.times import HOUR, instant
+from tickvol.functions.times import HOUR
 
 SORTABLE_ROWS = 250_000
 SUBDIVISIONS = 2048
@@ -54,6 +54,14 @@ class _Cell:
     size: int
     ranks: tuple[int, ...]
 
+    @property
+    def is_mixed(self) -> bool:
+        return self.low != self.high
+
+    @property
+    def is_too_large(self) -> bool:
+        return self.is_mixed and self.size > SORTABLE_ROWS
+
 
 def order_statistics(
     rows: DataFrame,
@@ -75,13 +83,15 @@ def order_statistics(
         size = found[number].size = sum(entry.size for entry in bins)
         cells += _cells_holding(set(wanted(number, size)), bins, number, first_rank=0)
 
-    while large := [cell for cell in cells if cell.size > SORTABLE_ROWS and cell.low != cell.high]:
+    if any(cell.is_too_large for cell in cells):
+        search.keep_only([cell for cell in cells if cell.is_mixed])
+    while large := [cell for cell in cells if cell.is_too_large]:
         cells = [cell for cell in cells if cell not in large] + search.subdivide(large)
 
     for cell in cells:
-        if cell.low == cell.high:
+        if not cell.is_mixed:
             found[cell.series].keys.update(dict.fromkeys(cell.ranks, cell.low))
-    if mixed := [cell for cell in cells if cell.low != cell.high]:
+    if mixed := [cell for cell in cells if cell.is_mixed]:
         for number, rank, key in search.sort_and_pick(mixed):
             found[number].keys[rank] = tuple(key)
     return found
@@ -127,7 +137,7 @@ def _magnitude_bin(value: str) -> str:
 
 
 class _Search:
-    """The three kinds of pass that narrow down the wanted ranks."""
+    """The passes that narrow down the wanted ranks."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], series: Column) -> None:
         declared = dict(rows.dtypes)
@@ -154,6 +164,10 @@ class _Search:
     def coarse_histograms(self) -> dict[int, list[Row]]:
         return self._histograms(self._rows, "series", F.col("coarse_bin"))
 
+    def keep_only(self, cells: list[_Cell]) -> None:
+        """Set the keys of these cells aside, so that further passes need not read the table."""
+        self._rows = materialize(self._inside(cells).select(*self._rows.columns))
+
     def subdivide(self, cells: list[_Cell]) -> list[_Cell]:
         """Cut each cell evenly along its first key column that still varies."""
         positions = []
@@ -203,11 +217,20 @@ class _Search:
             f"cell int, series int, coarse_bin bigint, cell_low {self._key_type}, "
             f"cell_high {self._key_type}, first_rank bigint, ranks array<bigint>",
         )
-        literal = instant if self._by_time else F.lit
-        lowest, highest = min(cell.low[0] for cell in cells), max(cell.high[0] for cell in cells)
         within = (f"{name} BETWEEN cell_low.{name} AND cell_high.{name}" for name in self._names)
         return (
-            self._rows.where(F.col("first_key").between(literal(lowest), literal(highest)))
+            self._rows.where(self._scan_filter(cells))
             .join(F.broadcast(bounds), ["series", "coarse_bin"])
             .where(" AND ".join(within))
         )
+
+    def _scan_filter(self, cells: list[_Cell]) -> str:
+        """A condition that the scan can apply. Tables lie in time order, so times skip files."""
+        lows, highs = [cell.low[0] for cell in cells], [cell.high[0] for cell in cells]
+        if not self._by_time:
+            suffix = "D" if isinstance(lows[0], float) else "L"
+            return f"first_key BETWEEN {min(lows)}{suffix} AND {max(highs)}{suffix}"
+        return " OR ".join(
+            f"first_key BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+            for low, high in zip(lows, highs)
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,9 +24,9 @@ class Layout:
     value: Column
     cluster: Column
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values of the folders that the rows fall in."""
-        return [value for (value,) in rows.select(self.value).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The values of the folders that the rows fall in, with the number of rows in each."""
+        return dict(rows.groupBy(self.value).count().collect())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows for writing. Spark joins small clusters and splits large ones."""
@@ -87,6 +87,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _read(spark, path, schema)
 
 
+def stored_partitions(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of a table's top partition column, in ascending order."""
+    return [folder.rpartition("=")[2] for folder in files.matching(spark, f"{path}/{name}=*")]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, name: str, values: Collection[str]
+) -> DataFrame:
+    """Some partitions of a table. Unlike a filter, this does not list the files of the others."""
+    stored = stored_partitions(spark, path, name)
+    folders = [f"{path}/{name}={value}" for value in stored if value in values]
+    return _read(spark, path, schema, folders) if folders else small_frame(spark, [], schema)
+
+
 def save(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Replace the table ``name`` in a job's output folder and return what was stored."""
     path = f"{output}/{name}"
@@ -140,13 +154,11 @@ class IdLog:
         self._id = id_column
         self._layout = layout
 
-    def unseen(self, rows: DataFrame, partitions: Sequence[str], batch: int | str) -> DataFrame:
+    def unseen(self, rows: DataFrame, partitions: Collection[str], batch: int | str) -> DataFrame:
         """Those of ``rows``, which fall in ``partitions``, that no other batch has added."""
-        schema = f"{self._id} bigint, {self._layout.name} string, batch string"
-        seen = read_or_empty(self._spark, self._path, schema).where(
-            F.col(self._layout.name).isin(list(partitions)) & (F.col("batch") != str(batch))
-        )
-        return rows.join(seen, self._id, "left_anti")
+        schema = f"{self._id} bigint, batch string"
+        logged = read_partitions(self._spark, self._path, schema, self._layout.name, partitions)
+        return rows.join(logged.where(F.col("batch") != str(batch)), self._id, "left_anti")
 
     def add(self, rows: DataFrame, batch: int | str) -> None:
         """Log the rows' ids. A repeated batch replaces itself."""
@@ -167,23 +179,22 @@ class MergeTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, {layout.name} string"
+        self._schema = schema
         self._layout = layout
         self._staged = f"{self._path}.merge/rows"
         self._pending = f"{self._path}.merge/pending.json"
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or the named ones."""
         self._finish_replacement()
-        rows = read_or_empty(self._spark, self._path, self._schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self._layout.name).isin(list(partitions)))
-        return rows.drop(self._layout.name)
+        if partitions is None:
+            return read_or_empty(self._spark, self._path, self._schema)
+        return read_partitions(self._spark, self._path, self._schema, self._layout.name, partitions)
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, in ascending order."""
-        folders = files.matching(self._spark, f"{self._path}/{self._folder('*')}")
-        return [folder.rpartition("=")[2] for folder in folders]
+        self._finish_replacement()
+        return stored_partitions(self._spark, self._path, self._layout.name)
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``load`` falls in by ``combine(stored rows, load)``."""
@@ -194,11 +205,10 @@ class MergeTable:
         """Insert ``rows`` in place of the stored rows that have the same keys."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows``, which may be derived from the table, the content of ``partitions``."""
-        self._finish_replacement()
         rows = self._layout.arrange(rows.select(*self._columns))
-        stored = [value for value in partitions if self._holds(self._path, value)]
+        stored = [value for value in self.partitions() if value in partitions]
         if not stored:
             partition_writer(rows, self._layout.name).parquet(self._path)
             return
@@ -210,19 +220,13 @@ class MergeTable:
         pending = files.read_json(self._spark, self._pending)
         if not pending:
             return
-        staged = _read(self._spark, self._staged, self._schema)
-        partition_writer(staged, self._layout.name).parquet(self._path)
-        for value in pending:
-            if not self._holds(self._staged, value):
-                save(staged.drop(self._layout.name).limit(0), self._path, self._folder(value))
+        name = self._layout.name
+        staged = _read(self._spark, self._staged, f"{self._schema}, {name} string")
+        partition_writer(staged, name).parquet(self._path)
+        for emptied in set(pending) - set(stored_partitions(self._spark, self._staged, name)):
+            save(staged.drop(name).limit(0), self._path, f"{name}={emptied}")
         files.write_json(self._spark, self._pending, [])
 
-    def _holds(self, table: str, value: str) -> bool:
-        return files.exists(self._spark, f"{table}/{self._folder(value)}")
-
-    def _folder(self, value: str) -> str:
-        return f"{self._layout.name}={value}"
-
 
 def _table_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer that replaces all partitions, whatever the session's default."""
@@ -230,6 +234,9 @@ def _table_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     return writer.partitionBy(partition)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of a table, or of only some ``folders`` inside it."""
     struct = StructType.fromDDL(schema)
-    return spark.read.schema(struct).parquet(path).selectExpr(*struct.names)
+    reader = spark.read.schema(struct)
+    rows = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    return rows.selectExpr(*struct.names)

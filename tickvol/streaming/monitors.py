@@ -47,14 +47,14 @@ class CountingJob(StreamJob):
         """Add the stored columns that follow from the counts."""
 
     def process(self, rows: DataFrame, batch: int) -> Counts:
-        hours = by_hour("ts")
-        counted = IdLog(self.spark, f"{self.output}/seen", self.id_column, hours)
-        with cached(counted.unseen(rows.distinct(), hours.partitions_of(rows), batch)) as unseen:
-            counts = {"n_counted": unseen.count()}
+        layout = by_hour("ts")
+        hours = layout.partitions_of(rows)
+        counted = IdLog(self.spark, f"{self.output}/seen", self.id_column, layout)
+        with cached(counted.unseen(rows.distinct(), hours, batch)) as unseen:
             increments = self.count(unseen).withColumn("last_batch", F.lit(batch))
             self.table.merge(materialize(increments), self._add)
             counted.add(unseen, batch)
-        return counts
+        return {"n_rows": sum(hours.values())}
 
     def _add(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
         """Each stored row names the last batch that it includes, so none is added twice."""
