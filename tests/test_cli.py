@@ -129,6 +129,8 @@ def test_a_named_query_can_be_stored(spark, tickvol, data, output):
         ("predict --source x --models {output} --output {output}", "there is no model"),
         ("compare-models --features x --models {output} --output {output}", "no model could"),
         ("run-report --registry {data} --output {output} --experiment x", "is unknown"),
+        ("train --features {output} --output {output}", "PATH_NOT_FOUND"),
+        ("featurize --output {output}", "name the topic to read"),
         ("query --name x --data {data}", "there is no query"),
     ],
 )

@@ -45,10 +45,11 @@ def test_replay_runs_across_files_and_counts_what_it_skips(spark, tmp_path, outp
     }
 
 
-def test_replay_reads_bare_stamped_messages(spark, tmp_path, output):
+@pytest.mark.parametrize("stamp", ["ingestion_timestamp", "unknown_field"])
+def test_replay_reads_bare_messages(spark, tmp_path, output, stamp):
     ticks = [tick(number, number, 100.0 + number % 3) for number in range(9)]
     stamped = (
-        json.loads(text) | {"ingestion_timestamp": received.isoformat()}
+        json.loads(text) | {stamp: received.isoformat()}
         for _, received, text in as_messages(ticks)
     )
     (tmp_path / "raw.ndjson").write_text("\n".join(map(json.dumps, stamped)))

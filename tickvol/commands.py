@@ -330,7 +330,7 @@ def watch_outcomes(
     interval: str | None = None,
     final: bool = False,
 ) -> None:
-    """Stream: judge each prediction by the ticks that follow it."""
+    """Stream: rate each prediction by the ticks that follow it."""
     both = side_by_side(
         stream_table(spark, predictions, "prediction_log"), stream_table(spark, ticks, "ticks")
     )

@@ -109,7 +109,7 @@ def outcomes(
     predictions: DataFrame, ticks: DataFrame, models: DataFrame, config: Config = DEFAULTS
 ) -> DataFrame:
     """One row per prediction with the volatility that followed and whether it was right."""
-    return with_outcomes(_to_judge(predictions), ticks, models, config).select(*OUTCOME_COLUMNS)
+    return with_outcomes(_to_rate(predictions), ticks, models, config).select(*OUTCOME_COLUMNS)
 
 
 def hourly_quality(
@@ -117,13 +117,13 @@ def hourly_quality(
 ) -> DataFrame:
     """Each model's classification metrics against realised outcomes, per hour of the tick."""
     keys = ["model_type", "hour_start"]
-    timed = _to_judge(predictions.dropna(subset="feature_ts"), "score")
-    judged = with_outcomes(timed, ticks, models, config).select(
+    timed = _to_rate(predictions.dropna(subset="feature_ts"), "score")
+    rated = with_outcomes(timed, ticks, models, config).select(
         "model_type",
         period_start("feature_ts", HOUR).alias("hour_start"),
         *("label", "prediction", "score"),
     )
-    return classification_report(materialize(judged), keys).selectExpr(
+    return classification_report(materialize(rated), keys).selectExpr(
         *keys, "n_rows - tp - fp - tn - fn AS n_unknown", *CONFUSION, *RATES, *AREAS
     )
 
@@ -159,5 +159,5 @@ def _distinct(predictions: DataFrame, *columns: Column | str) -> DataFrame:
     return predictions.select("prediction_id", *columns).distinct()
 
 
-def _to_judge(predictions: DataFrame, *extra: str) -> DataFrame:
+def _to_rate(predictions: DataFrame, *extra: str) -> DataFrame:
     return _distinct(predictions, "product_id", "feature_ts", "model_type", "prediction", *extra)

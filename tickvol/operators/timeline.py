@@ -39,6 +39,10 @@ class Timeline:
     Spark evaluates a sliding frame anew for every row, which is quadratic in the tick rate. Here
     time is cut into blocks as long as the window, so that any window is the end of one block plus
     the start of the next. Both are running aggregates, and the cost per row is constant.
+
+    The minute before 10:01:20, say, is the block 10:01 up to second 20, plus the block 10:00 after
+    second 20. For the second part, the rows of 10:00 are lent to the block 10:01, and all take
+    turns from second 59 downwards: by second 20, exactly the wanted rows have had theirs.
     """
 
     order: tuple[str, ...]
@@ -95,7 +99,6 @@ class Timeline:
         if not self.in_burst:
             return running(rows, keys, order, aggregates, frame)
         rows = materialize(rows)
-        # A burst compresses so well that adaptive execution would give it too few tasks.
         tasks = shuffle_partitions(rows.sparkSession)
         return running(rows, keys, order, aggregates, frame, balanced_slices(rows, order), tasks)
 
@@ -123,10 +126,12 @@ def along_timeline(
     if predecessor:
         chunked = chunked.unionByName(_predecessors(timed, predecessor, order, length, back))
 
+    # Adaptive execution sizes tasks by their bytes, which understates the work of these windows.
+    tasks = shuffle_partitions(rows.sparkSession)
     if bursts is None:
-        result = compute(chunked.repartition(*CHUNK_KEY), Timeline(order))
+        result = compute(chunked.repartition(tasks, *CHUNK_KEY), Timeline(order))
     else:
-        calm = chunked.join(bursts, list(CHUNK_KEY), "left_anti").repartition(*CHUNK_KEY)
+        calm = chunked.join(bursts, list(CHUNK_KEY), "left_anti").repartition(tasks, *CHUNK_KEY)
         crowded = chunked.join(bursts, list(CHUNK_KEY), "left_semi")
         shared = compute(crowded, Timeline(order, in_burst=True))
         result = compute(calm, Timeline(order)).unionByName(shared)

@@ -21,7 +21,7 @@ def prediction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each prediction by the volatility that the next minute really brought."""
+    """Rate each prediction by the volatility that the next minute really brought."""
     return predictions.outcomes(*(load(spark, data_dir, name) for name in OUTCOME_TABLES))
 
 

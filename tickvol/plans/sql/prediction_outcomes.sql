@@ -1,2 +1,2 @@
 WITH source_ticks AS (FROM ticks)
-SELECT * FROM {judged_predictions}
+SELECT * FROM {rated_predictions}

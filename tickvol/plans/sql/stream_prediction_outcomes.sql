@@ -1,4 +1,4 @@
 WITH source_ticks AS {punctual_ticks}
-SELECT judged.*
-FROM {judged_predictions} judged JOIN {predictions} USING (prediction_id)
+SELECT rated.*
+FROM {rated_predictions} rated JOIN {predictions} USING (prediction_id)
 WHERE ts <= feature_ts + INTERVAL 60 SECOND

@@ -81,7 +81,7 @@ def stream_instance_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the prediction and tick streams and judge each prediction once its minute is over."""
+    """Join the prediction and tick streams and rate each prediction once its minute is over."""
     output = new_workspace(spark, "outcomes")
     job = OutcomeStream(spark, output, load(spark, data_dir, "model_artifacts"))
     predictions, ticks = (

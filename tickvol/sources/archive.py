@@ -1,7 +1,7 @@
 """The archive of raw feed messages as NDJSON files.
 
 A line is an envelope ``{"message_id", "received_at", "payload"}``, with the payload as text.
-Lines that hold just the message, stamped with ``ingestion_timestamp``, can be read too.
+Lines that hold just the message can be read too, if it states its arrival or its own time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from tickvol.functions.times import ISO_OPTIONS, parse_iso
 from tickvol.sources import files
 from tickvol.sources.tables import partition_writer
 
-LINE = "message_id bigint, received_at string, payload string, ingestion_timestamp string"
+LINE = (
+    "message_id bigint, received_at string, payload string, ingestion_timestamp string, "
+    "timestamp string"
+)
 MIRRORED = (
     "message_id bigint, message_key string, channel string, received_at timestamp, "
     "ingest_day string, payload string"
@@ -61,11 +64,11 @@ def scan_archive(spark: SparkSession, patterns: Sequence[str]) -> ArchiveScan:
     lines = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True).text(paths)
     located = spread(lines.select("value", F.xxhash64("_metadata.file_path").alias("file")))
     is_envelope = F.isnotnull("line.message_id") & F.isnotnull("line.received_at")
-    received_at = parse_iso(F.coalesce("line.received_at", "line.ingestion_timestamp"))
+    arrival = F.coalesce("line.received_at", "line.ingestion_timestamp", "line.timestamp")
     message = F.struct(
         # A bare message has no position in a log, so its content stands in for one.
         F.when(is_envelope, F.col("line.message_id")).otherwise(F.xxhash64("value")),
-        received_at,
+        parse_iso(arrival),
         F.when(is_envelope, F.col("line.payload")).otherwise(F.col("value")),
     ).cast("struct<message_id bigint, received_at timestamp, payload string>")
     defect = F.when(F.col("value").rlike(r"^\s*\z"), "blank").otherwise("malformed")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,10 +63,14 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A feature table from any job; the id of a row's tick or message serves as its ``row_id``."""
-    stored = spark.read.parquet(path).columns
+    advice = "files of an older layout can be converted with import-features"
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        raise JobError(f"cannot read {path} ({error.getCondition()}); {advice}") from error
     id_column = next((name for name in ("row_id", "tick_id", "message_id") if name in stored), None)
     if id_column is None:
-        raise JobError(f"{path} has no row id; convert it with import-features")
+        raise JobError(f"{path} has no row id; {advice}")
     schema = TABLES["feature_rows"].replace("row_id", id_column)
     return _read(spark, path, schema).withColumnRenamed(id_column, "row_id")
 

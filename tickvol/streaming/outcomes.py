@@ -1,4 +1,4 @@
-"""Joining the prediction stream with the tick stream to judge each prediction."""
+"""Joining the prediction stream with the tick stream to rate each prediction."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ class OutcomeStream(CarryOverJob):
         "ticks": TABLES["ticks"],
         "predictions": (
             "prediction_id bigint, ts timestamp, feature_ts timestamp, product_id string, "
-            "model_type string, prediction int, is_judged boolean"
+            "model_type string, prediction int, is_rated boolean"
         ),
     }
 
@@ -67,17 +67,17 @@ class OutcomeStream(CarryOverJob):
         ).first()
         predictions = (
             state.tables["predictions"]
-            .unionByName(arrived.where(is_usable).withColumn("is_judged", F.lit(False)))
+            .unionByName(arrived.where(is_usable).withColumn("is_rated", F.lit(False)))
             .groupBy(*PREDICTION_COLUMNS)
-            .agg(F.bool_or("is_judged").alias("is_judged"))
+            .agg(F.bool_or("is_rated").alias("is_rated"))
         )
 
         settled = admitted.frontier - self._horizon
-        self._judge(predictions, ticks, settled, batch)
-        # A judged prediction is remembered for as long as a copy of it can still arrive.
+        self._rate(predictions, ticks, settled, batch)
+        # A rated prediction is remembered for as long as a copy of it can still arrive.
         remembered = predictions.withColumn(
-            "is_judged", F.unix_micros("feature_ts") < settled
-        ).where(~F.col("is_judged") | (published >= clock))
+            "is_rated", F.unix_micros("feature_ts") < settled
+        ).where(~F.col("is_rated") | (published >= clock))
         earliest_open = min(settled, clock - STALE_DELAY * SECOND)
         history = history_for(ticks, earliest_open, self._config, "tick_id")
         marks = {"frontier": admitted.frontier, "prediction_clock": clock}
@@ -85,11 +85,11 @@ class OutcomeStream(CarryOverJob):
         return State(marks, {"ticks": history, "predictions": remembered}), counts
 
     def flush(self, state: State) -> None:
-        self._judge(state.tables["predictions"], state.tables["ticks"], END_OF_TIME, FINAL_BATCH)
+        self._rate(state.tables["predictions"], state.tables["ticks"], END_OF_TIME, FINAL_BATCH)
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
 
-    def _judge(self, predictions: DataFrame, ticks: DataFrame, end: int, batch: int | str) -> None:
-        due = predictions.where(~F.col("is_judged") & (F.unix_micros("feature_ts") < end))
+    def _rate(self, predictions: DataFrame, ticks: DataFrame, end: int, batch: int | str) -> None:
+        due = predictions.where(~F.col("is_rated") & (F.unix_micros("feature_ts") < end))
         self._outcomes.append(with_outcomes(due, ticks, self._models, self._config), batch)
