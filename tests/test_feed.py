@@ -1,12 +1,15 @@
 """Message parsing. The corrupted payloads are made up for the tests."""
 
 import json
+from contextlib import suppress
+from datetime import UTC
 
 import pytest
 
 from tests.builders import at, payload, table, ticker
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tickvol.operators import feed
+from tickvol.sources.tables import load
 
 RECEIVED = at(100)
 
@@ -107,6 +110,20 @@ def test_kept_messages_are_keyed_and_stamped_and_lose_no_field(spark):
         assert row.ingest_day == "20260308"
 
 
+def test_the_sample_feed_is_stamped_as_plain_json_handling_would(spark, sample_dir):
+    recorded = load(spark, sample_dir, "feed_messages")
+    expected = {}
+    for message_id, received_at, text in rows_of(recorded):
+        with suppress(TypeError, ValueError):
+            stamp = received_at.astimezone(UTC).isoformat(timespec="microseconds")
+            message = json.loads(text) | {"ingestion_timestamp": stamp}
+            is_control = message.get("type") in ("heartbeat", "subscriptions", "error")
+            if not is_control and message.get("channel") != "heartbeats":
+                expected[message_id] = message
+    kept = feed.kept_messages(feed.stamp_messages(recorded)).collect()
+    assert {row.message_id: json.loads(row.message) for row in kept} == expected
+
+
 @pytest.mark.parametrize("parse", [feed.parse_ticks, feed.parse_all_tickers])
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, sample_dir, parse):
     plan = physical_plan(parse(spark.read.parquet(f"{sample_dir}/feed_messages.parquet")))

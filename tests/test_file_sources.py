@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests import brute_force
 from tests.builders import as_messages, at, random_ticks, tick
@@ -17,6 +19,8 @@ from tickvol.jobs.feed import replay_archive
 from tickvol.sources.feature_files import import_feature_files
 from tickvol.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 
+KAFKA_ROW = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
 
 def envelope(message_id, received_at, payload) -> str:
     fields = {"message_id": message_id, "received_at": received_at.isoformat(), "payload": payload}
@@ -94,8 +98,27 @@ def test_topic_addresses(spark):
 
 def test_kafka_rows_get_ids_that_are_unique_and_follow_their_offsets(spark):
     rows = [(partition, offset, at(0), b"A", b"{}") for offset in (0, 1) for partition in (0, 1)]
-    schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
     assert_same_rows(
-        from_kafka(small_frame(spark, rows, schema)),
+        from_kafka(small_frame(spark, rows, KAFKA_ROW)),
         [(number, at(0), "A", "{}") for number in (0, 1, 65536, 65537)],
     )
+
+
+def test_the_kafka_connector_gets_the_address_and_its_options(spark, monkeypatch):
+    calls = []
+
+    def load(_, **options):
+        calls.append(options)
+        return small_frame(spark, [], KAFKA_ROW)
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
+    topic = open_topic(spark, "kafka://a:1/raw?startingOffsets=latest")
+    topic.stream()
+    topic.publish(topic.read(), 0)
+    streamed, read, written = calls
+    assert {call["kafka.bootstrap.servers"] for call in calls} == {"a:1"}
+    assert (streamed["subscribe"], streamed["startingOffsets"]) == ("raw", "latest")
+    assert (read["subscribe"], read["startingOffsets"]) == ("raw", "earliest")
+    assert (written["topic"], written["kafka.acks"]) == ("raw", "all")

@@ -3,10 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tickvol.frames import small_frame
-from tickvol.functions.aggregates import Aggregate, Frame
+from tickvol.functions.aggregates import Aggregate, Frame, Sum
+from tickvol.functions.times import HOUR, period_start
 from tickvol.operators import running
+from tickvol.sources.tables import load
 
 ORDER = ["position", "id"]
 
@@ -36,6 +38,16 @@ def test_slices_do_not_change_running_aggregates(rows, frame):
     assert_same_rows(compute(running.balanced_slices(rows, ORDER)), compute([]))
 
 
+def test_rows_and_summaries_share_the_shuffle_of_their_input(spark, sample_dir):
+    scrapes = load(spark, sample_dir, "metric_scrapes").select("instance_name", "ts", "up")
+    hours = [period_start("ts", HOUR)]
+    result = running.running(
+        scrapes.distinct(), ["instance_name"], ["ts"], {"ups": Sum("up")}, slices=hours
+    )
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
+
+
 def test_no_slice_holds_much_of_a_frequent_value(rows):
     sizes = rows.groupBy(*running.balanced_slices(rows, ORDER)).count()
     assert sizes.agg(F.max("count")).first()[0] < rows.count() / 8

@@ -46,7 +46,10 @@ def running(
 
     stretch = [f"_slice_{level}" for level in range(len(slices))]
     cell = [*keys, *stretch]
-    sliced = rows.withColumns(dict(zip(stretch, slices)))
+    # Declared non-null, or the join would add a filter to one of its sides, which could then no
+    # longer share their input's shuffle.
+    numbers = (F.coalesce(number.cast("bigint"), F.lit(0)) for number in slices)
+    sliced = rows.withColumns(dict(zip(stretch, numbers)))
     earlier_stretches = Over(
         keys or [_same_for_all(stretch[0])],
         stretch,
@@ -103,8 +106,7 @@ def _cuts_reached(name: str, cuts: Sequence[float]) -> Column:
     table = f"cast(split('{','.join(map(repr, cuts))}', ',') AS array<double>)"
     strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
     advance = f"reached + if(get({table}, reached + stride - 1) <= double({name}), stride, 0)"
-    # Declared non-null, or a join on it would repeat the search in a filter at the scan.
-    return F.expr(f"coalesce(aggregate(array({strides}), 0, (reached, stride) -> {advance}), 0)")
+    return F.expr(f"aggregate(array({strides}), 0, (reached, stride) -> {advance})")
 
 
 def _same_for_all(column: str) -> str:
