@@ -79,6 +79,8 @@ def test_feature_files_of_any_layout_become_one_table(spark, tmp_path, output):
         imported.select("ts", "product_id", "midprice", "future_volatility"),
         [(at(1.000001), name, mid, None) for name, mid in zip(layouts, [1.0, 2.0, None, None])],
     )
+    with pytest.raises(JobError, match="its own input"):
+        import_feature_files(spark, [output], output)
     assert imported.select("row_id").dropna().distinct().count() == 4
 
 

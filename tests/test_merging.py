@@ -10,6 +10,7 @@ from tests.builders import random_ticks, table, tick
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import Interruption, fail_once
 from tickvol.config import Config
+from tickvol.errors import JobError
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.jobs.stores import FeatureStore, LatestMetrics
 from tickvol.plans import sql
@@ -91,3 +92,13 @@ def test_a_late_tick_rewrites_only_the_days_it_can_reach(spark, output, monkeypa
     after = stored_files(output)
     store.merge(table(spark, "ticks", late), "late")
     assert stored_files(output) == after
+
+
+def test_a_day_is_merged_again_once_it_has_grown(spark, output):
+    ticks = [tick(number, number, 100.0 + number % 3) for number in range(10)]
+    store = IncrementalTrainingSet(spark, output)
+    store.merge_daily_loads(table(spark, "ticks", ticks[:5]))
+    store.merge_daily_loads(table(spark, "ticks", ticks))
+    assert_same_rows(store.read(), brute_force.training_rows(ticks))
+    with pytest.raises(JobError, match="already been merged"):
+        store.merge_daily_loads(table(spark, "ticks", ticks[5:]))

@@ -79,7 +79,7 @@ def import_features(spark: SparkSession, paths: Sequence[str], output: str) -> N
 
 @command
 def update_features(spark: SparkSession, ticks: str, output: str, config: Config) -> None:
-    """Merge the days of ticks that are not yet in a stored training set."""
+    """Merge the days of ticks that are new, or have grown, into a stored training set."""
     store = IncrementalTrainingSet(spark, output, config)
     store.merge_daily_loads(read_table(spark, ticks, "ticks"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
+from tickvol.errors import JobError
 from tickvol.frames import materialize
 from tickvol.functions.times import DAY, SECOND, floor_to, instant, utc_day
 from tickvol.operators.features import training_set
@@ -61,24 +62,33 @@ class IncrementalTrainingSet:
         return self.table.read()
 
     def merge_daily_loads(self, ticks: DataFrame) -> None:
-        """Merge one load per UTC day of ``received_at``, in order, skipping the finished ones."""
+        """Merge one load per UTC day of ``received_at``, in order.
+
+        ``ticks`` must hold all that has been received on their days. A day is merged again only if
+        it has grown since.
+        """
         received = F.col("received_at")
-        days = ticks.select(floor_to(F.unix_micros(received), DAY), utc_day(received)).distinct()
-        for start, day in sorted(days.collect()):
-            self.merge(ticks.where(received.between(instant(start), instant(start + DAY - 1))), day)
+        days = ticks.groupBy(floor_to(F.unix_micros(received), DAY), utc_day(received)).count()
+        for start, day, size in sorted(days.collect()):
+            on_day = received.between(instant(start), instant(start + DAY - 1))
+            self.merge(ticks.where(on_day), day, version=size)
 
-    def merge(self, ticks: DataFrame, load: str) -> list[str]:
+    def merge(self, ticks: DataFrame, load: str, version: int = 0) -> list[str]:
         """Merge the ticks as the load named ``load`` and return the partitions that it rewrote.
 
-        A finished load is not applied again, and an interrupted one can simply be repeated.
+        An interrupted load can simply be repeated. A finished one is applied again only under a
+        higher ``version``, which must include its earlier ticks.
         """
-        receipt = f"{self._folder}/loads/{load}.json"
-        rewritten = files.read_json(self._spark, receipt)
-        if rewritten is None:
+        path = f"{self._folder}/loads/{load}.json"
+        receipt = files.read_json(self._spark, path)
+        if receipt and receipt["version"] > version:
+            raise JobError(f"a fuller version of the load {load} has already been merged")
+        if not receipt or receipt["version"] < version:
             self._store_ticks(ticks, load)
-            rewritten = self._recompute(materialize(self._affected_cells(load)), load)
-            files.write_json(self._spark, receipt, rewritten)
-        return rewritten
+            rewritten = self._recompute(materialize(self._affected_cells(load)))
+            receipt = {"version": version, "rewritten": rewritten}
+            files.write_json(self._spark, path, receipt)
+        return receipt["rewritten"]
 
     def _store_ticks(self, ticks: DataFrame, load: str) -> None:
         located = ticks.select(
@@ -131,7 +141,7 @@ class IncrementalTrainingSet:
         period = self._layout.value.alias("period")
         return cells.where("is_needed").select(*CELL, "is_changed", "predecessor", period)
 
-    def _recompute(self, cells: DataFrame, load: str) -> list[str]:
+    def _recompute(self, cells: DataFrame) -> list[str]:
         periods = dict(cells.groupBy("period").agg(F.bool_or("is_changed")).collect())
         rewritten = sorted(period for period, is_changed in periods.items() if is_changed)
         if not rewritten:

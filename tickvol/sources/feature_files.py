@@ -28,11 +28,14 @@ def import_feature_files(spark: SparkSession, paths: Sequence[str], output: str)
     columns and NaN or infinite numbers become null. Rows without ``row_id`` get one from their
     file and position.
     """
+    groups, table = _files_by_layout(spark, paths), files.qualified(spark, f"{output}/features")
+    if not groups:
+        raise JobError(f"no Parquet files under {', '.join(paths)}")
+    if any(path.startswith(f"{table}/") for group in groups for path in group):
+        raise JobError(f"the new table would replace its own input in {table}")
     # Spark has no nanosecond type and otherwise refuses such files.
     with session_setting(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
-        parts = [_conform(spark.read.parquet(*group)) for group in _files_by_layout(spark, paths)]
-        if not parts:
-            raise JobError(f"no Parquet files under {', '.join(paths)}")
+        parts = [_conform(spark.read.parquet(*group)) for group in groups]
         return save_by_day(reduce(DataFrame.unionByName, parts), output, "features")
 
 
