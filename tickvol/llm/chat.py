@@ -12,11 +12,13 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ WINDOW_SCHEMA = (
 )
 
 _BLOCK_BITS = 10
+_CACHED_WORDS = 1 << 17
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -123,13 +126,16 @@ def _in_chapters(turns: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _measurer(vocabulary: Vocabulary, template: Template) -> Callable[[dict], _Turn]:
+    """Counts tokens word by word, as tiktoken's own split overflows on long runs of white space."""
+    word = regex.compile(vocabulary.pattern)
     encoding = tiktoken.Encoding(
-        "chat", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "words", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
+    tokens_in = lru_cache(_CACHED_WORDS)(lambda text: len(encoding.encode_ordinary(text)))
 
     def measured(row: dict) -> _Turn:
         role, text = template.escape(row["role"]), template.escape(row["text"])
-        n_tokens = len(encoding.encode_ordinary(role)) + len(encoding.encode_ordinary(text))
+        n_tokens = sum(map(tokens_in, word.findall(role) + word.findall(text)))
         return _Turn(row["position"], row["role"], text, n_tokens + len(template.markers))
 
     return measured
