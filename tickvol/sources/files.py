@@ -8,6 +8,8 @@ from typing import Any
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from tickvol.errors import JobError
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -33,6 +35,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def last_modified(spark: SparkSession, folder: str) -> int:
+    """When the newest data file under a folder was written, in epoch microseconds; 0 if none."""
+    if not exists(spark, folder):
+        return 0
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.selectExpr("max(unix_micros(modificationTime))").first()[0] or 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, creating its folder if needed."""
     file_system, location = _locate(spark, path)
@@ -75,6 +85,17 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def task_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Like :func:`task_file_system`, for a folder that was made or seen before the task began.
+
+    If the task cannot see it, the path is local to each machine and files would be scattered.
+    """
+    file_system, path = task_file_system(uri)
+    if uri.startswith("file:") and file_system.get_file_info(path).type != fs.FileType.Directory:
+        raise JobError(f"{uri} is not shared with the executors")
+    return file_system, path
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,7 @@ process. So tasks list, read and write the files themselves, spread by experimen
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from posixpath import dirname
@@ -31,6 +32,8 @@ KINDS = ("param", "tag", "metric")
 META_FILE = "meta.yaml"
 # A lone percent sign, which no escaped text contains, names the empty key.
 EMPTY_NAME = "%"
+# Seconds to wait before each attempt to write a file, so that a passing fault costs no run.
+WRITE_DELAYS = (0, 0.2, 1)
 
 
 def store_files(registry: Registry) -> DataFrame:
@@ -143,17 +146,20 @@ def _yaml(*columns: str) -> Column:
 
 
 def _write_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = files.task_file_system(root)
+    file_system, base = files.task_folder(root)
     ensure_folder = lru_cache(maxsize=100_000)(file_system.create_dir)
 
     def write(path: str, content: str) -> str | None:
-        try:
-            ensure_folder(f"{base}/{dirname(path)}")
-            with file_system.open_output_stream(f"{base}/{path}", compression=None) as stream:
-                stream.write(content.encode())
-        except OSError as error:
-            return str(error)
-        return None
+        for delay in WRITE_DELAYS:
+            time.sleep(delay)
+            try:
+                ensure_folder(f"{base}/{dirname(path)}")
+                with file_system.open_output_stream(f"{base}/{path}", compression=None) as stream:
+                    stream.write(content.encode())
+                return None
+            except OSError as error:
+                failure = str(error)
+        return failure
 
     for batch in batches:
         errors = list(map(write, batch["path"].to_pylist(), batch["content"].to_pylist()))
@@ -161,7 +167,7 @@ def _write_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = files.task_file_system(root)
+    file_system, base = files.task_folder(root)
     for batch in batches:
         for parent in batch["path"].to_pylist():
             children = file_system.get_file_info(fs.FileSelector(base + parent))
@@ -170,7 +176,7 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _read_runs(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = files.task_file_system(root)
+    file_system, base = files.task_folder(root)
     schema = pa.schema({"path": pa.string(), "content": pa.string()})
 
     def read(folder: str) -> Iterator[dict]:
