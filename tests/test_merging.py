@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import random_ticks, table, tick
+from tests.builders import random_feature_rows, random_ticks, table, tick
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import Interruption, fail_once
 from tickvol.config import Config
@@ -59,6 +59,59 @@ def test_a_merge_that_stops_while_replacing_partitions_loses_nothing(spark, outp
     assert_same_rows(LatestMetrics(spark, output).read(), [second[0], first[1]])
 
 
+def all_files(folder: str | Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_a_reader_sees_an_unfinished_merge_whole_and_writes_nothing(spark, output, monkeypatch):
+    rows = random_feature_rows(seed=1, count=500)
+    FeatureStore(spark, f"{output}/whole").merge(table(spark, "feature_rows", rows))
+    store = FeatureStore(spark, output)
+    store.merge(table(spark, "feature_rows", rows[:450]))
+    fail_once(monkeypatch, files, "write_json", lambda _, path, document: document == [])
+    with pytest.raises(Interruption):
+        store.merge(table(spark, "feature_rows", rows[450:]))
+    for file in Path(output, "features").glob("day=*08/*.parquet"):
+        file.unlink()
+
+    before = all_files(output)
+    assert_same_rows(store.read(), FeatureStore(spark, f"{output}/whole").read())
+    assert all_files(output) == before
+
+
+def test_a_small_load_of_metrics_leaves_the_stored_files_alone(spark, output):
+    entries = [(f"run {number}", "a", 1.0, 5, 0) for number in range(400)]
+    newer = [(run, key, 2.0, 6, 0) for run, key, *_ in entries[:40]]
+    store = LatestMetrics(spark, output)
+    store.merge(table(spark, "run_metrics", entries))
+    before = all_files(f"{output}/latest_metrics")
+    store.merge(table(spark, "run_metrics", [*newer, ("run 50", "a", 3.0, 4, 0)]))
+    assert all_files(f"{output}/latest_metrics") == before
+    assert_same_rows(store.read(), newer + entries[40:])
+
+    store.compact()
+    assert spark.read.parquet(f"{output}/recent_metrics").isEmpty()
+    assert_same_rows(store.read(), newer + entries[40:])
+
+
+def test_a_later_load_reads_no_more_of_the_index_than_an_early_one(spark, output, monkeypatch):
+    affected_cells, files_read = IncrementalTrainingSet._affected_cells, []
+
+    def counting(store, index, load):
+        files_read.append(len(index.inputFiles()))
+        return affected_cells(store, index, load)
+
+    monkeypatch.setattr(IncrementalTrainingSet, "_affected_cells", counting)
+    store, ticks = IncrementalTrainingSet(spark, output), []
+    for day, products in enumerate(["AAABBB", "AAA", "AAA", "AAA", "AAABBB"]):
+        numbered = enumerate(products, len(ticks))
+        load = [tick(n, day * DAY + 43200 + n, 100.0 + n % 4, product) for n, product in numbered]
+        store.merge(table(spark, "ticks", load), str(day))
+        ticks += load
+    assert len(set(files_read[1:])) == 1
+    assert_same_rows(store.read(), brute_force.training_rows(ticks))
+
+
 @pytest.mark.parametrize(("window", "horizon"), [(60, 60), (2000, 1000)])
 def test_every_load_leaves_the_training_set_of_all_ticks_so_far(spark, output, window, horizon):
     ticks = random_ticks(seed=window, count=500)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
 from tickvol.frames import materialize
+from tickvol.functions.numeric import holds
 from tickvol.functions.times import DAY, SECOND, floor_to, instant, utc_day
 from tickvol.operators.features import training_set
 from tickvol.operators.timeline import MIN_CHUNK
@@ -20,8 +22,8 @@ from tickvol.sources.tables import (
     MergeTable,
     by_day,
     partition_writer,
-    read_or_empty,
     read_partitions,
+    stored_partitions,
 )
 
 # A cell is one product's quarter of an hour. None spans two partitions of the table.
@@ -37,6 +39,10 @@ class IncrementalTrainingSet:
     A small index holds the first time and the last tick of every cell. It tells which cells a
     load can change and which tick precedes them, so a load reads and rewrites only the partitions
     that hold them. These are days, unless another ``layout`` by time is given.
+
+    The index has the same partitions, and for each the table ``last_ticks`` has every product's
+    last tick up to its end. One partition of that stands in for all earlier ones of the index, so
+    the cost of a load depends on how far back its ticks reach, not on the age of the table.
     """
 
     def __init__(
@@ -84,33 +90,72 @@ class IncrementalTrainingSet:
         if receipt and receipt["version"] > version:
             raise JobError(f"a fuller version of the load {load} has already been merged")
         if not receipt or receipt["version"] < version:
-            self._store_ticks(ticks, load)
-            rewritten = self._recompute(materialize(self._affected_cells(load)))
-            receipt = {"version": version, "rewritten": rewritten}
+            receipt = {"version": version, "rewritten": self._apply(ticks, load)}
             files.write_json(self._spark, path, receipt)
         return receipt["rewritten"]
 
+    def _apply(self, ticks: DataFrame, load: str) -> list[str]:
+        first, reached = self._earliest_periods(ticks)
+        if first is None:
+            return []
+        self._store_ticks(ticks, load)
+        periods = stored_partitions(self._spark, f"{self._folder}/index", "period")
+        index = self._index_since(reached, periods)
+        self._note_last_ticks(index, [period for period in periods if period >= first])
+        return self._recompute(materialize(self._affected_cells(index, load)))
+
+    def _earliest_periods(self, ticks: DataFrame) -> Row:
+        """The period of the first tick, and of the earliest cell that its neighbours can need."""
+        reach = (self._config.prediction_horizon + self._config.window_size) * SECOND + CELL_LENGTH
+        start = ticks.agg(F.min(F.unix_micros("ts")).alias("start"))
+        both = start.select(F.explode(F.array("start", F.col("start") - reach)).alias("micros"))
+        periods = both.select(F.timestamp_micros("micros").alias("ts"))
+        return periods.agg(F.max(self._layout.value), F.min(self._layout.value)).first()
+
     def _store_ticks(self, ticks: DataFrame, load: str) -> None:
         located = ticks.select(
             *self._tick_columns, self._layout.value.alias("period"), F.lit(load).alias("load")
         )
         partition_writer(located, "period", "load").parquet(f"{self._folder}/ticks")
-        index = located.groupBy("load", "product_id", _cell()).agg(
+        index = located.groupBy("period", "load", "product_id", _cell()).agg(
             F.min(F.unix_micros("ts")).alias("first_micros"),
             F.max_by(F.struct(*self._tick_columns), self._order()).alias("last_tick"),
         )
-        partition_writer(index, "load").parquet(f"{self._folder}/index")
+        partition_writer(index, "period", "load").parquet(f"{self._folder}/index")
+
+    def _index_since(self, start: str, periods: Sequence[str]) -> DataFrame:
+        """The index from the period ``start`` on, and each product's last entry before that."""
+        schema = (
+            "product_id string, cell bigint, first_micros bigint, "
+            f"last_tick struct<{self._tick_schema}>, period string, load string"
+        )
+
+        def read(name: str, values: Sequence[str]) -> DataFrame:
+            return read_partitions(self._spark, f"{self._folder}/{name}", schema, "period", values)
+
+        cut = bisect_left(periods, start)
+        return read("index", periods[cut:]).union(read("last_ticks", periods[:cut][-1:]))
+
+    def _note_last_ticks(self, index: DataFrame, periods: list[str]) -> None:
+        """Store each product's last index entry up to the end of each of the ``periods``."""
+        entry = F.struct("product_id", "cell", "first_micros", "last_tick", "load")
+        closing = index.groupBy("product_id", "period").agg(
+            F.max_by(entry, self._order("last_tick.")).alias("entry")
+        )
+        following = F.expr("lead(period) OVER (PARTITION BY product_id ORDER BY period)")
+        still_last = F.filter(
+            F.lit(periods),
+            lambda period: (period >= F.col("period")) & ~holds(period >= F.col("following")),
+        )
+        rows = closing.withColumn("following", following).select(
+            "entry.*", F.explode(still_last).alias("period")
+        )
+        partition_writer(rows, "period").parquet(f"{self._folder}/last_ticks")
 
-    def _affected_cells(self, load: str) -> DataFrame:
+    def _affected_cells(self, index: DataFrame, load: str) -> DataFrame:
         """The cells to read, whether each ``is_changed``, and any ``predecessor`` not read."""
         window = self._config.window_size * SECOND
         horizon = self._config.prediction_horizon * SECOND
-        index = read_or_empty(
-            self._spark,
-            f"{self._folder}/index",
-            "product_id string, cell bigint, first_micros bigint, "
-            f"last_tick struct<{self._tick_schema}>, load string",
-        )
         is_new, last_order = F.col("load") == load, self._order("last_tick.")
         # The windows below see one row per cell: a size set by the calendar, not the tick rate.
         cells = (
@@ -147,13 +192,15 @@ class IncrementalTrainingSet:
         if not rewritten:
             return rewritten
         changed = cells.where("is_changed").select(*CELL)
-        stored = self.table.read(rewritten).select("*", _cell())
         fresh = (
             training_set(self._context(cells, list(periods)), self._config, self._id)
             .select("*", _cell())
             .join(changed, CELL, "semi")
         )
-        self.table.replace(stored.join(changed, CELL, "anti").unionByName(fresh), rewritten)
+        self.table.rewrite(
+            rewritten,
+            lambda rows: rows.select("*", _cell()).join(changed, CELL, "anti").unionByName(fresh),
+        )
         return rewritten
 
     def _context(self, cells: DataFrame, periods: Sequence[str]) -> DataFrame:

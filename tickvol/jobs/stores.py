@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import small_frame
 from tickvol.operators.cleaning import current_feature_rows, with_target_origin
 from tickvol.operators.runs import latest_entries, nan_as_null
 from tickvol.schemas import FEATURE_ROW_NUMBERS, TABLES, typed
-from tickvol.sources.tables import MergeTable, by_day, by_hash
+from tickvol.sources.tables import MergeTable, by_day, by_hash, read_or_empty, save
+
+# Recent metrics are compacted once they have this share of the rows of the table behind them.
+COMPACTION_SHARE = 0.25
 
 
 class FeatureStore:
@@ -31,15 +35,31 @@ class FeatureStore:
 
 
 class LatestMetrics:
-    """Each run's newest value per metric. An older entry that arrives late changes nothing."""
+    """Each run's newest value per metric. An older entry that arrives late changes nothing.
+
+    Runs are spread evenly over the table ``latest_metrics``, so any merge would rewrite all of it.
+    Loads are therefore appended to ``recent_metrics``, which readers lay over the table, and are
+    compacted into it only when that costs a constant number of rows written per row loaded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
         path, schema = f"{folder}/latest_metrics", TABLES["run_metrics"]
         self._table = MergeTable(spark, path, schema, by_hash("run_id"))
 
     def merge(self, entries: DataFrame) -> None:
         """Merge a load of history entries; merging it again changes nothing."""
-        self._table.merge(entries, lambda old, new: latest_entries(old.unionByName(new)))
+        latest_entries(entries).write.mode("append").parquet(f"{self._folder}/recent_metrics")
+        if self._recent().count() >= COMPACTION_SHARE * self._table.read().count():
+            self.compact()
+
+    def compact(self) -> None:
+        """Move the recent entries into the table. A stop in between only leaves harmless copies."""
+        self._table.merge(self._recent(), lambda old, new: latest_entries(old.unionByName(new)))
+        save(small_frame(self._spark, [], TABLES["run_metrics"]), self._folder, "recent_metrics")
 
     def read(self) -> DataFrame:
-        return nan_as_null(self._table.read())
+        return nan_as_null(latest_entries(self._table.read().unionByName(self._recent())))
+
+    def _recent(self) -> DataFrame:
+        return read_or_empty(self._spark, f"{self._folder}/recent_metrics", TABLES["run_metrics"])

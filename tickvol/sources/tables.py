@@ -56,9 +56,21 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return _read(spark, path, TABLES[name])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_bytes: int | None = None
+) -> DataFrame:
     """A growing folder of Parquet files as a stream with the schema of the table ``name``."""
-    return spark.readStream.schema(TABLES[name]).parquet(folder, recursiveFileLookup=True)
+    return stream_folder(spark, folder, TABLES[name], max_bytes)
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, schema: str | StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """Parquet files as a stream. A batch takes the oldest up to ``max_bytes``; the rest wait."""
+    reader = spark.readStream.schema(schema)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -137,6 +149,11 @@ class BatchLog:
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, self._path, self._schema)
 
+    def read_others(self, batch: int | str) -> DataFrame:
+        """The rows of all batches but one, of which an earlier attempt may have left a part."""
+        others = set(stored_partitions(self._spark, self._path, "batch")) - {str(batch)}
+        return read_partitions(self._spark, self._path, self._schema, "batch", others)
+
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add the batch, unless an earlier attempt has completed it, and return it as stored."""
         folder = f"{self._path}/batch={batch}"
@@ -176,8 +193,8 @@ class MergeTable:
     """A plain partitioned Parquet folder whose partitions can be rewritten safely.
 
     Spark replaces partitions one at a time, so a stop in between could lose rows. The new
-    content is therefore staged beside the table first. Whoever opens the table next finishes an
-    interrupted replacement from there. A table has one writer at a time.
+    content is therefore staged beside the table first. Until a replacement is complete, readers
+    take those partitions from there, and the next writer finishes it. There is one at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
@@ -191,28 +208,33 @@ class MergeTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or the named ones."""
-        self._finish_replacement()
-        if partitions is None:
+        replaced = self._being_replaced()
+        if partitions is None and not replaced:
             return read_or_empty(self._spark, self._path, self._schema)
-        return read_partitions(self._spark, self._path, self._schema, self._layout.name, partitions)
+        wanted = set(self.partitions() if partitions is None else partitions)
+        rows = self._read_from(self._path, wanted - replaced)
+        return rows.union(self._read_from(self._staged, wanted)) if replaced else rows
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, in ascending order."""
-        self._finish_replacement()
-        return stored_partitions(self._spark, self._path, self._layout.name)
+        stored = stored_partitions(self._spark, self._path, self._layout.name)
+        return sorted(self._being_replaced().union(stored))
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``load`` falls in by ``combine(stored rows, load)``."""
         if partitions := self._layout.partitions_of(load):
-            self.replace(combine(self.read(partitions), load), partitions)
+            self.rewrite(partitions, lambda stored: combine(stored, load))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows that have the same keys."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows``, which may be derived from the table, the content of ``partitions``."""
-        rows = self._layout.arrange(rows.select(*self._columns))
+    def rewrite(
+        self, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Make ``revise(stored rows)`` the content of ``partitions``."""
+        self._finish_replacement()
+        rows = self._layout.arrange(revise(self.read(partitions)).select(*self._columns))
         stored = [value for value in self.partitions() if value in partitions]
         if not stored:
             partition_writer(rows, self._layout.name).parquet(self._path)
@@ -221,6 +243,14 @@ class MergeTable:
         files.write_json(self._spark, self._pending, stored)
         self._finish_replacement()
 
+    def _read_from(self, path: str, partitions: Collection[str]) -> DataFrame:
+        return read_partitions(self._spark, path, self._schema, self._layout.name, partitions)
+
+    def _being_replaced(self) -> set[str]:
+        if not (pending := files.read_json(self._spark, self._pending)):
+            return set()
+        return {*pending, *stored_partitions(self._spark, self._staged, self._layout.name)}
+
     def _finish_replacement(self) -> None:
         pending = files.read_json(self._spark, self._pending)
         if not pending:
