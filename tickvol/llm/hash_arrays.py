@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.llm.arrays import runs
-from tickvol.sources.files import task_file_system
+from tickvol.sources.files import make_folder, task_file_system, task_folder
 
 SHARD_ROWS = 1 << 19
 
@@ -83,13 +83,13 @@ def write_hash_arrays(rows: DataFrame, folder: str, shard_rows: int = SHARD_ROWS
         order = np.argsort(keys)
         arrays = {name: _narrowed(shard[name].to_numpy()[order]) for name in columns}
         batch, name = pa.record_batch({"key": keys[order], **arrays}), f"{uuid.uuid4().hex}.arrow"
-        file_system, path = task_file_system(folder)
-        file_system.create_dir(path)
+        file_system, path = task_folder(folder)
         with file_system.open_output_stream(f"{path}/{name}") as stream:
             with pa.ipc.new_file(stream, batch.schema) as writer:
                 writer.write_batch(batch)
         return pa.table({"shard": shard["shard"][:1], "name": [name], "rows": [len(keys)]})
 
+    make_folder(rows.sparkSession, folder)
     shard = F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32)
     by_shard = rows.withColumn("shard", shard).groupBy("shard")
     listed = by_shard.applyInArrow(write, "shard long, name string, rows long").collect()
