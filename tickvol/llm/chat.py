@@ -94,7 +94,7 @@ def chat_windows(
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` and its conversation's ``n_turns``, a block of turns at a time."""
+    """Add each turn's ``position`` and its conversation's ``n_turns``, block by block."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conv"),
@@ -111,7 +111,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
         }
     )
     in_block = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
-    joined = rows.withColumn("number", F.row_number().over(in_block)).join(blocks, ["conv", "block"])
+    numbered = rows.withColumn("number", F.row_number().over(in_block))
+    joined = numbered.join(blocks, ["conv", "block"])
     position = (F.col("before") + F.col("number") - 1).alias("position")
     return joined.select(F.col("conv.id").alias("conv_id"), position, "n_turns", "role", "text")
 

@@ -70,15 +70,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     with _prefix_index(docs, similarity) as index:
         members = index.buckets.withColumn("component", F.col("node"))
         links = index.verified(index.pairs_across(members, members))
-        for end in "ab":
-            names = index.classes.select(F.col("node").alias(end), F.col("first").alias(f"of_{end}"))
-            links = links.join(names, end)
+        links = _beside(links, index.classes, "first")
         ends = {"low": F.least("of_a", "of_b"), "high": F.greatest("of_a", "of_b")}
         links = links.withColumns(ends).select(
             id_of("low.doc_key").alias("class_a"), id_of("high.doc_key").alias("class_b"), "jaccard"
         )
-        rows = index.rows_with_first(index.classes)
-        rows = rows.select(id_of("doc_key").alias("doc_id"), id_of("first.doc_key").alias("class_id"))
+        rows = index.rows_with_first(index.classes).select(
+            id_of("doc_key").alias("doc_id"), id_of("first.doc_key").alias("class_id")
+        )
         return SimilarPairs(staged(links, "similar-pairs"), staged(rows, "equal-sets"))
 
 
@@ -109,8 +108,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         stage = index.stage
         roots = component_roots(index.verified(index.pairs_with_leaders()), stage)
 
-        followers = index.buckets.where("node != leader.node").withColumn("component", F.col("node"))
-        members = stage(_relabel(followers, "component", roots))
+        followers = index.buckets.where("node != leader.node")
+        members = stage(_relabel(followers.selectExpr("*", "node component"), "component", roots))
         sizes = members.groupBy("shingle", "component").count()
         largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("top"))
         outsiders = members.join(largest, "shingle").where("component != top.component")

@@ -72,7 +72,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     rows = packed(docs, F.struct("source").alias("key"), word_count("text").alias("size"), draw)
     with scratch(docs.sparkSession, "mix") as stage:
         sizes = stage(rows.drop("row"))
-        targets = stage(_water_fill(sizes.groupBy("key").agg(F.sum("size").alias("source_size")), mix))
+        sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
+        targets = stage(_water_fill(sources, mix))
         plan = staged(targets.join(_last_draws(sizes, targets), "key", "left"), "mix-plan")
     planned = rows.join(F.broadcast(plan) if plan.count() <= BROADCAST_ROWS else plan, "key")
     extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
@@ -113,8 +114,8 @@ def _water_fill(sources: DataFrame, mix: Mix) -> DataFrame:
 
     filled = levels.withColumn("target", F.least(cap, weight * F.max("level").over(everything)))
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
-    remainder = F.col("target") - epochs * size
-    return filled.select("key", size, "target", epochs.alias("epochs"), remainder.alias("remainder"))
+    remainder = (F.col("target") - epochs * size).alias("remainder")
+    return filled.select("key", size, "target", epochs.alias("epochs"), remainder)
 
 
 def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     last = strata.where("before < remainder AND remainder <= before + words").select(
         "key", "stratum", (F.col("remainder") - F.col("before")).alias("missing")
     )
-    draws = with_words_before(drawn.join(last, ["key", "stratum"], "semi"), "draw").join(last, "key")
+    inside = drawn.join(last, ["key", "stratum"], "semi")
+    draws = with_words_before(inside, "draw").join(last, "key")
     helps = F.col("before") + F.col("words") / 2 < F.col("missing")
     last_draw = F.coalesce(F.max(F.when(helps, F.col("draw"))), F.try_add(F.min("draw"), F.lit(-1)))
     return draws.groupBy("key").agg(last_draw.alias("last_draw"))

@@ -145,7 +145,8 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 def _lay_out(entries: DataFrame, n_entries: int, search: Search) -> _Layout:
     centroids = min(math.isqrt(n_entries // _ROWS_PER_CELL) + 1, _MAX_CENTROIDS)
-    quantiser = Quantiser.fit(_units(_sample(entries, search.training_rows, search.seed)), centroids)
+    sample = _sample(entries, search.training_rows, search.seed)
+    quantiser = Quantiser.fit(_units(sample), centroids)
 
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"cell": quantiser.cells(_units(batch))}) for batch in batches)
@@ -215,7 +216,8 @@ def _probe(
             starts, lengths = runs(shards[order])
             copies = batch.take(np.full(len(starts), row))
             copies = copies.append_column("shard", pa.array(shards[order][starts]))
-            yield copies.append_column("cells", pa.ListArray.from_arrays(offsets_of(lengths), cells))
+            by_shard = pa.ListArray.from_arrays(offsets_of(lengths), cells)
+            yield copies.append_column("cells", by_shard)
 
 
 def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
@@ -223,14 +225,14 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     best = _Best(probes, k)
     if len(probes) and len(entries):
         entries = entries.sort_by("cell")
-        ids, cells, units = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _units(entries)
-        visits = probes["cells"].combine_chunks()
-        order = np.argsort(visited := visits.flatten().to_numpy())
-        visited, visitors = visited[order].astype(np.int64), visits.value_parent_indices().take(order)
+        ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+        units, visits = _units(entries), probes["cells"].combine_chunks()
+        order = np.argsort(visited := visits.flatten().to_numpy().astype(np.int64))
+        visited, visitors = visited[order], visits.value_parent_indices().to_numpy()[order]
         for first, size in zip(*runs(cells)):
             low, high = np.searchsorted(visited, [cells[first], cells[first] + 1])
             inside = slice(first, first + size)
-            best.offer(visitors[low:high].to_numpy(), ids[inside], units[inside])
+            best.offer(visitors[low:high], ids[inside], units[inside])
     return best.table()
 
 

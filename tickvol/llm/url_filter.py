@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) ->
     longest decides, and among equally long ones blocking wins. If none fits, the rule is null and
     the verdict is ``default``. Each row is judged on its own, however long or often repeated.
     """
-    ranked = sorted(set(rules), key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
+    ranked = sorted(set(rules), key=lambda one: (-len(one.name), one.verdict != BLOCK, one.name))
     owners = [rule for rule in ranked for _ in rule.patterns]
     patterns = [pattern for rule in ranked for pattern in rule.patterns]
     if len("".join(patterns).encode()) > MAX_RULE_BYTES:
