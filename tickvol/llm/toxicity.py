@@ -8,7 +8,6 @@ how much likelier it is in toxic texts. Counting and fitting both use every labe
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tickvol.frames import computed_once, spread
 from tickvol.llm.arrays import GOLDEN, list_array, runs
@@ -31,6 +31,7 @@ _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
 _CHARACTERS_AT_ONCE = 1 << 18
 _EXAMPLES_PER_TASK = 20_000
+_SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,7 +67,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity(
-    examples: DataFrame, max_features: int = 50_000, min_evidence: float = 15, penalty: float = 1.0
+    examples: DataFrame, max_features: int = 50_000, min_evidence: float = 15, penalty: float = 10
 ) -> ToxicityModel:
     """Fit the model to rows ``text, toxic``; those whose label is not 0 or 1 are ignored.
 
@@ -102,7 +103,7 @@ def _gram_cells(text: bytes) -> Iterator[np.ndarray]:
     padded = f" {text.translate(_SPACED).decode(errors='replace').lower()} "
     for first in range(0, len(padded), _CHARACTERS_AT_ONCE):
         stretch = padded[first : first + _CHARACTERS_AT_ONCE + GRAM_LENGTHS[-1] - 1]
-        points = np.frombuffer(stretch.encode(f"utf-32-{sys.byteorder[0]}e"), np.uint32)
+        points = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
         rolled = points * GOLDEN
         for length in range(2, GRAM_LENGTHS.stop):
             rolled = (rolled[:-1] + points[length - 1 :]) * GOLDEN
@@ -110,9 +111,6 @@ def _gram_cells(text: bytes) -> Iterator[np.ndarray]:
                 yield (rolled >> np.uint64(64 - _CELL_BITS)).view(np.int64)
 
 
-_SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
-
-
 def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     values = np.sort(np.concatenate(parts, dtype=np.int32))
     return values[runs(values)[0]]
@@ -172,11 +170,9 @@ def _fit(rows: DataFrame, ratios: np.ndarray, penalty: float) -> tuple[np.ndarra
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.set_column(0, "features", vectors(batch["present"])) for batch in batches)
 
-    schema = rows.withColumn("present", F.lit(None).cast(VectorUDT())).toDF(
-        "features", "toxic", "count"
-    )
+    schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
     tasks = math.ceil(rows.count() / _EXAMPLES_PER_TASK)
-    design = rows.repartition(tasks).mapInArrow(scaled, schema.schema)
+    design = rows.repartition(tasks).mapInArrow(scaled, schema)
     fitted = LogisticRegression(
         labelCol="toxic", weightCol="count", regParam=penalty, standardization=False
     ).fit(design)
