@@ -9,8 +9,8 @@ from tests import brute_force
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import leaf_of
 from tests.builders import random_feature_rows, table
-from tickvol.models import fitting, newton
-from tickvol.models.boosting import BoostingSettings
+from tickvol.models import fitting
+from tickvol.models.boosting import TREES_PER_WAVE, BoostingSettings
 from tickvol.models.detectors import model_inputs
 from tickvol.operators.splits import spike_label
 from tickvol.schemas import FEATURES
@@ -50,16 +50,6 @@ def test_the_logistic_fit_is_the_minimum_of_its_objective(spark, scale):
     assert [residual.sum(), *(residual @ x + coefficients)] == pytest.approx([0] * 8, abs=1e-6)
 
 
-def test_a_warm_start_reaches_the_same_minimum_in_fewer_passes(spark, monkeypatch):
-    train = labelled(spark, 1, 20_000)
-    (cold,) = fitting.balanced_logistic_fits(train, F.lit(0)).values()
-    monkeypatch.setattr(newton, "WARM_START_ROWS", 15_000)
-    monkeypatch.setattr(newton, "WARM_START_SHARE", 0.5)
-    (warm,) = fitting.balanced_logistic_fits(train, F.lit(0)).values()
-    assert warm.point == pytest.approx(cold.point, rel=1e-6)
-    assert warm.iterations < cold.iterations
-
-
 def test_nothing_is_fitted_without_both_classes(spark):
     calm = labelled(spark, 1, 50).withColumn("label", F.lit(0))
     two_spikes = calm.withColumn("label", (F.col("row_id") < -48).cast("int"))
@@ -110,6 +100,35 @@ def test_boosted_leaves_are_newton_steps_after_all_earlier_trees(spark):
         margin += [leaf.leaf for leaf in leaves]
 
 
+def splits_of(tree, x, inside, number=0, depth=0):
+    """Each inner node with its depth and the rows on either side."""
+    node = tree[number]
+    if node.leaf is None:
+        left = x[:, node.feature_no] < node.cut
+        yield node, depth, inside & left, inside & ~left
+        yield from splits_of(tree, x, inside & left, node.left_no, depth + 1)
+        yield from splits_of(tree, x, inside & ~left, node.right_no, depth + 1)
+
+
+def test_every_split_has_weight_on_both_sides_and_gains_match_a_recount(spark):
+    train, settings = labelled(spark, 2, 3000), BoostingSettings(n_estimators=72, row_share=1.0)
+    model = fitting.fit_boosted(train, settings)
+    x, y = as_arrays(train)
+    weight = np.where(y, (len(y) - y.sum()) / y.sum(), 1)
+    outputs = [[leaf_of(tree, row).leaf for row in x] for tree in model.trees()]
+    p = sigmoid(np.cumsum([np.zeros(len(y)), *outputs], axis=0))
+    slopes, bends, gains = weight * (p - y), weight * p * (1 - p), np.zeros(len(FEATURES))
+    for number, tree in enumerate(model.trees()):
+        for node, depth, left, right in splits_of(tree, x, np.ones(len(y), bool)):
+            waves_finished = max(number // TREES_PER_WAVE + depth - settings.max_depth, 0)
+            when_chosen = bends[waves_finished * TREES_PER_WAVE]
+            assert min(when_chosen @ left, when_chosen @ right) >= settings.min_child_weight - 1e-9
+            sides = np.array([left, right, left | right])
+            merits = (sides @ slopes[number]) ** 2 / (sides @ bends[number] + settings.l2)
+            gains[node.feature_no] += max(merits @ [1, 1, -1], 0)
+    assert model.importances() == pytest.approx(gains / gains.sum(), abs=1e-4)
+
+
 def test_boosting_gives_the_same_trees_when_its_cache_is_lost(spark, monkeypatch):
     train, settings = labelled(spark, 5, 500), BoostingSettings(n_estimators=30, max_depth=2)
     undisturbed = fitting.fit_boosted(train, settings)

@@ -4,8 +4,8 @@ The method is that of Chen and Guestrin (2016). What it costs on a cluster is pa
 data, and growing one level of one tree per pass, as Spark ML does, takes 1,200 of them for 200
 trees of depth 6. Here trees grow in overlapping waves: each pass deepens every unfinished tree
 by a level, sets the leaves of the oldest wave and plants a new one, which takes 56 passes. Upper
-levels are thus chosen on slightly older gradients, but a tree's leaves always answer to all the
-trees before it.
+levels are thus chosen on slightly older gradients, but a tree's leaves and the gains that it
+reports always answer to all the trees before it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickvol.models.detectors import BoostedTrees, model_inputs
@@ -89,19 +89,18 @@ class _Tree:
         return node
 
     def histogram(self, bins: np.ndarray, drawn: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        """Derivative sums per feature, node and bin, for the root or else for the left children.
+        """Derivative sums per feature, node of the deepest level and bin.
 
-        A right child's sums are what its sibling leaves of their parent's.
+        Gradients change between passes, so no node's sums can be derived from its parent's.
         """
-        node = self.route(bins)
-        rows = np.flatnonzero(drawn & (node & 1 == 0))
-        offset, size = node.take(rows) * (BINS // 2), BINS << max(len(self.levels) - 1, 0)
+        rows = np.flatnonzero(drawn)
+        offset, size = self.route(bins).take(rows) * BINS, BINS << len(self.levels)
         cells = [offset + bins[feature].take(rows) for feature in self.features]
         sums = [[np.bincount(c, d, size) for c in cells] for d in derivatives.take(rows, axis=1)]
-        return np.float32(sums).reshape(2, len(cells), -1, BINS)
+        return np.array(sums, float).reshape(2, len(cells), -1, BINS)
 
-    def split(self, histogram: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-        """Add a level from gradient sums per feature, node and bin; return the gain per feature."""
+    def split(self, histogram: np.ndarray, settings: BoostingSettings) -> None:
+        """Add a level from derivative sums per feature, node and bin."""
         left = histogram.cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
@@ -115,7 +114,17 @@ class _Tree:
         self.levels.append((feature, last_left_bin))
         chosen = (..., position, np.arange(len(gain)), last_left_bin)
         self.set_leaves(np.stack([left[chosen], right[chosen]], axis=-1).reshape(2, -1), settings)
-        return np.bincount(feature, gain * splits, len(FEATURES))
+
+    def gains(self, sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+        """What the splits on each feature gain, given the derivative sums of the leaves."""
+        totals = np.zeros(len(FEATURES))
+        for feature, last_left_bin in reversed(self.levels):
+            left, right = sums[:, 0::2], sums[:, 1::2]
+            sums = left + right
+            apart, beside, whole = (g**2 / (h + settings.l2) for g, h in (left, right, sums))
+            gain = (apart + beside - whole).clip(0) * (last_left_bin != LAST_BIN)
+            totals += np.bincount(feature, gain, len(FEATURES))
+        return totals
 
     def set_leaves(self, sums: np.ndarray, settings: BoostingSettings) -> None:
         """Give each node of the deepest level the damped Newton step of its derivative sums."""
@@ -190,7 +199,6 @@ class _Ensemble:
         self._settings = settings
         self._request = _Request(held_out, positive_weight, (), (), ())
         self._unfinished: list[_Tree] = []
-        self._histograms: dict[_Tree, np.ndarray] = {}
         self.finished: list[_Tree] = []
         self.n_cached = 0
         self.gains = np.zeros(len(FEATURES))
@@ -212,20 +220,16 @@ class _Ensemble:
     def absorb(self, answers: Iterator[np.ndarray]) -> None:
         """Take this ensemble's part of the summed answers, in the order they were given."""
         settings, request = self._settings, self._request
-        parents, self._histograms = self._histograms, {}
         for tree in request.growing:
-            histogram = next(answers).astype(float)
-            if tree in parents:
-                siblings = np.stack([histogram, parents[tree] - histogram], axis=-2)
-                histogram = siblings.reshape(*histogram.shape[:2], -1, BINS)
-            self._histograms[tree] = histogram
-            self.gains += tree.split(histogram, settings)
+            tree.split(next(answers), settings)
         # The tasks measured each tree after the provisional leaves of those before it in the wave.
         # Settling these shifts its sums a little, through the rows that the leaves share.
         revisions = []
         for tree in request.full_grown:
             provisional, sums = tree.values, next(answers)
-            tree.set_leaves(sums + sum([next(answers) @ shift for shift in revisions]), settings)
+            sums = sums + sum([next(answers) @ shift for shift in revisions])
+            tree.set_leaves(sums, settings)
+            self.gains += tree.gains(sums, settings)
             revisions.append(tree.values - provisional)
         self.finished += request.full_grown
         self._unfinished = list(request.growing)
@@ -240,8 +244,8 @@ def fit_boosted_trees(
 ) -> list[BoostedTrees]:
     """Fit one ensemble per entry of ``held_out``, on the rows outside that ``fold``.
 
-    All ensembles share the same passes. Each must see both values of ``label``; its positives
-    are weighted so that the classes weigh the same.
+    All ensembles share the same passes, and their positives are weighted so that the classes
+    weigh the same. There are none unless each of them sees both values of ``label``.
     """
     rows = train.select(
         *(value.alias(name) for value, name in zip(model_inputs(), FEATURES)),
@@ -249,14 +253,14 @@ def fit_boosted_trees(
         (F.lit(NO_FOLD) if fold is None else fold).cast("tinyint").alias("fold"),
         F.hash(id_column).alias("row_hash"),
     )
-    sizes = rows.groupBy("fold", "label").count().collect()
-
-    def class_size(label: int, without: int | None) -> int:
-        return sum(count for f, l, count in sizes if l == label and f != without)
-
-    ensembles = [_Ensemble(f, class_size(0, f) / class_size(1, f), settings) for f in held_out]
-    cuts = _bin_cuts(rows)
-    work = len(ensembles) * sum(size["count"] for size in sizes)
+    classes = _describe_classes(rows, held_out)
+    if len(classes) < 2 or not all(size for row in classes for size in row.sizes):
+        return []
+    negatives, positives = classes
+    weights = np.divide(negatives.sizes, positives.sizes).tolist()
+    ensembles = [_Ensemble(f, weight, settings) for f, weight in zip(held_out, weights)]
+    cuts = [np.union1d(*both) for both in zip(negatives.quantiles, positives.quantiles)]
+    work = sum(negatives.sizes + positives.sizes)
     _boost(_blocks(rows, cuts, len(ensembles), work), ensembles, settings)
     return [
         BoostedTrees(
@@ -268,14 +272,16 @@ def fit_boosted_trees(
     ]
 
 
-def _bin_cuts(rows: DataFrame) -> list[np.ndarray]:
-    """Candidate cuts per feature: half at quantiles of either class, as both weigh the same."""
-    shares = np.arange(1, BINS // 2) / (BINS // 2)
-    by_class = [
-        rows.where(F.col("label") == label).approxQuantile(FEATURES, shares.tolist(), 0.1 / BINS)
-        for label in (0, 1)
-    ]
-    return [np.union1d(*quantiles) for quantiles in zip(*by_class)]
+def _describe_classes(rows: DataFrame, held_out: Sequence[int | None]) -> list[Row]:
+    """Per label, its ``sizes`` outside each fold and the ``quantiles`` of each feature.
+
+    Either class supplies half of the candidate cuts, as both weigh the same.
+    """
+    shares = ", ".join(f"{step / (BINS // 2)}D" for step in range(1, BINS // 2))
+    quantiles = (F.percentile_approx(x, F.expr(f"array({shares})"), 10 * BINS) for x in FEATURES)
+    sizes = (F.count_if(~F.col("fold").eqNullSafe(fold)) for fold in held_out)
+    summary = F.array(*sizes).alias("sizes"), F.array(*quantiles).alias("quantiles")
+    return sorted(rows.groupBy("label").agg(*summary).collect())
 
 
 def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], n_ensembles: int, work: int) -> RDD:

@@ -67,7 +67,7 @@ def fit_boosted(
     train: DataFrame, settings: BoostingSettings, id_column: str = "row_id"
 ) -> BoostedTrees | None:
     """The boosted detector, or None if a class is missing."""
-    return fit_boosted_trees(train, settings, id_column)[0] if smaller_class(train) else None
+    return next(iter(fit_boosted_trees(train, settings, id_column)), None)
 
 
 def fit_calibrated(

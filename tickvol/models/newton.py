@@ -15,17 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvol.frames import BROADCAST_ROWS, materialize, small_frame
+from tickvol.frames import BROADCAST_ROWS, cached, small_frame
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 # The last step is taken once it promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
-# Above this many rows the first steps are taken on a share of them. All rows then lead from there
-# to the same minimum in two or three passes instead of about ten.
-WARM_START_ROWS = 20_000_000
-WARM_START_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -90,25 +86,26 @@ def fit_log_odds(
     ``class_terms`` gets its numbers of negative and positive rows.
     """
     names = [f"x{position}" for position in range(1, len(inputs) + 1)]
-    design = rows.select(model, "label", *inputs).toDF("model", "label", *names)
-    tally = design.groupBy("model").agg(F.count("*") - F.sum("label"), F.sum("label")).collect()
-    fits = {
-        key: Fit(sizes, class_terms(*sizes), len(inputs), l2) for key, *sizes in tally if all(sizes)
-    }
-    if sum(fit.n_rows for fit in fits.values()) > WARM_START_ROWS:
-        few = materialize(design.sample(WARM_START_SHARE, seed=0))
-        columns, weaker = list(map(F.col, names)), l2 * WARM_START_SHARE
-        for key, rough in fit_log_odds(few, columns, F.col("model"), class_terms, weaker).items():
-            fits[key].point = rough.point
+    with cached(rows.select(model, "label", *inputs).toDF("model", "label", *names)) as design:
+        tally = design.groupBy("model").agg(F.count("*") - F.sum("label"), F.sum("label"))
+        fits = {
+            key: Fit(sizes, class_terms(*sizes), len(inputs), l2)
+            for key, *sizes in tally.collect()
+            if all(sizes)
+        }
+        _descend(design, ["1", *names], fits)
+    return fits
+
+
+def _descend(design: DataFrame, terms: Sequence[str], fits: dict[Hashable, Fit]) -> None:
     for iteration in range(MAX_ITERATIONS):
         unsettled = {key: fit for key, fit in fits.items() if not fit.converged}
         if not unsettled:
             log.info("%d logistic fit(s) converged after %d iterations", len(fits), iteration)
-            return fits
-        for key, *sums in _loss_sums(design, ["1", *names], unsettled).collect():
+            return
+        for key, *sums in _loss_sums(design, terms, unsettled).collect():
             fits[key].advance(*sums)
     log.warning("A logistic fit did not converge within %d iterations", MAX_ITERATIONS)
-    return fits
 
 
 def _loss_sums(design: DataFrame, terms: Sequence[str], fits: dict[Hashable, Fit]) -> DataFrame:
