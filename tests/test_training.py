@@ -1,4 +1,5 @@
 import json
+import time
 from pathlib import Path
 
 import numpy as np
@@ -107,6 +108,21 @@ def test_training_goes_on_when_a_variant_or_the_registry_fails(split, output, mo
         training.compare_variants(split, output, names=["boosted"])
 
 
+def test_the_new_model_is_served_even_if_the_baseline_is_slow(spark, split, output, monkeypatch):
+    train_model = training.train_model
+
+    def delayed(split, name, *arguments, **options):
+        time.sleep(name == "baseline")
+        return train_model(split, name, *arguments, **options)
+
+    monkeypatch.setattr(training, "train_model", delayed)
+    config = Config(model_type="logistic")
+    training.compare_variants(split, output, config, ["logistic", "baseline"])
+    no_local_models = ModelStore(spark, f"{output}/elsewhere")
+    served = load_serving_model(spark, no_local_models, f"{output}/registry", config)
+    assert served == ModelStore(spark, f"{output}/models").load("logistic")
+
+
 def test_each_backtest_fold_sees_only_its_past(spark, output):
     predictions = backtests.backtest_logistic(table(spark, "feature_rows", ROWS), output)
     assert predictions.count() == 750

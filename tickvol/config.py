@@ -31,7 +31,8 @@ class Config:
 
     ``train_test_split`` is the share of rows before the test period and ``validation_split`` the
     share of all rows, taken from the end of that stretch, that is held out for validation.
-    A topic that is not set becomes a folder inside the job's output.
+    A topic that is not set becomes a folder inside the job's output. A stream works through a
+    backlog in batches of up to ``max_batch_bytes`` of stored input.
     """
 
     window_size: int = 60
@@ -44,13 +45,14 @@ class Config:
     min_positive_ratio: float = 0.01
     random_seed: int = 42
     experiment_name: str = "spike_detection"
-    model_source: str = "local"
+    model_source: str = "latest"
     run_id: str | None = None
     model_type: str = "boosted"
     use_calibrated: bool = False
     raw_topic: str | None = None
     feature_topic: str | None = None
     prediction_topic: str | None = None
+    max_batch_bytes: int = 1 << 30
 
     def __post_init__(self) -> None:
         choices = {
@@ -63,6 +65,8 @@ class Config:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         if min(self.window_size, self.prediction_horizon) <= 0 or self.allowed_lateness < 0:
             raise ValueError("window and horizon must be positive and lateness not negative")
+        if self.max_batch_bytes < 1:
+            raise ValueError("max_batch_bytes must be positive")
         if not 0 <= self.validation_split < self.train_test_split <= 1:
             raise ValueError("expected 0 <= validation_split < train_test_split <= 1")
         if not 0 <= self.threshold_percentile <= 100:

@@ -29,7 +29,10 @@ log = logging.getLogger(__name__)
 def load_serving_model(
     spark: SparkSession, local: ModelStore, registry: str | None = None, config: Config = DEFAULTS
 ) -> StoredModel:
-    """The configured model from the run that ``model_source`` points to, or else the local one."""
+    """The configured model from a run in ``registry``, if one is given, or else the local one.
+
+    The run is the latest, unless ``model_source`` names one or asks for the local model.
+    """
     if registry and config.model_source != "local":
         try:
             runs = load_registry(spark, registry).of_experiment(config.experiment_name)

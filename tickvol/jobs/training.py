@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
@@ -46,9 +47,12 @@ class TrainedModel:
 
     def metrics(self, split_name: str) -> Row:
         """The metrics of one split, which are 0 or null if it has no rows."""
-        found = {row.split_name: row for row in self.report.collect()}
         nothing = dict.fromkeys(self.report.columns, 0) | {"roc_auc": None}
-        return found.get(split_name, Row(**nothing))
+        return self._by_split.get(split_name, Row(**nothing))
+
+    @cached_property
+    def _by_split(self) -> dict[str, Row]:
+        return {row.split_name: row for row in self.report.collect()}
 
 
 def fit_detector(
@@ -70,10 +74,10 @@ def train_model(
     output: str,
     config: Config = DEFAULTS,
     fit_on: Sequence[str] = ("train",),
+    run: Run | None = None,
 ) -> TrainedModel | None:
     """Run one training; None if the splits in ``fit_on`` do not suffice for the model."""
-    run_name = "baseline_zscore" if name == "baseline" else f"ml_model_{name}"
-    run, spark = Run(config.experiment_name, run_name), split.source.sparkSession
+    run, spark = run or _new_run(name, config), split.source.sparkSession
     detector = fit_detector(name, split.part(*fit_on), config, split.id_column)
     if detector is None:
         log.warning("Too few training rows or spikes to fit the model %r", name)
@@ -98,13 +102,16 @@ def compare_variants(
 ) -> DataFrame:
     """Train several models side by side on one split and list their test metrics.
 
-    A model that fails is logged and left out; the job itself fails only if all of them do.
+    The runs start in the order of ``names`` but with the configured model last, which makes it the
+    one to be served. A model that fails is logged and left out; the job fails only if all do.
     """
-    spark = split.source.sparkSession
+    spark, runs, previous = split.source.sparkSession, {}, None
+    for name in sorted(names, key=lambda name: name == config.model_name):
+        runs[name] = previous = _new_run(name, config, after=previous)
 
     def start(name: str) -> Future[TrainedModel | None]:
         task = inheritable_thread_target(spark)(train_model)
-        return pool.submit(task, split, name, output, config)
+        return pool.submit(task, split, name, output, config, run=runs[name])
 
     with ThreadPoolExecutor(len(VARIANTS)) as pool:
         outcomes = {name: start(name) for name in names}
@@ -174,6 +181,11 @@ def by_size(weights: Sequence[float]) -> dict[str, float]:
     return dict(sorted(zip(FEATURES, weights), key=lambda pair: (-abs(pair[1]), pair[0])))
 
 
+def _new_run(name: str, config: Config, after: Run | None = None) -> Run:
+    run_name = "baseline_zscore" if name == "baseline" else f"ml_model_{name}"
+    return Run(config.experiment_name, run_name, after)
+
+
 def _tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
     """Score all rows once; one ranking of them gives both the threshold and the areas."""
     kept = (split.id_column, "split_name", "label", "probability", "prediction")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvol.config import Config
 from tickvol.jobs.registry import export_runs, write_evaluation_report
 from tickvol.jobs.stores import LatestMetrics
 from tickvol.operators import runs
@@ -13,8 +12,6 @@ from tickvol.sources.run_log import load_registry
 from tickvol.sources.tables import load
 from tickvol.streaming.replay import in_loads
 
-LATEST_RUN = Config(model_source="latest")
-
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the active runs with their main results, ranked by recency and by test quality."""
@@ -29,7 +26,7 @@ def run_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each experiment's main and rollback model would be loaded from."""
     local_models = load(spark, data_dir, "model_artifacts")
-    return runs.serving_models(load_registry(spark, data_dir), local_models, LATEST_RUN)
+    return runs.serving_models(load_registry(spark, data_dir), local_models)
 
 
 def upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

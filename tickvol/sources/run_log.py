@@ -33,13 +33,16 @@ def artifact_folder(registry_folder: str, run_id: str) -> str:
 
 
 class Run:
-    """A training run, timed from its creation until it is recorded."""
+    """A training run, timed from its creation until it is recorded.
 
-    def __init__(self, experiment_name: str, run_name: str) -> None:
+    A run that is created ``after`` another starts strictly later, so it counts as the newer one.
+    """
+
+    def __init__(self, experiment_name: str, run_name: str, after: Run | None = None) -> None:
         self.run_id = uuid.uuid4().hex
         self._experiment_name = experiment_name
         self._run_name = run_name
-        self._start_time = _now()
+        self._start_time = max(_now(), after._start_time + 1) if after else _now()
 
     def record(self, folder: str, params: Mapping[str, object], metrics: DataFrame) -> None:
         """Append the finished run; ``metrics`` has ``metric_key`` and ``metric_value``.
