@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import table, tick
+from tests.builders import at, table, tick
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import fail_once
 from tickvol.models.store import ModelStore
@@ -21,7 +21,7 @@ from tickvol.sources.topics import feature_records
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
 from tickvol.streaming.monitors import FeatureDrift, InstanceStatus, SloWindows
 from tickvol.streaming.outcomes import OutcomeStream, side_by_side
-from tickvol.streaming.replay import as_stream
+from tickvol.streaming.replay import as_stream, drain
 from tickvol.streaming.scoring import LivePath, Prediction
 from tickvol.streaming.ticks import RollingFeatureStream, TickDeduplication
 
@@ -130,6 +130,54 @@ def test_deduplication(spark, output, deliveries, run_with_stops):
     assert job.state().tables["seen"].count() == 1
 
 
+def one_product_after_another() -> list:
+    """Two products' punctual ticks of the same period, and then the second product's again."""
+    ticks = [tick(n, n % 100, 100 + math.sin(n), "AB"[n // 100], delay=0) for n in range(200)]
+    return ticks + [row._replace(tick_id=row.tick_id + 100) for row in ticks[100:]]
+
+
+def test_deduplication_loses_nothing_of_a_disordered_source(
+    spark, output, deliveries, run_with_stops
+):
+    ticks = one_product_after_another()
+    streams = deliveries("ticks", ticks, cuts=(1 / 3, 2 / 3))
+    job = run_with_stops(lambda: TickDeduplication(spark, output), streams)
+    assert_same_rows(job.result(), ticks[:200])
+    assert (job.totals()["n_late"], job.totals()["n_repeated"]) == (0, 100)
+
+
+def test_overtaken_ticks_are_counted_apart_and_stored(spark, output, deliveries, run_with_stops):
+    ticks = one_product_after_another()[:200]
+    streams = deliveries("ticks", ticks, cuts=[0.5])
+    job = run_with_stops(lambda: RollingFeatureStream(spark, output), streams)
+    assert (job.totals()["n_late"], job.totals()["n_overtaken"]) == (0, 89)
+    assert_same_rows(spark.read.parquet(f"{output}/overtaken_ticks").drop("batch"), ticks[100:189])
+    assert {row.tick_id for row in job.result().collect()} == {*range(2, 100), *range(191, 200)}
+
+
+def test_an_arrival_time_in_the_future_does_not_silence_the_stream(spark, output, deliveries):
+    ticks = [tick(-1, 1e10, 100.0, "wrong clock"), *one_product_after_another()[:100]]
+    job = RollingFeatureStream(spark, output)
+    assert drain(job, deliveries("ticks", ticks, cuts=[0.5])).count() == 98
+    assert job.totals()["n_overtaken"] == 0
+
+
+def test_overtaken_predictions_are_counted_apart_and_stored(spark, output, data_dir, deliveries):
+    published = [(n, at(-n), at(-n), "A", 1, 0.9, 0.9, "boosted", None) for n in range(2)]
+    both = deliveries("prediction_log", published, [0.5]), deliveries("ticks", [], [0.5])
+    job = OutcomeStream(spark, output, load(spark, data_dir, "model_artifacts"))
+    drain(job, map(side_by_side, *both))
+    assert (job.totals()["n_dropped"], job.totals()["n_overtaken_predictions"]) == (0, 1)
+    assert spark.read.parquet(f"{output}/overtaken_predictions").first().prediction_id == 1
+
+
+def test_feed_health_counts_messages_that_come_days_out_of_order(
+    spark, output, data_dir, deliveries
+):
+    result = drain(FeedHealth(spark, output), deliveries("feed_messages", MESSAGES[::-1]))
+    assert_matches_sql(result, sql.statement("stream_feed_health"), data_dir)
+
+
 def test_prediction(spark, output, data_dir, deliveries, run_with_stops):
     model = ModelStore.among_tables(spark, data_dir).load("boosted")
 

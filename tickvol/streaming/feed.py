@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.frames import cached, materialize, spread
-from tickvol.functions.times import SECOND, iso_from_micros
+from tickvol.frames import cached, spread, with_sql
+from tickvol.functions.times import MINUTE, SECOND, iso_from_micros, period_start
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.operators.feed import classify_messages, kept_messages, stamp_messages, ticks_of
 from tickvol.sources import archive
@@ -22,6 +22,7 @@ from tickvol.streaming.job import (
     State,
     StreamJob,
 )
+from tickvol.streaming.monitors import CountingJob
 from tickvol.streaming.ticks import is_late
 
 
@@ -101,40 +102,39 @@ class Featurization(CarryOverJob):
             self._published.add(unpublished, batch)
 
 
-class FeedHealth(StreamJob):
-    """Keeps the table ``minutes`` of message, tick, fault and lateness counts up to date."""
+class FeedHealth(CountingJob):
+    """Keeps the table ``minutes`` of message, tick, fault and lateness counts up to date.
 
-    output_mode = "update"
+    Every message counts, in whatever order it arrives.
+    """
+
+    keys = ("minute_start",)
 
     def __init__(self, spark: SparkSession, output: str, config: Config = DEFAULTS) -> None:
         super().__init__(spark, output)
-        self._config = config
+        self._counts = {
+            "n_messages": F.count("*"),
+            "n_ticks": F.count("tick"),
+            "n_faulty": F.count("reason"),
+            "n_late": F.count_if(is_late(config, "tick.ts")),
+        }
         schema = (
             "minute_start timestamp, n_messages bigint, messages_per_s double, n_ticks bigint, "
-            "n_faulty bigint, n_other bigint, n_late bigint"
-        )
-        self._table = MergeTable(spark, f"{output}/minutes", schema, by_day("minute_start"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        n_messages, n_ticks, n_faulty = F.count("*"), F.count("tick"), F.count("reason")
-        return (
-            classify_messages(stream)
-            .withWatermark("received_at", "10 minutes")
-            .groupBy(F.window("received_at", "1 minute"))
-            .agg(
-                n_messages.alias("n_messages"),
-                (n_messages / 60).alias("messages_per_s"),
-                n_ticks.alias("n_ticks"),
-                n_faulty.alias("n_faulty"),
-                (n_messages - n_ticks - n_faulty).alias("n_other"),
-                F.count_if(is_late(self._config, "tick.ts")).alias("n_late"),
-            )
-            .withColumn("minute_start", F.col("window.start"))
-            .drop("window")
+            "n_faulty bigint, n_other bigint, n_late bigint, last_batch bigint"
         )
+        self.table = MergeTable(spark, f"{output}/minutes", schema, by_day("minute_start"))
+
+    def count(self, rows: DataFrame) -> DataFrame:
+        minute = period_start("received_at", MINUTE).alias("minute_start")
+        counts = (count.alias(name) for name, count in self._counts.items())
+        return classify_messages(rows).groupBy(minute).agg(*counts)
+
+    def sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self._counts]
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self._table.upsert(materialize(rows), ["minute_start"])
+    def derive(self, totals: DataFrame) -> DataFrame:
+        others = "n_messages - n_ticks - n_faulty"
+        return with_sql(totals, {"messages_per_s": "n_messages / 60", "n_other": others})
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read().drop("last_batch")

@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
 from tickvol.frames import small_frame
 from tickvol.sources import files
-from tickvol.sources.tables import read_or_empty, save
+from tickvol.sources.tables import BatchLog, read_or_empty, save
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +34,20 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
 
+    def batch_limit(self, config: Config = DEFAULTS) -> int | None:
+        """The bytes of input that a batch should take at most.
+
+        A job that needs arrival order takes all that has landed, since files that were written
+        together overlap in time and cutting between them would put their rows out of order.
+        """
+        return None if self.needs_arrival_order else config.max_batch_bytes
+
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """Process all input that is available and stop, or keep polling at ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -140,6 +150,20 @@ class CarryOverJob(StreamJob):
         """The state after the last finished batch."""
         return self._restore()[1]
 
+    def set_aside(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Keep rows that the job cannot use in the table ``name``, for a batch job to replay."""
+        table = BatchLog(self.spark, f"{self.output}/{name}", rows.schema.simpleString())
+        table.append(rows, batch)
+
+    def start_time(self, batch: int) -> int:
+        """When the batch was first attempted, in epoch microseconds; a repeat gets the same."""
+        path = f"{self.output}/state/started.json"
+        noted = files.read_json(self.spark, path)
+        if not noted or noted["batch"] != batch:
+            noted = {"batch": batch, "time": time.time_ns() // 1000}
+            files.write_json(self.spark, path, noted)
+        return noted["time"]
+
     def _restore(self) -> tuple[int, State]:
         markers = (files.read_json(self.spark, f"{self._slot(no)}/marker.json") for no in (0, 1))
         marker = max(filter(None, markers), key=lambda found: found["batch"], default=None)

@@ -25,18 +25,14 @@ YELLOW_SECONDS = 300
 
 
 class CountingJob(StreamJob):
-    """Adds every logged row exactly once to a table of counts, however late or often it comes.
+    """Adds each batch exactly once to a table of counts, however old its rows are."""
 
-    Copies share their ``ts``, so a batch is checked only against the ids of its own hours.
-    """
-
-    id_column: str
     keys: Sequence[str]
     table: MergeTable
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
-        """Additive counts of new, distinct rows per ``keys``."""
+        """Additive counts of new rows per ``keys``."""
 
     @abstractmethod
     def sums(self) -> list[Column]:
@@ -46,15 +42,9 @@ class CountingJob(StreamJob):
     def derive(self, totals: DataFrame) -> DataFrame:
         """Add the stored columns that follow from the counts."""
 
-    def process(self, rows: DataFrame, batch: int) -> Counts:
-        layout = by_hour("ts")
-        hours = layout.partitions_of(rows)
-        counted = IdLog(self.spark, f"{self.output}/seen", self.id_column, layout)
-        with cached(counted.unseen(rows.distinct(), hours, batch)) as unseen:
-            increments = self.count(unseen).withColumn("last_batch", F.lit(batch))
-            self.table.merge(materialize(increments), self._add)
-            counted.add(unseen, batch)
-        return {"n_rows": sum(hours.values())}
+    def process(self, rows: DataFrame, batch: int) -> Counts | None:
+        increments = self.count(rows).withColumn("last_batch", F.lit(batch))
+        self.table.merge(materialize(increments), self._add)
 
     def _add(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
         """Each stored row names the last batch that it includes, so none is added twice."""
@@ -67,7 +57,25 @@ class CountingJob(StreamJob):
         )
 
 
-class SloWindows(CountingJob):
+class DistinctCountingJob(CountingJob):
+    """Counts every logged row once, however often it comes.
+
+    Copies share their ``ts``, so a batch is checked only against the ids of its own hours.
+    """
+
+    id_column: str
+
+    def process(self, rows: DataFrame, batch: int) -> Counts:
+        layout = by_hour("ts")
+        hours = layout.partitions_of(rows)
+        counted = IdLog(self.spark, f"{self.output}/seen", self.id_column, layout)
+        with cached(counted.unseen(rows.distinct(), hours, batch)) as unseen:
+            super().process(unseen, batch)
+            counted.add(unseen, batch)
+        return {"n_rows": sum(hours.values())}
+
+
+class SloWindows(DistinctCountingJob):
     """Keeps the table ``windows`` of rolling error ratio and P95 latency up to date."""
 
     id_column = "request_id"
@@ -100,7 +108,7 @@ class SloWindows(CountingJob):
         return self.table.read().drop("n_slow", "latency_counts", "last_batch")
 
 
-class FeatureDrift(CountingJob):
+class FeatureDrift(DistinctCountingJob):
     """Keeps the table ``hours`` of each live input's stability index up to date."""
 
     id_column = "prediction_id"

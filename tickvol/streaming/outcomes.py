@@ -31,10 +31,12 @@ class OutcomeStream(CarryOverJob):
     """Appends each prediction's outcome to the table ``outcomes`` once its horizon is settled.
 
     Predictions arrive in the order of ``ts``; stale ones and those without a tick time are
-    dropped. The streams may advance at any relative speed. State holds the rows between the
-    slower and the faster stream and about three minutes before that.
+    dropped, and any that come out of order are kept in ``overtaken_predictions``. The streams may
+    advance at any relative speed. State holds the rows between the slower and the faster stream
+    and about three minutes before that.
     """
 
+    needs_arrival_order = True
     state_schemas = {
         "ticks": TABLES["ticks"],
         "predictions": (
@@ -55,16 +57,24 @@ class OutcomeStream(CarryOverJob):
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
         new_ticks = rows.where("tick IS NOT NULL").select("tick.*")
-        admitted = admit(new_ticks, state.mark("frontier"), self._config)
+        admitted = admit(self, new_ticks, state, self._config, batch)
         ticks = state.tables["ticks"].unionByName(admitted.ticks)
 
         arrived = rows.where("published IS NOT NULL").select("published.*")
         published, clock = F.unix_micros("ts"), state.mark("prediction_clock")
         is_fresh = holds(micros_between("feature_ts", "ts") <= STALE_DELAY * SECOND)
-        is_usable = is_fresh & (published >= clock)
-        clock, n_predictions, n_dropped = arrived.agg(
-            F.greatest(F.max(published), F.lit(clock)), F.count("*"), F.count_if(~is_usable)
-        ).first()
+        is_usable, is_overtaken = is_fresh & (published >= clock), is_fresh & (published < clock)
+        newest = F.max(F.when(published <= self.start_time(batch), published))
+        tally = arrived.agg(
+            F.greatest(newest, F.lit(clock)).alias("clock"),
+            F.count("*").alias("n_predictions"),
+            F.count_if(~is_fresh).alias("n_dropped"),
+            F.count_if(is_overtaken).alias("n_overtaken_predictions"),
+        )
+        counts = admitted.counts | tally.first().asDict()
+        clock = counts.pop("clock")
+        if counts["n_overtaken_predictions"]:
+            self.set_aside("overtaken_predictions", arrived.where(is_overtaken), batch)
         predictions = (
             state.tables["predictions"]
             .unionByName(arrived.where(is_usable).withColumn("is_rated", F.lit(False)))
@@ -81,7 +91,6 @@ class OutcomeStream(CarryOverJob):
         earliest_open = min(settled, clock - STALE_DELAY * SECOND)
         history = history_for(ticks, earliest_open, self._config, "tick_id")
         marks = {"frontier": admitted.frontier, "prediction_clock": clock}
-        counts = admitted.counts | {"n_predictions": n_predictions, "n_dropped": n_dropped}
         return State(marks, {"ticks": history, "predictions": remembered}), counts
 
     def flush(self, state: State) -> None:

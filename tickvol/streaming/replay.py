@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.functions.times import instant
-from tickvol.sources.tables import BatchLog
+from tickvol.sources.tables import BatchLog, stream_folder
 from tickvol.streaming.job import StreamJob
 
 LOADS = 2
@@ -25,12 +25,14 @@ def in_loads(rows: DataFrame, arrival: str, loads: int = LOADS) -> list[DataFram
     return [rows.where(start & ~end) for start, end in zip(passed, passed[1:])]
 
 
-def as_stream(loads: Iterable[DataFrame], folder: str) -> Iterator[DataFrame]:
+def as_stream(
+    loads: Iterable[DataFrame], folder: str, max_bytes: int | None = None
+) -> Iterator[DataFrame]:
     """Land the loads in ``folder`` one at a time, yielding the folder as a stream after each."""
     for number, load in enumerate(loads):
         spark = load.sparkSession
         BatchLog(spark, folder, load.schema.simpleString()).append(load, number)
-        yield spark.readStream.schema(load.schema).parquet(folder, recursiveFileLookup=True)
+        yield stream_folder(spark, folder, load.schema, max_bytes)
 
 
 def drain(job: StreamJob, streams: Iterable[DataFrame]) -> DataFrame:
@@ -48,4 +50,5 @@ def replay(
     encode: Callable[[DataFrame], DataFrame] = lambda load: load,
 ) -> DataFrame:
     """The job's final result over a whole table that arrives in the order of ``arrival``."""
-    return drain(job, as_stream(map(encode, in_loads(rows, arrival)), f"{job.output}/input"))
+    loads = map(encode, in_loads(rows, arrival))
+    return drain(job, as_stream(loads, f"{job.output}/input", job.batch_limit()))

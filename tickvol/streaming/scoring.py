@@ -66,6 +66,7 @@ class Prediction(StreamJob):
 class LivePath(CarryOverJob):
     """Archives the raw feed and publishes features and predictions for its punctual ticks."""
 
+    needs_arrival_order = True
     state_schemas = {"ticks": f"{tick_schema('message_id')}, received_at timestamp"}
 
     def __init__(
@@ -89,10 +90,10 @@ class LivePath(CarryOverJob):
         feed = spread(rows)
         archive.mirror(kept_messages(stamp_messages(feed)), f"{self.output}/archive", batch)
         messages = materialize(classify_messages(feed).drop("payload"))
-        frontier = state.mark("frontier")
-        admitted = admit(ticks_of(messages.where("NOT is_control")), frontier, self._config)
+        arrived = ticks_of(messages.where("NOT is_control"))
+        admitted = admit(self, arrived, state, self._config, batch)
         ticks = state.tables["ticks"].unionByName(admitted.ticks)
-        self._deliver(ticks, frontier, admitted.frontier, batch)
+        self._deliver(ticks, state.mark("frontier"), admitted.frontier, batch)
 
         tally = messages.selectExpr(
             "count(*) AS n_messages",

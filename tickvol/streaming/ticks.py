@@ -4,17 +4,21 @@ A tick is late if it arrives more than the allowed lateness after its own time.
 stream has reached some arrival time, no further tick can be older than that minus the lateness.
 This point is the *frontier*. It follows arrival times because a watermark on tick times would let
 one fast exchange clock discard everybody else's punctual ticks.
+
+A source that breaks this order can deliver a punctual tick behind the frontier. Such a tick is
+*overtaken*, not late, and is never lost. Deduplication still passes it on. The jobs whose rows it
+would have changed count it as ``n_overtaken`` and keep it in their table ``overtaken_ticks``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
-from tickvol.functions.times import SECOND, micros_between
+from tickvol.functions.times import SECOND, instant, micros_between
 from tickvol.operators.cleaning import TICK_IDENTITY, dedupe_ticks
 from tickvol.operators.features import rolling_features
 from tickvol.schemas import FEATURES, TABLES, feature_schema
@@ -24,16 +28,11 @@ from tickvol.streaming.job import END_OF_TIME, FINAL_BATCH, CarryOverJob, Counts
 
 @dataclass(frozen=True)
 class Admission:
-    """The punctual ticks of a micro-batch, and the frontier after it in epoch microseconds."""
+    """The usable ticks of a micro-batch, and the frontier after it in epoch microseconds."""
 
     ticks: DataFrame
     frontier: int
-    n_ticks: int
-    n_late: int
-
-    @property
-    def counts(self) -> Counts:
-        return {"n_ticks": self.n_ticks, "n_late": self.n_late}
+    counts: Counts
 
 
 def is_late(config: Config = DEFAULTS, ts: str = "ts") -> Column:
@@ -41,12 +40,33 @@ def is_late(config: Config = DEFAULTS, ts: str = "ts") -> Column:
     return micros_between(ts, "received_at") > config.allowed_lateness * SECOND
 
 
-def admit(ticks: DataFrame, frontier: int, config: Config) -> Admission:
-    """Set the late ticks aside, along with any that a disordered source sends after their turn."""
-    late = is_late(config) | (F.unix_micros("ts") < frontier)
-    reached = F.max(F.unix_micros("received_at")) - config.allowed_lateness * SECOND
-    tally = ticks.agg(F.greatest(reached, F.lit(frontier)), F.count("*"), F.count_if(late)).first()
-    return Admission(ticks.where(~late), *tally)
+def survey(job: CarryOverJob, ticks: DataFrame, frontier: int, config: Config, batch: int) -> Row:
+    """The new ``frontier``, the ``counts`` of a micro-batch and its ``oldest`` punctual time.
+
+    An arrival time that lies in the future cannot be true, and does not move the frontier.
+    """
+    time, arrival, late = F.unix_micros("ts"), F.unix_micros("received_at"), is_late(config)
+    newest = F.max(F.when(arrival <= job.start_time(batch), arrival))
+    reached = F.greatest(newest - config.allowed_lateness * SECOND, F.lit(frontier))
+    counts = F.struct(
+        F.count("*").alias("n_ticks"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(~late & (time < frontier)).alias("n_overtaken"),
+    )
+    oldest = F.min(F.when(~late, time))
+    return ticks.agg(reached, counts, oldest).toDF("frontier", "counts", "oldest").first()
+
+
+def admit(
+    job: CarryOverJob, ticks: DataFrame, state: State, config: Config, batch: int
+) -> Admission:
+    """Drop the late ticks of a micro-batch, and store the overtaken ones for a replay."""
+    found = survey(job, ticks, state.mark("frontier"), config, batch)
+    punctual = ticks.where(~is_late(config))
+    is_overtaken = F.unix_micros("ts") < state.mark("frontier")
+    if found.counts.n_overtaken:
+        job.set_aside("overtaken_ticks", punctual.where(is_overtaken), batch)
+    return Admission(punctual.where(~is_overtaken), found.frontier, found.counts.asDict())
 
 
 def settled_features(
@@ -68,6 +88,7 @@ def history_for(ticks: DataFrame, frontier: int, config: Config, id_column: str)
 class RollingFeatureStream(CarryOverJob):
     """Appends each tick's features to the table ``features`` once they can no longer change."""
 
+    needs_arrival_order = True
     state_schemas = {"ticks": TABLES["ticks"]}
 
     def __init__(self, spark: SparkSession, output: str, config: Config = DEFAULTS) -> None:
@@ -77,7 +98,7 @@ class RollingFeatureStream(CarryOverJob):
         self._features = BatchLog(spark, f"{output}/features", schema)
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
-        admitted = admit(rows, state.mark("frontier"), self._config)
+        admitted = admit(self, rows, state, self._config, batch)
         ticks = state.tables["ticks"].unionByName(admitted.ticks)
         self._deliver(ticks, state.mark("frontier"), admitted.frontier, batch)
         history = history_for(ticks, admitted.frontier, self._config, "tick_id")
@@ -96,9 +117,11 @@ class RollingFeatureStream(CarryOverJob):
 class TickDeduplication(CarryOverJob):
     """Appends the first copy of each punctual tick to the table ``ticks``.
 
-    A tick's identity is remembered only until the frontier passes it; any later copy is late.
+    A tick's identity stays in the state only until the frontier passes it. Overtaken ticks are
+    checked against the table itself.
     """
 
+    needs_arrival_order = True
     state_schemas = {"seen": "product_id string, ts timestamp, sequence_num bigint"}
 
     def __init__(self, spark: SparkSession, output: str, config: Config = DEFAULTS) -> None:
@@ -107,17 +130,19 @@ class TickDeduplication(CarryOverJob):
         self._ticks = BatchLog(spark, f"{output}/ticks", TABLES["ticks"])
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
-        admitted = admit(rows, state.mark("frontier"), self._config)
-        seen = state.tables["seen"]
-        unseen = dedupe_ticks(admitted.ticks).join(seen, list(TICK_IDENTITY), "left_anti")
-        kept = self._ticks.append(unseen, batch)
+        found = survey(self, rows, state.mark("frontier"), self._config, batch)
+        known = seen = state.tables["seen"]
+        if found.counts.n_overtaken:
+            known = self._ticks.read_others(batch).where(F.col("ts") >= instant(found.oldest))
+        firsts = dedupe_ticks(rows.where(~is_late(self._config)))
+        kept = self._ticks.append(firsts.join(known, list(TICK_IDENTITY), "left_anti"), batch)
         n_kept = kept.count()
-        n_repeated = admitted.n_ticks - admitted.n_late - n_kept
+        n_repeated = found.counts.n_ticks - found.counts.n_late - n_kept
         open_ticks = seen.unionByName(kept.select(*TICK_IDENTITY)).where(
-            F.unix_micros("ts") >= admitted.frontier
+            F.unix_micros("ts") >= found.frontier
         )
-        counts = {**admitted.counts, "n_repeated": n_repeated, "n_kept": n_kept}
-        return State({"frontier": admitted.frontier}, {"seen": open_ticks}), counts
+        counts = found.counts.asDict() | {"n_repeated": n_repeated, "n_kept": n_kept}
+        return State({"frontier": found.frontier}, {"seen": open_ticks}), counts
 
     def flush(self, state: State) -> None:
         """Ticks are passed on at once, so none is ever waiting."""
