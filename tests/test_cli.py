@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import table, tick
+from tests.builders import random_feature_rows, table, tick
 from tickvol import cli, commands
 from tickvol.sources.topics import decode_predictions, feature_records, open_topic
 
@@ -83,6 +83,40 @@ def test_a_rollback_scores_the_configured_topic_with_the_logistic_model(
     assert {row.model_type for row in published.collect()} == {"logistic"}
 
 
+@pytest.fixture
+def predict(spark, tickvol, data, tmp_path):
+    """Publishes numbered loads of 20 rows, runs the scorer and gives the ids scored so far."""
+    rows = random_feature_rows(seed=1, count=100, faults=0)
+
+    def run(loads: list[int], options: str) -> list[int]:
+        for number in loads:
+            messages = feature_records(table(spark, "feature_rows", rows[20 * number :][:20]))
+            open_topic(spark, f"{tmp_path}/topic").publish(messages.coalesce(1), number)
+        job = f"--models {data}/model_artifacts.parquet --output {tmp_path}/job"
+        assert tickvol(f"predict {job} --source {tmp_path}/topic{options}") == 0
+        published = decode_predictions(open_topic(spark, f"{tmp_path}/job/predictions").read())
+        return sorted(row.row_id - rows[0].row_id for row in published.collect())
+
+    return run
+
+
+def test_a_backlog_is_drained_in_bounded_batches(predict, tmp_path):
+    (tmp_path / "job.toml").write_text("max_batch_bytes = 1")
+    assert predict([0, 1, 2], f" --config {tmp_path}/job.toml") == list(range(60))
+    assert len(list(tmp_path.glob("job/predictions/batch=*"))) == 3
+
+
+def test_a_folder_topic_can_be_joined_at_its_newest_position(predict):
+    assert predict([0, 1], "?startingOffsets=latest") == []
+    assert predict([2], "?startingOffsets=latest") == list(range(40, 60))
+
+
+def test_the_topic_check_shows_the_fields_of_predictions(predict, tickvol, tmp_path, capsys):
+    predict([0], "")
+    assert tickvol(f"check-topic --source {tmp_path}/job/predictions") == 0
+    assert "boosted|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("line", "written"),
     [

@@ -17,6 +17,7 @@ from tickvol.errors import JobError
 from tickvol.frames import small_frame
 from tickvol.jobs.feed import replay_archive
 from tickvol.sources.feature_files import import_feature_files
+from tickvol.sources.files import task_folder
 from tickvol.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 
 KAFKA_ROW = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -98,6 +99,31 @@ def test_topic_addresses(spark):
     assert open_topic(spark, "topics/raw") == FolderTopic(spark, "topics/raw")
 
 
+def test_equal_bare_lines_get_distinct_ids_whatever_the_order_of_the_files(spark, tmp_path):
+    lines = [text for *_, text in as_messages(tick(n, n, 100.0 + n % 3) for n in range(6))]
+    lines += [lines[4]] * 2
+    results = []
+    for name, cut, ordered in [("a", 5, lines), ("b", 1, lines[::-1])]:
+        (tmp_path / f"{name}1.ndjson").write_text("\n".join(ordered[:cut]))
+        (tmp_path / f"{name}2.ndjson").write_text("\n".join(ordered[cut:]))
+        results.append(replay_archive(spark, [f"{tmp_path}/{name}?.ndjson"], f"{tmp_path}/{name}"))
+    assert len({row.message_id for row in results[0].collect()}) == 6
+    assert_same_rows(*results)
+
+
+def test_a_message_from_kafka_keeps_the_time_of_its_ingestion(spark):
+    stamps = [at(1.5).isoformat(), "unreadable", None]
+    values = [json.dumps({"ingestion_timestamp": stamp}).encode() for stamp in stamps] + [None]
+    rows = small_frame(spark, [(0, 0, at(90), None, value) for value in values], KAFKA_ROW)
+    assert_same_rows(from_kafka(rows).select("received_at"), [(at(1.5),), *[(at(90),)] * 3])
+
+
+def test_tasks_refuse_a_local_folder_that_they_cannot_see(tmp_path):
+    assert task_folder(f"file:{tmp_path}")[1] == str(tmp_path)
+    with pytest.raises(JobError, match="not shared"):
+        task_folder(f"file:{tmp_path}/on-another-machine")
+
+
 def test_kafka_rows_get_ids_that_are_unique_and_follow_their_offsets(spark):
     rows = [(partition, offset, at(0), b"A", b"{}") for offset in (0, 1) for partition in (0, 1)]
     assert_same_rows(
@@ -117,10 +143,11 @@ def test_the_kafka_connector_gets_the_address_and_its_options(spark, monkeypatch
     monkeypatch.setattr(DataStreamReader, "load", load)
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
     topic = open_topic(spark, "kafka://a:1/raw?startingOffsets=latest")
-    topic.stream()
+    topic.stream(max_bytes=1 << 20)
     topic.publish(topic.read(), 0)
     streamed, read, written = calls
     assert {call["kafka.bootstrap.servers"] for call in calls} == {"a:1"}
     assert (streamed["subscribe"], streamed["startingOffsets"]) == ("raw", "latest")
+    assert streamed["maxOffsetsPerTrigger"] == 2048
     assert (read["subscribe"], read["startingOffsets"]) == ("raw", "earliest")
     assert (written["topic"], written["kafka.acks"]) == ("raw", "all")

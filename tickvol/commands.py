@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvol.config import Config
 from tickvol.errors import JobError
+from tickvol.frames import settled
 from tickvol.jobs import evaluation, feed, monitoring, scoring, training
 from tickvol.jobs import registry as registry_jobs
 from tickvol.jobs.incremental import IncrementalTrainingSet
@@ -22,7 +23,7 @@ from tickvol.plans import named_queries
 from tickvol.sources import feature_files
 from tickvol.sources.run_log import load_registry
 from tickvol.sources.tables import read_features, read_table, save, stream_table
-from tickvol.sources.topics import Topic, open_topic
+from tickvol.sources.topics import Topic, decode_predictions, open_topic
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
 from tickvol.streaming.job import StreamJob
 from tickvol.streaming.monitors import FeatureDrift, InstanceStatus, SloWindows
@@ -51,9 +52,13 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 @command
 def check_topic(spark: SparkSession, source: str, minimum: int = 10) -> None:
-    """Show a topic's first messages, and fail if it holds too few."""
-    sample = sample_topic(open_topic(spark, source).read(), minimum)
+    """Show a topic's first messages and any predictions among them; fail if it holds too few."""
+    records = open_topic(spark, source).read()
+    sample = settled(sample_topic(records, minimum))
     _show(sample)
+    predictions = decode_predictions(records.join(sample, "message_id", "semi"))
+    if not (predictions := settled(predictions.dropna(subset="prediction"))).isEmpty():
+        _show(predictions.select("feature_ts", "product_id", "prediction", "score", "model_type"))
     total = next((row.total_messages for row in sample.take(1)), 0)
     if total < minimum:
         raise JobError(f"the topic holds {total} messages, fewer than {minimum}")
@@ -237,7 +242,7 @@ def ingest(
 ) -> None:
     """Stream: key, stamp, publish and archive the feed's market messages."""
     job = Ingestion(spark, output, _topic(spark, raw_topic or config.raw_topic))
-    _run(job, _stream(spark, source), interval)
+    _run(job, _stream(job, source, config), interval)
 
 
 @command
@@ -252,7 +257,7 @@ def featurize(
 ) -> None:
     """Stream: turn raw messages into stored and published feature rows with targets."""
     job = Featurization(spark, output, config, _topic(spark, feature_topic or config.feature_topic))
-    _run(job, _stream(spark, source or config.raw_topic), interval, final)
+    _run(job, _stream(job, source or config.raw_topic, config), interval, final)
 
 
 @command
@@ -273,7 +278,7 @@ def predict(
     model = scoring.load_serving_model(spark, ModelStore(spark, models), registry, config)
     topic = _topic(spark, prediction_topic or config.prediction_topic)
     job = Prediction(spark, output, model, threshold, topic)
-    _run(job, _stream(spark, source or config.feature_topic), interval)
+    _run(job, _stream(job, source or config.feature_topic, config), interval)
 
 
 @command
@@ -294,7 +299,7 @@ def live(
     model = scoring.load_serving_model(spark, ModelStore(spark, models), registry, config)
     topics = _topic(spark, config.feature_topic), _topic(spark, config.prediction_topic)
     job = LivePath(spark, output, model, config, threshold, *topics)
-    _run(job, _stream(spark, source), interval, final)
+    _run(job, _stream(job, source, config), interval, final)
 
 
 @command
@@ -343,21 +348,26 @@ def watch_feed(
     spark: SparkSession, source: str, output: str, config: Config, interval: str | None = None
 ) -> None:
     """Stream: count the feed's messages, ticks, faults and late ticks per minute."""
-    _run(FeedHealth(spark, output, config), _stream(spark, source), interval)
+    job = FeedHealth(spark, output, config)
+    _run(job, _stream(job, source, config), interval)
 
 
 @command
-def watch_slo(spark: SparkSession, requests: str, output: str, interval: str | None = None) -> None:
+def watch_slo(
+    spark: SparkSession, requests: str, output: str, config: Config, interval: str | None = None
+) -> None:
     """Stream: keep rolling error ratio and P95 latency up to date."""
-    _run(SloWindows(spark, output), stream_table(spark, requests, "api_requests"), interval)
+    logged = stream_table(spark, requests, "api_requests", config.max_batch_bytes)
+    _run(SloWindows(spark, output), logged, interval)
 
 
 @command
 def watch_instances(
-    spark: SparkSession, requests: str, output: str, interval: str | None = None
+    spark: SparkSession, requests: str, output: str, config: Config, interval: str | None = None
 ) -> None:
     """Stream: keep each instance's model version and last success up to date."""
-    _run(InstanceStatus(spark, output), stream_table(spark, requests, "api_requests"), interval)
+    logged = stream_table(spark, requests, "api_requests", config.max_batch_bytes)
+    _run(InstanceStatus(spark, output), logged, interval)
 
 
 @command
@@ -372,7 +382,7 @@ def watch_drift(
     """Stream: compare live model inputs with the training distribution, hour by hour."""
     rows = read_features(spark, features)
     job = FeatureDrift(spark, output, rows.where(split_periods(rows, config)["train"]))
-    _run(job, stream_table(spark, predictions, "prediction_log"), interval)
+    _run(job, stream_table(spark, predictions, "prediction_log", config.max_batch_bytes), interval)
 
 
 def _run(job: StreamJob, stream: DataFrame, interval: str | None, final: bool = False) -> None:
@@ -383,10 +393,10 @@ def _run(job: StreamJob, stream: DataFrame, interval: str | None, final: bool =
         print(f"{name}: {total:.0f}")
 
 
-def _stream(spark: SparkSession, address: str | None) -> DataFrame:
+def _stream(job: StreamJob, address: str | None, config: Config) -> DataFrame:
     if not address:
         raise JobError("name the topic to read with --source or in the configuration")
-    return open_topic(spark, address).stream()
+    return open_topic(job.spark, address).stream(job.batch_limit(config), job.output)
 
 
 def _topic(spark: SparkSession, address: str | None) -> Topic | None:

@@ -14,7 +14,7 @@ from tickvol.jobs.reports import records, write_report
 from tickvol.operators.features import training_set
 from tickvol.operators.feed import classify_messages, faults_of, ticks_of
 from tickvol.operators.profiles import target_summary
-from tickvol.sources.archive import scan_archive
+from tickvol.sources.archive import number_copies, scan_archive
 from tickvol.sources.tables import save, save_by_day
 
 
@@ -45,10 +45,11 @@ def replay_archive(
     scan = scan_archive(spark, patterns)
     lines = materialize(
         classify_messages(scan.feed).select(
-            "message_id", "received_at", "tick", "reason", "file", "defect"
+            "message_id", "received_at", "tick", "reason", "file", "is_bare", "defect"
         )
     )
-    features = training_set(ticks_of(lines), config, "message_id")
+    bare, enveloped = (ticks_of(lines.where(kind)) for kind in ("is_bare", "NOT is_bare"))
+    features = training_set(enveloped.union(number_copies(bare)), config, "message_id")
     if not allow_empty and features.isEmpty():
         raise JobError(f"the {ticks_of(lines).count()} ticks in the raw files yield no features")
     table = save_by_day(features, output, "features")

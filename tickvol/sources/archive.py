@@ -34,7 +34,8 @@ AS_FEED = {"ingestion_timestamp": "received_at", "message": "payload"}
 class ArchiveScan:
     """The lines of some archive files as a feed, and the number of files that were found.
 
-    The feed also has each line's ``file`` and ``defect``: ``blank``, ``malformed`` or null.
+    The feed also has each line's ``file``, whether it ``is_bare``, and its ``defect``: ``blank``,
+    ``malformed`` or null. Equal bare lines share an id until :func:`number_copies` parts them.
     """
 
     feed: DataFrame
@@ -79,6 +80,14 @@ def scan_archive(spark: SparkSession, patterns: Sequence[str]) -> ArchiveScan:
         "entry.received_at",
         F.when(is_readable, F.col("entry.payload")).alias("payload"),
         "file",
+        (~is_envelope).alias("is_bare"),
         F.when(~is_readable, defect).alias("defect"),
     )
     return ArchiveScan(feed, len(lines.inputFiles()))
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Give each of several equal rows a ``message_id`` of its own, whatever their order."""
+    counted = rows.groupBy(*rows.columns).count()
+    copies = counted.withColumn("copy", F.explode(F.expr("sequence(1L, count)")))
+    return copies.withColumn("message_id", F.xxhash64("message_id", "copy")).select(*rows.columns)

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from tickvol.config import KAFKA_PREFIX
 from tickvol.frames import computed_once
-from tickvol.functions.times import ISO_OPTIONS, parse_iso
+from tickvol.functions.times import ISO_OPTIONS, instant, parse_iso
 from tickvol.schemas import FEATURE_MESSAGE, FEATURE_ROW_NUMBERS, PREDICTION_MESSAGE
-from tickvol.sources.tables import BatchLog
+from tickvol.sources import files
+from tickvol.sources.tables import BatchLog, stream_folder
 
 # A record is a feed message with a key, so the feed operators read any topic.
 RECORD = "message_id bigint, received_at timestamp, message_key string, payload string"
 _JSON_OPTIONS = {**ISO_OPTIONS, "ignoreNullFields": "false"}
+_FROM_LATEST = "?startingOffsets=latest"
+# Kafka limits a batch by its number of messages, of which this is the usual size.
+_MESSAGE_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -26,15 +30,27 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    from_latest: bool = False
 
     def read(self) -> DataFrame:
         """All records from the earliest position."""
         return BatchLog(self.spark, self.path, RECORD).read()
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the earliest position."""
-        reader = self.spark.readStream.schema(RECORD)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def stream(self, max_bytes: int | None = None, progress: str | None = None) -> DataFrame:
+        """The records as a stream, in batches of up to ``max_bytes``.
+
+        With ``from_latest``, the files that are there already are skipped. That position is noted
+        in the reader's ``progress`` folder, so that a restart misses nothing published since.
+        """
+        records = stream_folder(self.spark, self.path, RECORD, max_bytes)
+        if not self.from_latest:
+            return records
+        noted = progress and files.read_json(self.spark, f"{progress}/start.json")
+        if not noted:
+            noted = {"after": files.last_modified(self.spark, self.path)}
+            if progress:
+                files.write_json(self.spark, f"{progress}/start.json", noted)
+        return records.where(F.col("_metadata.file_modification_time") > instant(noted["after"]))
 
     def publish(self, records: DataFrame, batch: int | str) -> None:
         BatchLog(self.spark, self.path, RECORD).append(records, batch)
@@ -57,9 +73,14 @@ class KafkaTopic:
         options = self._reader_options() | {"startingOffsets": "earliest"}
         return from_kafka(self.spark.read.load(format="kafka", **options))
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, by default from the earliest position."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._reader_options()))
+    def stream(self, max_bytes: int | None = None, progress: str | None = None) -> DataFrame:
+        """The records as a stream, by default from the earliest position.
+
+        Batches have about ``max_bytes``. The connector keeps its own note of where it started.
+        """
+        limit = {"maxOffsetsPerTrigger": -(-max_bytes // _MESSAGE_BYTES)} if max_bytes else {}
+        options = limit | self._reader_options()
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, batch: int | str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
@@ -79,18 +100,27 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``address``.
+
+    A folder takes one of Kafka's options too: ``?startingOffsets=latest``.
+    """
     if not address.startswith(KAFKA_PREFIX):
-        return FolderTopic(spark, address)
+        folder = address.removesuffix(_FROM_LATEST)
+        return FolderTopic(spark, folder, from_latest=folder != address)
     parts = urlsplit(address)
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as records. The id holds the offset above a 16-bit partition."""
-    return rows.select(
+    """Rows of the Kafka source as records. The id holds the offset above a 16-bit partition.
+
+    A message arrived at its ``ingestion_timestamp``, if it has one, so the time that it has spent
+    in earlier jobs does not make it late.
+    """
+    stamp = F.get_json_object(F.col("value").cast("string"), "$.ingestion_timestamp")
+    return rows.withColumn("stamp", stamp).select(
         (F.shiftleft("offset", 16) + F.col("partition")).alias("message_id"),
-        F.col("timestamp").alias("received_at"),
+        F.coalesce(parse_iso(F.col("stamp")), "timestamp").alias("received_at"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
     )
