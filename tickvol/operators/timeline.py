@@ -122,9 +122,10 @@ def along_timeline(
     timed = rows.selectExpr("* EXCEPT (ts)", "unix_micros(ts) AS micros")
     first, last = _floor(f"micros - {ahead}", length), _floor(f"micros + {back}", length)
     chunked = _into_chunks(timed, first, last, length)
-    bursts = _bursts(chunked)
+    stretches = _stretches(timed, first, last, order, predecessor)
+    bursts = _bursts(_into_chunks(stretches, "first_chunk", "segment", length))
     if predecessor:
-        chunked = chunked.unionByName(_predecessors(timed, predecessor, order, length, back))
+        chunked = chunked.unionByName(_predecessors(stretches, length))
 
     # Adaptive execution sizes tasks by their bytes, which understates the work of these windows.
     tasks = shuffle_partitions(rows.sparkSession)
@@ -147,21 +148,33 @@ def _into_chunks(rows: DataFrame, first: str, last: str, length: int) -> DataFra
     return with_sql(rows, {"chunk": f"explode(sequence({first}, {last}, {length}L))"})
 
 
-def _predecessors(
-    rows: DataFrame, qualifies: str, order: Sequence[str], length: int, back: int
+def _stretches(
+    rows: DataFrame, first: str, last: str, order: Sequence[str], qualifies: str | None
 ) -> DataFrame:
+    """The ``size`` of each run of rows that go to the chunks from ``first_chunk`` to ``segment``.
+
+    Given a condition, the same scan finds each run's last ``row`` that ``qualifies``, and the
+    summary is stored because it then has two uses.
+    """
+    keys = {"first_chunk": first, "segment": last}
+    stretches, size = with_sql(rows, keys).groupBy("product_id", *keys), F.expr("count(*) AS size")
+    if not qualifies:
+        return stretches.agg(size)
+    last_row = Last(f"struct({', '.join(rows.columns)})").where(qualifies)
+    return materialize(stretches.agg(size, F.expr(f"{last_row.summary(order)} AS row")))
+
+
+def _predecessors(stretches: DataFrame, length: int) -> DataFrame:
     """For each chunk, the product's last qualifying row before anything that the chunk holds.
 
     A segment runs from where one chunk's copied rows start to where the next one's do. The last
     row by its end goes to the chunks that may begin with a row of the product's next segment. The
     window sees one row per segment, so its size depends on the calendar and not on the tick rate.
     """
-    last_row = Last(f"struct({', '.join(rows.columns)})").where(qualifies)
     in_order = "OVER (PARTITION BY product_id ORDER BY segment)"
     last_rows = (
-        with_sql(rows, {"segment": _floor(f"micros + {back}", length)})
-        .groupBy("product_id", "segment")
-        .agg(F.expr(f"{last_row.summary(order)} AS row"))
+        stretches.groupBy("product_id", "segment")
+        .agg(F.expr(f"{Last('row').summary(['first_chunk'])} AS row"))
         .selectExpr(
             "segment",
             f"last(row) IGNORE NULLS {in_order} AS row",
@@ -173,16 +186,16 @@ def _predecessors(
     return _into_chunks(last_rows, first_chunk, "following", length).select("row.*", "chunk")
 
 
-def _bursts(chunked: DataFrame) -> DataFrame | None:
+def _bursts(stretches: DataFrame) -> DataFrame | None:
     """The chunks with over twice a task's share of the rows, copies included.
 
     There are fewer of them than there are tasks.
     """
-    spark = chunked.sparkSession
+    spark = stretches.sparkSession
     tasks = shuffle_partitions(spark)
-    sizes = chunked.groupBy(*CHUNK_KEY).agg(F.expr("count(*) AS size"))
+    sizes = stretches.groupBy(*CHUNK_KEY).agg(F.expr("sum(size) AS size"))
     largest = sizes.where(f"size > {BURST_ROWS}").orderBy("size", ascending=False).take(tasks)
-    fair_share = chunked.count() / tasks if largest else 0
+    fair_share = stretches.agg(F.sum("size")).first()[0] / tasks if largest else 0
     bursts = [(row.product_id, row.chunk) for row in largest if row.size > 2 * fair_share]
     if not bursts:
         return None
