@@ -4,8 +4,8 @@
    with equal anchors. Only the anchors' hashes are shuffled, to learn which occur again.
 2. The fragments with such anchors meet by anchor. Each task sorts their suffixes and scans the
    tree of common-prefix intervals for maximal repeats and all their occurrences.
-3. An anchor with more than ``bucket_limit`` fragments never meets in a task. Its equal fragments,
-   and then the equal windows of the different ones, are found by partial aggregation.
+3. An anchor with more than ``bucket_limit`` fragments is salted into buckets of about that size.
+   The strings that come first in such a bucket are then compared across buckets, by a 128-bit hash.
 
 Texts are UTF-8 bytes, a null text is empty, and no match crosses documents. "Earlier" means a
 smaller ``doc_id``, with null last, or an earlier start in the same text. Different texts under one
@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickvol.frames import broadcast_if_small, spread
 from tickvol.llm.arrays import flat_bytes, merged_spans, offsets_of, ranges, runs, whole_groups
@@ -35,6 +37,7 @@ _BLOCK_FRAGMENTS = 1024
 _ROWS_AT_ONCE = 1 << 16
 _PLACE = [*IDENTITY, "start"]
 _PLACE_SCHEMA = "doc_key long, text_key long, start long"
+_FINDINGS = f"{_PLACE_SCHEMA}, length long, first_key long, first_start long, window binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -49,24 +52,18 @@ def maximal_repeats(
     of ``min_length`` bytes is a group of its own. An empty table gives no rows.
     """
 
-    def listed(block: pa.RecordBatch, found: Occurrences) -> dict[str, np.ndarray]:
-        first = _places(block, found.first_fragment, found.first_offset)
+    def listed(block: pa.RecordBatch, found: Occurrences) -> Iterator[dict]:
+        is_salted = block["is_salted"].to_numpy(zero_copy_only=False)
+        whole = Occurrences(*(values[~is_salted[found.fragment]] for values in found))
+        first = _places(block, whole.first_fragment, whole.first_offset)
         named = {"first_key": first["doc_key"], "first_start": first["start"]}
-        return _places(block, found.fragment, found.offset) | named | {"length": found.length}
+        yield _places(block, whole.fragment, whole.offset) | named | {"length": whole.length}
+        yield _open_windows(block, min_length, np.zeros((len(block), min_length), bool))
 
     with scratch(docs.sparkSession, "repeats") as stage:
-        calm, crowded = _shared_fragments(docs, min_length, bucket_limit, stage)
-        schema = f"{_PLACE_SCHEMA}, first_key long, first_start long, length long"
-        windows = _repeated_windows(stage(_variants(crowded)), min_length)
-        copies = crowded.select(*_PLACE, _digest("text").alias("variant"))
-        in_crowds = copies.join(windows.drop(*_PLACE), "variant").select(
-            *IDENTITY,
-            (F.col("start") + F.col("offset")).alias("start"),
-            F.col("first.doc_key").alias("first_key"),
-            F.col("first.start").alias("first_start"),
-            F.lit(min_length).alias("length"),
-        )
-        found = _scan(calm, min_length, listed, schema).unionByName(in_crowds)
+        settled, windows = _scan(docs, min_length, bucket_limit, listed, stage)
+        named = {"first_key": F.col("first.doc_key"), "first_start": F.col("first.start")}
+        found = settled.union(windows.withColumns(named).select(settled.columns))
         group = [id_of("first_key").alias("first_doc_id"), "first_start", "length"]
         return staged(found.select(*group, id_of("doc_key").alias("doc_id"), "start"), "repeats")
 
@@ -80,17 +77,20 @@ def with_repeated_spans(
     null or short one, has an empty list. They do not depend on ``bucket_limit``.
     """
 
-    def later(block: pa.RecordBatch, found: Occurrences) -> dict[str, np.ndarray]:
-        stride = 2 * min_length
+    def later(block: pa.RecordBatch, found: Occurrences) -> Iterator[dict]:
         is_later = found.fragment != found.first_fragment
-        starts = (found.fragment * stride + found.offset)[is_later]
-        starts, ends = merged_spans(starts, starts + found.length[is_later])
-        return _places(block, *np.divmod(starts, stride)) | {"length": ends - starts}
+        starts = (found.fragment * min_length + found.offset)[is_later]
+        starts, ends = merged_spans(starts, starts + found.length[is_later] - min_length + 1)
+        lengths = {"length": ends - starts + min_length - 1}
+        yield _places(block, *np.divmod(starts, min_length)) | lengths
+        came_before = np.zeros((len(block), min_length), bool)
+        came_before.ravel()[ranges(starts, ends - starts)] = True
+        yield _open_windows(block, min_length, came_before)
 
     with scratch(docs.sparkSession, "repeats") as stage:
-        calm, crowded = _shared_fragments(docs, min_length, bucket_limit, stage)
-        spans = _scan(calm, min_length, later, f"{_PLACE_SCHEMA}, length long")
-        spans = spans.unionByName(_later_in_crowds(crowded, min_length, stage))
+        settled, windows = _scan(docs, min_length, bucket_limit, later, stage)
+        windows = windows.where(F.struct(*_PLACE) != F.col("first"))
+        spans = settled.union(windows.select(settled.columns))
         span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
         merged = F.arrow_udf(_merge_each, _SPANS)(F.collect_list(span)).alias("repeated_spans")
         findings = staged(spans.groupBy(*IDENTITY).agg(merged), "repeated-spans")
@@ -131,27 +131,67 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return with_repeated_spans(nested, min_length).select(row.alias("row")).select("row.*")
 
 
-def _shared_fragments(
-    docs: DataFrame, window: int, bucket_limit: int, stage: Stage
+def _scan(
+    docs: DataFrame,
+    window: int,
+    bucket_limit: int,
+    report: Callable[[pa.RecordBatch, Occurrences], Iterable[dict]],
+    stage: Stage,
 ) -> tuple[DataFrame, DataFrame]:
-    """The fragments whose anchor occurs again: up to ``bucket_limit`` times, and more often."""
-    if window < 2:
-        raise ValueError("min_length must be at least 2")
+    """Build a suffix array for each block of buckets and ``report`` on its maximal repeats.
+
+    Returns the reported rows without a ``window``, and those whose window recurs among the reports,
+    with its ``first`` place.
+    """
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "bucket", _BLOCK_FRAGMENTS):
+            ordered = group.sort_by([(name, "ascending") for name in _PLACE])
+            block = ordered.take(runs(*(ordered[name].to_numpy() for name in _PLACE))[0])
+            found = find_repeats(block["text"], block["bucket"].to_numpy(), window)
+            for columns in report(block, found):
+                size = len(columns["start"])
+                unused = {field.name: pa.nulls(size, field.type) for field in fields}
+                yield pa.record_batch(unused | columns)
+
+    if window < 2 or bucket_limit < 1:
+        raise ValueError("min_length must be at least 2 and bucket_limit positive")
+    schema = StructType.fromDDL(_FINDINGS)
+    fields = to_arrow_schema(schema)
+    buckets = _in_buckets(stage(_shared_fragments(docs, window)), bucket_limit)
+    rows = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan, schema)
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "window") for seed in range(2)}
+    rows = stage(rows.withColumns(hashes | {"is_open": F.isnotnull("window")}).drop("window"))
+
+    windows = rows.where("is_open")
+    groups = windows.groupBy(*hashes).agg(F.min(F.struct(*_PLACE)), F.count("*"))
+    recurring = groups.toDF(*hashes, "first", "count").where("count > 1")
+    return rows.where("NOT is_open"), windows.join(recurring, list(hashes))
+
+
+def _in_buckets(fragments: DataFrame, limit: int) -> DataFrame:
+    """Give each fragment the ``bucket`` of its anchor, or one of several if that ``is_salted``."""
+    sizes = fragments.groupBy("anchor").agg(F.ceil(F.count("*") / limit).alias("buckets"))
+    rows = fragments.join(broadcast_if_small(sizes.where("buckets > 1")), "anchor", "left")
+    salt = F.coalesce(F.pmod(F.xxhash64(*_PLACE), "buckets"), F.lit(0))
+    bucket = F.col("anchor").bitwiseXOR(salt).alias("bucket")
+    return rows.select(*_PLACE, "text", bucket, F.isnotnull("buckets").alias("is_salted"))
+
+
+def _shared_fragments(docs: DataFrame, window: int) -> DataFrame:
+    """The fragments whose anchor occurs again, with their bytes."""
     texts = docs.select(*identity(), utf8("text").alias("text"))
-    anchors = spread(texts).mapInArrow(
+    # Salts depend on the order of the rows, which a repeated task must therefore reproduce.
+    ordered = spread(texts).sortWithinPartitions(*IDENTITY)
+    anchors = ordered.mapInArrow(
         partial(_list_anchors, window=window), f"{_PLACE_SCHEMA}, anchor long, salt long"
     )
     again = (F.col("salt") > 0) | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     shared = anchors.withColumn("again", again).where("again")
     wanted = shared.groupBy(*IDENTITY).agg(F.collect_set("start").alias("starts"))
-    fragments = stage(
-        texts.join(wanted, IDENTITY).mapInArrow(
-            partial(_fetch_fragments, window=window), f"{_PLACE_SCHEMA}, anchor long, text binary"
-        )
+    return texts.join(wanted, IDENTITY).mapInArrow(
+        partial(_fetch_fragments, window=window), f"{_PLACE_SCHEMA}, anchor long, text binary"
     )
-    sizes = fragments.groupBy("anchor").count()
-    crowds = broadcast_if_small(sizes.where(F.col("count") > bucket_limit).select("anchor"))
-    return fragments.join(crowds, "anchor", "anti"), fragments.join(crowds, "anchor", "semi")
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -162,7 +202,7 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
     """
     for batch in batches:
         cut = cut_fragments(batch["text"], window)
-        order = np.argsort(cut.anchor)
+        order = np.argsort(cut.anchor, kind="stable")
         salt = np.empty_like(order)
         salt[order] = np.maximum(ranges(-1, runs(cut.anchor[order])[1]), 0)
         for first in range(0, len(salt), _ROWS_AT_ONCE):
@@ -175,9 +215,11 @@ def _fetch_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
     for batch in batches:
         cut = cut_fragments(batch["text"], window)
         data, offsets = flat_bytes(batch["text"])
-        positions, starts = offsets[cut.text] + cut.start, batch["starts"]
-        wanted = offsets[starts.value_parent_indices().to_numpy()] + starts.flatten().to_numpy()
-        chosen = np.searchsorted(positions, np.sort(wanted))
+        distinct = runs(*(batch[name].to_numpy() for name in IDENTITY))[0]
+        starts = batch["starts"].take(distinct)
+        owners = distinct[starts.value_parent_indices().to_numpy()]
+        positions = offsets[cut.text] + cut.start
+        chosen = np.searchsorted(positions, np.sort(offsets[owners] + starts.flatten().to_numpy()))
         for first in range(0, len(chosen), _ROWS_AT_ONCE):
             part = chosen[first : first + _ROWS_AT_ONCE]
             text = substrings(data, positions[part], cut.length[part])
@@ -185,24 +227,6 @@ def _fetch_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
             yield pa.record_batch(_identities(batch, cut.text[part]) | own)
 
 
-def _scan(
-    fragments: DataFrame,
-    window: int,
-    report: Callable[[pa.RecordBatch, Occurrences], dict[str, np.ndarray]],
-    schema: str,
-) -> DataFrame:
-    """Build a suffix array for each block of anchors and ``report`` on its maximal repeats."""
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "anchor", _BLOCK_FRAGMENTS):
-            ordered = group.sort_by([(name, "ascending") for name in _PLACE])
-            block = ordered.take(runs(*(ordered[name].to_numpy() for name in _PLACE))[0])
-            found = find_repeats(block["text"], block["anchor"].to_numpy(), window)
-            yield pa.record_batch(report(block, found))
-
-    return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, schema)
-
-
 def _identities(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: batch[name].to_numpy()[rows] for name in IDENTITY}
 
@@ -211,44 +235,14 @@ def _places(block: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> dic
     return _identities(block, rows) | {"start": block["start"].to_numpy()[rows] + offsets}
 
 
-def _later_in_crowds(crowded: DataFrame, window: int, stage: Stage) -> DataFrame:
-    """The later copies of each fragment, and the windows of the first copies that came before."""
-    variants = stage(_variants(crowded))
-    length = F.length("text").alias("length")
-    copies = crowded.select(*_PLACE, length, _digest("text").alias("variant"))
-    copies = copies.join(variants.select("variant", "first"), "variant")
-    windows = _repeated_windows(variants, window).withColumn("length", F.lit(window))
-    both = copies.unionByName(windows.select(*copies.columns))
-    return both.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE, "length")
-
-
-def _variants(crowded: DataFrame) -> DataFrame:
-    """The different fragments, each with its ``first`` and ``last`` place."""
-    place = F.struct(*_PLACE)
-    found = crowded.groupBy("text").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return found.withColumn("variant", _digest("text"))
-
-
-def _repeated_windows(variants: DataFrame, window: int) -> DataFrame:
-    """The windows that occur more than once: variant, offset, place there and ``first`` place."""
-    offset = F.explode(F.sequence(F.lit(0), F.length("text") - window))
-    windows = variants.withColumn("offset", offset).select(
-        "variant",
-        "offset",
-        "first.doc_key",
-        "first.text_key",
-        (F.col("first.start") + F.col("offset")).alias("start"),
-        (F.col("first") != F.col("last")).alias("copied"),
-        _digest(F.substring("text", F.col("offset") + 1, window)).alias("window"),
-    )
-    repeated = ((F.count("*") > 1) | F.bool_or("copied")).alias("repeated")
-    groups = windows.groupBy("window").agg(F.min(F.struct(*_PLACE)).alias("first"), repeated)
-    return windows.join(groups.where("repeated"), "window")
-
-
-def _digest(data: Column | str) -> Column:
-    """128 bits that stand for a short string."""
-    return F.struct(F.xxhash64(data).alias("low"), F.xxhash64(F.lit(1), data).alias("high"))
+def _open_windows(block: pa.RecordBatch, window: int, settled: np.ndarray) -> dict:
+    """The windows of the salted fragments, but for those ``settled`` by fragment and offset."""
+    data, offsets = flat_bytes(block["text"])
+    counts = (np.diff(offsets) - window + 1) * block["is_salted"].to_numpy(zero_copy_only=False)
+    rows, starts = np.nonzero((np.arange(window) < counts[:, None]) & ~settled)
+    lengths = np.full(len(rows), window)
+    texts = substrings(data, offsets[rows] + starts, lengths)
+    return _places(block, rows, starts) | {"length": lengths, "window": texts}
 
 
 def _merge_each(spans: pa.Array) -> pa.Array:
