@@ -23,7 +23,7 @@ def hard_texts() -> list[str | None]:
     return [
         *ODD_TEXTS,
         "It's we'll 'S  two   spaces\n\n\ttabs \r\n 12345678 3.14 <|endoftext|> ...!!!  ",
-        *("a" * 50_001, "=" * 333, " " * 5000 + "x", "ab" * 700, "0" * 49, "語" * 400),
+        *("a" * 300_001, "=" * 333, " " * 5000 + "x", "ab" * 700, "0" * 49, "語" * 400),
         "".join(rng.choices(string.ascii_lowercase, k=20_000)),
         "".join(rng.choices("aeinst", k=2000)),
         *("".join(rng.choices("aa'sl 1\n.é", k=length)) for length in range(120)),
@@ -44,7 +44,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, t
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
 def test_the_merges_of_each_token_lead_to_that_token(spark, name):
     vocabulary = read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{name}.tiktoken")
-    pieces = small_frame(spark, [[list(vocabulary.pieces)]], "words array<binary>")
+    pieces = small_frame(spark, [[list(map(list, vocabulary.pieces))]], "words array<array<int>>")
     (ids,) = pieces.select(bpe.encode_words("words", vocabulary)).first()
     assert ids == [[rank] for rank in range(len(vocabulary.pieces))]
 

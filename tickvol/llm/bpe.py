@@ -15,12 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickvol.frames import spread
+from tickvol.functions.numeric import holds
 from tickvol.llm.arrays import binary_array, chunks, flat_bytes, offsets_of, slices
 from tickvol.llm.documents import unpacked, utf8
 from tickvol.llm.vocabulary import Vocabulary
@@ -28,8 +30,10 @@ from tickvol.llm.vocabulary import Vocabulary
 BLOCK_BYTES = 32 << 20
 
 _CHUNK_BYTES = 1 << 18
-_PAIRS_PER_MAP = 4
+# Ranks are stored lowered by this much, which tells them from ids and puts them first.
+_RANK_SHIFT = 1 << 30
 _SHORT_WORD = 48
+_STEPS_PER_LAP = 1024
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -40,7 +44,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = spread(docs.select(row, utf8("text").alias("text")))
-    schema = StructType.fromDDL("words array<binary>, word_numbers array<array<int>>")
+    schema = StructType.fromDDL("words array<array<short>>, word_numbers array<array<int>>")
     split = partial(
         _split_blocks, pattern=vocabulary.pattern, seams=_seams(vocabulary), limit=block_bytes
     )
@@ -68,91 +72,96 @@ def as_uint32(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of non-empty binary words."""
+    """The token ids of each word in an array of words, which are non-empty arrays of bytes."""
     ranks = vocabulary.ranks
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-    rank_maps, n_maps = _rank_maps(vocabulary)
 
     def with_maps(maps: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
-            pair = left.cast("long") * len(ranks) + right
-            return maps[(pair % n_maps).cast("int")][pair]
+            return maps[left.bitwiseXOR(right)][left]
 
         def encoded(word: Column) -> Column:
-            characters = F.split(F.decode(word, "ISO-8859-1"), "")
-            return _fold_merges(F.transform(characters, lambda c: byte_ids[F.ascii(c)]), rank_of)
+            return _fold_merges(F.transform(word, lambda byte: byte_ids[byte]), rank_of)
 
         return F.transform(words, encoded)
 
-    return _let(rank_maps, with_maps)
+    return _let(_rank_maps(vocabulary), with_maps)
 
 
 def _fold_merges(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
     """Merge the adjacent pair of lowest rank, leftmost first, until no pair has a rank.
 
-    The fold's state is the word's ``ids`` and, for each, the ``ranks`` of its pair with the next.
+    The fold's state is one array in which the word's ids alternate with the ranks of the pairs
+    that they form, or null. A merge splices it, and looks up only the new token's two pairs.
     """
 
-    def state(ids: Column, ranks: Column) -> Column:
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+    def with_ranks(ids: Column) -> Column:
+        cells = F.transform(ids, lambda own, at: F.array(rank_of(F.get(ids, at - 1), own), own))
+        return F.flatten(cells)
 
-    def ranked(ids: Column) -> Column:
-        return state(ids, F.transform(ids, lambda left, at: rank_of(left, F.get(ids, at + 1))))
+    def ids_in(word: Column) -> Column:
+        return F.filter(word, lambda cell: cell >= 0)
 
-    def merge_first(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
-        """Only the two pairs that hold the new token need another look."""
-        before = F.when(at > 0, F.array(rank_of(F.get(ids, at - 1), best))).otherwise(F.array())
-        after = F.array(rank_of(best, F.get(ids, at + 2)))
-        ids_after, ranks_after = (F.slice(items, at + 3, F.size(ids)) for items in (ids, ranks))
-        return state(
-            F.concat(F.slice(ids, 1, at), F.array(best), ids_after),
-            F.concat(F.slice(ranks, 1, F.greatest(at - 1, F.lit(0))), before, after, ranks_after),
-        )
+    def merge_first(word: Column, at: Column, token: Column) -> Column:
+        before, after = rank_of(F.get(word, at - 4), token), rank_of(token, F.get(word, at + 2))
+        head, tail = F.slice(word, 1, at - 3), F.slice(word, at + 3, F.size(word))
+        return F.flatten(F.array(head, F.array(before, token, after), tail))
 
-    def merge_all(ids: Column, best: Column, at: Column) -> Column:
+    def merge_all(word: Column, at: Column, token: Column) -> Column:
         """One sweep merges the pair throughout, so a long run of one byte takes few steps."""
-        spelled = F.format_string("<%s>", F.array_join(ids.cast("array<string>"), "><"))
-        pair = F.format_string("<%d><%d>", ids[at], ids[at + 1])
-        merged = F.replace(spelled, pair, F.format_string("<%d>", best))
-        return _let(F.regexp_extract_all(merged, F.lit(r"\d+"), 0).cast("array<int>"), ranked)
+        spelled = F.format_string("<%s>", F.array_join(ids_in(word).cast("array<string>"), "><"))
+        pair = F.format_string("<%d><%d>", word[at - 2], word[at])
+        merged = F.replace(spelled, pair, F.format_string("<%d>", token))
+        return _let(F.regexp_extract_all(merged, F.lit(r"\d+"), 0).cast("array<int>"), with_ranks)
 
     def step(word: Column, _: Column) -> Column:
-        ids, ranks = word["ids"], word["ranks"]
+        def merge(at: Column, token: Column) -> Column:
+            one, every = merge_first(word, at, token), merge_all(word, at, token)
+            return F.when(F.size(word) <= 2 * _SHORT_WORD, one).otherwise(every)
 
-        def merge(at: Column) -> Column:
-            one, every = merge_first(ids, ranks, ranks[at], at), merge_all(ids, ranks[at], at)
-            return F.when(F.size(ids) <= _SHORT_WORD, one).otherwise(every)
+        def with_lowest(lowest: Column) -> Column:
+            at = F.array_position(word, lowest).cast("int")
+            merged = F.zip_with(F.array(at), F.array(lowest + _RANK_SHIFT), merge)[0]
+            return F.when(lowest < 0, merged).otherwise(word)
 
-        at = (F.array_position(ranks, F.array_min(ranks)) - 1).cast("int")
-        return _let(at, lambda at: F.when(at.isNull(), word).otherwise(merge(at)))
+        return _let(F.array_min(word), with_lowest)
 
-    return _let(byte_ids, lambda ids: F.aggregate(ids, ranked(ids), step)["ids"])
+    def lap(word: Column, _: Column) -> Column:
+        """A fold copies its state even at idle steps, so a finished word skips whole laps."""
+        n_steps = F.least(F.shiftright(F.size(word), 1) - 1, F.lit(_STEPS_PER_LAP))
+        stepped = F.aggregate(F.array_repeat(F.lit(0), n_steps), word, step)
+        return F.when(F.array_min(word) < 0, stepped).otherwise(word)
 
+    def folded(ids: Column) -> Column:
+        laps = F.sequence(F.lit(1), F.size(ids), F.lit(_STEPS_PER_LAP))
+        return F.aggregate(laps, with_ranks(ids), lap, ids_in)
 
-def _rank_maps(vocabulary: Vocabulary) -> tuple[Column, int]:
-    """The literal map from a pair of ids to the rank of their join, and the number of its parts.
+    return _let(byte_ids, folded)
 
-    Spark searches a map from start to end, so it is an array of small maps, indexed by remainder.
+
+def _rank_maps(vocabulary: Vocabulary) -> Column:
+    """The literal map from a pair of ids to the lowered rank of their join.
+
+    Spark searches a map from start to end, so this is an array of small maps. The XOR of the two
+    ids chooses the map, in which the left id is the key.
     """
     ranks = vocabulary.ranks
-    pairs = {
-        ranks[piece[:cut]] * len(ranks) + ranks[piece[cut:]]: rank
-        for piece, rank in ranks.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in ranks and piece[cut:] in ranks
-    }
-    maps = [{} for _ in range(len(pairs) // _PAIRS_PER_MAP | 1)]
-    for pair, rank in pairs.items():
-        maps[pair % len(maps)][pair] = rank
-    return _literal(maps, "array<map<string, int>>").cast("array<map<long, int>>"), len(maps)
+    maps = [{} for _ in range(1 << (len(ranks) - 1).bit_length())]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                maps[left ^ right][left] = rank - _RANK_SHIFT
+    filled = [entries or None for entries in maps]
+    return _literal(filled, "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """The pieces with these numbers, end to end. Spark's strings carry any bytes unchanged."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    chosen = F.transform(ids, lambda number: F.get(table.cast("array<string>"), number))
-    joined = _let(chosen, lambda parts: F.when(F.forall(parts, F.isnotnull), F.array_join(parts, "")))
-    return joined.cast("binary")
+    chosen = F.transform(ids, lambda number: table.cast("array<string>")[number])
+    is_unknown = holds((F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces)))
+    return F.when(~is_unknown, F.array_join(chosen, "").cast("binary"))
 
 
 def _literal(value: object, schema: str) -> Column:
@@ -175,27 +184,46 @@ def _seams(vocabulary: Vocabulary) -> np.ndarray:
 def _split_blocks(
     batches: Iterable[pa.RecordBatch], pattern: str, seams: np.ndarray, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per block: its distinct words, and each document as numbers of those words."""
     word = regex.compile(pattern)
     for batch in batches:
         for part in slices(flat_bytes(batch["text"])[1], limit):
-            block = batch[part]
-            split = [_split(texts, word, seams) for texts in chunks(block["text"], _CHUNK_BYTES)]
-            offsets = offsets_of(np.concatenate([counts for _, counts in split]))
-            coded = pa.chunked_array([words for words, _ in split]).dictionary_encode()
-            coded = coded.combine_chunks()
-            columns = {
-                "words": coded.dictionary,
-                "word_numbers": pa.ListArray.from_arrays(offsets, coded.indices),
-                "rows": block["row"],
-            }
-            yield pa.record_batch(
-                {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in columns.items()}
-            )
-
-
-def _split(texts: pa.Array, word: regex.Pattern, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, cut further at seams, and how many each text has."""
+            _return_free_memory()
+            row = _block_row(batch[part], word, seams)
+            _return_free_memory()
+            yield row
+
+
+def _return_free_memory() -> None:
+    """Allocators hold on to what earlier work has freed, while the JVM needs it for the merges."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _block_row(block: pa.RecordBatch, word: regex.Pattern, seams: np.ndarray) -> pa.RecordBatch:
+    """One row with the block's distinct words, and each document as numbers of those words."""
+    portions = chunks(block["text"], _CHUNK_BYTES)
+    words, numbers, counts = zip(*(_split(texts, word, seams) for texts in portions))
+    distinct = pc.dictionary_encode(pa.concat_arrays(words), memory_pool=pa.system_memory_pool())
+    renumbered = np.split(distinct.indices.to_numpy(), np.cumsum([len(own) for own in words]))
+    offsets = offsets_of(np.concatenate(counts))
+    in_block, starts = np.empty(offsets[-1], np.int32), offsets_of([len(own) for own in numbers])
+    for start, own, new in zip(starts, numbers, renumbered):
+        in_block[start : start + len(own)] = new[own]
+
+    data, word_offsets = flat_bytes(distinct.dictionary)
+    columns = {
+        "words": pa.ListArray.from_arrays(word_offsets, data.astype(np.int16)),
+        "word_numbers": pa.ListArray.from_arrays(offsets, in_block),
+        "rows": block["row"],
+    }
+    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
+    return pa.record_batch(lists, list(columns))
+
+
+def _split(
+    texts: pa.Array, word: regex.Pattern, seams: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, cut further at seams; the texts as numbers of them; and their lengths."""
     matches = [word.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
     listed = pa.array(matches, pa.list_(pa.string()))
     data, word_offsets = flat_bytes(listed.values)
@@ -204,4 +232,6 @@ def _split(texts: pa.Array, word: regex.Pattern, seams: np.ndarray) -> tuple[pa.
     opens[word_offsets] = True
     offsets = np.flatnonzero(opens)
     text_offsets = np.searchsorted(offsets, word_offsets[listed.offsets.to_numpy()])
-    return binary_array(data, offsets), np.diff(text_offsets)
+    coded = binary_array(data, offsets).dictionary_encode()
+    numbers = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+    return coded.dictionary, numbers, np.diff(text_offsets)
