@@ -19,6 +19,11 @@ from tickvol.llm.repeats import remove_repeats
 from tickvol.llm.staging import staged
 from tickvol.llm.toxicity import drop_toxic, labelled_texts, train_toxicity
 from tickvol.llm.vocabulary import read_vocabulary
+from tickvol.session import session_setting
+
+# By the last stage, executors hold buffers of all the others. Smaller Arrow batches give the same
+# ids in less memory, at the price of encoding frequent words more often.
+ENCODING_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,9 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokens = bpe.encode(docs.select("doc_id", "source", "text", digest), vocabulary)
     round_trip = F.sha2(bpe.decode("ids", vocabulary), 256) == F.col("digest")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return tokens.select("doc_id", "source", "ids", n_tokens, round_trip.alias("round_trip"))
+    rows = tokens.select("doc_id", "source", "ids", n_tokens, round_trip.alias("round_trip"))
+    with session_setting(spark, *ENCODING_BATCH):
+        return staged(rows, "tokens")
 
 
 STAGES = [
@@ -67,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing a shared Parquet table after each."""
     docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *cleaning, (_, encoding) = STAGES
+    for name, stage in cleaning:
         docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    return encoding(spark, docs, sf_dir)
