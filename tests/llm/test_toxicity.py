@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
@@ -44,6 +45,13 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     assert slopes == pytest.approx([0] * 7, abs=1e-2)
 
 
+def test_a_sample_of_the_larger_class_stands_for_all_of_it(spark):
+    rows = [(f"{'abc' * (n % 2)} {'.' * n}", int(n % 20 == 1)) for n in range(20, 2020)]
+    table = small_frame(spark, rows, "text string, toxic int")
+    fitted = train_toxicity(table, penalty=0.1, examples_per_class=500)
+    assert table.agg(F.max(fitted.score("text"))).first()[0] == pytest.approx(0.1, abs=0.03)
+
+
 def test_the_filter_reads_whole_texts_and_keeps_odd_clean_ones(spark, model):
     long = "tidy words " * 100_000
     kept = [*enumerate([long, *ODD_TEXTS]), (None, "an ko"), (1, None)]

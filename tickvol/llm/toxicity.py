@@ -2,7 +2,7 @@
 
 This is the model of Wang and Manning (2012). A feature is the presence of a hashed n-gram anywhere
 in the text, so one insult counts as much in a long text as in a short one. Its value is the log of
-how much likelier it is in toxic texts. Counting and fitting both use every labelled row.
+how much likelier it is in toxic texts, as counted over every labelled row.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ GRAM_LENGTHS = range(3, 6)
 _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
 _CHARACTERS_AT_ONCE = 1 << 18
-_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_TASK = 3000
 _SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
@@ -67,7 +67,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity(
-    examples: DataFrame, max_features: int = 50_000, min_evidence: float = 15, penalty: float = 10
+    examples: DataFrame,
+    max_features: int = 50_000,
+    min_evidence: float = 15,
+    penalty: float = 10,
+    examples_per_class: int = 10_000,
 ) -> ToxicityModel:
     """Fit the model to rows ``text, toxic``; those whose label is not 0 or 1 are ignored.
 
@@ -75,6 +79,9 @@ def train_toxicity(
     those whose G statistic reaches ``min_evidence``; 15 is a chance of one in 10,000. ``penalty``
     weighs half the squared weights against the summed log loss. Without features, as for an empty
     table or a single class, every text gets the smoothed share of toxic examples; 0 if none is.
+
+    The weights are fitted on about ``examples_per_class`` rows of a class that has more. They are
+    drawn by the hash of their text and weighted to stand for the whole class.
     """
     usable = examples.where("toxic IN (0, 1)")
     with scratch(examples.sparkSession, "toxicity") as stage:
@@ -88,8 +95,9 @@ def train_toxicity(
         if not len(cells):
             odds = (sizes[1] + 0.5) / (sizes[0] + 0.5)
             return ToxicityModel(cells, ratios, ratios, math.log(odds) if sizes[1] else -math.inf)
-        weights, intercept = _fit(stage(_feature_rows(rows, cells)), ratios, penalty / sizes.sum())
-    return ToxicityModel(cells, ratios, weights, intercept)
+        sample = _sample(rows, np.minimum(examples_per_class / sizes, 1).tolist())
+        fitted = _fit(stage(_feature_rows(sample, cells)), ratios, penalty / sizes.sum())
+    return ToxicityModel(cells, ratios, *fitted)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -148,15 +156,22 @@ def _telling_cells(counts: np.ndarray, sizes: np.ndarray, most: int, least: floa
     return np.sort(seen[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
 
 
+def _sample(rows: DataFrame, shares: list[float]) -> DataFrame:
+    """That share of the rows of each label, with the ``weight`` that makes up for the others."""
+    share, steps = F.lit(shares)[F.col("toxic")], 1 << 40
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < share * steps)
+    return drawn.withColumn("weight", 1 / share)
+
+
 def _feature_rows(rows: DataFrame, cells: np.ndarray) -> DataFrame:
-    """The different pairs of ``present`` features and label, with the ``count`` of each."""
+    """The numbers of the features that are ``present`` in each example, in place of its text."""
 
     def listed(texts: pa.Array) -> pa.Array:
         features_of = _feature_finder(cells)
         return list_array([features_of(text.as_py()) for text in texts], np.int32)
 
     present = F.arrow_udf(listed, "array<int>")("text").alias("present")
-    return rows.select(present, "toxic").groupBy("present", "toxic").count()
+    return rows.select(present, "toxic", "weight")
 
 
 def _fit(rows: DataFrame, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -172,8 +187,8 @@ def _fit(rows: DataFrame, ratios: np.ndarray, penalty: float) -> tuple[np.ndarra
 
     schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
     tasks = math.ceil(rows.count() / _EXAMPLES_PER_TASK)
-    design = rows.repartition(tasks).mapInArrow(scaled, schema)
+    design = rows.coalesce(tasks).mapInArrow(scaled, schema)
     fitted = LogisticRegression(
-        labelCol="toxic", weightCol="count", regParam=penalty, standardization=False
+        labelCol="toxic", weightCol="weight", regParam=penalty, standardization=False
     ).fit(design)
     return fitted.coefficients.toArray(), fitted.intercept
