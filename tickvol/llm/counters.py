@@ -21,7 +21,8 @@ def count_cells(
     """How often each of ``size`` cells occurs in the arrays that ``cells_of`` gives for the rows.
 
     Each task keeps one table of counters. The tables are added up slice by slice on the
-    executors, so the caller receives ``size`` numbers however many rows and tasks there are.
+    executors, so the caller receives ``size`` numbers however many rows and tasks there are. They
+    have the narrowest unsigned type that holds them.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,9 +37,9 @@ def count_cells(
     spark = rows.sparkSession
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     partial = rows.coalesce(tasks).mapInArrow(count, _SLICES)
-    summed = partial.repartition("first").mapInArrow(_add_slices, _SLICES)
-    total = np.zeros(size, np.int64)
-    for first, counts in _read_slices(summed.toArrow().to_batches()):
+    summed = partial.repartition("first").mapInArrow(_add_slices, _SLICES).toArrow()
+    total = np.zeros(size, f"u{max(summed['width'].to_pylist(), default=1)}")
+    for first, counts in _read_slices(summed.to_batches()):
         total[first : first + len(counts)] = counts
     return total
 

@@ -44,7 +44,7 @@ def global_orders(texts: DataFrame, words: int, orders: int) -> np.ndarray:
         return (_cells(shingles, multipliers).ravel() for shingles in sets)
 
     counts = count_cells(texts.select("text"), cells_of, orders << _CELL_BITS)
-    return np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32).reshape(orders, -1)
+    return np.minimum(counts, np.uint32(2**31 - 1)).astype(np.int32).reshape(orders, -1)
 
 
 def profile(text: Column | str, words: int, threshold: Fraction, orders: Broadcast) -> Column:

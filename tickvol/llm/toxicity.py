@@ -29,6 +29,7 @@ GRAM_LENGTHS = range(3, 6)
 
 _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
+_CELLS_AT_ONCE = 1 << 16
 _CHARACTERS_AT_ONCE = 1 << 18
 _EXAMPLES_PER_TASK = 3000
 _SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -90,7 +91,7 @@ def train_toxicity(
         sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
         counts = count_cells(rows, _cells_by_label, 2 * _CELLS).reshape(2, _CELLS)
         cells = _telling_cells(counts, sizes, max_features, min_evidence)
-        clean, toxic = (counts[:, cells] + 1) / (sizes[:, None] + 2)
+        clean, toxic = (counts[:, cells] + 1.0) / (sizes[:, None] + 2)
         ratios = np.log(toxic / clean)
         if not len(cells):
             odds = (sizes[1] + 0.5) / (sizes[0] + 0.5)
@@ -149,11 +150,16 @@ def _telling_cells(counts: np.ndarray, sizes: np.ndarray, most: int, least: floa
         whole, *parts = (n * np.log(np.maximum(n, 1)) for n in (first + second, first, second))
         return whole - sum(parts)
 
-    seen = np.flatnonzero(counts.any(axis=0))
-    present = counts[:, seen]
-    evidence = 2 * (entropy(*sizes) - entropy(*present) - entropy(*(sizes[:, None] - present)))
-    telling = np.flatnonzero((evidence >= least) & sizes.all())
-    return np.sort(seen[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
+    cells, evidence = [], []
+    for first in range(0, _CELLS, _CELLS_AT_ONCE):
+        seen = first + np.flatnonzero(counts[:, first : first + _CELLS_AT_ONCE].any(axis=0))
+        present = counts[:, seen].astype(np.int64)
+        statistic = 2 * (entropy(*sizes) - entropy(*present) - entropy(*(sizes[:, None] - present)))
+        tells = (statistic >= least) & sizes.all()
+        cells.append(seen[tells])
+        evidence.append(statistic[tells])
+    surest = np.argsort(-np.concatenate(evidence), kind="stable")[:most]
+    return np.sort(np.concatenate(cells)[surest])
 
 
 def _sample(rows: DataFrame, shares: list[float]) -> DataFrame:
