@@ -40,7 +40,7 @@ def is_late(config: Config = DEFAULTS, ts: str = "ts") -> Column:
     return micros_between(ts, "received_at") > config.allowed_lateness * SECOND
 
 
-def survey(job: CarryOverJob, ticks: DataFrame, frontier: int, config: Config, batch: int) -> Row:
+def _tally(job: CarryOverJob, ticks: DataFrame, frontier: int, config: Config, batch: int) -> Row:
     """The new ``frontier``, the ``counts`` of a micro-batch and its ``oldest`` punctual time.
 
     An arrival time that lies in the future cannot be true, and does not move the frontier.
@@ -61,7 +61,7 @@ def admit(
     job: CarryOverJob, ticks: DataFrame, state: State, config: Config, batch: int
 ) -> Admission:
     """Drop the late ticks of a micro-batch, and store the overtaken ones for a replay."""
-    found = survey(job, ticks, state.mark("frontier"), config, batch)
+    found = _tally(job, ticks, state.mark("frontier"), config, batch)
     punctual = ticks.where(~is_late(config))
     is_overtaken = F.unix_micros("ts") < state.mark("frontier")
     if found.counts.n_overtaken:
@@ -130,7 +130,7 @@ class TickDeduplication(CarryOverJob):
         self._ticks = BatchLog(spark, f"{output}/ticks", TABLES["ticks"])
 
     def step(self, rows: DataFrame, state: State, batch: int) -> tuple[State, Counts]:
-        found = survey(self, rows, state.mark("frontier"), self._config, batch)
+        found = _tally(self, rows, state.mark("frontier"), self._config, batch)
         known = seen = state.tables["seen"]
         if found.counts.n_overtaken:
             known = self._ticks.read_others(batch).where(F.col("ts") >= instant(found.oldest))
