@@ -11,25 +11,22 @@ import base64
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickvol.frames import spread
 from tickvol.functions.numeric import holds
-from tickvol.llm.arrays import binary_array, chunks, flat_bytes, offsets_of, slices
+from tickvol.llm.arrays import flat_bytes, slices
 from tickvol.llm.documents import unpacked, utf8
 from tickvol.llm.vocabulary import Vocabulary
+from tickvol.llm.word_lists import WordSplitter, return_free_memory
 
 BLOCK_BYTES = 32 << 20
 
-_CHUNK_BYTES = 1 << 18
 # Ranks are stored lowered by this much, which tells them from ids and puts them first.
 _RANK_SHIFT = 1 << 30
 _SHORT_WORD = 48
@@ -45,9 +42,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = spread(docs.select(row, utf8("text").alias("text")))
     schema = StructType.fromDDL("words array<array<short>>, word_numbers array<array<int>>")
-    split = partial(
-        _split_blocks, pattern=vocabulary.pattern, seams=_seams(vocabulary), limit=block_bytes
-    )
+    split = partial(_split_blocks, splitter=WordSplitter(vocabulary), limit=block_bytes)
     blocks = rows.mapInArrow(split, schema.add("rows", ArrayType(rows.schema["row"].dataType)))
 
     def documents(encoded: Column) -> Column:
@@ -63,7 +58,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for; null if the list is null or holds an unknown id."""
-    return _concatenated(ids, vocabulary.pieces)
+    is_unknown = holds((F.array_min(ids) < 0) | (F.array_max(ids) >= len(vocabulary.pieces)))
+    return F.when(~is_unknown, _concatenated(ids, vocabulary.pieces))
 
 
 def as_uint32(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -85,7 +81,7 @@ def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
 
         return F.transform(words, encoded)
 
-    return _let(_rank_maps(vocabulary), with_maps)
+    return F.transform(F.array(_rank_maps(vocabulary)), with_maps)[0]
 
 
 def _fold_merges(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -121,7 +117,7 @@ def _fold_merges(byte_ids: Column, rank_of: Callable[[Column, Column], Column])
 
         def with_lowest(lowest: Column) -> Column:
             at = F.array_position(word, lowest).cast("int")
-            merged = F.zip_with(F.array(at), F.array(lowest + _RANK_SHIFT), merge)[0]
+            merged = _let(at, lambda at: _let(lowest + _RANK_SHIFT, lambda token: merge(at, token)))
             return F.when(lowest < 0, merged).otherwise(word)
 
         return _let(F.array_min(word), with_lowest)
@@ -159,9 +155,8 @@ def _rank_maps(vocabulary: Vocabulary) -> Column:
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """The pieces with these numbers, end to end. Spark's strings carry any bytes unchanged."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    chosen = F.transform(ids, lambda number: table.cast("array<string>")[number])
-    is_unknown = holds((F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces)))
-    return F.when(~is_unknown, F.array_join(chosen, "").cast("binary"))
+    chosen = F.transform(ids, lambda number: table[number])
+    return F.array_join(chosen.cast("array<string>"), "").cast("binary")
 
 
 def _literal(value: object, schema: str) -> Column:
@@ -171,67 +166,19 @@ def _literal(value: object, schema: str) -> Column:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _seams(vocabulary: Vocabulary) -> np.ndarray:
-    """Which two bytes stand side by side in no token, so that no merge can cross between them."""
-    seams = np.ones(1 << 16, bool)
-    seams[[a << 8 | b for piece in vocabulary.pieces for a, b in pairwise(piece)]] = False
-    return seams
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def _split_blocks(
-    batches: Iterable[pa.RecordBatch], pattern: str, seams: np.ndarray, limit: int
+    batches: Iterable[pa.RecordBatch], splitter: WordSplitter, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    word = regex.compile(pattern)
+    """A row per block: its distinct words, and each document as numbers of those words."""
     for batch in batches:
         for part in slices(flat_bytes(batch["text"])[1], limit):
-            _return_free_memory()
-            row = _block_row(batch[part], word, seams)
-            _return_free_memory()
-            yield row
-
-
-def _return_free_memory() -> None:
-    """Allocators hold on to what earlier work has freed, while the JVM needs it for the merges."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
-def _block_row(block: pa.RecordBatch, word: regex.Pattern, seams: np.ndarray) -> pa.RecordBatch:
-    """One row with the block's distinct words, and each document as numbers of those words."""
-    portions = chunks(block["text"], _CHUNK_BYTES)
-    words, numbers, counts = zip(*(_split(texts, word, seams) for texts in portions))
-    distinct = pc.dictionary_encode(pa.concat_arrays(words), memory_pool=pa.system_memory_pool())
-    renumbered = np.split(distinct.indices.to_numpy(), np.cumsum([len(own) for own in words]))
-    offsets = offsets_of(np.concatenate(counts))
-    in_block, starts = np.empty(offsets[-1], np.int32), offsets_of([len(own) for own in numbers])
-    for start, own, new in zip(starts, numbers, renumbered):
-        in_block[start : start + len(own)] = new[own]
-
-    data, word_offsets = flat_bytes(distinct.dictionary)
-    columns = {
-        "words": pa.ListArray.from_arrays(word_offsets, data.astype(np.int16)),
-        "word_numbers": pa.ListArray.from_arrays(offsets, in_block),
-        "rows": block["row"],
-    }
-    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
-    return pa.record_batch(lists, list(columns))
-
-
-def _split(
-    texts: pa.Array, word: regex.Pattern, seams: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, cut further at seams; the texts as numbers of them; and their lengths."""
-    matches = [word.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
-    listed = pa.array(matches, pa.list_(pa.string()))
-    data, word_offsets = flat_bytes(listed.values)
-    opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = seams.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    opens[word_offsets] = True
-    offsets = np.flatnonzero(opens)
-    text_offsets = np.searchsorted(offsets, word_offsets[listed.offsets.to_numpy()])
-    coded = binary_array(data, offsets).dictionary_encode()
-    numbers = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
-    return coded.dictionary, numbers, np.diff(text_offsets)
+            words, numbers = splitter.number_words(batch["text"][part])
+            data, offsets = flat_bytes(words)
+            words = pa.ListArray.from_arrays(offsets, data.astype(np.int16))
+            columns = {"words": words, "word_numbers": numbers, "rows": batch["row"][part]}
+            lists = [pa.ListArray.from_arrays([0, len(own)], own) for own in columns.values()]
+            return_free_memory()
+            yield pa.record_batch(lists, list(columns))

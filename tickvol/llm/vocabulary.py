@@ -19,6 +19,7 @@ class Vocabulary:
     """The bytes of each token by rank, which is also its id, and the pattern that finds words.
 
     As BPE training leaves it, every byte is a token and every longer token joins two earlier ones.
+    As in all common patterns, a word may begin with a space but ends before the next one.
     """
 
     pieces: tuple[bytes, ...]
