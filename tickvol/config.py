@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from fractions import Fraction
 from pathlib import Path
@@ -53,6 +54,9 @@ class Config:
     feature_topic: str | None = None
     prediction_topic: str | None = None
     max_batch_bytes: int = 1 << 30
+    search_depths: Sequence[int] = (4, 6)
+    search_learning_rates: Sequence[float] = (0.05, 0.1)
+    max_model_age_days: float = 30
 
     def __post_init__(self) -> None:
         choices = {
@@ -67,6 +71,9 @@ class Config:
             raise ValueError("window and horizon must be positive and lateness not negative")
         if self.max_batch_bytes < 1:
             raise ValueError("max_batch_bytes must be positive")
+        grid = self.search_depths, self.search_learning_rates
+        if any(min(values, default=0) <= 0 for values in grid):
+            raise ValueError("search_depths and search_learning_rates must list positive numbers")
         if not 0 <= self.validation_split < self.train_test_split <= 1:
             raise ValueError("expected 0 <= validation_split < train_test_split <= 1")
         if not 0 <= self.threshold_percentile <= 100:

@@ -33,6 +33,7 @@ from tickvol.sources.tables import save_by_day
 log = logging.getLogger(__name__)
 
 VARIANTS = ("logistic", "boosted", "boosted_calibrated")
+DEFAULT_BOOSTING = BoostingSettings()
 METRICS = (*ranking.CONFUSION, *ranking.RATES, *ranking.AREAS)
 METRIC_SCHEMA = f"{typed(ranking.CONFUSION, 'bigint')}, {typed(ranking.RATES + ranking.AREAS)}"
 
@@ -77,13 +78,24 @@ def train_model(
     run: Run | None = None,
 ) -> TrainedModel | None:
     """Run one training; None if the splits in ``fit_on`` do not suffice for the model."""
-    run, spark = run or _new_run(name, config), split.source.sparkSession
+    run = run or new_run(name, config)
     detector = fit_detector(name, split.part(*fit_on), config, split.id_column)
     if detector is None:
         log.warning("Too few training rows or spikes to fit the model %r", name)
         return None
+    return publish(StoredModel(name, detector, split.tau), split, output, run)
 
-    trained = _tune_and_rate(StoredModel(name, detector, split.tau), split)
+
+def publish(
+    model: StoredModel,
+    split: Split,
+    output: str,
+    run: Run,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+) -> TrainedModel:
+    """Tune, rate, store and record a fitted model; ``settings`` are those of its trees, if any."""
+    name, spark = model.name, split.source.sparkSession
+    trained = tune_and_rate(model, split)
     for split_name in ("val", "test"):
         if not trained.metrics(split_name).n_positive:
             log.warning("The %s split has no spikes, so its metrics say little", split_name)
@@ -91,7 +103,7 @@ def train_model(
     ModelStore(spark, f"{output}/models").save(trained.model)
     write_report(spark, output, f"{name}_evaluation", _evaluation(trained))
     try:
-        _record(run, trained, f"{output}/registry")
+        _record(run, trained, f"{output}/registry", settings)
     except Exception:
         log.exception("The model %r is stored, but its run could not be recorded", name)
     return trained
@@ -107,7 +119,7 @@ def compare_variants(
     """
     spark, runs, previous = split.source.sparkSession, {}, None
     for name in sorted(names, key=lambda name: name == config.model_name):
-        runs[name] = previous = _new_run(name, config, after=previous)
+        runs[name] = previous = new_run(name, config, after=previous)
 
     def start(name: str) -> Future[TrainedModel | None]:
         task = inheritable_thread_target(spark)(train_model)
@@ -181,12 +193,13 @@ def by_size(weights: Sequence[float]) -> dict[str, float]:
     return dict(sorted(zip(FEATURES, weights), key=lambda pair: (-abs(pair[1]), pair[0])))
 
 
-def _new_run(name: str, config: Config, after: Run | None = None) -> Run:
+def new_run(name: str, config: Config, after: Run | None = None) -> Run:
+    """Start the run that trains the model ``name`` in the configured experiment."""
     run_name = "baseline_zscore" if name == "baseline" else f"ml_model_{name}"
     return Run(config.experiment_name, run_name, after)
 
 
-def _tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
+def tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
     """Score all rows once; one ranking of them gives both the threshold and the areas."""
     kept = (split.id_column, "split_name", "label", "probability", "prediction")
     scored = materialize(model.score(spread(split.rows)).select(*kept))
@@ -201,6 +214,21 @@ def _tune_and_rate(model: StoredModel, split: Split) -> TrainedModel:
     return TrainedModel(model, scored, settled(report))
 
 
+def run_params(model: StoredModel, settings: BoostingSettings = DEFAULT_BOOSTING) -> dict:
+    """The parameters under which the registry lists a model."""
+    model_type = model.name.removesuffix(CALIBRATED_SUFFIX)
+    params = {"model_type": model_type, "tau": model.tau, "n_features": len(FEATURES)}
+    if model_type == "baseline":
+        return params | {"model_type": "baseline_zscore", "threshold_std": THRESHOLD_STD}
+    params |= {"features": ",".join(FEATURES), "calibrated": model_type != model.name}
+    if model.optimal_threshold is not None:
+        params["optimal_threshold"] = model.optimal_threshold
+    if model_type == "boosted":
+        sizes = ("n_estimators", "max_depth", "learning_rate")
+        params |= {name: getattr(settings, name) for name in sizes}
+    return params
+
+
 def _evaluation(trained: TrainedModel) -> dict:
     model = trained.model
     evaluation = {
@@ -216,20 +244,7 @@ def _evaluation(trained: TrainedModel) -> dict:
     return evaluation
 
 
-def _record(run: Run, trained: TrainedModel, registry: str) -> None:
+def _record(run: Run, trained: TrainedModel, registry: str, settings: BoostingSettings) -> None:
     model = trained.model
-    model_type = model.name.removesuffix(CALIBRATED_SUFFIX)
-    params = {"model_type": model_type, "tau": model.tau, "n_features": len(FEATURES)}
-    if model_type == "baseline":
-        params |= {"model_type": "baseline_zscore", "threshold_std": THRESHOLD_STD}
-    else:
-        params |= {
-            "features": ",".join(FEATURES),
-            "optimal_threshold": model.optimal_threshold,
-            "calibrated": model_type != model.name,
-        }
-    if model_type == "boosted":
-        sizes = ("n_estimators", "max_depth", "learning_rate")
-        params |= {name: getattr(BoostingSettings, name) for name in sizes}
     ModelStore(trained.report.sparkSession, artifact_folder(registry, run.run_id)).save(model)
-    run.record(registry, params, ranking.metric_records(trained.report, []))
+    run.record(registry, run_params(model, settings), ranking.metric_records(trained.report, []))

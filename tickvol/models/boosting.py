@@ -247,6 +247,23 @@ def fit_boosted_trees(
     All ensembles share the same passes, and their positives are weighted so that the classes
     weigh the same. There are none unless each of them sees both values of ``label``.
     """
+    return _fit(train, [settings] * len(held_out), id_column, fold, held_out)
+
+
+def fit_boosted_grid(
+    train: DataFrame, grid: Sequence[BoostingSettings], id_column: str = "row_id"
+) -> list[BoostedTrees]:
+    """What :func:`fit_boosted_trees` gives for each of the settings, from one set of passes."""
+    return _fit(train, grid, id_column, None, [None] * len(grid))
+
+
+def _fit(
+    train: DataFrame,
+    grid: Sequence[BoostingSettings],
+    id_column: str,
+    fold: Column | None,
+    held_out: Sequence[int | None],
+) -> list[BoostedTrees]:
     rows = train.select(
         *(value.alias(name) for value, name in zip(model_inputs(), FEATURES)),
         "label",
@@ -258,10 +275,11 @@ def fit_boosted_trees(
         return []
     negatives, positives = classes
     weights = np.divide(negatives.sizes, positives.sizes).tolist()
-    ensembles = [_Ensemble(f, weight, settings) for f, weight in zip(held_out, weights)]
+    ensembles = list(map(_Ensemble, held_out, weights, grid))
     cuts = [np.union1d(*both) for both in zip(negatives.quantiles, positives.quantiles)]
     work = sum(negatives.sizes + positives.sizes)
-    _boost(_blocks(rows, cuts, len(ensembles), work), ensembles, settings)
+    n_passes = max(math.ceil(s.n_estimators / TREES_PER_WAVE) + s.max_depth for s in grid)
+    _boost(_blocks(rows, cuts, len(ensembles), work), ensembles, n_passes)
     return [
         BoostedTrees(
             0.0,
@@ -305,9 +323,8 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], n_ensembles: int, work:
     return rows.mapInArrow(pack, "arrays binary").rdd.map(unpack)
 
 
-def _boost(blocks: RDD, ensembles: Sequence[_Ensemble], settings: BoostingSettings) -> None:
+def _boost(blocks: RDD, ensembles: Sequence[_Ensemble], n_passes: int) -> None:
     """Run all passes. A lost cache block is rebuilt from its lineage, with the same result."""
-    n_passes = math.ceil(settings.n_estimators / TREES_PER_WAVE) + settings.max_depth
     fan_in = 32
     depth = max(math.ceil(math.log(blocks.getNumPartitions(), fan_in)), 1)
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
