@@ -7,6 +7,8 @@ import pytest
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.builders import random_feature_rows, table, tick
 from tickvol import cli, commands
+from tickvol.schemas import FEATURES
+from tickvol.sources.run_log import load_registry
 from tickvol.sources.topics import decode_predictions, feature_records, open_topic
 
 TABLES = awkward_tables(seed=3)
@@ -117,6 +119,39 @@ def test_the_topic_check_shows_the_fields_of_predictions(predict, tickvol, tmp_p
     assert "boosted|" in capsys.readouterr().out
 
 
+def test_published_predictions_are_inspected_and_turned_into_alerts(
+    spark, predict, tickvol, tmp_path, output
+):
+    predict([0], " --threshold 0")
+    source = f"--source {tmp_path}/job/predictions"
+    assert tickvol(f"inspect-predictions {source} --minimum 21") == 1
+    assert tickvol(f"inspect-predictions {source} --minimum 20 --output {output}") == 0
+    inspected = spark.read.parquet(f"{output}/inspected_predictions").dropna()
+    inputs = ",".join(sorted(FEATURES))
+    assert inspected.select("feature_names", "stuck").collect() == [(inputs, True)] * 20
+
+    assert tickvol(f"watch-spikes {source} --output {output}") == 0
+    counts = json.loads(Path(output, "counts/0.json").read_text())
+    assert counts["n_predictions"] + counts["n_dropped"] == 20
+
+
+def test_the_search_takes_its_grid_from_the_settings(spark, tickvol, folders, tmp_path, output):
+    settings = "search_depths = [2]\nsearch_learning_rates = [1]\nmax_model_age_days = 1"
+    (tmp_path / "job.toml").write_text(settings)
+    job = f"--features {folders['feature_rows']} --config {tmp_path}/job.toml --output {output}"
+    assert tickvol(f"tune {job}") == 0
+    assert tickvol(f"retrain-aged --registry {output}/registry {job}") == 0
+    recorded = load_registry(spark, f"{output}/registry")
+    grid = recorded.attribute_columns(["max_depth", "learning_rate"]).drop("run_id")
+    assert grid.collect() == [("2", "1.0")]
+
+
+def test_quality_alerts_are_written_for_stored_logs(tickvol, folders, output):
+    logs = "--predictions {prediction_log} --ticks {ticks} --models {model_artifacts}"
+    assert tickvol(f"quality-alerts {logs.format(**folders)} --output {output}") == 0
+    assert Path(output, "quality_alerts/_SUCCESS").exists()
+
+
 @pytest.mark.parametrize(
     ("line", "written"),
     [

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvol.config import Config
 from tickvol.errors import JobError
 from tickvol.frames import settled
-from tickvol.jobs import evaluation, feed, monitoring, scoring, training
+from tickvol.jobs import evaluation, feed, monitoring, scoring, search, training
 from tickvol.jobs import registry as registry_jobs
 from tickvol.jobs.incremental import IncrementalTrainingSet
 from tickvol.jobs.stores import FeatureStore, LatestMetrics
 from tickvol.models.store import ModelStore
 from tickvol.operators.feed import sample_topic
+from tickvol.operators.predictions import inspect_messages
 from tickvol.operators.ranking import DEFAULT_THRESHOLD
 from tickvol.operators.runs import SERVING_VARIANTS
 from tickvol.operators.splits import configured_split, split_periods, temporal_split
@@ -23,7 +24,8 @@ from tickvol.plans import named_queries
 from tickvol.sources import feature_files
 from tickvol.sources.run_log import load_registry
 from tickvol.sources.tables import read_features, read_table, save, stream_table
-from tickvol.sources.topics import Topic, decode_predictions, open_topic
+from tickvol.sources.topics import Topic, as_prediction_log, decode_predictions, open_topic
+from tickvol.streaming.alerts import SpikeAlerts
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
 from tickvol.streaming.job import StreamJob
 from tickvol.streaming.monitors import FeatureDrift, InstanceStatus, SloWindows
@@ -31,6 +33,7 @@ from tickvol.streaming.outcomes import OutcomeStream, side_by_side
 from tickvol.streaming.scoring import LivePath, Prediction
 from tickvol.streaming.ticks import RollingFeatureStream, TickDeduplication
 
+SHOWN_ROWS = 20
 COMMANDS: list[Callable[..., None]] = []
 
 
@@ -59,9 +62,20 @@ def check_topic(spark: SparkSession, source: str, minimum: int = 10) -> None:
     predictions = decode_predictions(records.join(sample, "message_id", "semi"))
     if not (predictions := settled(predictions.dropna(subset="prediction"))).isEmpty():
         _show(predictions.select("feature_ts", "product_id", "prediction", "score", "model_type"))
-    total = next((row.total_messages for row in sample.take(1)), 0)
-    if total < minimum:
-        raise JobError(f"the topic holds {total} messages, fewer than {minimum}")
+    _require_messages(sample, minimum)
+
+
+@command
+def inspect_predictions(
+    spark: SparkSession, source: str, minimum: int = 10, output: str | None = None
+) -> None:
+    """Show or store a topic's predictions with their inputs; fail if it holds too few."""
+    messages = inspect_messages(as_prediction_log(open_topic(spark, source).read()), minimum)
+    if output:
+        messages = save(messages, output, "inspected_predictions")
+    first = settled(messages.orderBy("prediction_id").limit(SHOWN_ROWS))
+    _show(first)
+    _require_messages(first, minimum)
 
 
 @command
@@ -125,6 +139,17 @@ def compare_variants(spark: SparkSession, features: str, output: str, config: Co
     _show(training.compare_variants(split, output, config))
 
 
+@command
+def tune(spark: SparkSession, features: str, output: str, config: Config) -> None:
+    """Search the configured grid of tree settings and store the best model on validation."""
+    split = configured_split(read_features(spark, features), config)
+    scored = search.search_boosted(split, output, config)
+    if scored.isEmpty():
+        raise JobError("the search needs both classes in train and some validation rows")
+    candidates = scored.drop("row_id", "label", "probability").distinct()
+    _show(candidates.orderBy("val_pr_auc", "chosen", ascending=False))
+
+
 @command
 def infer(
     spark: SparkSession, features: str, models: str, model: str, config: Config, output: str = "."
@@ -201,6 +226,25 @@ def retrain(
     _show(monitoring.retrain_if_drifted(read_features(spark, features), stored, output, config))
 
 
+@command
+def retrain_aged(
+    spark: SparkSession, registry: str, features: str, output: str, config: Config
+) -> None:
+    """Refit the registered models that have grown too old, and record the new runs."""
+    runs, rows = load_registry(spark, registry), read_features(spark, features)
+    _show(monitoring.retrain_if_aged(runs, rows, output, config))
+
+
+@command
+def quality_alerts(
+    spark: SparkSession, predictions: str, ticks: str, models: str, output: str, config: Config
+) -> None:
+    """Record the hours in which a model did over 10% worse than in the day before."""
+    logged = read_table(spark, predictions, "prediction_log"), read_table(spark, ticks, "ticks")
+    thresholds = evaluation.spike_thresholds(spark, ModelStore(spark, models))
+    _show(monitoring.quality_alerts(*logged, thresholds, output, config).where("alert"))
+
+
 @command
 def run_report(
     spark: SparkSession, registry: str, output: str, experiment: str | None = None
@@ -343,6 +387,19 @@ def watch_outcomes(
     _run(OutcomeStream(spark, output, thresholds, config), both, interval, final)
 
 
+@command
+def watch_spikes(
+    spark: SparkSession,
+    output: str,
+    config: Config,
+    source: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Stream: keep a table of risk alerts from a topic of predictions."""
+    job = SpikeAlerts(spark, output, config)
+    _run(job, as_prediction_log(_stream(job, source or config.prediction_topic, config)), interval)
+
+
 @command
 def watch_feed(
     spark: SparkSession, source: str, output: str, config: Config, interval: str | None = None
@@ -408,7 +465,13 @@ def _overridden(config: Config, **options: object) -> Config:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=60)
+    rows.show(SHOWN_ROWS, truncate=60)
+
+
+def _require_messages(sample: DataFrame, minimum: int) -> None:
+    total = next((row.total_messages for row in sample.take(1)), 0)
+    if total < minimum:
+        raise JobError(f"the topic holds {total} messages, fewer than {minimum}")
 
 
 def _show_trained(comparison: DataFrame, config: Config) -> None:

@@ -16,6 +16,8 @@ class Frame(Enum):
     BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Before all rows that tie with this one in the first order column, an integer.
     BEFORE_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # After all rows that tie with this one in every order column.
+    THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,11 @@ def period_start(ts: Column | str, width: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(ts), width))
 
 
+def shifted(ts: Column | str, micros: int) -> Column:
+    """The instant that many microseconds after ``ts``."""
+    return F.timestamp_micros(F.unix_micros(ts) + micros)
+
+
 def instant(micros: int | None) -> Column:
     """A timestamp literal; comparisons with it are pushed down to the scan."""
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

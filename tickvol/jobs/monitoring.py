@@ -1,4 +1,4 @@
-"""Drift and data-quality reports, and retraining when they call for it."""
+"""Reports on drift, data quality and live model quality, and retraining on drift or age."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.frames import materialize, settled, small_frame
+from tickvol.functions.numeric import double
 from tickvol.jobs.reports import records, write_json_table, write_report
-from tickvol.jobs.training import train_model
-from tickvol.models.store import StoredModel
+from tickvol.jobs.training import fit_detector, new_run, run_params, train_model, tune_and_rate
+from tickvol.models.store import ModelStore, StoredModel
 from tickvol.operators import drift
+from tickvol.operators.predictions import labelled_scores, quality_changes
 from tickvol.operators.profiles import column_profiles, window_extents
-from tickvol.operators.ranking import ranking_metrics
-from tickvol.operators.splits import temporal_split
+from tickvol.operators.ranking import metric_records, ranking_metrics
+from tickvol.operators.runs import Registry, model_ages
+from tickvol.operators.splits import configured_split, temporal_split
+from tickvol.sources.run_log import artifact_folder
 
 
 def drift_report(
@@ -44,6 +48,20 @@ def output_drift_report(scored: DataFrame, output: str) -> DataFrame:
     return comparisons
 
 
+def quality_alerts(
+    predictions: DataFrame,
+    ticks: DataFrame,
+    models: DataFrame,
+    output: str,
+    config: Config = DEFAULTS,
+) -> DataFrame:
+    """Compare each model's hours with the day before them; writes a JSON line for each alert."""
+    labelled = materialize(labelled_scores(predictions, ticks, models, config))
+    hours = materialize(quality_changes(labelled))
+    write_json_table(hours.where("alert").drop("alert"), output, "quality_alerts")
+    return hours
+
+
 def retrain_if_drifted(
     rows: DataFrame, stored: StoredModel, output: str, config: Config = DEFAULTS
 ) -> DataFrame:
@@ -69,3 +87,39 @@ def retrain_if_drifted(
         "max_drift_score double, retrained boolean, stored_pr_auc double, n_fitted bigint, "
         "new_pr_auc double",
     )
+
+
+def retrain_if_aged(
+    registry: Registry, rows: DataFrame, output: str, config: Config = DEFAULTS
+) -> DataFrame:
+    """List the age of every experiment's models, and refit the types that are too old anywhere.
+
+    Each type is fitted once. Every experiment in which it was due gets a run in
+    ``<output>/registry``, and these runs share the new model, which lies beside those of earlier
+    runs there. A type stays as it is if the training rows lack a class.
+    """
+    spark, folder = rows.sparkSession, f"{output}/registry"
+    ages = materialize(model_ages(registry, config))
+    due = ages.where("due")
+    (types,) = due.agg(F.collect_set("model_type")).first()
+    # The configured type goes last, which makes its run the one to be served.
+    names = sorted(types, key=lambda name: name == config.model_type)
+    split = configured_split(rows, config) if names else None
+    quality = double(None)
+    for name in names:
+        run, is_type = new_run(name, config), F.col("model_type") == name
+        if detector := fit_detector(name, split.part("train"), config):
+            trained = tune_and_rate(StoredModel(name, detector, split.tau), split)
+            ModelStore(spark, artifact_folder(folder, run.run_id)).save(trained.model)
+            params, metrics = run_params(trained.model), metric_records(trained.report, [])
+            run.record_in_each(due.where(is_type), folder, params, metrics)
+            rating = double(trained.metrics("test").pr_auc)
+            quality = F.when(F.col("due") & is_type, rating).otherwise(quality)
+    n_train = split.part("train").count() if names else 0
+    return ages.drop("experiment_name").withColumns(
+        {
+            "retrained": quality.isNotNull(),
+            "n_train": F.when(quality.isNotNull(), n_train).otherwise(0).cast("bigint"),
+            "new_pr_auc": quality,
+        }
+    )

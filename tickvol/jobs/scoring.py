@@ -39,7 +39,8 @@ def load_serving_model(
             run = serving_candidates(runs, config).orderBy(F.desc("start_time"), "run_id").first()
             if run is None or run.run_model != config.model_type:
                 raise ModelError(f"the run to serve holds no {config.model_type} model")
-            return ModelStore(spark, artifact_folder(registry, run.run_id)).load(config.model_name)
+            artifacts = ModelStore(spark, artifact_folder(registry, run.artifact_id))
+            return artifacts.load(config.model_name)
         except (JobError, AnalysisException) as error:
             log.warning("Falling back to the local model: %s", error)
     return local.load(config.model_name)

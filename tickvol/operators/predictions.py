@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from tickvol.config import DEFAULTS, Config
 from tickvol.frames import broadcast_if_small, materialize
 from tickvol.functions.aggregates import Last
-from tickvol.functions.numeric import finite, population_std
-from tickvol.functions.times import HOUR, period_start, seconds_between
+from tickvol.functions.numeric import finite, holds, population_std
+from tickvol.functions.times import HOUR, floor_to, period_start, seconds_between
+from tickvol.operators import ranking
 from tickvol.operators.features import volatility_after
 from tickvol.operators.quantiles import linear_percentile, ranked_values
-from tickvol.operators.ranking import AREAS, CONFUSION, RATES, classification_report
 from tickvol.operators.timeline import Timeline, along_timeline
 from tickvol.schemas import FEATURES, TARGET
 
 # Seconds from tick to prediction: the target, and the age at which a prediction is of no use.
 SLOW_DELAY = 2
 STALE_DELAY = 60
+# An hour's quality raises an alert below this share of the quality of that many hours before it.
+MIN_QUALITY_RATIO = 0.9
+REFERENCE_HOURS = 24
 OUTCOME_COLUMNS = ("prediction_id", "n_returns", "realised_volatility", "label", "outcome")
 
 
@@ -123,8 +126,73 @@ def hourly_quality(
         period_start("feature_ts", HOUR).alias("hour_start"),
         *("label", "prediction", "score"),
     )
-    return classification_report(materialize(rated), keys).selectExpr(
-        *keys, "n_rows - tp - fp - tn - fn AS n_unknown", *CONFUSION, *RATES, *AREAS
+    return ranking.classification_report(materialize(rated), keys).selectExpr(
+        *keys,
+        "n_rows - tp - fp - tn - fn AS n_unknown",
+        *(*ranking.CONFUSION, *ranking.RATES, *ranking.AREAS),
+    )
+
+
+def labelled_scores(
+    predictions: DataFrame, ticks: DataFrame, models: DataFrame, config: Config = DEFAULTS
+) -> DataFrame:
+    """Model, tick time, score and realised label of each prediction that has all of them."""
+    scored = _to_rate(ranking.usable_scores(predictions).dropna(subset="feature_ts"), "score")
+    rated = with_outcomes(scored, ticks, models, config).dropna(subset="label")
+    return rated.select("model_type", "feature_ts", "score", "label")
+
+
+def quality_changes(labelled: DataFrame) -> DataFrame:
+    """Each model's hourly average precision against that of its previous 24 hours, ranked as one.
+
+    A rating is null unless it rests on both classes. ``alert`` marks a fall of over 10%.
+    ``labelled`` is a result of :func:`labelled_scores`, and is read several times.
+    """
+    keys = ["model_type", "hour"]
+    hour = (floor_to(F.unix_micros("feature_ts"), HOUR) / HOUR).cast("bigint")
+    by_hour = labelled.withColumn("hour", hour)
+    rating = "if(n_positive IN (0, n_rows), NULL, pr_auc)"
+    current = ranking.ranking_metrics(by_hour, keys).selectExpr(
+        *keys, "n_rows AS n_labelled", f"{rating} AS pr_auc"
+    )
+    before = ranking.trailing_ranking(by_hour, ["model_type"], "hour", REFERENCE_HOURS).selectExpr(
+        *keys, "n_rows AS n_reference", f"{rating} AS reference_pr_auc"
+    )
+    ratio = F.try_divide("pr_auc", "reference_pr_auc")
+    return current.join(before, keys, "left").select(
+        "model_type",
+        F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
+        *("n_labelled", "pr_auc"),
+        F.coalesce("n_reference", F.lit(0)).alias("n_reference"),
+        "reference_pr_auc",
+        ratio.alias("quality_ratio"),
+        holds(F.round(ratio, 9) < MIN_QUALITY_RATIO).alias("alert"),
+    )
+
+
+def inspect_messages(predictions: DataFrame, minimum: int = 10) -> DataFrame:
+    """Each prediction as first delivered, with its number of copies and the inputs that it had.
+
+    Every row also tells the topic's ``total_messages``, whether they reach the ``minimum``, and
+    whether the predictor is ``stuck`` on one answer.
+    """
+    total, is_stuck = predictions.agg(
+        F.count("*"), holds(F.min("prediction") == F.max("prediction"))
+    ).first()
+    present = (F.when(finite(f"features.{name}").isNotNull(), name) for name in sorted(FEATURES))
+    message = F.struct(
+        *("ts", "product_id", "prediction", "score", "probability", "model_type"),
+        F.when(F.isnotnull("features"), F.concat_ws(",", *present)).alias("feature_names"),
+    )
+    return (
+        predictions.groupBy("prediction_id")
+        .agg(F.count("*").alias("n_copies"), F.min(message).alias("message"))
+        .select(
+            *("prediction_id", "n_copies", "message.*"),
+            F.lit(total).cast("bigint").alias("total_messages"),
+            F.lit(total >= minimum).alias("ok"),
+            F.lit(is_stuck).alias("stuck"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvol.frames import broadcast_if_small, materialize, with_sql
-from tickvol.functions.aggregates import Count, GroupTotal, Sum
+from tickvol.functions.aggregates import Count, Frame, GroupTotal, Sum
 from tickvol.functions.numeric import double, finite
 from tickvol.operators.running import balanced_slices, running
 
@@ -86,6 +86,40 @@ def ranking_metrics(scored: DataFrame, keys: Sequence[str], *extra: Column) -> D
     )
 
 
+def trailing_ranking(scored: DataFrame, keys: Sequence[str], period: str, length: int) -> DataFrame:
+    """Per group and integer ``period``, the ``length`` periods before it, ranked as one.
+
+    Gives ``n_rows``, ``n_positive`` and ``pr_auc`` as :func:`ranking_metrics` does, for the periods
+    that have such rows. Instead of copying each row into all the windows that hold it, ``length``
+    consecutive windows share one sorted block, in which each has running counts of its own. A row
+    is thus shuffled into two blocks at most.
+    """
+    usable = usable_scores(scored).withColumn("descent", -F.col("score"))
+    counts = usable.groupBy(*keys, period, "descent").agg(
+        F.expr("count_if(label = 1) AS positives"), F.count("*").alias("ties")
+    )
+    first, last = (f"{period} + {step} - pmod({period} + {step}, {length})" for step in (1, length))
+    blocks = with_sql(counts, {"block": f"explode(sequence({first}, {last}, {length}))"})
+
+    totals, windows = {}, []
+    for place in range(length):
+        is_inside = f"{period} - block BETWEEN {place - length} AND {place - 1}"
+        tp, flagged = f"tp_{place}", f"flagged_{place}"
+        totals |= {tp: Sum("positives").where(is_inside), flagged: Sum("ties").where(is_inside)}
+        precisions = f"sum(if({is_inside}, positives * ({tp} / {flagged}), 0D))"
+        area = f"if(max({tp}) IN (0, max({flagged})), 0D, {precisions} / max({tp}))"
+        sizes = f"max({flagged}) AS n_rows, max({tp}) AS n_positive"
+        windows.append(F.expr(f"struct(block + {place} AS {period}, {sizes}, {area} AS pr_auc)"))
+    slices = balanced_slices(usable, ["descent"])
+    return (
+        running(blocks, [*keys, "block"], ["descent"], totals, Frame.THROUGH_TIES, slices)
+        .groupBy(*keys, "block")
+        .agg(F.array(*windows).alias("windows"))
+        .select(*keys, F.inline("windows"))
+        .where("n_rows > 0")
+    )
+
+
 def precision_recall_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole precision-recall curve of each group."""
     return score_curve(usable_scores(scored), keys).selectExpr(

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvol.config import DEFAULTS, Config
+from tickvol.config import DEFAULTS, MODEL_TYPES, Config
 from tickvol.errors import JobError
 from tickvol.frames import materialize
 from tickvol.functions.aggregates import Count
@@ -20,6 +20,7 @@ from tickvol.operators.running import balanced_slices, running
 SERVING_VARIANTS = {"ml": "boosted", "baseline": "logistic"}
 VERSION_LENGTH = 8
 RECENT_RUNS = 10
+MILLISECONDS_PER_DAY = 86_400_000
 LEADERBOARD_METRICS = ("val_pr_auc", "test_pr_auc", "test_roc_auc", "test_f1")
 COMPARED_METRICS = tuple(f"{split}_{name}" for split in ("val", "test") for name in AREAS + RATES)
 REPORTED_COUNTS = tuple(f"test_{name}" for name in RECORDED_NAMES.values())
@@ -174,7 +175,10 @@ def serving_models(
 
 
 def serving_candidates(registry: Registry, config: Config) -> DataFrame:
-    """Per experiment the run to try, with the type ``run_model`` of its model if it finished."""
+    """Per experiment the run to try, with the type ``run_model`` of its model if it finished.
+
+    The model lies under ``artifact_id``, which is the run's own id unless runs share the model.
+    """
     is_eligible = {
         "latest": F.lit(True),
         "run_id": holds(F.col("run_id") == config.run_id),
@@ -183,8 +187,31 @@ def serving_candidates(registry: Registry, config: Config) -> DataFrame:
     run_model = F.when(F.col("run_status") == "FINISHED", F.col("model_type"))
     return (
         _newest(registry.active_runs.where(is_eligible), 1)
-        .join(registry.attribute_columns(["model_type"]), "run_id", "left")
-        .select("experiment_id", "run_id", "start_time", run_model.alias("run_model"))
+        .join(registry.attribute_columns(["model_type", "artifact_id"]), "run_id", "left")
+        .withColumns({"run_model": run_model, "artifact_id": F.coalesce("artifact_id", "run_id")})
+        .select("experiment_id", "run_id", "start_time", "run_model", "artifact_id")
+    )
+
+
+def model_ages(registry: Registry, config: Config = DEFAULTS) -> DataFrame:
+    """Per experiment and learned model type, the newest finished run and whether it is ``due``.
+
+    Ages run up to the start of the registry's latest run, so they do not depend on the clock.
+    """
+    (now,) = registry.runs.agg(F.max("start_time")).first()
+    types = registry.attribute_columns(["model_type"]).where(F.col("model_type").isin(*MODEL_TYPES))
+    age = (F.lit(now).cast("bigint") - F.col("start_time")).alias("age")
+    age_days = F.col("newest.age") / MILLISECONDS_PER_DAY
+    return (
+        registry.active_runs.where("run_status = 'FINISHED'")
+        .join(types, "run_id")
+        .groupBy("experiment_id", "model_type")
+        .agg(F.min(F.struct(age, "run_id", "experiment_name")).alias("newest"))
+        .select(
+            *("experiment_id", "newest.experiment_name", "model_type", "newest.run_id"),
+            age_days.alias("age_days"),
+            (age_days >= config.max_model_age_days).alias("due"),
+        )
     )
 
 

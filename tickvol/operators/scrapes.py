@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tickvol.functions.aggregates import Frame, GroupTotal, Last, Sum
 from tickvol.functions.histograms import summed_counts
-from tickvol.functions.times import HOUR, MINUTE, period_start, utc_date
+from tickvol.functions.times import DAY, HOUR, MINUTE, SECOND, period_start, utc_date
 from tickvol.operators.requests import LATENCY_BUCKETS
 from tickvol.operators.running import running
 from tickvol.operators.slo import latency_percentile
 
 AVAILABILITY_PER_MILLE = 999
+SCRAPE_SECONDS = 5
 MAX_CONSUMER_LAG = 1000
 
 
@@ -41,6 +42,36 @@ def availability(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def downtime_budget(scrapes: DataFrame) -> DataFrame:
+    """Per instance and UTC month, how much of the downtime that the objective allows is spent.
+
+    The budget is that of the whole month. A failed scrape stands for one scrape interval, and a
+    missed one for nothing. A ``burn_rate`` of 1 would use the budget up just as the month ends.
+    ``exhausted_at`` is the scrape that overdrew it.
+    """
+    month = ("instance_name", "month_start")
+    checks = scrapes.select(
+        "instance_name",
+        F.trunc(utc_date("ts"), "month").alias("month_start"),
+        "ts",
+        F.expr("int(NOT up <=> 1) AS down"),
+    )
+    allowed_per_mille = 1000 - AVAILABILITY_PER_MILLE
+    budget = F.day(F.last_day("month_start")) * (DAY // SECOND) * allowed_per_mille / 1000
+    so_far = {"spent": Sum(f"down * {SCRAPE_SECONDS}")}
+    return (
+        running(checks.distinct(), month, ["ts"], so_far, slices=[period_start("ts", HOUR)])
+        .groupBy(*month)
+        .agg(
+            budget.alias("budget_s"),
+            F.max("spent").alias("downtime_s"),
+            (budget - F.max("spent")).alias("remaining_s"),
+            (1000 * F.sum("down") / (allowed_per_mille * F.count("*"))).alias("burn_rate"),
+            F.min(F.when(F.col("spent") > budget, F.col("ts"))).alias("exhausted_at"),
+        )
+    )
+
+
 def counter_rates(scrapes: DataFrame) -> DataFrame:
     """Fleet-wide request rate, error ratio and P95 per minute, from counters that reset."""
     is_complete = (

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvol.frames import materialize
+from tickvol.jobs.monitoring import quality_alerts
+from tickvol.models.store import ModelStore
 from tickvol.operators import predictions
+from tickvol.operators.bursts import find_bursts, with_warnings
+from tickvol.operators.features import rolling_features
+from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 
 OUTCOME_TABLES = ("prediction_log", "ticks", "model_artifacts")
@@ -34,3 +40,21 @@ def latest_prediction_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every tick the prediction that a trader would have seen at that moment."""
     ticks, published = (load(spark, data_dir, name) for name in ("ticks", "prediction_log"))
     return predictions.latest_per_tick(ticks, published)
+
+
+def live_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on each hour in which a model ranked over 10% worse than in the 24 hours before."""
+    tables = (load(spark, data_dir, name) for name in OUTCOME_TABLES)
+    return quality_alerts(*tables, new_workspace(spark, "quality-alerts"))
+
+
+def spike_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every burst of volatility, and whether and how early a prediction announced it."""
+    tau = ModelStore.among_tables(spark, data_dir).load("boosted").tau
+    bursts = find_bursts(rolling_features(load(spark, data_dir, "ticks")), tau)
+    return with_warnings(materialize(bursts), load(spark, data_dir, "prediction_log"))
+
+
+def inspect_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each published prediction with its inputs, and whether all give the same answer."""
+    return predictions.inspect_messages(load(spark, data_dir, "prediction_log"))

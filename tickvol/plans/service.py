@@ -65,6 +65,11 @@ def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.availability(load(spark, data_dir, "metric_scrapes"))
 
 
+def downtime_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how fast each instance spends the downtime that 99.9% allows in a month."""
+    return scrapes.downtime_budget(load(spark, data_dir, "metric_scrapes"))
+
+
 def scraped_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn counters that reset at restarts into request rate, error ratio and P95 per minute."""
     return scrapes.counter_rates(load(spark, data_dir, "metric_scrapes"))

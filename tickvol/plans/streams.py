@@ -11,6 +11,7 @@ from tickvol.operators.splits import split_periods
 from tickvol.session import new_workspace
 from tickvol.sources.tables import load
 from tickvol.sources.topics import feature_records
+from tickvol.streaming.alerts import SpikeAlerts
 from tickvol.streaming.feed import Featurization, FeedHealth, Ingestion
 from tickvol.streaming.job import StreamJob
 from tickvol.streaming.monitors import FeatureDrift, InstanceStatus, SloWindows
@@ -99,6 +100,12 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, load(spark, data_dir, "prediction_log"), "prediction_id")
 
 
+def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one risk alert per product and unbroken period of predicted volatility."""
+    job = SpikeAlerts(spark, new_workspace(spark, "spike-alerts"))
+    return replay(job, load(spark, data_dir, "prediction_log").drop("features"), "ts")
+
+
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
     """Deliver the feed in enough files for all cores to parse a share of every batch."""
     return replay(job, load(job.spark, data_dir, "feed_messages"), "received_at", spread)

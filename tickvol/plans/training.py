@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickvol.config import Config
 from tickvol.frames import small_frame
-from tickvol.jobs import backtests, training
+from tickvol.jobs import backtests, monitoring, search, training
 from tickvol.operators.ranking import CONFUSION
 from tickvol.operators.splits import configured_split, temporal_split
 from tickvol.session import new_workspace
+from tickvol.sources.run_log import load_registry
 from tickvol.sources.tables import load
 
 # A lower threshold on a strictly temporal split, as an alternative to swapping rows.
@@ -61,6 +62,18 @@ def compare_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_variants(split, new_workspace(spark, "variants")).drop("tau", "n_train")
 
 
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try two depths with two learning rates, and store the trees that do best on validation."""
+    split = configured_split(load(spark, data_dir, "feature_rows"))
+    return search.search_boosted(split, new_workspace(spark, "search"))
+
+
+def retrain_on_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the registered models that are 30 days old, refit them and register the new runs."""
+    registry, rows = load_registry(spark, data_dir), load(spark, data_dir, "feature_rows")
+    return monitoring.retrain_if_aged(registry, rows, new_workspace(spark, "retraining"))
+
+
 def ticks_to_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from ticks to a rated baseline and logistic model, labelling the top tenth as spikes."""
     ticks, output = load(spark, data_dir, "ticks"), new_workspace(spark, "training")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import uuid
 import zlib
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.frames import small_frame
@@ -67,9 +68,37 @@ class Run:
             "run_attributes": small_frame(spark, attributes, TABLES["run_attributes"]),
             "model_runs": small_frame(spark, [run], TABLES["model_runs"]),
         }
-        with _APPENDING:
-            for name, rows in tables.items():
-                rows.coalesce(1).write.mode("append").parquet(table_path(folder, name))
+        _append(folder, {name: rows.coalesce(1) for name, rows in tables.items()})
+
+    def record_in_each(
+        self, experiments: DataFrame, folder: str, params: Mapping[str, object], metrics: DataFrame
+    ) -> None:
+        """Like :meth:`record`, once for every ``experiment_id`` and ``experiment_name`` given.
+
+        The copies get ids of their own, and point to this run's model by the param ``artifact_id``.
+        """
+        spark, end_time = metrics.sparkSession, _now()
+        own_id = F.md5(F.concat(F.lit(self.run_id), "experiment_id"))
+        runs = experiments.withColumn("run_id", own_id)
+        texts = {key: str(value) for key, value in params.items()} | {"artifact_id": self.run_id}
+        numbers = {key: math.nan if value is None else value for key, value in metrics.collect()}
+        tables = {
+            "run_metrics": runs.select(
+                "run_id",
+                _entries(numbers).alias("metric_key", "metric_value"),
+                *_constants(logged_at=end_time, step=0),
+            ),
+            "run_attributes": runs.select(
+                "run_id", *_constants(kind="param"), _entries(texts).alias("attr_key", "attr_value")
+            ),
+            "model_runs": runs.select(
+                *("run_id", "experiment_id", "experiment_name"),
+                *_constants(run_name=self._run_name, user_name=spark.sparkContext.sparkUser()),
+                *_constants(run_status="FINISHED", start_time=self._start_time, end_time=end_time),
+                *_constants(lifecycle_stage="active"),
+            ),
+        }
+        _append(folder, tables)
 
     def _experiment_id(self, spark: SparkSession, folder: str) -> str:
         """The id that the experiment already has, or one derived from its name."""
@@ -80,5 +109,19 @@ class Run:
         return str(zlib.crc32(self._experiment_name.encode()))
 
 
+def _append(folder: str, tables: Mapping[str, DataFrame]) -> None:
+    with _APPENDING:
+        for name, rows in tables.items():
+            rows.write.mode("append").parquet(table_path(folder, name))
+
+
+def _constants(**values: object) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
+def _entries(values: Mapping[str, object]) -> Column:
+    return F.explode(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)))
+
+
 def _now() -> int:
     return time.time_ns() // 1_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickvol.config import KAFKA_PREFIX
 from tickvol.frames import computed_once
 from tickvol.functions.times import ISO_OPTIONS, instant, parse_iso
-from tickvol.schemas import FEATURE_MESSAGE, FEATURE_ROW_NUMBERS, PREDICTION_MESSAGE
+from tickvol.schemas import FEATURE_MESSAGE, FEATURE_ROW_NUMBERS, FEATURES, PREDICTION_MESSAGE
 from tickvol.sources import files
 from tickvol.sources.tables import BatchLog, stream_folder
 
@@ -169,6 +169,24 @@ def decode_predictions(records: DataFrame) -> DataFrame:
     )
 
 
+def as_prediction_log(records: DataFrame) -> DataFrame:
+    """Prediction messages as rows of the prediction log, identified by their message ids.
+
+    An unreadable message keeps its id and has nulls elsewhere.
+    """
+    return records.withColumn("message", F.from_json("payload", PREDICTION_MESSAGE)).select(
+        F.col("message_id").alias("prediction_id"),
+        parse_iso(F.col("message.timestamp")).alias("ts"),
+        parse_iso(F.col("message.feature_timestamp")).alias("feature_ts"),
+        *(f"message.{name}" for name in ("product_id", "prediction", "score", "probability")),
+        "message.model_type",
+        F.when(
+            F.isnotnull("message.features"),
+            F.struct(*(F.col(f"message.features.{name}").alias(name) for name in FEATURES)),
+        ).alias("features"),
+    )
+
+
 def _feature_fields(features: DataFrame, id_column: str) -> Column:
     return F.struct(
         F.col(id_column).alias("row_id"),
