@@ -1,6 +1,6 @@
 WITH scrapes AS (
-    SELECT DISTINCT instance_name, ts, date_trunc('month', ts AT TIME ZONE 'UTC')::DATE AS month_start,
-        up IS DISTINCT FROM 1 AS is_down
+    SELECT DISTINCT instance_name, ts, up IS DISTINCT FROM 1 AS is_down,
+        date_trunc('month', ts AT TIME ZONE 'UTC')::DATE AS month_start
     FROM metric_scrapes
 ), spending AS (
     SELECT *, 86400 * day(last_day(month_start)) / 1000 AS budget_s,

@@ -15,6 +15,7 @@ SELECT model_type, hour_start,
     max(n_rows) FILTER (is_own) AS n_labelled, max(rating) FILTER (is_own) AS pr_auc,
     coalesce(max(n_rows) FILTER (NOT is_own), 0) AS n_reference,
     max(rating) FILTER (NOT is_own) AS reference_pr_auc,
-    pr_auc / reference_pr_auc AS quality_ratio, coalesce(round(quality_ratio, 9) < 0.9, false) AS alert
+    pr_auc / reference_pr_auc AS quality_ratio,
+    coalesce(round(quality_ratio, 9) < 0.9, false) AS alert
 FROM ratings
 GROUP BY model_type, hour_start

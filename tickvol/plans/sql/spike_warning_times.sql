@@ -4,7 +4,8 @@ WITH hot AS (
     FROM {rolling_features}
     WHERE rolling_std_returns >= (SELECT tau FROM model_artifacts WHERE model_name = 'boosted')
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY product_id ORDER BY ts) AS run FROM hot
+    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY product_id ORDER BY ts) AS run
+    FROM hot
 ), bursts AS (
     SELECT product_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS n_rows,
         max(rolling_std_returns) AS peak_volatility

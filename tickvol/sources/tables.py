@@ -154,10 +154,14 @@ class BatchLog:
         others = set(stored_partitions(self._spark, self._path, "batch")) - {str(batch)}
         return read_partitions(self._spark, self._path, self._schema, "batch", others)
 
+    def holds(self, batch: int | str) -> bool:
+        """Whether the batch has been added completely."""
+        return files.exists(self._spark, f"{self._path}/batch={batch}/_SUCCESS")
+
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add the batch, unless an earlier attempt has completed it, and return it as stored."""
         folder = f"{self._path}/batch={batch}"
-        if not files.exists(self._spark, f"{folder}/_SUCCESS"):
+        if not self.holds(batch):
             columns = StructType.fromDDL(self._schema).names
             rows.select(*columns).write.mode("overwrite").parquet(folder)
         return _read(self._spark, folder, self._schema)

@@ -52,8 +52,12 @@ class FolderTopic:
                 files.write_json(self.spark, f"{progress}/start.json", noted)
         return records.where(F.col("_metadata.file_modification_time") > instant(noted["after"]))
 
-    def publish(self, records: DataFrame, batch: int | str) -> None:
-        BatchLog(self.spark, self.path, RECORD).append(records, batch)
+    def publish(self, records: DataFrame, batch: int | str) -> bool:
+        """Whether the records were written, which they are not if the batch is there already."""
+        published = BatchLog(self.spark, self.path, RECORD)
+        if is_new := not published.holds(batch):
+            published.append(records, batch)
+        return is_new
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,12 @@ class KafkaTopic:
         options = limit | self._reader_options()
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, records: DataFrame, batch: int | str) -> None:
+    def publish(self, records: DataFrame, batch: int | str) -> bool:
+        """Whether the records were written, which they always are."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         pairs = records.selectExpr("message_key AS key", "payload AS value")
         pairs.write.save(format="kafka", **{**options, **self.options})
+        return True
 
     def _reader_options(self) -> dict[str, str]:
         return {

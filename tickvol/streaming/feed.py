@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
@@ -34,16 +34,18 @@ class Ingestion(StreamJob):
         self.raw_topic = raw_topic or FolderTopic(spark, f"{output}/raw")
 
     def process(self, rows: DataFrame, batch: int) -> Counts:
+        counts = (
+            F.expr("count(*) AS n_messages"),
+            F.expr("count_if(skipped_as = 'control') AS n_control"),
+            F.expr("count_if(skipped_as = 'unreadable') AS n_unreadable"),
+        )
+        observed = Observation()
         with cached(stamp_messages(spread(rows))) as stamped:
-            kept = kept_messages(stamped)
-            self.raw_topic.publish(kept.withColumnsRenamed(archive.AS_FEED), batch)
-            archive.mirror(kept, f"{self.output}/archive", batch)
-            counts = stamped.selectExpr(
-                "count(*) AS n_messages",
-                "count_if(skipped_as = 'control') AS n_control",
-                "count_if(skipped_as = 'unreadable') AS n_unreadable",
-            )
-            return counts.first().asDict()
+            records = kept_messages(stamped).withColumnsRenamed(archive.AS_FEED)
+            self.raw_topic.publish(records, batch)
+            counted = kept_messages(stamped.observe(observed, *counts))
+            archive.mirror(counted, f"{self.output}/archive", batch)
+        return observed.get
 
     def result(self) -> DataFrame:
         return archive.read_mirror(self.spark, f"{self.output}/archive")

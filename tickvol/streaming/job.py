@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
@@ -78,22 +78,31 @@ class StreamJob(ABC):
 
     def totals(self) -> dict[str, float]:
         """The counts summed over all batches, with the ``seconds`` spent on them."""
-        if not files.exists(self.spark, f"{self.output}/counts"):
-            return {}
-        entries = self.spark.read.text(f"{self.output}/counts").select(
-            F.explode(F.from_json("value", "map<string, double>")).alias("name", "count")
-        )
-        return dict(entries.groupBy("name").sum("count").collect())
+        return self._totals_before(math.inf)[0]
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         started = time.monotonic()
         if counts := self.process(rows, batch):
             self._record(counts, batch, started)
 
-    def _record(self, counts: Counts, batch: int | str, started: float) -> None:
+    def _totals_before(self, batch: float) -> tuple[dict[str, float], str]:
+        """The totals of all earlier batches, and the file that is free to take the next ones.
+
+        Running totals alternate between two files, so a stop while writing one loses nothing.
+        """
+        first, second = (f"{self.output}/counts/{slot}.json" for slot in (0, 1))
+        offers = [(-1, {}, first)]
+        for path, other in ((first, second), (second, first)):
+            if (noted := files.read_json(self.spark, path)) and noted["batch"] < batch:
+                offers.append((noted.pop("batch"), noted, other))
+        return max(offers, key=lambda offer: offer[0])[1:]
+
+    def _record(self, counts: Counts, batch: int, started: float) -> None:
         seconds = time.monotonic() - started
-        entry = {**counts, "seconds": seconds}
-        files.write_json(self.spark, f"{self.output}/counts/{batch}.json", entry)
+        totals, path = self._totals_before(batch)
+        for name, count in {**counts, "seconds": seconds}.items():
+            totals[name] = totals.get(name, 0) + count
+        files.write_json(self.spark, path, {**totals, "batch": batch})
         rates = ", ".join(f"{name} {n} ({n / seconds:.0f}/s)" for name, n in counts.items())
         log.info("%s, batch %s: %s", type(self).__name__, batch, rates)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
@@ -31,6 +31,7 @@ class Prediction(StreamJob):
     """Publishes one prediction per feature message.
 
     A message is rejected if it is unreadable, has an infinite feature or gets no finite score.
+    A batch is decoded, scored, counted and published in one pass, and nothing is cached.
     """
 
     def __init__(
@@ -49,15 +50,18 @@ class Prediction(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> Counts:
         has_infinity = holds(F.exists(F.array(*FEATURES), lambda x: F.abs(x) == math.inf))
         is_valid = F.col("is_readable") & ~has_infinity & finite("probability").isNotNull()
-        with cached(self._model.score(decode_features(spread(rows)), self._threshold)) as scored:
-            records = prediction_records(scored.where(is_valid), self._model.name)
-            self.prediction_topic.publish(records, batch)
-            counts = scored.agg(
-                F.count("*").alias("n_messages"),
-                F.count_if(is_valid).alias("n_predictions"),
-                F.count_if(~is_valid).alias("n_rejected"),
-            )
-            return counts.first().asDict()
+        counts = (
+            F.count("*").alias("n_messages"),
+            F.count_if(is_valid).alias("n_predictions"),
+            F.count_if(~is_valid).alias("n_rejected"),
+        )
+        scored = self._model.score(decode_features(spread(rows)), self._threshold)
+        observed = Observation()
+        valid = scored.observe(observed, *counts).where(is_valid)
+        if self.prediction_topic.publish(prediction_records(valid, self._model.name), batch):
+            return observed.get
+        # An earlier attempt has published the batch, so no write was there to observe.
+        return scored.agg(*counts).first().asDict()
 
     def result(self) -> DataFrame:
         return decode_predictions(self.prediction_topic.read())
