@@ -73,6 +73,22 @@ def test_ingestion(spark, output, deliveries, run_with_stops):
     )
 
 
+def test_totals_take_two_files_at_any_age_and_outlive_a_torn_write(
+    spark, output, deliveries, monkeypatch
+):
+    job = Ingestion(spark, output)
+    for number, stream in enumerate(deliveries("feed_messages", MESSAGES, (0.2, 0.2, 0.5))):
+        if number == 2:
+            fail_once(monkeypatch, files, "write_json", lambda _, path, __: "/counts/" in path)
+            with pytest.raises(StreamingQueryException, match="Interruption"):
+                job.run(stream)
+            # Made up for the test: what a writer leaves that is stopped halfway.
+            files.write_text(spark, f"{output}/counts/0.json", '{"n_mess')
+        job.run(stream)
+    assert job.totals()["n_messages"] == len(MESSAGES)
+    assert len(files.matching(spark, f"{output}/counts/*")) == 2
+
+
 def test_featurization(spark, output, data_dir, deliveries, run_with_stops):
     streams = deliveries("feed_messages", MESSAGES)
     job = run_with_stops(lambda: Featurization(spark, output), streams)
