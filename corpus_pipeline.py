@@ -58,7 +58,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     round_trip = F.sha2(bpe.decode("ids", vocabulary), 256) == F.col("digest")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     rows = tokens.select("doc_id", "source", "ids", n_tokens, round_trip.alias("round_trip"))
-    with session_setting(spark, *ENCODING_BATCH):
+    with session_setting(spark, *ENCODING_BATCH), bpe.brief_plans(spark):
         return staged(rows, "tokens")
 
 

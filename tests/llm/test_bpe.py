@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
 from tickvol.errors import JobError
@@ -80,3 +81,11 @@ def test_the_report_equals_tiktoken_on_the_sample(spark, sample_dir, tokenizer):
         both = struct.pack(f"<{len(ids)}I", *ids), doc.text.encode()
         expected.append((doc.doc_id, len(ids), *(sha256(data).hexdigest() for data in both)))
     assert sorted(queries.token_digests(spark, sample_dir).collect()) == expected
+
+
+def test_brief_plans_leave_the_vocabulary_out(spark, vocabulary):
+    encoded = bpe.encode(spark.range(1).selectExpr("'some words' AS text"), vocabulary)
+    decoded = encoded.select(bpe.decode("ids", vocabulary).alias("decoded"))
+    with bpe.brief_plans(spark):
+        assert len(physical_plan(decoded)) < 10_000
+        assert decoded.collect() == [(b"some words",)]

@@ -10,11 +10,12 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,6 +25,7 @@ from tickvol.llm.arrays import flat_bytes, slices
 from tickvol.llm.documents import unpacked, utf8
 from tickvol.llm.vocabulary import Vocabulary
 from tickvol.llm.word_lists import WordSplitter, return_free_memory
+from tickvol.session import session_setting
 
 BLOCK_BYTES = 32 << 20
 
@@ -67,6 +69,15 @@ def as_uint32(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return _concatenated(ids, [n.to_bytes(4, "little") for n in range(len(vocabulary.pieces))])
 
 
+def brief_plans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark describes expressions without all their arguments.
+
+    It would otherwise print the vocabulary, several megabytes, into each description of a query
+    that encodes or decodes, and hold on to those descriptions after the query has ended.
+    """
+    return session_setting(spark, "spark.sql.debug.maxToStringFields", "1")
+
+
 def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each word in an array of words, which are non-empty arrays of bytes."""
     ranks = vocabulary.ranks
