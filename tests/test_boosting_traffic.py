@@ -54,3 +54,9 @@ def test_comparing_variants_collects_no_histograms(spark, split, output):
     with traffic(spark) as moved:
         assert training.compare_variants(split, output, CONFIG).count() == 3
     assert 0 < moved["bytes_collected"] < FEW_BYTES
+
+
+def test_calibrating_collects_no_histograms(spark, split):
+    with traffic(spark) as moved:
+        assert training.fit_detector("boosted_calibrated", split.part("train"), CONFIG)
+    assert 0 < moved["bytes_collected"] < FEW_BYTES
