@@ -7,7 +7,7 @@ import pytest
 from tests.builders import random_feature_rows, table
 from tests.traffic import traffic
 from tickvol.config import Config
-from tickvol.jobs import training
+from tickvol.jobs import search, training
 from tickvol.models import boosting
 from tickvol.operators.splits import configured_split
 
@@ -60,3 +60,11 @@ def test_calibrating_collects_no_histograms(spark, split):
     with traffic(spark) as moved:
         assert training.fit_detector("boosted_calibrated", split.part("train"), CONFIG)
     assert 0 < moved["bytes_collected"] < FEW_BYTES
+
+
+def test_searching_collects_no_histograms(spark, split, output, monkeypatch):
+    monkeypatch.setattr(search, "BoostingSettings", TWO_WAVES)
+    with traffic(spark) as moved:
+        scored = search.search_boosted(split, output, CONFIG)
+    assert scored.count() == 4 * split.part("val").count()
+    assert 0 < moved["bytes_collected"] < FEW_BYTES
