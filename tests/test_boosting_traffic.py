@@ -7,9 +7,12 @@ import pytest
 from tests.builders import random_feature_rows, table
 from tests.traffic import traffic
 from tickvol.config import Config
-from tickvol.jobs import search, training
+from tickvol.jobs import monitoring, search, training
 from tickvol.models import boosting
+from tickvol.operators.runs import MILLISECONDS_PER_DAY
 from tickvol.operators.splits import configured_split
+from tickvol.sources.run_log import load_registry
+from tickvol.sources.tables import table_path
 
 CONFIG = Config(threshold_percentile=80, split_strategy="temporal")
 TWO_WAVES = partial(boosting.BoostingSettings, n_estimators=2 * boosting.TREES_PER_WAVE)
@@ -68,3 +71,22 @@ def test_searching_collects_no_histograms(spark, split, output, monkeypatch):
         scored = search.search_boosted(split, output, CONFIG)
     assert scored.count() == 4 * split.part("val").count()
     assert 0 < moved["bytes_collected"] < FEW_BYTES
+
+
+def test_retraining_collects_no_histograms(spark, rows, output):
+    # Made up for the test: a boosted model that is 40 days older than the latest run.
+    starts = {"old": 0, "latest": 40 * MILLISECONDS_PER_DAY}
+    tables = {
+        "model_runs": [
+            (run_id, "1", "study", None, None, "FINISHED", start, None, "active")
+            for run_id, start in starts.items()
+        ],
+        "run_attributes": [("old", "param", "model_type", "boosted")],
+        "run_metrics": [],
+    }
+    for name, records in tables.items():
+        table(spark, name, records).write.parquet(table_path(f"{output}/registry", name))
+    registry = load_registry(spark, f"{output}/registry")
+    with traffic(spark) as moved:
+        assert monitoring.retrain_if_aged(registry, rows, output, CONFIG).first().retrained
+    assert 0 < moved["bytes_collected"] < FEW_BYTES
