@@ -90,3 +90,10 @@ def test_retraining_collects_no_histograms(spark, rows, output):
     with traffic(spark) as moved:
         assert monitoring.retrain_if_aged(registry, rows, output, CONFIG).first().retrained
     assert 0 < moved["bytes_collected"] < FEW_BYTES
+
+
+def test_ranking_features_collects_no_histograms(spark, split):
+    with traffic(spark) as moved:
+        ranked = training.boosted_importances(split.part("train"), CONFIG).collect()
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+    assert 0 < moved["bytes_collected"] < FEW_BYTES
