@@ -97,3 +97,9 @@ def test_ranking_features_collects_no_histograms(spark, split):
         ranked = training.boosted_importances(split.part("train"), CONFIG).collect()
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert 0 < moved["bytes_collected"] < FEW_BYTES
+
+
+def test_training_collects_no_histograms(spark, split, output):
+    with traffic(spark) as moved:
+        assert training.train_model(split, "boosted", output, CONFIG)
+    assert 0 < moved["bytes_collected"] < FEW_BYTES
