@@ -9,6 +9,8 @@ from tests.awkward_tables import awkward_tables, write_tables
 from tests.builders import random_feature_rows, random_ticks, table, tick
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import Interruption, fail_once
+from tests.traffic import traffic
+from tickvol import frames
 from tickvol.config import Config
 from tickvol.errors import JobError
 from tickvol.jobs.incremental import IncrementalTrainingSet
@@ -147,6 +149,49 @@ def test_a_late_tick_rewrites_only_the_days_it_can_reach(spark, output, monkeypa
     assert stored_files(output) == after
 
 
+def test_a_late_tick_writes_its_day_once_and_shuffles_only_its_surroundings(spark, output):
+    ticks = [tick(number, 20 * number, 100.0 + number % 7) for number in range(2000)]
+    late = [tick(2000, 10_001, 90.0)]
+    store = IncrementalTrainingSet(spark, output)
+    store.merge(table(spark, "ticks", ticks), "first")
+    with traffic(spark) as moved:
+        store.merge(table(spark, "ticks", late), "late")
+    assert len(ticks) <= moved["rows_written"] < 1.1 * len(ticks)
+    assert moved["rows_shuffled"] < len(ticks) / 2
+    assert_same_rows(store.read(), brute_force.training_rows(ticks + late))
+
+
+def test_a_day_lost_while_being_replaced_is_rebuilt_from_the_ticks(spark, output, monkeypatch):
+    # The windows of the lost day 10 reach across both midnights, and B's last tick is on day 8.
+    seconds = [day * DAY + step for day in (2, 3) for step in range(-40, 40, 10)]
+    ticks = [tick(number, s, 100.0 + number % 5) for number, s in enumerate(seconds)]
+    ticks += [tick(50 + n, s, 70.0 + n, "B") for n, s in enumerate([9, 2.5 * DAY, 2.5 * DAY + 1])]
+    late, other = [tick(98, 2.5 * DAY + 2, 60.0, "B")], [tick(99, 5 * DAY, 80.0)]
+    store = IncrementalTrainingSet(spark, output)
+    store.merge(table(spark, "ticks", ticks), "first")
+    fail_once(monkeypatch, files, "write_json", lambda _, path, document: document == [])
+    with pytest.raises(Interruption):
+        store.merge(table(spark, "ticks", late), "late")
+    for file in Path(output, "features").glob("day=*10/*.parquet"):
+        file.unlink()
+
+    before = all_files(output)
+    assert_same_rows(store.read(), brute_force.training_rows(ticks + late))
+    assert all_files(output) == before
+    store.merge(table(spark, "ticks", other), "other")
+    assert_same_rows(store.table.read(), brute_force.training_rows(ticks + late + other))
+
+
+def test_late_ticks_in_too_many_cells_to_broadcast_are_merged_alike(spark, output, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    ticks = random_ticks(seed=5)
+    stragglers = ticks[3::61]
+    store = IncrementalTrainingSet(spark, output)
+    store.merge(table(spark, "ticks", [t for t in ticks if t not in stragglers]), "first")
+    store.merge(table(spark, "ticks", stragglers), "late")
+    assert_same_rows(store.read(), brute_force.training_rows(ticks))
+
+
 def test_a_day_is_merged_again_once_it_has_grown(spark, output):
     ticks = [tick(number, number, 100.0 + number % 3) for number in range(10)]
     store = IncrementalTrainingSet(spark, output)

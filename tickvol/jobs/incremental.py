@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickvol.config import DEFAULTS, Config
 from tickvol.errors import JobError
-from tickvol.frames import materialize
+from tickvol.frames import broadcast_if_small, materialize
 from tickvol.functions.numeric import holds
 from tickvol.functions.times import DAY, SECOND, floor_to, instant, utc_day
 from tickvol.operators.features import training_set
@@ -29,6 +29,7 @@ from tickvol.sources.tables import (
 # A cell is one product's quarter of an hour. None spans two partitions of the table.
 CELL_LENGTH = MIN_CHUNK
 CELL = ["product_id", "cell"]
+_FLAGS = ("is_changed", "is_needed")
 _FORWARDS = "OVER (PARTITION BY product_id ORDER BY cell)"
 _BACKWARDS = "OVER (PARTITION BY product_id ORDER BY cell DESC)"
 
@@ -43,6 +44,10 @@ class IncrementalTrainingSet:
     The index has the same partitions, and for each the table ``last_ticks`` has every product's
     last tick up to its end. One partition of that stands in for all earlier ones of the index, so
     the cost of a load depends on how far back its ticks reach, not on the age of the table.
+
+    A load writes these partitions once, with no staged copy, as the stored ticks can stand in for
+    one. Until it has replaced them, readers compute their rows from the ticks; if it is stopped,
+    the next load rebuilds them in that way.
     """
 
     def __init__(
@@ -62,10 +67,14 @@ class IncrementalTrainingSet:
         self._layout = layout("ts")
         schema = feature_schema(id_column)
         self.table = MergeTable(spark, f"{folder}/features", schema, self._layout)
+        self._pending = f"{folder}/features.merge/replacing.json"
 
     def read(self) -> DataFrame:
         """The current training set."""
-        return self.table.read()
+        if not (pending := files.read_json(self._spark, self._pending)):
+            return self.table.read()
+        intact = self.table.read(set(self.table.partitions()) - set(pending))
+        return intact.unionByName(self._rebuilt(pending))
 
     def merge_daily_loads(self, ticks: DataFrame) -> None:
         """Merge one load per UTC day of ``received_at``, in order.
@@ -89,6 +98,8 @@ class IncrementalTrainingSet:
         receipt = files.read_json(self._spark, path)
         if receipt and receipt["version"] > version:
             raise JobError(f"a fuller version of the load {load} has already been merged")
+        if pending := files.read_json(self._spark, self._pending):
+            self._replace(pending, lambda stored: stored.limit(0), self._rebuilt(pending))
         if not receipt or receipt["version"] < version:
             receipt = {"version": version, "rewritten": self._apply(ticks, load)}
             files.write_json(self._spark, path, receipt)
@@ -102,7 +113,7 @@ class IncrementalTrainingSet:
         periods = stored_partitions(self._spark, f"{self._folder}/index", "period")
         index = self._index_since(reached, periods)
         self._note_last_ticks(index, [period for period in periods if period >= first])
-        return self._recompute(materialize(self._affected_cells(index, load)))
+        return self._recompute(materialize(self._affected_cells(index, F.col("load") == load)))
 
     def _earliest_periods(self, ticks: DataFrame) -> Row:
         """The period of the first tick, and of the earliest cell that its neighbours can need."""
@@ -152,11 +163,11 @@ class IncrementalTrainingSet:
         )
         partition_writer(rows, "period").parquet(f"{self._folder}/last_ticks")
 
-    def _affected_cells(self, index: DataFrame, load: str) -> DataFrame:
-        """The cells to read, whether each ``is_changed``, and any ``predecessor`` not read."""
+    def _affected_cells(self, index: DataFrame, is_new: Column) -> DataFrame:
+        """Whether each cell ``is_changed`` or ``is_needed``, and any ``predecessor`` not read."""
         window = self._config.window_size * SECOND
         horizon = self._config.prediction_horizon * SECOND
-        is_new, last_order = F.col("load") == load, self._order("last_tick.")
+        last_order = self._order("last_tick.")
         # The windows below see one row per cell: a size set by the calendar, not the tick rate.
         cells = (
             index.repartition("product_id")
@@ -183,41 +194,81 @@ class IncrementalTrainingSet:
         }
         for name, expression in steps.items():
             cells = cells.withColumn(name, F.expr(expression))
-        period = self._layout.value.alias("period")
-        return cells.where("is_needed").select(*CELL, "is_changed", "predecessor", period)
+        flags = (holds(F.col(name)).alias(name) for name in _FLAGS)
+        return cells.select(*CELL, *flags, "predecessor", self._layout.value.alias("period"))
 
     def _recompute(self, cells: DataFrame) -> list[str]:
-        periods = dict(cells.groupBy("period").agg(F.bool_or("is_changed")).collect())
-        rewritten = sorted(period for period, is_changed in periods.items() if is_changed)
-        if not rewritten:
-            return rewritten
-        changed = cells.where("is_changed").select(*CELL)
-        fresh = (
-            training_set(self._context(cells, list(periods)), self._config, self._id)
-            .select("*", _cell())
-            .join(changed, CELL, "semi")
-        )
-        self.table.rewrite(
-            rewritten,
-            lambda rows: rows.select("*", _cell()).join(changed, CELL, "anti").unionByName(fresh),
-        )
-        return rewritten
+        changes = _Changes(cells, self._layout.value)
+        if changes.rewritten:
+            self._replace(changes.rewritten, changes.unchanged, self._fresh_rows(changes))
+        return changes.rewritten
+
+    def _replace(
+        self, periods: list[str], keep: Callable[[DataFrame], DataFrame], fresh: DataFrame
+    ) -> None:
+        files.write_json(self._spark, self._pending, periods)
+        self.table.overwrite(periods, keep, fresh)
+        files.write_json(self._spark, self._pending, [])
 
-    def _context(self, cells: DataFrame, periods: Sequence[str]) -> DataFrame:
-        """All ticks that the rows of the changed cells depend on."""
+    def _rebuilt(self, periods: list[str]) -> DataFrame:
+        """All rows of some periods, from the stored ticks alone."""
+        _, reached = self._earliest_periods(self._stored_ticks(periods))
+        indexed = stored_partitions(self._spark, f"{self._folder}/index", "period")
+        index = self._index_since(reached, indexed)
+        cells = self._affected_cells(index, F.col("period").isin(periods))
+        rows = self._fresh_rows(_Changes(materialize(cells), self._layout.value))
+        return rows.where(self._layout.value.isin(periods))
+
+    def _fresh_rows(self, changes: _Changes) -> DataFrame:
+        """The rows of the changed cells, computed from all ticks that they depend on."""
+        ticks = changes.needed(self._stored_ticks(changes.read)).unionByName(changes.predecessors)
+        rows = training_set(ticks.where("product_id IS NOT NULL"), self._config, self._id)
+        return changes.changed(rows)
+
+    def _stored_ticks(self, periods: Collection[str]) -> DataFrame:
         path = f"{self._folder}/ticks"
-        return (
-            read_partitions(self._spark, path, self._tick_schema, "period", periods)
-            .select("*", _cell())
-            .join(cells, CELL, "semi")
-            .select(*self._tick_columns)
-            .unionByName(cells.where("predecessor IS NOT NULL").select("predecessor.*"))
-        )
+        return read_partitions(self._spark, path, self._tick_schema, "period", periods)
 
     def _order(self, prefix: str = "") -> Column:
         return F.struct(*(prefix + name for name in ("ts", "sequence_num", self._id)))
 
 
+class _Changes:
+    """The periods that are ``read`` and ``rewritten`` for a load, and its effect on their rows.
+
+    A load changes nearly all cells of its own period and hardly any of the earlier ones. Rows are
+    joined only with the cells that differ from most of their period, which are usually few enough
+    to be broadcast however many cells there are.
+    """
+
+    def __init__(self, cells: DataFrame, period: Column) -> None:
+        shares = (F.avg(F.col(name).cast("int")) for name in _FLAGS)
+        periods = cells.groupBy("period").agg(*shares).collect()
+        self.read = [name for name, _, needed in periods if needed]
+        self.rewritten = sorted(name for name, changed, _ in periods if changed)
+        preceded = cells.where("is_needed AND predecessor IS NOT NULL")
+        self.predecessors = preceded.select("predecessor.*")
+
+        mostly_changed = [name for name, changed, _ in periods if changed > 0.5]
+        in_those = F.col("period").isin(mostly_changed)
+        differs = F.when(in_those, ~F.col("is_changed")).otherwise(F.col("is_needed"))
+        self._exceptions = broadcast_if_small(cells.where(differs).select(*CELL, *_FLAGS))
+        self._by_default = period.isin(mostly_changed)
+
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return self._having(rows, "is_needed", True)
+
+    def changed(self, rows: DataFrame) -> DataFrame:
+        return self._having(rows, "is_changed", True)
+
+    def unchanged(self, rows: DataFrame) -> DataFrame:
+        return self._having(rows, "is_changed", False)
+
+    def _having(self, rows: DataFrame, flag: str, value: bool) -> DataFrame:
+        flagged = rows.select("*", _cell()).join(self._exceptions, CELL, "left")
+        return flagged.where(F.coalesce(flag, self._by_default) == value).select(*rows.columns)
+
+
 def _is_near(start: str, end: str, before: int, after: int) -> str:
     """Whether a cell comes that close to one of its product's ranges [start, end]."""
     follows = f"first <= max({end}) {_FORWARDS} + {after}"
