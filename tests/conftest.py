@@ -21,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Measuring traffic needs the metrics of every stage; Spark keeps only 1,000 by default.
+            "spark.ui.retainedJobs": "1000000",
+            "spark.ui.retainedStages": "1000000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
